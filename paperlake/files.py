@@ -25,6 +25,18 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(path) or [])
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    file_system, path = _resolve(spark, f"{folder}/*")
+    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and full path, so that it means the same to everyone."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

@@ -18,6 +18,7 @@ from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import broadcast_if_small
 from paperlake.schema import feed_order
 from paperlake.sinks.marks import DEFAULT_MARK
+from paperlake.workspace import materialize
 
 PAGE_SIZE = 100
 DEFAULT_MAX_RESULTS = 100
@@ -90,7 +91,7 @@ def plan_runs(records: DataFrame, runs: DataFrame, marks: DataFrame) -> DataFram
     A phrase's windows all start at its mark, so a run's backlog is a running total of records per
     minute, read off at the run's date. No record is joined to the runs.
     """
-    per_minute = (
+    per_minute = materialize(
         pending_records(records, runs, marks)
         .groupBy("phrase", minute_start("published_ts").alias("minute"))
         .agg(F.count("*").alias("records"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake import files
 from paperlake.schema import BRONZE_SCHEMA, REJECTED_SCHEMA
 from paperlake.sinks.batch_folder import BatchFolder
 from paperlake.sinks.keyed_table import KeyedTable
@@ -20,6 +21,15 @@ class Lake:
     root: str
     database: str = "paperlake"
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str = "paperlake") -> "Lake":
+        """A lake, new or not, with its tables registered even if the catalog keeps no state."""
+        lake = cls(spark, files.absolute(spark, root), database)
+        for name in files.child_names(spark, lake.path("tables")):
+            lake.table(name).register()
+            KeyedTable.register_stored(spark, lake.path("tables", name), lake.qualified(name))
+        return lake
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared folder, for a run that must not touch a real one."""

@@ -32,12 +32,16 @@ _HISTORY = (
     "commit_no bigint, operation string, committed_at timestamp, table_rows bigint, "
     "metrics map<string, bigint>"
 )
+# The hash in the window keeps the two halves of the union from being partitioned alike. Spark 4.1
+# would then skip the next shuffle on the keys, although such a union can lose its partitioning.
 _CURRENT_ROWS = """
     WITH changes AS ({changes})
     SELECT {columns} FROM {snapshot} AS target LEFT ANTI JOIN changes AS source ON {same_key}
     UNION ALL
     SELECT {columns} FROM (
-        SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY commit_no DESC) AS _age
+        SELECT *, row_number() OVER (
+            PARTITION BY {keys}, xxhash64({keys}) ORDER BY commit_no DESC
+        ) AS _age
         FROM changes
     ) WHERE _age = 1 AND merge_action <> 'deleted'
 """
@@ -60,6 +64,8 @@ class Commit:
     """A journal entry: what was done, and which folders make up the table afterwards."""
 
     columns: dict[str, str]
+    keys: list[str]
+    null_keys: bool
     snapshot: str = ""
     buckets: int = 0
     table_rows: int = 0
@@ -134,7 +140,8 @@ class KeyedTable:
         """Start the table from rows with distinct keys. `expected_rows` sizes the buckets."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.location} already")
-        state = self._with_snapshot(Commit(dict(rows.dtypes), table_rows=expected_rows), rows)
+        layout = Commit(dict(rows.dtypes), list(self.keys), self.null_keys, table_rows=expected_rows)
+        state = self._with_snapshot(layout, rows)
         counts = {"rows_inserted": state.table_rows, "rows_updated": 0, "rows_deleted": 0}
         return self._publish(state, "create", {**(metrics or {}), **counts}, increment)
 
@@ -192,10 +199,15 @@ class KeyedTable:
         )
         return self._publish(state, "restore", {"restored_commit_no": commit_no})
 
-    def register(self) -> None:
-        """Point the table's name at the latest commit."""
-        head = self.head()
-        if self.name and head:
+    @classmethod
+    def register_stored(cls, spark: SparkSession, location: str, name: str) -> None:
+        """Give a name to the table at a location, if there is one."""
+        head = cls(spark, location, ()).head()
+        if head:
+            cls(spark, location, head.keys, name, head.null_keys)._register(head)
+
+    def _register(self, head: Commit) -> None:
+        if self.name:
             change_sets = (f"SELECT * FROM {self._as_sql(f)}" for f in head.change_sets)
             snapshot = self._bucketed(head) if head.buckets else self._as_sql(head.snapshot)
             query = self._select(head, snapshot, " UNION ALL ".join(change_sets))
@@ -304,7 +316,7 @@ class KeyedTable:
             committed_at=max(now_text(), state.committed_at),
         )
         self._journal.append(asdict(commit), commit.commit_no)
-        self.register()
+        self._register(commit)
         return commit
 
     def _commit(self, commit_no: int | None) -> Commit:

@@ -6,8 +6,7 @@ table really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,6 +46,13 @@ class Staged:
         self.row_count: int = self.metrics["row_count"]
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
 
+    @staticmethod
+    def union(stages: Sequence["Staged"]) -> DataFrame:
+        """The rows of stages with the same columns as one scan, however many there are."""
+        first = stages[0].rows
+        locations = (stage._folder.location for stage in stages)
+        return first.sparkSession.read.schema(first.schema).parquet(*locations)
+
     def release(self) -> None:
         """Remove the written rows. Nothing that is still to be computed may depend on them."""
         self._folder.remove()
@@ -61,13 +67,3 @@ class Staged:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the written copy."""
     return Staged(rows).rows
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
