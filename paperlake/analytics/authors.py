@@ -1,17 +1,14 @@
 """Reports per author. All are chains of aggregates, so a prolific author is reduced map-side."""
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships, byline, dated, published_ts
-from paperlake.functions.text import has_text, replace_white_space
-from paperlake.functions.times import quarter_start, utc_day
+from paperlake.functions.text import has_text, plain_name
+from paperlake.functions.times import months_apart, quarter_start, utc_day
 from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged
+from paperlake.operators.skew import with_group_aggregates
+from paperlake.workspace import materialize
 
 
 def profiles(papers: DataFrame) -> DataFrame:
@@ -58,8 +55,7 @@ def cohort_retention(papers: DataFrame) -> DataFrame:
         .groupBy("author")
         .agg(F.collect_set("quarter").alias("quarters"), F.min("quarter").alias("cohort_start"))
     )
-    years = F.year("quarter") - F.year("cohort_start")
-    quarters_since = 4 * years + F.quarter("quarter") - F.quarter("cohort_start")
+    quarters_since = (months_apart("cohort_start", "quarter") / 3).cast("int")
     return (
         careers.select("cohort_start", F.explode("quarters").alias("quarter"))
         .groupBy("cohort_start", quarters_since.alias("quarters_since"))
@@ -91,34 +87,19 @@ def team_sizes(papers: DataFrame) -> DataFrame:
     )
 
 
-def plain_name(name: str) -> Column:
-    """A name without accents, in lower case, with single spaces."""
-
-    # Spark has no Unicode normalisation. Being local, the function travels with the plan.
-    @F.pandas_udf("string")
-    def decomposed(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFD", text), na_action="ignore")
-
-    unmarked = F.regexp_replace(decomposed(name), r"\p{Mn}", "")
-    return F.trim(replace_white_space(F.lower(unmarked), " "))
-
-
 def name_variants(papers: DataFrame) -> DataFrame:
     """Map spellings that share a plain name to the one of them that is on most papers."""
-    spellings = Staged(
+    spellings = materialize(
         authorships(papers)
         .groupBy("author")
         .agg(F.count("*").alias("paper_count"))
         .withColumn("plain_name", plain_name("author"))
     )
     preferred = F.min(F.struct(-F.col("paper_count"), "author"))["author"]
-    shared = (
-        spellings.rows.groupBy("plain_name")
-        .agg(preferred.alias("preferred_name"), F.count("*").alias("spellings"))
-        .where("spellings > 1")
-    )
     return (
-        HotKeys.find(spellings.rows, ["plain_name"], spellings.row_count)
-        .join(spellings.rows, shared, ["author"])
+        with_group_aggregates(
+            spellings, ["plain_name"], ["author"], least_size=2, preferred_name=preferred
+        )
+        .where("preferred_name IS NOT NULL")
         .select("author", "plain_name", "preferred_name", "paper_count")
     )

@@ -7,9 +7,8 @@ is bounded by the calendar and not by the size of the table.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import dated
-from paperlake.functions.text import distinct_texts
-from paperlake.functions.times import month_start, month_text, utc_day
+from paperlake.functions.records import dated, listed_categories
+from paperlake.functions.times import month_start, month_text, months_apart, utc_day
 from paperlake.operators.pairs import pair_totals
 
 
@@ -29,10 +28,9 @@ def growth(papers: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("primary_category").orderBy("month")
     last_month = counts.agg(F.max("month")).scalar()
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month)
-    gap = (F.year("until") - F.year("month")) * 12 + F.month("until") - F.month("month")
     series = (
         counts.withColumn("until", until)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), gap)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), months_apart("month", "until"))))
         .select(
             "primary_category",
             F.add_months("month", "step").alias("month"),
@@ -76,10 +74,8 @@ def monthly_leaders(papers: DataFrame, size: int = 5) -> DataFrame:
 
 def cross_listings(papers: DataFrame) -> DataFrame:
     """The pairs of categories that share papers, with their Jaccard index and lift over chance."""
-    listed = distinct_texts(F.concat(F.array("primary_category"), F.coalesce("categories", F.array())))
-    listings = papers.groupBy(F.sort_array(listed).alias("listed")).agg(
-        F.count("*").alias("paper_count")
-    )
+    listed = F.sort_array(listed_categories()).alias("listed")
+    listings = papers.groupBy(listed).agg(F.count("*").alias("paper_count"))
     listed_papers = listings.agg(
         F.sum(F.when(F.array_size("listed") > 0, F.col("paper_count")))
     ).scalar()
@@ -104,7 +100,7 @@ def cross_listings(papers: DataFrame) -> DataFrame:
 
 
 def daily_spikes(papers: DataFrame, days: int = 28, factor: int = 2) -> DataFrame:
-    """Each day's papers against the mean of the `days` before it, flagged above `factor` times it."""
+    """Each day's papers against the mean of the `days` before, flagged above `factor` times it."""
     counts = (
         dated(papers)
         .groupBy(utc_day("published_ts").alias("day"))
@@ -122,9 +118,10 @@ def daily_spikes(papers: DataFrame, days: int = 28, factor: int = 2) -> DataFram
         .where("paper_count IS NOT NULL")
     )
     has_history = F.date_diff("published_day", counts.agg(F.min("day")).scalar()) >= days
+    is_high = F.col("paper_count") * days > factor * F.col("preceding")
     return totals.withColumn("has_history", has_history).select(
         "published_day",
         "paper_count",
         F.when(F.col("has_history"), F.col("preceding") / days).alias("baseline"),
-        (F.col("has_history") & (F.col("paper_count") * days > factor * F.col("preceding"))).alias("is_spike"),
+        (F.col("has_history") & is_high).alias("is_spike"),
     )

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT paper_id, regexp_extract_all(lower(concat(title, ' ', summary)), '[\pL\p{Nd}]+') AS words,
+    SELECT paper_id,
+        regexp_extract_all(lower(concat(title, ' ', summary)), '[\pL\p{Nd}]+') AS words,
         len(words) / avg(len(words)) OVER () AS relative_length, count(*) OVER () AS n
     FROM stored_papers
 ),

@@ -19,7 +19,8 @@ gains AS (
     LEFT JOIN counts e ON e.quarter_start = p.quarter_start AND e.word = c.word
 )
 SELECT quarter_start,
-    row_number() OVER (PARTITION BY quarter_start ORDER BY numerator DESC, word)::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY quarter_start ORDER BY numerator DESC, word)::INTEGER
+        AS rank_no,
     word, paper_count, previous_count, share_gain
 FROM gains
 WHERE numerator > 0

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import dated
-from paperlake.functions.text import words
+from paperlake.functions.text import text_array, words
 from paperlake.functions.times import quarter_start, year_month
-from paperlake.operators.phrases import (
-    SEARCHED_FIELDS,
-    by_phrase,
-    mentions_in,
-    text_array,
-    with_phrases,
-)
+from paperlake.operators.phrases import SEARCHED_FIELDS, by_phrase, match_phrases, mentions_in
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import broadcast_if_small
 from paperlake.workspace import Staged
@@ -24,31 +18,17 @@ _LENGTH_WEIGHT = 0.75
 
 def find_phrases(papers: DataFrame, phrases: list[str]) -> DataFrame:
     """Every paper that mentions each phrase, and in which fields."""
-    flags = (mentions_in(field, F.col("phrase")).alias(f"in_{field}") for field in SEARCHED_FIELDS)
+    flags = (mentions_in(field, phrases).alias(f"in_{field}") for field in SEARCHED_FIELDS)
     return by_phrase(papers, phrases).select("phrase", "paper_id", *flags)
 
 
 def mention_shares(papers: DataFrame, phrases: list[str]) -> DataFrame:
     """For every phrase and month, the share of the month's papers that mention it."""
-    # Each paper also gives a row without a phrase, which counts it for its month.
-    counts = (
-        with_phrases(dated(papers), phrases)
-        .withColumn("phrase", F.explode(F.array_append("phrases", F.lit(None).cast("string"))))
-        .groupBy(year_month("published_ts").alias("year_month"), "phrase")
-        .agg(F.count("*").alias("papers"))
-    )
-    mentioned = F.when(F.isnotnull("phrase"), F.struct("phrase", "papers"))
-    months = counts.groupBy("year_month").agg(
-        F.max("papers").alias("paper_count"),
-        F.map_from_entries(F.collect_list(mentioned)).alias("mentions"),
-    )
-    mention_count = F.coalesce(F.try_element_at("mentions", "phrase"), F.lit(0))
-    return months.withColumn("phrase", F.explode(text_array(phrases))).select(
-        "phrase",
-        "year_month",
-        "paper_count",
-        mention_count.alias("mention_count"),
-        (mention_count / F.col("paper_count")).alias("mention_share"),
+    return (
+        match_phrases(dated(papers).withColumn("year_month", year_month("published_ts")), phrases)
+        .groupBy("phrase", "year_month")
+        .agg(F.count("*").alias("paper_count"), F.count_if("is_mentioned").alias("mention_count"))
+        .withColumn("mention_share", F.col("mention_count") / F.col("paper_count"))
     )
 
 
@@ -68,8 +48,8 @@ def rising_words(papers: DataFrame, size: int = 20) -> DataFrame:
         gains.where("numerator > 0"), ["quarter_start"], [F.desc("numerator"), "word"], size
     )
     share_gain = F.col("numerator").cast("double") / F.col("papers") / F.col("previous_papers")
-    return leaders.select(
-        "quarter_start", "rank_no", "word", "paper_count", "previous_count", share_gain.alias("share_gain")
+    return leaders.withColumn("share_gain", share_gain).select(
+        "quarter_start", "rank_no", "word", "paper_count", "previous_count", "share_gain"
     )
 
 

@@ -11,15 +11,24 @@ from paperlake.sources.capture import Capture
 
 def bronze_json_read(spark: SparkSession, folder: str) -> DataFrame:
     """Read multi-line JSON files under the declared schema, and set unreadable ones aside."""
-    parsed = upkeep.take_in(Lake.scratch(spark), Capture(spark, folder).read("bronze_files"))
+    parsed = upkeep.take_in(Lake.scratch(spark), _files_to_parse(spark, folder))
     return file_records(parsed).select("file_no", "pos", *RECORD_FIELDS)
 
 
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which keys and value types occur in bronze, also those that the schema drops."""
-    return upkeep.schema_drift(Capture(spark, folder).read("bronze_files"))
+    return upkeep.schema_drift(_files_to_parse(spark, folder))
 
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the small bronze files as an archive by landing day, and account for all of them."""
-    return upkeep.compact(Lake.scratch(spark), Capture(spark, folder).read("bronze_files"))
+    return upkeep.compact(Lake.scratch(spark), _files_to_parse(spark, folder))
+
+
+def bronze_repeated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Find bronze files that were sent again under another name, and how much later."""
+    return upkeep.repeated_files(Capture(spark, folder).read("bronze_files"))
+
+
+def _files_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return Capture(spark, folder).read("bronze_files", spread=True)

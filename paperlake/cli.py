@@ -14,7 +14,7 @@ from paperlake.gold.tables import refresh_gold
 from paperlake.ingest.quality import DEFAULT_MAX_REJECTION_RATE
 from paperlake.ingest.run import DEFAULT_PHRASE, QualityGateError, RunRequest, ingest, run_log
 from paperlake.ingest.window import DEFAULT_MAX_RESULTS
-from paperlake.lake import Lake
+from paperlake.lake import DEFAULT_DATABASE, Lake
 from paperlake.plans.all_layers import run_all_layers
 from paperlake.session import build_session
 from paperlake.silver.columns import Precedence
@@ -22,6 +22,7 @@ from paperlake.silver.table import SilverTable
 from paperlake.sources import bronze_json, feed_xml
 from paperlake.sources.capture import Capture
 from paperlake.streaming.silver import load_files, load_published
+from paperlake.workspace import stage_scope
 
 GATE_FAILED = 3
 
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("paperlake").setLevel(logging.INFO)
     try:
-        options.command(options)
+        with stage_scope():
+            options.command(options)
     except QualityGateError as failure:
         print(failure, file=sys.stderr)
         return GATE_FAILED
@@ -94,7 +96,7 @@ def _history(options: argparse.Namespace) -> None:
 
 def _restore(options: argparse.Namespace) -> None:
     """Put silver back to an earlier commit."""
-    SilverTable.of(_open_lake(options)).table.restore(options.commit_no)
+    SilverTable.of(_open_lake(options)).restore(options.commit_no)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -126,7 +128,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder of the lake")
-    on_lake.add_argument("--database", default="paperlake", help="database that names its tables")
+    on_lake.add_argument("--database", default=DEFAULT_DATABASE, help="where its tables are named")
     on_capture = argparse.ArgumentParser(add_help=False)
     on_capture.add_argument("--capture", required=True, help="folder of Parquet tables")
     with_result = argparse.ArgumentParser(add_help=False)

@@ -2,19 +2,12 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _path(spark: SparkSession, location: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(location)
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = _path(spark, location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
@@ -38,11 +31,13 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder with its parents, unless it exists."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The whole content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
     try:
@@ -59,10 +54,13 @@ def write_once(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    target = _path(spark, f"{folder}/{name}")
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        file_system.delete(draft, False)
+    _, target = _resolve(spark, f"{folder}/{name}")
+    if not file_system.exists(target) and file_system.rename(draft, target):
+        return
+    file_system.delete(draft, False)
+    if file_system.exists(target):
         raise FileExistsError(f"{folder}/{name}")
+    raise OSError(f"could not write {folder}/{name}")
 
 
 class OwnFolder:
@@ -73,5 +71,12 @@ class OwnFolder:
         self.location = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
     def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
         file_system, path = _resolve(self._spark, self.location)
         file_system.delete(path, True)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location. PySpark has no public way to them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1 +1 @@
-"""Column expressions over text, times and records. All are built from Spark's own functions."""
+"""Column expressions over text, times and records."""

@@ -42,7 +42,19 @@ def byline() -> Column:
     return distinct_texts("authors")
 
 
+def listed_categories() -> Column:
+    """The record's main and further categories: non-blank, as written, each once."""
+    further = F.coalesce("categories", F.array())
+    return distinct_texts(F.concat(F.array("primary_category"), further))
+
+
+def subject_of(category: Column | str) -> Column:
+    """The broad field that a category belongs to: its text before the first '.'."""
+    return F.substring_index(category, ".", 1)
+
+
 def is_filled(field: str) -> Column:
+    """Whether one of the seven fields is not blank; never null."""
     return has_elements(field) if field in LIST_FIELDS else has_text(field)
 
 

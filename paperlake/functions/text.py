@@ -1,5 +1,10 @@
 """Blank values, words and lists of text."""
 
+import json
+from collections.abc import Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +28,16 @@ def distinct_texts(values: Column | str) -> Column:
     return F.coalesce(F.array_distinct(F.filter(values, has_text)), F.array())
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text, to compare long texts without shuffling them."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def trim_layout(text: Column | str) -> Column:
     """Strip spaces, tabs and line breaks from both ends."""
     return F.btrim(text, F.lit(" \t\r\n"))
@@ -33,6 +48,18 @@ def replace_white_space(text: Column | str, replacement: str) -> Column:
     return F.regexp_replace(text, f"[{WHITE_SPACE}]+", replacement)
 
 
+def plain_name(name: Column | str) -> Column:
+    """A name without accents, in lower case, with single spaces."""
+
+    # Spark has no Unicode normalisation. Being local, the function travels with the plan.
+    @F.arrow_udf("string")
+    def decomposed(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
+
+    unmarked = F.regexp_replace(decomposed(name), r"\p{Mn}", "")
+    return F.trim(replace_white_space(F.lower(unmarked), " "))
+
+
 def words(*texts: Column | str) -> Column:
     """The lower-cased runs of letters and digits in the texts, repeats kept. Null has none."""
     return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(WORD), 0)

@@ -1,6 +1,6 @@
 """Submission times and their calendar, always in UTC whatever the session's time zone."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ SECONDS_PER_DAY = 86_400
 
 def parse_time(text: Column | str) -> Column:
     """The instant that a feed time stamp names; null for any other text or an impossible date."""
-    instant = F.translate(text, "tz ", "TZ").try_cast("timestamp")
+    instant = F.upper(F.replace(text, F.lit(" "))).try_cast("timestamp")
     return F.when(F.regexp_like(text, F.lit(TIME_PATTERN)), instant)
 
 
@@ -29,18 +29,22 @@ def minute_text(instant: Column | str) -> Column:
 
 
 def minute_start(instant: Column | str) -> Column:
+    """An instant cut to its minute."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 60) * 60)
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def month_start(instant: Column | str) -> Column:
+    """The first day of an instant's month."""
     return F.trunc(utc_day(instant), "month")
 
 
 def quarter_start(instant: Column | str) -> Column:
+    """The first day of an instant's quarter."""
     return F.trunc(utc_day(instant), "quarter")
 
 
@@ -54,6 +58,11 @@ def year_month(instant: Column | str) -> Column:
     return month_text(utc_day(instant))
 
 
+def months_apart(earlier: Column | str, later: Column | str) -> Column:
+    """Calendar months from one date to another, whatever their days."""
+    return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end, rounded down also when negative."""
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(end) - F.unix_micros(start)))
@@ -61,6 +70,4 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def as_utc(moment: datetime) -> datetime:
     """A job parameter as a UTC time. One without a zone is taken to be UTC already."""
-    if moment.tzinfo is None:
-        return moment.replace(tzinfo=timezone.utc)
-    return moment.astimezone(timezone.utc)
+    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)

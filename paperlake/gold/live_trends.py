@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from paperlake.functions.times import parse_time, year_month
 from paperlake.gold.tables import TREND_KEYS, category_trends
 from paperlake.lake import Lake
+from paperlake.operators.merge import WhenMatched, added
 from paperlake.silver.changes import transitions
 from paperlake.silver.columns import with_derived
-from paperlake.sinks.keyed_table import Increment, KeyedTable, added
+from paperlake.sinks.commits import Increment
+from paperlake.sinks.keyed_table import KeyedTable
 from paperlake.workspace import Staged
 
 _COUNTS = ("paper_count", "unique_papers")
 
 
 def live_trends(lake: Lake) -> KeyedTable:
-    """Undated papers form a group with a null month."""
+    """The lake's table of live trends. Undated papers form a group with a null month."""
     return lake.keyed_table("live_category_trends", TREND_KEYS, null_keys=True)
 
 
@@ -44,7 +46,8 @@ def apply_count_changes(trends: KeyedTable, changes: DataFrame, increment: Incre
     if not trends.exists():
         source = source.select(*TREND_KEYS, *_COUNTS)
     totals = added(*_COUNTS)
-    trends.merge(source, update=totals, delete_when=totals["paper_count"] == 0, increment=increment)
+    matched = WhenMatched(values=totals, delete_if=totals["paper_count"] == 0)
+    trends.merge(source, matched, increment=increment)
 
 
 def update_trends(trends: KeyedTable, bronze: DataFrame, stored: DataFrame) -> DataFrame:

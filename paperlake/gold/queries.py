@@ -49,7 +49,8 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     def refreshes(name: str) -> DataFrame:
         refresh_no = (F.col("commit_no") + 1).cast("int").alias("refresh_no")
-        return lake.table(name).history().select(refresh_no, F.lit(name).alias("table_name"), "rows_written")
+        commits = lake.table(name).history()
+        return commits.select(refresh_no, F.lit(name).alias("table_name"), "rows_written")
 
     return refreshes(CATEGORY_TRENDS).union(refreshes(PAPERS_ENRICHED))
 

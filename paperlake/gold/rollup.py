@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import byline, dated
+from paperlake.functions.records import byline, dated, subject_of
 from paperlake.functions.times import utc_day
 
 _DRILL_DOWN = (["subject", "primary_category"], ["subject"], [])
@@ -22,7 +22,7 @@ def subject_summary(papers: DataFrame) -> DataFrame:
         .withColumn("author", F.explode(F.array_append(byline(), F.lit(None).cast("string"))))
         .groupBy("published_year", "primary_category", "author")
         .agg(F.count_if(F.isnull("author")).alias("papers"))
-        .withColumn("subject", F.substring_index("primary_category", ".", 1))
+        .withColumn("subject", subject_of("primary_category"))
     )
     keys = ["published_year", "subject", "primary_category"]
     levels = [period + level for period in (["published_year"], []) for level in _DRILL_DOWN]

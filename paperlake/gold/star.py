@@ -1,11 +1,11 @@
-"""Silver as a star: a paper fact, author, category and date dimensions, and an authorship bridge."""
+"""Silver as a star for dashboards."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import byline, published_ts
+from paperlake.functions.records import authorships, byline, published_ts
 from paperlake.functions.times import month_text, utc_day
 from paperlake.lake import Lake
 from paperlake.operators.skew import lookup
@@ -14,6 +14,8 @@ from paperlake.sinks.named_table import NamedTable
 
 @dataclass(frozen=True)
 class Star:
+    """A fact with one row per paper, a bridge from papers to authors, and three dimensions."""
+
     fact: NamedTable
     bridge: NamedTable
     authors: NamedTable
@@ -22,6 +24,7 @@ class Star:
 
     @classmethod
     def of(cls, lake: Lake) -> "Star":
+        """The five tables in a lake."""
         names = ("fact_paper", "bridge_authorship", "dim_author", "dim_category", "dim_date")
         return cls(*map(lake.table, names))
 
@@ -37,18 +40,20 @@ class Star:
             F.unix_date(utc_day(published_ts())).alias("date_key"),
             F.array_size(byline()).alias("author_count"),
         )
-        authorships = _authorships(papers)
-        self.authors.overwrite(_dimension(authorships, "author", "author_key"))
+        shares = _credits(papers)
+        self.authors.overwrite(_dimension(shares, "author", "author_key"))
         self.categories.overwrite(_dimension(facts, "primary_category", "category_key"))
-        self.fact.overwrite(_join(facts, self.categories, "primary_category").drop("primary_category"))
-        self.bridge.overwrite(_join(authorships, self.authors, "author").drop("author"))
+        categorised = _join(facts, self.categories, "primary_category")
+        self.fact.overwrite(categorised.drop("primary_category"))
+        self.bridge.overwrite(_join(shares, self.authors, "author").drop("author"))
         self.dates.overwrite(_calendar(self.fact.read()))
 
     def joined(self) -> DataFrame:
         """One row per paper and author, and one for a paper without authors."""
-        facts = _join(_join(self.fact.read(), self.categories, "category_key"), self.dates, "date_key")
-        authorships = _join(self.bridge.read(), self.authors, "author_key")
-        return facts.join(authorships, "paper_id", "left").select(
+        categorised = _join(self.fact.read(), self.categories, "category_key")
+        facts = _join(categorised, self.dates, "date_key")
+        shares = _join(self.bridge.read(), self.authors, "author_key")
+        return facts.join(shares, "paper_id", "left").select(
             "paper_id",
             "author",
             "author_key",
@@ -60,17 +65,17 @@ class Star:
         )
 
 
-def _authorships(papers: DataFrame) -> DataFrame:
+def _credits(papers: DataFrame) -> DataFrame:
     """Each author's first place in the list, and an equal share of the paper's credit."""
-    places = F.transform(
-        "byline",
-        lambda name: F.struct(
-            name.alias("author"),
-            F.array_position("authors", name).cast("int").alias("author_position"),
-            (1 / F.array_size("byline")).alias("credit"),
-        ),
+    # Only a list with blank or repeated names has to be searched.
+    is_tidy = F.col("team_size") == F.array_size("authors")
+    searched = F.array_position("authors", F.col("author")).cast("int")
+    return authorships(papers, "authors").select(
+        "paper_id",
+        "author",
+        F.when(is_tidy, F.col("place") + 1).otherwise(searched).alias("author_position"),
+        (1 / F.col("team_size")).alias("credit"),
     )
-    return papers.withColumn("byline", byline()).select("paper_id", F.inline(places))
 
 
 def _dimension(rows: DataFrame, value: str, key: str) -> DataFrame:
@@ -79,7 +84,8 @@ def _dimension(rows: DataFrame, value: str, key: str) -> DataFrame:
 
 def _calendar(facts: DataFrame) -> DataFrame:
     day = F.date_from_unix_date("date_key")
-    return facts.select("date_key").dropna().distinct().select(
+    date_keys = facts.select("date_key").dropna().distinct()
+    return date_keys.select(
         "date_key",
         day.alias("published_day"),
         F.year(day).alias("published_year"),

@@ -3,46 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.functions.text import digest
 from paperlake.lake import Lake
-from paperlake.operators.skew import HotKeys
+from paperlake.operators.skew import with_group_aggregates
 from paperlake.sinks.batch_folder import BatchFolder
 from paperlake.sources.feed_xml import PAGE_SCHEMA, with_entries
-from paperlake.workspace import Staged
+from paperlake.workspace import materialize
 
 
 def page_quarantine(lake: Lake) -> BatchFolder:
+    """Where unreadable pages are kept with their bodies."""
     return lake.quarantine("unreadable_pages", PAGE_SCHEMA)
 
 
 def quarantine_pages(lake: Lake, pages: DataFrame) -> None:
-    """Set pages aside with their bodies, one batch per run."""
+    """Set pages aside, one batch per run."""
     page_quarantine(lake).write_each(pages, F.concat(F.lit("run-"), "run_no"))
 
 
 def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Give each page its status, its number of entries and the earlier page that it repeats.
 
-    Unreadable pages go to quarantine. Bodies are parsed once and compared by SHA-256 digest, so
-    they are never shuffled.
+    Unreadable pages go to quarantine. Bodies are parsed once and compared by digest.
     """
-    summaries = Staged(
+    summaries = materialize(
         with_entries(pages).select(
             "page_no",
             "run_no",
             "fetched_at",
             F.array_size("entries").alias("entry_count"),
-            F.unhex(F.sha2("body", 256)).alias("digest"),
+            digest("body").alias("digest"),
             F.when(F.isnull("entries"), F.col("body")).alias("body"),
         )
     )
-    quarantine_pages(lake, summaries.rows.where("entry_count IS NULL"))
+    quarantine_pages(lake, summaries.where("entry_count IS NULL"))
 
-    keys = ["run_no", "digest"]
-    firsts = summaries.rows.groupBy(*keys).agg(F.min("page_no").alias("first_page_no"))
-    hot = HotKeys.find(summaries.rows, keys, summaries.row_count)
-    entry_count, first = F.col("entry_count"), F.col("first_page_no")
+    compared = with_group_aggregates(
+        summaries, ["run_no", "digest"], ["page_no"], least_size=2, first=F.min("page_no")
+    )
+    entry_count, first = F.col("entry_count"), F.col("first")
     status = F.when(entry_count > 0, "ok").when(entry_count == 0, "empty").otherwise("unreadable")
-    return hot.join(summaries.rows, firsts, ["page_no"], "left").select(
+    return compared.select(
         "page_no",
         "run_no",
         status.alias("status"),

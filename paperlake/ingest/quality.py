@@ -4,6 +4,9 @@ A record is rejected for the first rule it breaks: a blank required field, an in
 id that an earlier sound record of the same run already has.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,54 +17,67 @@ from paperlake.functions.records import (
     fault,
     published_ts,
 )
-from paperlake.operators.skew import HotKeys
+from paperlake.operators.skew import with_group_aggregates
 from paperlake.schema import feed_order
 
 DEFAULT_MAX_REJECTION_RATE = 0.2
-REPORT_COUNTS = (
-    "total_input",
-    "clean_count",
-    "rejected_count",
-    "missing_fields",
-    "invalid_date",
-    "duplicate_in_batch",
-)
+TRIAL_LIMITS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
+
+
+@dataclass(frozen=True)
+class QualityReport:
+    """The size of a batch, and its rejected records by reason."""
+
+    total_input: int = 0
+    clean_count: int = 0
+    rejected_count: int = 0
+    missing_fields: int = 0
+    invalid_date: int = 0
+    duplicate_in_batch: int = 0
+
+    def passes(self, max_rejection_rate: float = DEFAULT_MAX_REJECTION_RATE) -> bool:
+        """An empty batch passes, and so does a rate equal to the limit."""
+        return not self.total_input or self.rejected_count / self.total_input <= max_rejection_rate
 
 
-def check_records(records: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Add `rejection_reason`, null for a clean record. Each `run_no` is one batch.
+REPORT_COUNTS = tuple(field.name for field in fields(QualityReport))
 
-    The first delivery of each id is found by an aggregate over the id columns alone, and only
-    repeated ids are joined back, so an id that floods a run is never sorted in one task. A known
-    `row_count` spares a small batch the search for such ids.
+
+def with_faults(records: DataFrame) -> DataFrame:
+    """Add `rejection_reason` for the rules that a record can break on its own; null if sound."""
+    return records.withColumn("rejection_reason", fault())
+
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Add `rejection_reason` for all rules, null for a clean record. Each `run_no` is one batch.
+
+    The first sound delivery of each id is found by an aggregate, and only repeated ids are joined
+    back, so an id that floods a run is never sorted in one task.
     """
-    keys, order = ["run_no", "id"], feed_order(records)
+    order = feed_order(records)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    faulted = records.withColumn("rejection_reason", fault())
-    repeated_ids = (
-        clean(faulted)
-        .groupBy(*keys)
-        .agg(F.min(place).alias("_first"), F.count("*").alias("_deliveries"))
-        .where("_deliveries > 1")
-        .drop("_deliveries")
+    first_sound = F.min(F.when(F.isnull("rejection_reason"), place))
+    placed = with_group_aggregates(
+        with_faults(records), ["run_no", "id"], order, least_size=2, first_sound=first_sound
     )
-    joined = HotKeys.find(records, keys, row_count).join(faulted, repeated_ids, order, "left")
-    reason = F.coalesce("rejection_reason", F.when(place > F.col("_first"), DUPLICATE))
-    return joined.select(*records.columns, reason.alias("rejection_reason"))
+    reason = F.coalesce("rejection_reason", F.when(place > F.col("first_sound"), DUPLICATE))
+    return placed.select(*records.columns, reason.alias("rejection_reason"))
 
 
 def clean(checked: DataFrame) -> DataFrame:
+    """The records that break no rule."""
     return checked.where("rejection_reason IS NULL").drop("rejection_reason")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The records that break a rule, with the reason."""
     return checked.where("rejection_reason IS NOT NULL")
 
 
 def report_counts() -> dict[str, Column]:
-    """The aggregates of a quality report, over checked records."""
+    """The aggregates of a quality report over checked records, each under its name."""
     reason = F.col("rejection_reason")
-    return {
+    counts = {
         "total_input": F.count("*"),
         "clean_count": F.count_if(reason.isNull()),
         "rejected_count": F.count(reason),
@@ -69,6 +85,7 @@ def report_counts() -> dict[str, Column]:
         "invalid_date": F.count_if(reason == INVALID_DATE),
         "duplicate_in_batch": F.count_if(reason == DUPLICATE),
     }
+    return {name: count.alias(name) for name, count in counts.items()}
 
 
 def latest_clean_time() -> Column:
@@ -76,19 +93,50 @@ def latest_clean_time() -> Column:
     return F.max(F.when(F.isnull("rejection_reason"), published_ts()))
 
 
-def run_reports(checked: DataFrame, runs: DataFrame) -> DataFrame:
-    """The runs, each with its counts, `latest_clean`, `rejection_rate` and the gate's verdict.
-
-    A run has `passed` unless its rate is strictly above its limit, so an empty run passes.
-    """
-    counts = checked.groupBy("run_no").agg(
-        *(column.alias(name) for name, column in report_counts().items()),
-        latest_clean_time().alias("latest_clean"),
+def count_unchecked(records: DataFrame) -> DataFrame:
+    """Each run's report counts in one pass, without deciding which repeat of an id is clean."""
+    counts = report_counts()
+    sound_id = F.when(F.isnull("rejection_reason"), F.col("id"))
+    return (
+        with_faults(records)
+        .groupBy("run_no")
+        .agg(
+            counts["total_input"],
+            counts["missing_fields"],
+            counts["invalid_date"],
+            F.count_distinct(sound_id).alias("clean_count"),
+        )
+        .withColumn("rejected_count", F.expr("total_input - clean_count"))
+        .withColumn("duplicate_in_batch", F.expr("rejected_count - missing_fields - invalid_date"))
     )
+
+
+def run_reports(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The runs, each with its counts, its `rejection_rate` and whether it `passed` the gate."""
     limit = F.coalesce("max_rejection_rate", F.lit(DEFAULT_MAX_REJECTION_RATE))
     return (
         runs.join(counts, "run_no", "left")
         .fillna(0, list(REPORT_COUNTS))
         .withColumn("rejection_rate", F.try_divide("rejected_count", "total_input"))
-        .withColumn("passed", F.coalesce(F.col("rejection_rate") <= limit, F.lit(True)))
+        .withColumn("passed", _passes(limit))
+    )
+
+
+def try_limits(reports: DataFrame, limits: Sequence[float] = TRIAL_LIMITS) -> DataFrame:
+    """Per phrase and limit: the runs that the gate would stop, and the clean records they hold."""
+    fails = ~_passes(F.col("trial_limit"))
+    withheld = F.sum(F.when(fails, F.col("clean_count")).otherwise(0))
+    return (
+        reports.withColumn("trial_limit", F.explode(F.lit(list(limits))))
+        .groupBy("phrase", "trial_limit")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(fails).alias("failed_runs"),
+            withheld.alias("withheld_records"),
+            F.try_divide(withheld, F.sum("clean_count")).alias("withheld_share"),
+        )
     )
+
+
+def _passes(limit: Column) -> Column:
+    return F.coalesce(F.col("rejection_rate") <= limit, F.lit(True))

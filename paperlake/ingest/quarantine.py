@@ -1,12 +1,12 @@
-"""Working off faulty records: which came again in good shape, which can be repaired, which to read."""
+"""Working off faulty records: which came again in good shape, which to repair, which to read."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import INVALID_DATE, fault
+from paperlake.functions.records import INVALID_DATE
 from paperlake.functions.text import has_text, trim_layout
 from paperlake.functions.times import TIME_PATTERN, time_text
-from paperlake.ingest.quality import clean, rejected
+from paperlake.ingest.quality import clean, rejected, with_faults
 from paperlake.lake import Lake
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import lookup
@@ -20,7 +20,7 @@ _OTHER_TIME = (
 
 def trace_recovery(records: DataFrame) -> DataFrame:
     """For each faulty record, the first sound delivery of its id and what that means for it."""
-    checked = records.withColumn("rejection_reason", fault())
+    checked = with_faults(records)
     first_sound = (
         clean(checked).groupBy("id").agg(F.min(F.struct("run_no", "record_no")).alias("sound"))
     )
@@ -60,7 +60,7 @@ def repair_dates(lake: Lake, records: DataFrame, batch: str) -> DataFrame:
     Those beyond repair stay in quarantine. Both outputs are named after `batch`.
     """
     attempts = materialize(
-        records.withColumn("rejection_reason", fault())
+        with_faults(records)
         .where(F.col("rejection_reason") == INVALID_DATE)
         .withColumn("repaired_published", repaired_time("published"))
     ).withColumn("released", F.isnotnull("repaired_published"))
@@ -76,7 +76,7 @@ def sample_faults(records: DataFrame, size: int = 25, seed: int = 0) -> DataFram
     Records are ordered by a hash of their number, so the sample doesn't depend on how the rows
     are stored or split.
     """
-    faulty = rejected(records.select("record_no", "id", fault().alias("rejection_reason")))
+    faulty = rejected(with_faults(records)).select("record_no", "id", "rejection_reason")
     sizes = faulty.groupBy("rejection_reason").agg(F.count("*").alias("reason_size"))
     order = [F.xxhash64(F.lit(seed), "record_no"), "record_no"]
     drawn = top_per_group(faulty, ["rejection_reason"], order, size, "draw_no")

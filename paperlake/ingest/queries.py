@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import is_filled, missing_fields, published_ts
+from paperlake.functions.times import seconds_between
 from paperlake.ingest import deliveries, quality, quarantine, run, window
 from paperlake.ingest.batches import Runs
 from paperlake.ingest.pages import audit_pages
@@ -14,7 +15,6 @@ from paperlake.lake import Lake
 from paperlake.schema import RECORD_FIELDS, REQUIRED_FIELDS
 from paperlake.sources.capture import Capture
 from paperlake.sources.feed_xml import page_records, parse_pages
-from paperlake.workspace import materialize
 
 RUN_ENDS = (datetime(2024, 1, 21), datetime(2024, 2, 10), datetime(2024, 3, 1))
 
@@ -25,12 +25,12 @@ def ingest_run(
     """Ingest a phrase's window from feed pages, and show where each record of the batch went."""
     capture, lake = Capture(spark, folder), Lake.scratch(spark)
     lake.marks.adopt(capture.read("stored_marks"), phrase)
-    feed = page_records(parse_pages(capture.read("feed_pages")))
+    feed = _page_records(capture)
     outcome = _attempt(lake, feed, RunRequest(phrase, end, max_results=None))
 
     if outcome.status == run.FAILED:
-        batch = run.window_of(feed, outcome.request, outcome.mark_before)
-        clean, destination = quality.clean(quality.check_records(materialize(batch))), "withheld"
+        batch = run.stage_batch(feed, outcome.request, outcome.mark_before)
+        clean, destination = quality.clean(quality.check_records(batch.rows)), "withheld"
     else:
         clean, destination = lake.bronze.read(), "bronze"
     shown = ["page_no", "pos", "id", "title", "published"]
@@ -48,12 +48,20 @@ def ingest_incremental_runs(
     ends: tuple[datetime, ...] = RUN_ENDS,
 ) -> DataFrame:
     """Run consecutive ingestions that hand the mark on through storage, and show their log."""
-    feed, lake = Capture(spark, folder).read("feed_records"), Lake.scratch(spark)
-    for end in ends:
-        _attempt(lake, feed, RunRequest(phrase, end, max_results=None, take_undated=False))
-    return run.run_log(lake).select(
-        "run_end", "mark_before", "total_input", "rejected_count", "landed_count", "mark_after"
-    )
+    requests = [RunRequest(phrase, end, max_results=None, take_undated=False) for end in ends]
+    return _run_in_turn(Capture(spark, folder), requests)
+
+
+def ingest_capped_runs(
+    spark: SparkSession,
+    folder: str,
+    phrase: str = DEFAULT_PHRASE,
+    ends: tuple[datetime, ...] = RUN_ENDS,
+) -> DataFrame:
+    """Run consecutive ingestions under the default cap, and show how far the mark falls behind."""
+    requests = [RunRequest(phrase, end, take_undated=False, drain_mark_minute=True) for end in ends]
+    runs = _run_in_turn(Capture(spark, folder), requests)
+    return runs.withColumn("behind_seconds", seconds_between("mark_after", "run_end"))
 
 
 def ingest_restart_after_stop(
@@ -76,26 +84,27 @@ def ingest_restart_after_stop(
 def ingest_delivered_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every run's delivered batch under its own cap and limit, and show the ledger."""
     capture = Capture(spark, folder)
-    runs = Runs(capture.read("ingest_runs"))
+    runs = Runs.of(capture.read("ingest_runs"))
     return deliveries.ingest_deliveries(Lake.scratch(spark), capture.read("feed_records"), runs)
 
 
 def feed_page_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the entries of readable feed pages into records."""
-    records = page_records(parse_pages(Capture(spark, folder).read("feed_pages")))
-    return records.select("page_no", "pos", "run_no", *RECORD_FIELDS)
+    return _page_records(Capture(spark, folder)).select("page_no", "pos", "run_no", *RECORD_FIELDS)
 
 
 def feed_page_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Tell broken, empty and twice-captured pages apart, and quarantine the broken ones."""
-    return audit_pages(Lake.scratch(spark), Capture(spark, folder).read("feed_pages"))
+    return audit_pages(Lake.scratch(spark), Capture(spark, folder).read("feed_pages", spread=True))
 
 
 def feed_batch_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Join each run's pages into one numbered batch, cut at the run's cap."""
     capture = Capture(spark, folder)
-    batches = Runs(capture.read("ingest_runs")).assemble(parse_pages(capture.read("feed_pages")))
-    return batches.select("run_no", "ordinal", "page_no", "pos", "id", "published")
+    shown = ["page_no", "pos", "id", "published"]
+    records = _page_records(capture).select("run_no", *shown)
+    batches = Runs.of(capture.read("ingest_runs")).assemble(records)
+    return batches.select("run_no", "ordinal", *shown)
 
 
 def run_backlog_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,17 +137,21 @@ def published_date_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report_and_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Report each run's totals and reasons for rejection, with the gate's verdict."""
-    checked, runs = _checked_deliveries(Capture(spark, folder))
-    reports = quality.run_reports(checked, runs.rows)
+    reports = _run_reports(Capture(spark, folder))
     return reports.select("run_no", *quality.REPORT_COUNTS, "rejection_rate", "passed")
 
 
+def gate_limit_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what each of several rejection limits would have stopped, to choose one per phrase."""
+    return quality.try_limits(_run_reports(Capture(spark, folder)))
+
+
 def quarantine_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Write each run's rejects to quarantine with the first rule they break, and read them back."""
     lake = Lake.scratch(spark)
     deliveries.quarantine_rejects(lake, *_checked_deliveries(Capture(spark, folder)))
-    name = F.col("batch").alias("quarantine_name")
-    return lake.rejected.read().select("record_no", "run_no", name, "rejection_reason", *RECORD_FIELDS)
+    rejects, name = lake.rejected.read(), F.col("batch").alias("quarantine_name")
+    return rejects.select("record_no", "run_no", name, "rejection_reason", *RECORD_FIELDS)
 
 
 def bronze_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,6 +185,24 @@ def _attempt(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
         return failure.outcome
 
 
+def _run_in_turn(capture: Capture, requests: list[RunRequest]) -> DataFrame:
+    feed, lake = capture.read("feed_records"), Lake.scratch(capture.spark)
+    for request in requests:
+        _attempt(lake, feed, request)
+    return run.run_log(lake).select(
+        "run_end", "mark_before", "total_input", "rejected_count", "landed_count", "mark_after"
+    )
+
+
+def _page_records(capture: Capture) -> DataFrame:
+    return page_records(parse_pages(capture.read("feed_pages", spread=True)))
+
+
+def _run_reports(capture: Capture) -> DataFrame:
+    counts = quality.count_unchecked(capture.read("feed_records"))
+    return quality.run_reports(capture.read("ingest_runs"), counts)
+
+
 def _checked_deliveries(capture: Capture) -> tuple[DataFrame, Runs]:
-    runs = Runs(capture.read("ingest_runs"))
+    runs = Runs.of(capture.read("ingest_runs"))
     return quality.check_records(capture.read("feed_records")), runs

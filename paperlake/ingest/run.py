@@ -5,7 +5,6 @@ it reads the same window and replaces its own outputs, so nothing is lost or dou
 """
 
 import logging
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -15,10 +14,11 @@ from pyspark.sql import functions as F
 from paperlake.functions.times import as_utc, time_text
 from paperlake.ingest import quality
 from paperlake.ingest.batches import bronze_name, quarantine_name
+from paperlake.ingest.quality import DEFAULT_MAX_REJECTION_RATE, REPORT_COUNTS, QualityReport
 from paperlake.ingest.window import DEFAULT_MAX_RESULTS, oldest, scan_window
 from paperlake.lake import Lake
 from paperlake.sinks.journal import Journal, now_text
-from paperlake.workspace import Staged
+from paperlake.workspace import Staged, measured, stage_scope
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +30,23 @@ PUBLISHED, NO_DATA, FAILED = "published", "no_data", "failed"
 class RunRequest:
     """What a run reads, and how strict it is.
 
-    `max_results` of None or 0 means no cap. Undated records belong to no window: with
-    `take_undated` they join the batch, to be quarantined and count against the gate. With
-    `drain_mark_minute` the cap starts after the mark's minute, so that a minute with more records
-    than the cap can't hold the mark forever. In silver a greater `run_no` wins. Number and id
-    default to ones made from the window's end.
+    Attributes:
+        phrase: What records must mention.
+        end: The end of the window. A time without a zone is UTC.
+        max_results: The cap on the batch, which keeps the oldest records. None or 0 means none.
+        max_rejection_rate: The greatest share of rejected records that passes the gate.
+        take_undated: Whether undated records, which lie in no window, join the batch to be
+            quarantined and to count against the gate.
+        drain_mark_minute: Whether the cap starts only after the mark's minute, so that a minute
+            with more records than the cap can't hold the mark forever.
+        run_id: Names the outputs. By default it is made from `end`.
+        run_no: In silver a greater number wins. By default it is made from `end`.
     """
 
     phrase: str
     end: datetime
     max_results: int | None = DEFAULT_MAX_RESULTS
-    max_rejection_rate: float = quality.DEFAULT_MAX_REJECTION_RATE
+    max_rejection_rate: float = DEFAULT_MAX_REJECTION_RATE
     take_undated: bool = True
     drain_mark_minute: bool = False
     run_id: str | None = None
@@ -48,29 +54,19 @@ class RunRequest:
 
     @property
     def name(self) -> str:
+        """The run's id, given or made."""
         return self.run_id or f"scheduled__{as_utc(self.end).isoformat()}"
 
     @property
     def number(self) -> int:
+        """The run's number, given or made."""
         return int(as_utc(self.end).timestamp()) if self.run_no is None else self.run_no
 
 
-@dataclass(frozen=True)
-class QualityReport:
-    total_input: int
-    clean_count: int
-    rejected_count: int
-    missing_fields: int
-    invalid_date: int
-    duplicate_in_batch: int
-
-    def passes(self, max_rejection_rate: float = quality.DEFAULT_MAX_REJECTION_RATE) -> bool:
-        """An empty batch passes, and so does a rate equal to the limit."""
-        return not self.total_input or self.rejected_count / self.total_input <= max_rejection_rate
-
-
 @dataclass(frozen=True)
 class RunOutcome:
+    """How a run ended: 'published', 'no_data' or 'failed'."""
+
     request: RunRequest
     status: str
     report: QualityReport
@@ -79,6 +75,7 @@ class RunOutcome:
 
     @property
     def landed_count(self) -> int:
+        """The number of records that reached bronze."""
         return self.report.clean_count if self.status == PUBLISHED else 0
 
 
@@ -96,50 +93,64 @@ class QualityGateError(RuntimeError):
 
 def ingest(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
     """Run one ingestion over feed records. Raises QualityGateError if the gate fails."""
-    outcome = finish_run(lake, land_batch(lake, feed, request))
+    outcome = land_batch(lake, feed, request)
+    _record(lake, outcome)
     if outcome.status == FAILED:
         raise QualityGateError(outcome)
+    if outcome.status == PUBLISHED:
+        lake.marks.advance(request.phrase, request.name, outcome.mark_after)
     return outcome
 
 
-def window_of(feed: DataFrame, request: RunRequest, mark: datetime) -> DataFrame:
-    """The records that a run finds in its window, before any cap, under the run's number."""
-    found = scan_window(feed, request.phrase, mark, request.end, request.take_undated)
-    return found.withColumn("run_no", F.lit(request.number).cast("bigint"))
-
-
+@stage_scope()
 def land_batch(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
     """The repeatable part of a run: quarantine the rejects and, past the gate, publish the rest."""
-    mark = lake.marks.read(request.phrase)
+    mark = lake.marks.start_of_run(request.phrase, request.name)
+    batch = stage_batch(feed, request, mark)
+    if not batch.row_count:
+        return RunOutcome(request, NO_DATA, QualityReport(), mark, mark)
+
     phrase, run_id = F.lit(request.phrase), F.lit(request.name)
-    with ExitStack() as stack:
-        found = stack.enter_context(Staged(window_of(feed, request, mark)))
-        batch = found.rows
-        if request.max_results and 0 < request.max_results < found.row_count:
-            batch = oldest(batch, request.max_results, mark if request.drain_mark_minute else None)
-        checked = stack.enter_context(
-            Staged(
-                quality.check_records(batch, found.row_count),
-                latest_clean=time_text(quality.latest_clean_time()),
-                **quality.report_counts(),
-            )
-        )
-        report = QualityReport(**{name: checked.metrics[name] for name in quality.REPORT_COUNTS})
+    checked = quality.check_records(batch.rows)
+    observed, observation = measured(
+        checked, latest_clean=time_text(quality.latest_clean_time()), **quality.report_counts()
+    )
+    lake.rejected.write(quality.rejected(observed), quarantine_name(phrase, run_id))
+
+    found = observation.get
+    report = QualityReport(**{name: found[name] for name in REPORT_COUNTS})
+    if not report.passes(request.max_rejection_rate):
+        return RunOutcome(request, FAILED, report, mark, mark)
+    if not report.clean_count:
+        return RunOutcome(request, NO_DATA, report, mark, mark)
+    lake.bronze.write(quality.clean(checked), bronze_name(phrase, run_id))
+    latest = datetime.fromisoformat(found["latest_clean"])
+    return RunOutcome(request, PUBLISHED, report, mark, latest)
+
+
+def stage_batch(feed: DataFrame, request: RunRequest, mark: datetime) -> Staged:
+    """The records that a run takes from its window, under the run's number."""
+    window = scan_window(feed, request.phrase, mark, request.end, request.take_undated)
+    found = Staged(window.withColumn("run_no", F.lit(request.number).cast("bigint")))
+    if not 0 < (request.max_results or 0) < found.row_count:
+        return found
+    free_minute = mark if request.drain_mark_minute else None
+    with found:
+        return Staged(oldest(found.rows, request.max_results, free_minute))
 
-        if report.rejected_count:
-            lake.rejected.write(quality.rejected(checked.rows), quarantine_name(phrase, run_id))
-        if not report.passes(request.max_rejection_rate):
-            return RunOutcome(request, FAILED, report, mark, mark)
-        if not report.clean_count:
-            return RunOutcome(request, NO_DATA, report, mark, mark)
-        lake.bronze.write(quality.clean(checked.rows), bronze_name(phrase, run_id))
-        latest = datetime.fromisoformat(checked.metrics["latest_clean"])
-        return RunOutcome(request, PUBLISHED, report, mark, latest)
+
+def run_log(lake: Lake) -> DataFrame:
+    """One row per finished attempt at a run, with its status, quality report and marks."""
+    counts = ", ".join(f"{name} bigint" for name in (*REPORT_COUNTS, "landed_count"))
+    return _run_journal(lake).read(
+        f"run_id string, phrase string, run_end timestamp, status string, {counts}, "
+        "mark_before timestamp, mark_after timestamp, finished_at timestamp"
+    )
 
 
-def finish_run(lake: Lake, outcome: RunOutcome) -> RunOutcome:
-    """Add the outcome to the run log and then, if the run published, move its phrase's mark."""
+def _record(lake: Lake, outcome: RunOutcome) -> None:
     request = outcome.request
+    log.info("run %s of %r: %s, %s", request.name, request.phrase, outcome.status, outcome.report)
     _run_journal(lake).append(
         {
             "run_id": request.name,
@@ -153,19 +164,6 @@ def finish_run(lake: Lake, outcome: RunOutcome) -> RunOutcome:
             "finished_at": now_text(),
         }
     )
-    if outcome.status == PUBLISHED:
-        lake.marks.store(request.phrase, outcome.mark_after)
-    log.info("run %s of %r: %s, %s", request.name, request.phrase, outcome.status, outcome.report)
-    return outcome
-
-
-def run_log(lake: Lake) -> DataFrame:
-    """One row per finished run, with its status, quality report and marks."""
-    counts = ", ".join(f"{name} bigint" for name in (*quality.REPORT_COUNTS, "landed_count"))
-    return _run_journal(lake).read(
-        f"run_id string, phrase string, run_end timestamp, status string, {counts}, "
-        "mark_before timestamp, mark_after timestamp, finished_at timestamp"
-    )
 
 
 def _run_journal(lake: Lake) -> Journal:

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from paperlake.functions.records import dated, published_ts
 from paperlake.functions.times import as_utc, minute_start, minute_text, parse_time
 from paperlake.ingest.batches import batch_name
-from paperlake.operators.ordered import before, numbered, with_running
+from paperlake.operators.ordered import before, leading, with_running
 from paperlake.operators.phrases import by_phrase, followed_phrases, mentions
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import broadcast_if_small
 from paperlake.schema import feed_order
 from paperlake.sinks.marks import DEFAULT_MARK
-from paperlake.workspace import materialize
+from paperlake.workspace import Staged
 
 PAGE_SIZE = 100
 DEFAULT_MAX_RESULTS = 100
 
 
 def in_window(instant: Column | str, start: Column | str, end: Column | str) -> Column:
+    """Whether an instant's minute lies from that of the start to that of the end."""
     return minute_start(instant).between(minute_start(start), minute_start(end))
 
 
@@ -54,8 +55,9 @@ def oldest(batch: DataFrame, size: int, free_minute: datetime | None = None) ->
     if free_minute:
         free = minute_start(F.lit(as_utc(free_minute)))
         counted = batch.where(~minute_start(instant).eqNullSafe(free))
-    places = numbered(counted.select("run_no", place.alias("place")), ["run_no"], ["place"], "n")
-    end = places.where(F.col("n") == size).agg(F.max("place")).scalar()
+    places = counted.select("run_no", place.alias("place"))
+    kept = leading(places, ["run_no"], ["place"], size, "ordinal")
+    end = kept.where(F.col("ordinal") == size).agg(F.max("place")).scalar()
     return batch.where(F.coalesce(place <= end, F.lit(True)))
 
 
@@ -91,17 +93,19 @@ def plan_runs(records: DataFrame, runs: DataFrame, marks: DataFrame) -> DataFram
     A phrase's windows all start at its mark, so a run's backlog is a running total of records per
     minute, read off at the run's date. No record is joined to the runs.
     """
-    per_minute = materialize(
+    per_minute = (
         pending_records(records, runs, marks)
         .groupBy("phrase", minute_start("published_ts").alias("minute"))
         .agg(F.count("*").alias("records"))
     )
     run_ends = with_window_start(runs, marks).withColumn("minute", minute_start("logical_date"))
+    events = Staged(per_minute.unionByName(run_ends, allowMissingColumns=True))
     # A minute's count has no run_no, so it sorts before the runs that end in that minute.
     timeline = with_running(
-        per_minute.unionByName(run_ends, allowMissingColumns=True),
+        events.rows,
         ["phrase"],
         ["minute", "run_no"],
+        events.row_count,
         backlog=before("sum", F.col("records")),
     )
     backlog = F.coalesce("backlog", F.lit(0))

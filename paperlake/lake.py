@@ -14,29 +14,32 @@ from paperlake.sinks.marks import MarkStore
 from paperlake.sinks.named_table import NamedTable
 from paperlake.workspace import shared_folder
 
+DEFAULT_DATABASE = "paperlake"
+
 
 @dataclass(frozen=True)
 class Lake:
+    """What a job needs to find its inputs, outputs and state. Nothing is written before use."""
+
     spark: SparkSession
     root: str
-    database: str = "paperlake"
+    database: str = DEFAULT_DATABASE
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, database: str = "paperlake") -> "Lake":
+    def open(cls, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> "Lake":
         """A lake, new or not, with its tables registered even if the catalog keeps no state."""
         lake = cls(spark, files.absolute(spark, root), database)
-        for name in files.child_names(spark, lake.path("tables")):
-            lake.table(name).register()
-            KeyedTable.register_stored(spark, lake.path("tables", name), lake.qualified(name))
+        lake.register_tables()
         return lake
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared folder, for a run that must not touch a real one."""
         name = f"lake_{uuid.uuid4().hex[:16]}"
-        return cls(spark, f"{shared_folder(spark).rstrip('/')}/{name}", name)
+        return cls(spark, files.absolute(spark, f"{shared_folder(spark)}/{name}"), name)
 
     def path(self, *parts: str) -> str:
+        """A location below the root."""
         return "/".join([self.root.rstrip("/"), *parts])
 
     @property
@@ -51,9 +54,11 @@ class Lake:
 
     @property
     def marks(self) -> MarkStore:
+        """How far each search phrase has been ingested."""
         return MarkStore(self.spark, self.path("marks"))
 
     def quarantine(self, kind: str, schema: str) -> BatchFolder:
+        """Where one kind of unusable input is set aside."""
         return BatchFolder(self.spark, self.path("quarantine", kind), schema)
 
     def progress(self, stream: str) -> str:
@@ -61,11 +66,11 @@ class Lake:
         return self.path("progress", stream)
 
     def table(self, name: str) -> NamedTable:
-        """A registered table that is replaced whole."""
+        """A table that is replaced whole."""
         return NamedTable(self.spark, self.path("tables", name), self.qualified(name))
 
     def keyed_table(self, name: str, keys: Sequence[str], null_keys: bool = False) -> KeyedTable:
-        """A registered table that is changed by merges."""
+        """A table that is changed by merges."""
         location = self.path("tables", name)
         return KeyedTable(self.spark, location, keys, self.qualified(name), null_keys)
 
@@ -74,9 +79,20 @@ class Lake:
         self._create_database()
         return f"{self.database}.{name}"
 
-    def sql(self, text: str, **parameters) -> DataFrame:
-        """Answer SQL in which the lake's tables go by their short names."""
+    def register_tables(self) -> None:
+        """Make the name of every table stand for its latest commit."""
         self._create_database()
+        for name in files.child_names(self.spark, self.path("tables")):
+            table = self.table(name)
+            keyed = KeyedTable.find(self.spark, table.location, table.name)
+            (keyed or table).register()
+
+    def sql(self, text: str, **parameters: object) -> DataFrame:
+        """Answer SQL in which the lake's tables go by their short names.
+
+        A marker such as `:month` in the text takes the value of the parameter of that name.
+        """
+        self.register_tables()
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)

@@ -14,22 +14,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import dated, published_ts
-from paperlake.functions.text import distinct_texts, has_text, words
+from paperlake.functions.records import dated, listed_categories, published_ts
+from paperlake.functions.text import has_text, text_array, words
 from paperlake.functions.times import as_utc
-from paperlake.operators.phrases import text_array
 
 TRAINING_END = datetime(2023, 7, 1)
 
 _MOST_LABELS = 1_000
 _MOST_WEIGHTS = 5_000_000
+_MOST_WORDS = 250_000
 _SMOOTHING = 0.1
 # The main category says about as much about cross-lists as three words of the text.
 _MAIN_CATEGORY_WEIGHT = 3
 
+_PREDICTION_SCHEMA = (
+    "paper_id string, actual_category string, predicted_category string, confidence double"
+)
+_SUGGESTION_SCHEMA = "paper_id string, rank_no int, suggested_category string, is_listed boolean"
+
 
 @dataclass(frozen=True)
 class Classifier:
+    """A fitted model, and the category that each of its classes stands for."""
+
     labels: list[str]
     model: PipelineModel
 
@@ -41,15 +48,16 @@ class Classifier:
         if not labels:
             return None
         indexer = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
-        vocabulary_size = _MOST_WEIGHTS // max(len(labels), 20)
-        counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size)
+        word_count = min(_MOST_WORDS, _MOST_WEIGHTS // len(labels))
+        counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=word_count)
         stages = Pipeline(stages=[counter, NaiveBayes(smoothing=_SMOOTHING)])
         return cls(labels, stages.fit(indexer.transform(examples)))
 
     def rank(self, papers: DataFrame) -> DataFrame:
         """Add `ranking`: every `category` with its `chance`, the likeliest first."""
         chances = vector_to_array(F.col("probability")).alias("chance")
-        ranking = F.sort_array(F.arrays_zip(chances, text_array(self.labels).alias("category")), False)
+        categories = text_array(self.labels).alias("category")
+        ranking = F.sort_array(F.arrays_zip(chances, categories), asc=False)
         return self.model.transform(papers).select(*papers.columns, ranking.alias("ranking"))
 
 
@@ -57,10 +65,10 @@ def predict_main_category(papers: DataFrame, training_end: datetime = TRAINING_E
     """Learn from the labelled papers before `training_end`, and predict for all the others."""
     is_example = has_text("primary_category") & _is_before(training_end)
     texts = papers.withColumn("tokens", _tokens())
-    classifier = Classifier.fit(texts.where(is_example).withColumnRenamed("primary_category", "category"))
+    examples = texts.where(is_example).withColumnRenamed("primary_category", "category")
+    classifier = Classifier.fit(examples)
     if classifier is None:
-        schema = "paper_id string, actual_category string, predicted_category string, confidence double"
-        return papers.sparkSession.createDataFrame([], schema)
+        return papers.sparkSession.createDataFrame([], _PREDICTION_SCHEMA)
     best = F.col("ranking")[0]
     return classifier.rank(texts.where(~is_example)).select(
         "paper_id",
@@ -73,22 +81,24 @@ def predict_main_category(papers: DataFrame, training_end: datetime = TRAINING_E
 def suggest_cross_lists(
     papers: DataFrame, size: int = 3, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Learn further categories from the papers before `training_end`, and suggest some for later ones."""
-    main_category = F.array_repeat(F.concat(F.lit("in "), "primary_category"), _MAIN_CATEGORY_WEIGHT)
-    texts = dated(papers).where(has_text("primary_category")).withColumns(
-        {
-            "tokens": F.concat(_tokens(), main_category),
-            "cross_lists": F.array_remove(distinct_texts("categories"), F.col("primary_category")),
-        }
+    """Learn further categories from papers before `training_end`; suggest some for later ones."""
+    main_category = F.col("primary_category")
+    # The space keeps these tokens apart from words.
+    hints = F.array_repeat(F.concat(F.lit("in "), main_category), _MAIN_CATEGORY_WEIGHT)
+    texts = (
+        dated(papers)
+        .where(has_text(main_category))
+        .withColumn("tokens", F.concat(_tokens(), hints))
+        .withColumn("cross_lists", F.array_remove(listed_categories(), main_category))
     )
-    examples = texts.where(_is_before(training_end)).withColumn("category", F.explode("cross_lists"))
+    is_example = _is_before(training_end)
+    examples = texts.where(is_example).withColumn("category", F.explode("cross_lists"))
     classifier = Classifier.fit(examples)
     if classifier is None:
-        schema = "paper_id string, rank_no int, suggested_category string, is_listed boolean"
-        return papers.sparkSession.createDataFrame([], schema)
-    best = F.slice(F.array_remove("ranking.category", F.col("primary_category")), 1, size)
+        return papers.sparkSession.createDataFrame([], _SUGGESTION_SCHEMA)
+    best = F.slice(F.array_remove("ranking.category", main_category), 1, size)
     return (
-        classifier.rank(texts.where(~_is_before(training_end)))
+        classifier.rank(texts.where(~is_example))
         .select("paper_id", "cross_lists", F.posexplode(best).alias("index", "suggested_category"))
         .select(
             "paper_id",

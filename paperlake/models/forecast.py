@@ -4,26 +4,29 @@ One category has too few papers a month to show a season. So the season is measu
 as the ratio of each calendar month to the total's trend.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.analytics.categories import monthly_counts
-from paperlake.functions.times import month_text
+from paperlake.functions.times import month_text, months_apart
 from paperlake.workspace import materialize
 
 
 def forecast_volumes(
-    papers: DataFrame, first_month: date = date(2021, 1, 1), known_months: int = 33, horizon: int = 3
+    papers: DataFrame,
+    first_month: date = date(2021, 1, 1),
+    known_months: int = 33,
+    horizon: int = 3,
 ) -> DataFrame:
-    """Learn from `known_months` months on, and set the `horizon` months after against what came."""
-    step = (F.year("month") - first_month.year) * 12 + F.month("month") - first_month.month
+    """Learn from `known_months` months, and forecast the next `horizon` beside what came."""
     last_step = known_months + horizon - 1
     is_known = F.col("step") < known_months
     series = materialize(
         monthly_counts(papers)
-        .withColumn("step", step)
+        .withColumn("step", months_apart(F.lit(first_month), "month"))
         .where(F.col("step").between(0, last_step))
         .groupBy("primary_category")
         .agg(
@@ -50,7 +53,8 @@ def forecast_volumes(
         series.join(seasons, "month_no", "left")
         .withColumn("forecast_count", F.greatest(trend, F.lit(0.0)) * season)
         .where(~is_known)
-        .select("primary_category", month_text(F.col("month")).alias("year_month"), "actual_count", "forecast_count")
+        .withColumn("year_month", month_text(F.col("month")))
+        .select("primary_category", "year_month", "actual_count", "forecast_count")
     )
 
 
@@ -63,8 +67,8 @@ def _seasons(known: DataFrame) -> DataFrame:
     return totals.withColumn("expected", expected).groupBy("month_no").agg(season.alias("season"))
 
 
-def _line(values: Column, over_series) -> Column:
-    """The least-squares line through a series' values, at each row's step; flat through one value."""
+def _line(values: Column, over_series: Callable[[Column], Column]) -> Column:
+    """The least-squares line through a series, at each row's step; flat through a single value."""
     slope = F.coalesce(over_series(F.regr_slope(values, "step")), F.lit(0.0))
     mean_step = over_series(F.regr_avgx(values, "step"))
     return over_series(F.avg(values)) + slope * (F.col("step") - mean_step)

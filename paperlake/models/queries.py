@@ -11,17 +11,17 @@ from paperlake.sources.capture import stored_papers
 
 def primary_category_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the main category from text, so that papers without one need not drop out of trends."""
-    return predict_main_category(stored_papers(spark, folder))
+    return predict_main_category(stored_papers(spark, folder, spread=True))
 
 
 def cross_list_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest three further categories in which each recent paper should be listed."""
-    return suggest_cross_lists(stored_papers(spark, folder))
+    return suggest_cross_lists(stored_papers(spark, folder, spread=True))
 
 
 def paper_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Discover research topics from the papers' text alone, and assign each paper to one."""
-    return find_topics(stored_papers(spark, folder))
+    return find_topics(stored_papers(spark, folder, spread=True))
 
 
 def category_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:

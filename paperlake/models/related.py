@@ -1,27 +1,33 @@
 """Related papers: approximate nearest neighbours by the cosine of TF-IDF vectors.
 
-Comparing all papers that share a word is quadratic. Here each paper looks up its strongest words
-in champion lists, which hold the papers in which a word weighs most. Its best matches there are
-then scored with the whole vectors, so every returned similarity is the true one.
+Comparing all papers that share a word is quadratic. This is the multi-pass sorted neighbourhood
+method (Hernandez and Stolfo, 1995) instead. Each paper is filed under its strongest words, and
+every stretch of the sorted file is compared within itself by one matrix product. A pass is linear
+in the papers, also if a third of them are copies, and every similarity that it finds is exact.
 
-How wide the search goes is measured, not fixed. The exact neighbours of a few audit papers are
-found by one linear pass, and the search is widened until it finds the asked share of their
-similarity. At full width it is the exact search.
+The number of passes is measured, not fixed. The true neighbours of a few audit papers are found
+by one scan, and further words are filed until the search has the asked share of their similarity.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
+from paperlake.operators.chunks import map_chunks
 from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import HotKeys, broadcast_if_small
+from paperlake.operators.skew import with_group_aggregates
 from paperlake.workspace import Staged
 
-# The first search: words asked per paper, champions per word, and matches scored per result.
-_ASKED_WORDS = 12
-_CHAMPIONS = 8
-_SCORED_PER_RESULT = 2
-_AUDIT_PAPERS = 40
+_WORDS_PER_PASS = 3
+_STRETCH = 256
+_AUDIT_PAPERS = 100
+_ROUNDING = 1e-9
+_MATCH_SCHEMA = "paper_id string, related_id string, similarity double"
 
 
 def related(papers: DataFrame, size: int = 5, quality: float = 0.88) -> DataFrame:
@@ -29,107 +35,112 @@ def related(papers: DataFrame, size: int = 5, quality: float = 0.88) -> DataFram
 
     `quality` is the least share of the audit papers' true best similarities that must be found.
     """
-    with Staged(_word_counts(papers)) as counts:
-        common_words = HotKeys.find(counts.rows, ["word"], counts.row_count)
-        vectors = Staged(
-            _unit_vectors(counts.rows, common_words, papers.count()),
-            longest=F.coalesce(F.max(F.size("vector")), F.lit(0)),
-        )
-    with vectors:
-        audited, attainable = _audit(vectors, size)
-        found = F.sum(F.when(F.col("paper").isin(audited), F.col("similarity")).otherwise(0))
-        width = 1
-        while True:
-            with Staged(_matches(vectors.rows, common_words, size, width)) as matches:
-                result = Staged(_best_scored(matches, vectors.rows, size), found=found)
-            is_exact = width >= max(vectors.row_count, vectors.metrics["longest"])
-            if is_exact or (result.metrics["found"] or 0) >= quality * attainable - 1e-9:
-                return result.rows.select("paper_id", "rank_no", "related_id", "similarity")
-            result.release()
-            width *= 2
-
-
-def _word_counts(papers: DataFrame) -> DataFrame:
-    uses = papers.select("paper_id", F.explode(words("title", "summary")).alias("text"))
-    return uses.groupBy("paper_id", F.xxhash64("text").alias("word")).agg(F.count("*").alias("uses"))
-
-
-def _unit_vectors(counts: DataFrame, common_words: HotKeys, paper_count: int) -> DataFrame:
-    """Per paper with any weight: a number, `paper`, and its `vector` as a map of length 1."""
-    rarities = (
-        counts.groupBy("word")
-        .agg(F.log(paper_count / F.count("*")).alias("rarity"))
-        .where("rarity > 0")
+    if not 0 <= quality < 1:
+        raise ValueError("the quality of an approximate search must lie in [0, 1)")
+    with Staged(_word_vectors(papers)) as vectors:
+        audited, attainable = _audit(vectors.rows, size)
+        found = F.sum(F.when(F.col("paper_id").isin(audited), F.col("similarity")))
+        passes = (_compare_neighbours(vectors.rows, pass_no, size) for pass_no in count())
+        best = Staged(_best_matches(next(passes), size), found=found)
+        while (best.metrics["found"] or 0) < quality * attainable - _ROUNDING:
+            with best as earlier:
+                matches = earlier.rows.drop("rank_no").unionByName(next(passes))
+                best = Staged(_best_matches(matches, size), found=found)
+    return best.rows.select("paper_id", "rank_no", "related_id", "similarity")
+
+
+def _word_vectors(papers: DataFrame) -> DataFrame:
+    """Per paper, its `words` as hashes and their `weights`, the strongest first.
+
+    A word that no other paper has counts for the vector's `length` and is then left out.
+    """
+    counts = (
+        papers.select("paper_id", "title", "summary")
+        .repartition("paper_id")
+        .select("paper_id", F.explode(words("title", "summary")).alias("text"))
+        .groupBy("paper_id", F.xxhash64("text").alias("word"))
+        .agg(F.count("*").alias("uses"))
     )
-    weight = F.col("uses") * F.col("rarity")
+    weight = F.col("weight")
+    shared_entry = F.when(F.col("users") > 1, F.struct(weight, "word"))
     return (
-        common_words.join(counts, rarities, ["paper_id"])
+        with_group_aggregates(counts, ["word"], ["paper_id"], users=F.count("*"))
+        .withColumn("weight", F.col("uses") * F.log(papers.count() / F.col("users")))
+        .where(weight > 0)
         .groupBy("paper_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("word", weight))).alias("weights"),
-            F.sqrt(F.sum(weight * weight)).alias("norm"),
-        )
-        .select(
-            F.monotonically_increasing_id().alias("paper"),
-            "paper_id",
-            F.transform_values("weights", lambda _, value: value / F.col("norm")).alias("vector"),
+            F.sort_array(F.collect_list(shared_entry), asc=False).alias("entries"),
+            F.sqrt(F.sum(weight * weight)).alias("length"),
         )
+        .where(F.array_size("entries") > 0)
+        .selectExpr("paper_id", "entries.word AS words", "entries.weight AS weights", "length")
     )
 
 
-def _postings(vectors: DataFrame, paper: str = "paper", weight: str = "weight") -> DataFrame:
-    return vectors.select(F.col("paper").alias(paper), F.explode("vector").alias("word", weight))
+def _audit(vectors: DataFrame, size: int) -> tuple[list[str], float]:
+    """A fixed number of papers, and the sum of their true best similarities."""
+    audited = vectors.orderBy(F.xxhash64("paper_id")).limit(_AUDIT_PAPERS).toArrow()
+    matches = map_chunks(vectors, 4 * _STRETCH, _MATCH_SCHEMA, _matches_of, audited, size)
+    (attainable,) = _ranked(matches, size).agg(F.sum("similarity")).first()
+    return audited["paper_id"].to_pylist(), attainable or 0.0
+
+
+def _compare_neighbours(vectors: DataFrame, pass_no: int, size: int) -> DataFrame:
+    """File each paper under its next words, in a new random order, and match within stretches."""
+    ranks = range(pass_no * _WORDS_PER_PASS, (pass_no + 1) * _WORDS_PER_PASS)
+    keys = F.array(*(F.get("words", rank % F.array_size("words")) for rank in ranks))
+    filed = (
+        vectors.withColumn("key", F.explode(F.array_distinct(keys)))
+        .hint("rebalance", "key")
+        .sortWithinPartitions("key", F.xxhash64(F.lit(pass_no), "key", "paper_id"))
+    )
+    return map_chunks(filed, _STRETCH, _MATCH_SCHEMA, _matches_within, size)
 
 
-def _closest(pairs: DataFrame, size: int) -> DataFrame:
-    """From rows per paper, other paper and common word: each paper's others with the most overlap."""
-    overlaps = (
-        pairs.where("paper != other")
-        .groupBy("paper", "other")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("overlap"))
-    )
-    return top_per_group(overlaps, ["paper"], [F.desc("overlap"), "other"], size)
+def _best_matches(matches: DataFrame, size: int) -> DataFrame:
+    pairs = matches.repartition("paper_id").groupBy("paper_id", "related_id")
+    return _ranked(pairs.agg(F.max("similarity").alias("similarity")), size)
 
 
-def _audit(vectors: Staged, size: int) -> tuple[list[int], float]:
-    """A fixed number of papers, and the sum of their true best similarities."""
-    drawn = vectors.rows.orderBy(F.xxhash64("paper_id")).select("paper").take(_AUDIT_PAPERS)
-    audited = [row.paper for row in drawn]
-    asked = _postings(vectors.rows.where(F.col("paper").isin(audited)))
-    pairs = _postings(vectors.rows, "other", "other_weight").join(
-        broadcast_if_small(asked, len(audited) * vectors.metrics["longest"]), "word"
-    )
-    (attainable,) = _closest(pairs, size).agg(F.sum("overlap")).first()
-    return audited, attainable or 0.0
+def _ranked(matches: DataFrame, size: int) -> DataFrame:
+    return top_per_group(matches, ["paper_id"], [F.desc("similarity"), "related_id"], size)
 
 
-def _matches(vectors: DataFrame, common_words: HotKeys, size: int, width: int) -> DataFrame:
-    """For each paper, the champions of its strongest words that overlap with it most."""
-    by_weight = [F.desc("other_weight"), "other"]
-    champions = (
-        top_per_group(_postings(vectors, "other", "other_weight"), ["word"], by_weight, _CHAMPIONS * width)
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("other", "other_weight")).alias("champions"))
-    )
-    entries = F.arrays_zip(F.map_values("vector").alias("weight"), F.map_keys("vector").alias("word"))
-    strongest = vectors.select("paper", F.inline(F.slice(F.sort_array(entries, False), 1, _ASKED_WORDS * width)))
-    # Lists are shuffled to their paper before they are unpacked, so the pairs never are.
-    lists = common_words.join(strongest, champions, ["paper"]).repartition("paper")
-    pairs = lists.select("paper", "weight", F.inline("champions"))
-    return _closest(pairs, _SCORED_PER_RESULT * size * width).select("paper", "other")
-
-
-def _best_scored(matches: Staged, vectors: DataFrame, size: int) -> DataFrame:
-    others = vectors.toDF("other", "related_id", "other_vector")
-    scored = (
-        HotKeys.find(matches.rows, ["other"], matches.row_count)
-        .join(matches.rows, others, ["paper"])
-        .join(vectors, "paper")
-        .select("paper", "paper_id", "related_id", _cosine("vector", "other_vector").alias("similarity"))
-    )
-    return top_per_group(scored, ["paper"], [F.desc("similarity"), "related_id"], size)
+def _matches_within(stretch: pa.Table, size: int) -> pa.Table:
+    """The best matches among the papers of a stretch, which may hold a paper under two words."""
+    _, firsts = np.unique(stretch["paper_id"], return_index=True)
+    papers = stretch.take(firsts)
+    vocabulary, users = np.unique(pc.list_flatten(papers["words"]), return_counts=True)
+    matrix = _as_matrix(papers, vocabulary[users > 1])
+    return _top_cosines(papers, papers, matrix @ matrix.T, size)
+
+
+def _matches_of(others: pa.Table, papers: pa.Table, size: int) -> pa.Table:
+    """The best matches that the papers have among the others."""
+    vocabulary = np.intersect1d(pc.list_flatten(papers["words"]), pc.list_flatten(others["words"]))
+    cosines = _as_matrix(papers, vocabulary) @ _as_matrix(others, vocabulary).T
+    return _top_cosines(papers, others, cosines, size)
+
+
+def _as_matrix(papers: pa.Table, vocabulary: np.ndarray) -> np.ndarray:
+    """A row per paper and a column per given word, scaled so that whole vectors have length 1."""
+    rows = np.repeat(np.arange(len(papers)), pc.list_value_length(papers["words"]))
+    columns = pc.index_in(pc.list_flatten(papers["words"]), pa.array(vocabulary))
+    # Other words go to one more column, which is cut off.
+    matrix = np.zeros((len(papers), len(vocabulary) + 1))
+    matrix[rows, columns.fill_null(-1).to_numpy()] = pc.list_flatten(papers["weights"]).to_numpy()
+    return matrix[:, :-1] / papers["length"].to_numpy()[:, np.newaxis]
 
 
-def _cosine(left: str, right: str) -> Column:
-    shared = F.array_intersect(F.map_keys(left), F.map_keys(right))
-    return F.aggregate(shared, F.lit(0.0), lambda total, word: total + F.col(left)[word] * F.col(right)[word])
+def _top_cosines(papers: pa.Table, others: pa.Table, cosines: np.ndarray, size: int) -> pa.Table:
+    # One more than asked, as a paper may meet itself.
+    kept = min(size + 1, len(others))
+    columns = np.argpartition(-cosines, kept - 1)[:, :kept].ravel()
+    rows = np.repeat(np.arange(len(papers)), kept)
+    matches = {
+        "paper_id": papers["paper_id"].take(rows),
+        "related_id": others["paper_id"].take(columns),
+        "similarity": pa.array(np.minimum(cosines[rows, columns], 1.0)),
+    }
+    is_other = pc.not_equal(matches["paper_id"], matches["related_id"])
+    return pa.table(matches).filter(pc.and_(is_other, pc.greater(matches["similarity"], 0.0)))

@@ -1,64 +1,71 @@
-"""Research topics from text alone: spherical k-means over TF-IDF vectors."""
+"""Research topics from text alone: spherical k-means over hashed TF-IDF vectors."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
 from paperlake.operators.ranking import top_per_group
+from paperlake.operators.skew import broadcast_if_small
 from paperlake.workspace import Staged, materialize
 
-# Bounds the centres that go to every task: 30 topics take 16 MB.
-_VOCABULARY_SIZE = 2**16
 _ITERATIONS = 10
 _WORDS_PER_TOPIC = 5
+# The cosine is undefined for a zero vector, so even a word that all papers use keeps some weight.
+_LEAST_WEIGHT = 1e-6
 
 
-def find_topics(papers: DataFrame, topic_count: int = 30, seed: int = 0) -> DataFrame:
-    """Give each paper a topic with its size and describing words; none if it has no words."""
+def find_topics(
+    papers: DataFrame, topic_count: int = 30, dimensions: int = 2**14, seed: int = 0
+) -> DataFrame:
+    """Give each paper a topic with its size and describing words; none if it has no words.
+
+    All words count. Hashing them to `dimensions` bounds the centres that go to every task, by
+    default to 4 MB.
+    """
     texts = papers.select("paper_id", words("title", "summary").alias("words"))
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=dimensions, binary=True)
     has_words = F.array_size("words") > 0
-    with Staged(texts, worded=F.count_if(has_words)) as staged:
+    with Staged(hashing.transform(texts), worded=F.count_if(has_words)) as staged:
         assigned = staged.rows.where(~has_words).withColumn("topic_no", F.lit(None).cast("int"))
         if staged.metrics["worded"]:
-            assigned = assigned.unionByName(_cluster(staged.rows.where(has_words), topic_count, seed))
-        assigned = materialize(assigned)
+            clustered = _cluster(staged.rows.where(has_words), topic_count, seed)
+            assigned = assigned.unionByName(clustered)
+        assigned = materialize(assigned.drop("hashed"))
 
     members = assigned.where("topic_no IS NOT NULL")
     sizes = members.groupBy("topic_no").agg(F.count("*").alias("topic_size"))
-    # At most one row per topic.
-    topics = F.broadcast(sizes.join(_describing_words(members), "topic_no"))
+    topics = broadcast_if_small(sizes.join(_describing_words(members), "topic_no"), topic_count)
     return assigned.join(topics, "topic_no", "left").select(
         "paper_id", "topic_no", "topic_size", "topic_words"
     )
 
 
 def _cluster(texts: DataFrame, topic_count: int, seed: int) -> DataFrame:
-    # The cosine is undefined for a zero vector, so every paper gets one tiny constant feature.
-    padded = texts.withColumn("padding", F.lit(1e-6))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE, binary=True),
-        IDF(inputCol="counts", outputCol="weights"),
-        VectorAssembler(inputCols=["weights", "padding"], outputCol="features"),
-        KMeans(
-            k=topic_count,
-            distanceMeasure="cosine",
-            initMode="random",
-            maxIter=_ITERATIONS,
-            seed=seed,
-            predictionCol="topic_no",
-        ),
-    ]
-    return Pipeline(stages=stages).fit(padded).transform(padded).select(*texts.columns, "topic_no")
+    rarity = IDF(inputCol="hashed").fit(texts).idf + _LEAST_WEIGHT
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="hashed", outputCol="features")
+    vectors = weighting.transform(texts)
+    k_means = KMeans(
+        k=topic_count,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=_ITERATIONS,
+        seed=seed,
+        predictionCol="topic_no",
+    )
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def _describing_words(members: DataFrame) -> DataFrame:
     """Per topic, the words that many of its papers use and few papers outside it."""
-    uses = members.select("topic_no", F.explode(F.array_distinct("words")).alias("word"))
-    share_in_topic = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    scored = uses.groupBy("topic_no", "word").count().withColumn("fit", F.col("count") * share_in_topic)
+    uses = (
+        members.select("topic_no", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("topic_no", "word")
+        .agg(F.count("*").alias("papers"))
+    )
+    share_in_topic = F.col("papers") / F.sum("papers").over(Window.partitionBy("word"))
+    scored = uses.withColumn("fit", F.col("papers") * share_in_topic)
     best = top_per_group(scored, ["topic_no"], [F.desc("fit"), "word"], _WORDS_PER_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
     return best.groupBy("topic_no").agg(F.concat_ws(" ", in_order).alias("topic_words"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import dated, is_filled, keyed
-from paperlake.functions.text import has_text
+from paperlake.functions.text import digest, has_text
 from paperlake.functions.times import minute_start, seconds_between
 from paperlake.ingest.batches import Runs
 from paperlake.ingest.window import DEFAULT_MAX_RESULTS
@@ -24,7 +24,7 @@ def profile_fields(records: DataFrame) -> DataFrame:
         is_list = name in LIST_FIELDS
         return F.struct(
             F.lit(name).alias("field_name"),
-            F.unhex(F.sha2(F.to_json(name) if is_list else name, 256)).alias("digest"),
+            digest(F.to_json(name) if is_list else name).alias("digest"),
             (~is_filled(name)).alias("is_blank"),
             (F.array_size(name) if is_list else F.length(name)).alias("length"),
         )
@@ -94,7 +94,8 @@ def behind_the_mark(records: DataFrame, runs: Runs) -> DataFrame:
         .join(runs.rows, "run_no")
         .select("run_no", F.max("latest").over(earlier_runs).alias("prior_mark"))
     )
-    late = runs.attach(counted, prior_marks).where(F.col("published_ts") < minute_start("prior_mark"))
+    is_late = F.col("published_ts") < minute_start("prior_mark")
+    late = runs.attach(counted, prior_marks).where(is_late)
     first_runs = counted.groupBy("id").agg(F.min("run_no").alias("first_run_no"))
     return (
         HotKeys.find(records, ["id"])

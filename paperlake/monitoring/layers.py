@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import byline, dated, keyed, version_no
-from paperlake.functions.text import has_text, replace_white_space
+from paperlake.functions.records import (
+    INVALID_DATE,
+    MISSING_FIELDS,
+    authorships,
+    dated,
+    fault,
+    keyed,
+    paper_id,
+    published_ts,
+    version_no,
+)
+from paperlake.functions.text import digest, has_text, replace_white_space
 from paperlake.functions.times import utc_day
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged
+from paperlake.operators.skew import with_group_aggregates
+from paperlake.workspace import materialize
 
 
 def reconcile(feed: DataFrame, bronze: DataFrame, stored: DataFrame) -> DataFrame:
-    """Compare the layers paper by paper, by one aggregate over their union instead of outer joins."""
+    """Compare the layers paper by paper, by one aggregate over their union and no join."""
 
     def sightings(rows: DataFrame, layer: str) -> DataFrame:
         return rows.select("paper_id", "version_no", F.lit(layer).alias("layer"))
@@ -39,31 +49,47 @@ def reconcile(feed: DataFrame, bronze: DataFrame, stored: DataFrame) -> DataFram
     return papers.withColumn("status", status)
 
 
+def audit_silver(papers: DataFrame) -> DataFrame:
+    """Per batch and expectation on silver's rows: how many break it, with a paper to look at."""
+    is_listed = F.array_contains("categories", F.col("primary_category")).eqNullSafe(True)
+    breaches = {
+        "key_matches_id": ~paper_id().eqNullSafe(F.col("paper_id")),
+        "required_fields_filled": fault().startswith(MISSING_FIELDS),
+        "date_valid": fault() == INVALID_DATE,
+        "published_before_loaded": published_ts() > F.col("ingested_at"),
+        "main_category_filled": ~has_text("primary_category"),
+        "main_category_listed": has_text("primary_category") & ~is_listed,
+    }
+    findings = [
+        F.struct(
+            F.lit(name).alias("expectation"),
+            F.count_if(is_broken).alias("failed_rows"),
+            F.min(F.when(is_broken, F.col("paper_id"))).alias("example_paper_id"),
+        )
+        for name, is_broken in breaches.items()
+    ]
+    batches = papers.groupBy("batch_id").agg(
+        F.count("*").alias("batch_rows"), F.array(*findings).alias("findings")
+    )
+    return batches.select("batch_id", "batch_rows", F.inline("findings"))
+
+
 def resubmissions(papers: DataFrame) -> DataFrame:
     """Papers with the title of an earlier one, but for case and spacing, and a common author.
 
     Each paper is compared only with the earliest paper of each of its (title, author) groups, so
     a title used by many papers makes no pairs.
     """
-    keys = ["title_digest", "author"]
-    plain_title = replace_white_space(F.lower("title"), "")
-    signed = Staged(
-        dated(papers)
-        .where(has_text("title"))
-        .withColumn("title_digest", F.unhex(F.sha2(plain_title, 256)))
-        .select("paper_id", "published_ts", "title_digest", F.explode(byline()).alias("author"))
-    )
-    shared = (
-        signed.rows.groupBy(*keys)
-        .agg(F.min(F.struct("published_ts", "paper_id")).alias("first"), F.count("*").alias("papers"))
-        .where("papers > 1")
+    title = digest(replace_white_space(F.lower("title"), "")).alias("title_digest")
+    signed = materialize(authorships(dated(papers).where(has_text("title")), "published_ts", title))
+    earliest = F.min(F.struct("published_ts", "paper_id"))
+    grouped = with_group_aggregates(
+        signed, ["title_digest", "author"], ["paper_id"], least_size=2, earliest=earliest
     )
     originals = (
-        HotKeys.find(signed.rows, keys, signed.row_count)
-        .join(signed.rows, shared, ["paper_id"])
-        .where("first.paper_id != paper_id")
+        grouped.where("earliest.paper_id != paper_id")
         .groupBy("paper_id", "published_ts")
-        .agg(F.min("first").alias("original"))
+        .agg(F.min("earliest").alias("original"))
     )
     days = F.date_diff(utc_day("published_ts"), utc_day("original.published_ts"))
     return originals.select(

@@ -22,11 +22,11 @@ def reread_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
     """List the records that arrived behind the mark, which a strictly incremental load misses."""
     read = Capture(spark, folder).read
-    return feed.behind_the_mark(read("feed_records"), Runs(read("ingest_runs")))
+    return feed.behind_the_mark(read("feed_records"), Runs.of(read("ingest_runs")))
 
 
 def mark_stall_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the busiest submission minutes, where a capped run could read the same records forever."""
+    """Find the busiest submission minutes, where a capped run could stay forever."""
     read = Capture(spark, folder).read
     return feed.busiest_minutes(read("feed_records"), followed_phrases(read("ingest_runs")))
 
@@ -37,6 +37,11 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return layers.reconcile(read("feed_records"), read("bronze_records"), read("stored_papers"))
 
 
+def silver_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored papers that break what gold relies on, by the batch that wrote them."""
+    return layers.audit_silver(Capture(spark, folder).read("stored_papers"))
+
+
 def resubmitted_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Find papers submitted again under a new id, which the trends count twice."""
     return layers.resubmissions(Capture(spark, folder).read("stored_papers"))

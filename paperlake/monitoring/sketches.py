@@ -12,9 +12,10 @@ DAILY_SKETCHES = "daily_sketches"
 
 # 2^14 registers: 8 KB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
-# The rank of a quantile is off by at most one ten-thousandth of the rows.
-_QUANTILE_ACCURACY = 10_000
+# The rank of a quantile is off by at most a thousandth of the rows.
+_QUANTILE_ACCURACY = 1_000
 _PERCENTILES = (50, 90, 99)
+_MERGING_TASKS = 1_000
 
 
 def daily_sketches(records: DataFrame) -> DataFrame:
@@ -23,12 +24,13 @@ def daily_sketches(records: DataFrame) -> DataFrame:
         keyed(records)
         .where("primary_category IS NOT NULL")
         .withColumn("fetch_day", utc_day("fetched_at"))
-        .select("primary_category", "fetch_day", "paper_id", F.posexplode_outer(byline()).alias("place", "author"))
+        .select("*", F.posexplode_outer(byline()).alias("place", "author"))
     )
     once_per_record = F.coalesce("place", F.lit(0)) == 0
+    paper = F.when(once_per_record, F.col("paper_id"))
     return signatures.groupBy("primary_category", "fetch_day").agg(
         F.count_if(once_per_record).alias("record_count"),
-        F.hll_sketch_agg(F.when(once_per_record, F.col("paper_id")), _REGISTER_BITS).alias("papers"),
+        F.hll_sketch_agg(paper, _REGISTER_BITS).alias("papers"),
         F.hll_sketch_agg("author", _REGISTER_BITS).alias("authors"),
     )
 
@@ -44,6 +46,7 @@ def merge_days(sketches: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
+    """Read the numbers of distinct papers and authors off the sketches."""
     return sketches.select(
         "primary_category",
         "fetch_day",
@@ -54,10 +57,11 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def arrival_lag(records: DataFrame) -> DataFrame:
-    """Per category, quantiles of the seconds from submission to delivery, and the exact greatest."""
+    """Per category, quantiles of the seconds from submission to delivery, and their maximum."""
     lag = seconds_between("published_ts", "fetched_at")
     shares = [percentile / 100 for percentile in _PERCENTILES]
-    summaries = dated(records).groupBy("primary_category").agg(
+    categories = dated(records).groupBy("primary_category")
+    summaries = categories.agg(
         F.count("*").alias("record_count"),
         F.percentile_approx(lag, shares, _QUANTILE_ACCURACY).alias("lags"),
         F.max(lag).alias("max_lag"),
@@ -71,12 +75,22 @@ def frequent_authors(records: DataFrame, share: float = 0.0004, error: float = 0
 
     A frequent-items sketch with m counters is off by at most 3.5/m of the total, and m is chosen
     to make that `error`. So everyone above share + error is found, and no one below share - error.
+    Sketches are merged in two steps, so that no task receives those of all the others.
     """
     counters, most_reported = math.ceil(3.5 / error), math.ceil(1 / (share - error))
-    sketch = F.call_function("approx_top_k", F.col("author"), F.lit(most_reported), F.lit(counters))
-    return (
+    partial = (
         records.select(F.explode(byline()).alias("author"))
-        .agg(sketch.alias("leaders"), F.count("*").alias("total_signatures"))
-        .select(F.inline("leaders").alias("author", "approx_signatures"), "total_signatures")
-        .where(F.col("approx_signatures") >= share * F.col("total_signatures"))
+        .withColumn("task_group", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("task_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(author, {counters})").alias("sketch"),
+            F.count("*").alias("signatures"),
+        )
     )
+    whole = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("signatures").alias("total_signatures"),
+    )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
+    reported = whole.select(leaders.alias("author", "approx_signatures"), "total_signatures")
+    return reported.where(F.col("approx_signatures") >= share * F.col("total_signatures"))

@@ -4,33 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged
+from paperlake.operators.skew import HotKeys, with_group_aggregates
+from paperlake.workspace import Staged, materialize
 
 
 class Network:
-    """Rows of `paper_id`, `author` and `team_size`, staged once, with the busiest authors known."""
-
-    def __init__(self, papers: DataFrame):
-        staged = Staged(authorships(papers).drop("place"), shared=F.count_if(F.col("team_size") > 1))
-        self.rows = staged.rows
-        self.row_count = staged.row_count
-        self.shared_row_count: int = staged.metrics["shared"]
-        self._busy_authors = HotKeys.find(self.rows, ["author"], self.row_count)
+    """Rows of `paper_no`, `author` and `team_size`, staged once, with the busiest authors known."""
+
+    def __init__(self, rows: DataFrame):
+        self._staged = Staged(
+            rows.select("paper_no", "author", "team_size"),
+            shared=F.count_if(F.col("team_size") > 1),
+        )
+        self.rows = self._staged.rows
+        self.shared_row_count: int = self._staged.metrics["shared"]
+        self._busy_authors = HotKeys.find(self.rows, ["author"], self._staged.row_count)
+
+    @classmethod
+    def of(cls, papers: DataFrame) -> "Network":
+        """The network of the papers. They get numbers, which shuffle and sort faster than ids."""
+        numbered = papers.withColumn("paper_no", F.monotonically_increasing_id())
+        return cls(authorships(numbered, "paper_no"))
 
     def with_authors(self, per_author: DataFrame) -> DataFrame:
         """The authorships of the given authors, each with its author's columns."""
-        return self._busy_authors.join(self.rows, per_author, ["paper_id"])
+        return self._busy_authors.join(self.rows, per_author, ["paper_no"])
 
     def authors(self) -> DataFrame:
+        """Every `author` with their `paper_count`."""
         return self.rows.groupBy("author").agg(F.count("*").alias("paper_count"))
 
+    def __enter__(self) -> "Network":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._staged.release()
+
 
 def named_groups(members: DataFrame, name: str) -> DataFrame:
-    """From rows of `author` and `group`: each author with their group's least name and its size."""
-    staged = Staged(members.select("author", "group"))
-    groups = staged.rows.groupBy("group").agg(
-        F.min("author").alias(name), F.count("*").alias(f"{name}_size")
-    )
-    large_groups = HotKeys.find(staged.rows, ["group"], staged.row_count)
-    return large_groups.join(staged.rows, groups, ["author"]).drop("group")
+    """From two columns, author and group: each author with their group's least name and size."""
+    groups = materialize(members.toDF("author", "group"))
+    described = {name: F.min("author"), f"{name}_size": F.count("*")}
+    return with_group_aggregates(groups, ["group"], ["author"], **described).drop("group")

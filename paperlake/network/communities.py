@@ -6,6 +6,8 @@ raises modularity most, for as long as that pays. Weights are whole numbers and
 name, so the result does not depend on how the rows are partitioned.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,22 +21,26 @@ _UNIT = 720_720
 
 
 def communities(papers: DataFrame, least_gain: float = 0.05) -> DataFrame:
-    """Each author's community. Merging stops after a pass that gains less than `least_gain`."""
-    network = Network(papers)
-    total = max(network.shared_row_count, 1)
-    seeds = Staged(_seed_groups(network, total))
-    graph = _stage(_group_graph(network, seeds.rows))
-    passes, gain = [Merges(seeds.rows, seeds.row_count)], least_gain
-    while gain >= least_gain and gain > 0:
+    """Each author's community. Merging stops after a pass that gains at most `least_gain`."""
+    with Network.of(papers) as network:
+        total = max(network.shared_row_count, 1)
+        passes = [_staged_merges(_seed_groups(network, total))]
+        graph = _stage(_group_graph(network, passes[0].rows))
+    gain = math.inf
+    while gain > max(least_gain, 0):
         merges = _best_merges(graph, total)
         with graph as earlier:
-            graph = _stage(merges.contract(earlier))
+            graph = _stage(merges.contract(earlier.rows))
         gain = _modularity(graph, total) - _modularity(earlier, total)
         if gain > 0:
             passes.append(merges)
     graph.release()
-    members = Merges.chain(passes).rows.withColumnsRenamed({"node": "author", "parent": "group"})
-    return named_groups(members, "community")
+    return named_groups(Merges.chain(passes).rows, "community")
+
+
+def _staged_merges(rows: DataFrame) -> Merges:
+    staged = Staged(rows)
+    return Merges(staged.rows, staged.row_count)
 
 
 def _weight(links: Column) -> Column:
@@ -51,7 +57,7 @@ def _seed_groups(network: Network, total: int) -> DataFrame:
     standing = F.struct(F.when(count > total**0.5, -count).otherwise(count), "author")
     return (
         network.with_authors(network.authors())
-        .withColumn("senior", F.max(standing).over(Window.partitionBy("paper_id")))
+        .withColumn("senior", F.max(standing).over(Window.partitionBy("paper_no")))
         .groupBy("author", "senior")
         .agg(F.sum(_weight(F.lit(1))).alias("votes"))
         .groupBy(F.col("author").alias("node"))
@@ -69,21 +75,21 @@ def _group_graph(network: Network, seeds: DataFrame) -> DataFrame:
     main_group, main_members = F.col("main.parent"), F.col("main.members")
 
     def link(left: Column, right: Column, links: Column, volume: Column) -> Column:
-        return F.struct(
-            left.alias("left"), right.alias("right"), _weight(links).alias("weight"), volume.alias("volume")
-        )
+        ends = left.alias("left"), right.alias("right")
+        return F.struct(*ends, _weight(links).alias("weight"), volume.alias("volume"))
 
     loop = link(group, group, members * (members - 1), members)
     outward = link(group, main_group, members * main_members, F.lit(0))
     inward = link(main_group, group, members * main_members, F.lit(0))
+    drawn = F.when(group == main_group, F.array(loop)).otherwise(F.array(loop, outward, inward))
     return (
         network.with_authors(seeds.withColumnRenamed("node", "author"))
         .where("team_size > 1")
-        .repartition("paper_id")
-        .groupBy("paper_id", "team_size", "parent")
+        .repartition("paper_no")
+        .groupBy("paper_no", "team_size", "parent")
         .agg(F.count("*").alias("members"))
-        .withColumn("main", F.max(F.struct(members, group)).over(Window.partitionBy("paper_id")))
-        .select(F.inline(F.when(group == main_group, F.array(loop)).otherwise(F.array(loop, outward, inward))))
+        .withColumn("main", F.max(F.struct(members, group)).over(Window.partitionBy("paper_no")))
+        .select(F.inline(drawn))
     )
 
 
@@ -107,12 +113,15 @@ def _best_merges(graph: Staged, total: int) -> Merges:
     for end, other in (("left", "right"), ("right", "left")):
         volumes = graph.rows.where(is_loop).select(end, F.col("volume").alias(f"{end}_volume"))
         links = HotKeys.find(graph.rows, [end], graph.row_count).join(links, volumes, [other])
-    gain = F.col("weight") / _UNIT - F.col("left_volume").cast("double") * F.col("right_volume") / total
-    choices = Staged(
+    by_chance = F.col("left_volume").cast("double") * F.col("right_volume") / total
+    gain = F.col("weight") / _UNIT - by_chance
+    choices = (
         links.where(gain > 0)
         .groupBy(F.col("left").alias("node"))
         .agg(F.max(F.struct(gain, "right"))["right"].alias("parent"))
     )
-    # Of two groups that choose each other, the one with the lesser name stays.
-    returned = choices.rows.where("node > parent").toDF("parent", "node")
-    return Merges(choices.rows.join(returned, ["node", "parent"], "left_anti"), choices.row_count).shortcut()
+    # Of two groups that choose each other, only the one with the greater name moves.
+    pairs = choices.groupBy(F.least("node", "parent"), F.greatest("node", "parent"))
+    moves = pairs.agg(F.max(F.struct("node", "parent")).alias("move"))
+    merges = _staged_merges(moves.select("move.*"))
+    return merges.followed_by(merges)

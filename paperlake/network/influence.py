@@ -1,4 +1,4 @@
-"""PageRank over authorships: authors hand their score to their papers, and papers back to authors."""
+"""PageRank over authorships: authors hand their score to their papers, and papers hand it back."""
 
 from collections.abc import Iterator
 from itertools import islice
@@ -7,33 +7,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.network.authorships import Network
-from paperlake.workspace import Staged
+from paperlake.workspace import Staged, materialize
 
 _STEPS_PER_STAGE = 4
 
 
 def influence(papers: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-    """Solve score = (1 - damping) + damping * received, to a proven relative `tolerance` per author.
+    """Solve score = 1 - damping + damping * received, to a proven relative `tolerance` per author.
 
     The hand-over is similar to a positive semi-definite matrix, so Chebyshev acceleration applies
-    and needs about a third of the steps of plain iteration.
+    and needs about a third of the steps of plain iteration. Authors go by numbers meanwhile.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
-    network, weights = Network(papers), _chebyshev_weights(damping)
-    relaxation = 2 / (2 - damping)
-    scores = network.authors().withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    scores, stage = _with_residual(network, scores, damping), None
-    while stage is None or _error_bound(stage, damping) > tolerance:
+    with Network.of(papers) as by_name:
+        numbers = F.monotonically_increasing_id()
+        authors = materialize(by_name.authors().withColumn("number", numbers))
+        by_number = Network(by_name.with_authors(authors).withColumn("author", F.col("number")))
+    with by_number:
+        scores = _solve(by_number, damping, tolerance).selectExpr("author AS number", "score")
+    return authors.join(scores, "number").drop("number")
+
+
+def _solve(network: Network, damping: float, tolerance: float) -> DataFrame:
+    weights, relaxation = _chebyshev_weights(damping), 2 / (2 - damping)
+
+    def advance(scores: DataFrame) -> Staged:
         for weight in islice(weights, _STEPS_PER_STAGE):
             relaxed = F.col("score") + relaxation * F.col("residual")
-            moved = {"score": weight * relaxed + (1 - weight) * F.col("previous"), "previous": F.col("score")}
-            scores = _with_residual(network, scores.withColumns(moved), damping)
-        earlier, stage = stage, _stage(scores)
-        scores = stage.rows
-        if earlier:
-            earlier.release()
-    return scores.select("author", "paper_count", "score")
+            blended = weight * relaxed + (1 - weight) * F.col("previous")
+            moved = scores.withColumns({"score": blended, "previous": F.col("score")})
+            scores = _with_residual(network, moved, damping)
+        return _stage(scores)
+
+    start = network.authors().withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+    stage = advance(_with_residual(network, start, damping))
+    while _error_bound(stage, damping) > tolerance:
+        with stage as earlier:
+            stage = advance(earlier.rows)
+    return stage.rows
 
 
 def _with_residual(network: Network, scores: DataFrame, damping: float) -> DataFrame:
@@ -41,14 +53,14 @@ def _with_residual(network: Network, scores: DataFrame, damping: float) -> DataF
 
     An author's state rides along on their authorships, which saves joining it back.
     """
-    state = ["author", "paper_count", "score", "previous"]
-    paid_out = F.avg(F.col("score") / F.col("paper_count")).over(Window.partitionBy("paper_id"))
+    state = ["paper_count", "score", "previous"]
+    paid_out = F.avg(F.col("score") / F.col("paper_count")).over(Window.partitionBy("paper_no"))
     return (
-        network.with_authors(scores.select(*state))
+        network.with_authors(scores.select("author", *state).hint("merge"))
         .withColumn("paid_out", paid_out)
         .groupBy("author")
         .agg(
-            *(F.max(name).alias(name) for name in state[1:]),
+            *(F.max(name).alias(name) for name in state),
             (1 - damping + damping * F.sum("paid_out") - F.max("score")).alias("residual"),
         )
     )

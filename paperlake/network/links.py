@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships, byline, published_ts
 from paperlake.network.authorships import Network, named_groups
-from paperlake.operators.contraction import connected_components
+from paperlake.operators.components import connected_components
 from paperlake.operators.pairs import pair_totals
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged
+from paperlake.operators.skew import with_group_aggregates
+from paperlake.workspace import Staged, materialize
 
 
 def lasting_pairs(papers: DataFrame) -> DataFrame:
@@ -19,13 +19,11 @@ def lasting_pairs(papers: DataFrame) -> DataFrame:
     candidates, and a huge one-off collaboration yields none. The one set-aside paper that a
     candidate may share as well is then looked up, which makes the result exact.
     """
-    signed = Staged(authorships(papers, published_ts().alias("published_ts")).where("team_size > 1"))
-    largest = signed.rows.groupBy("author").agg(
-        F.max(F.struct("team_size", "paper_id")).alias("largest")
-    )
+    timed = authorships(papers, published_ts().alias("published_ts"))
+    signed = materialize(timed.where("team_size > 1"))
+    largest = F.max(F.struct("team_size", "paper_id"))
     teams = (
-        HotKeys.find(signed.rows, ["author"], signed.row_count)
-        .join(signed.rows, largest, ["paper_id"])
+        with_group_aggregates(signed, ["author"], ["paper_id"], least_size=2, largest=largest)
         .where("paper_id != largest.paper_id")
         .groupBy("paper_id", "team_size", "published_ts")
         .agg(F.collect_list(F.struct("largest", "author")).alias("team"))
@@ -49,7 +47,7 @@ def lasting_pairs(papers: DataFrame) -> DataFrame:
     # The first of a pair has the smaller set-aside paper, the only one that can be the other's too.
     also_signed = F.expr("paper_id = first.largest.paper_id AND author = second.author")
     return (
-        candidates.join(signed.rows, also_signed, "left")
+        candidates.join(signed, also_signed, "left")
         .select(
             F.least("first.author", "second.author").alias("author_a"),
             F.greatest("first.author", "second.author").alias("author_b"),
@@ -64,16 +62,9 @@ def lasting_pairs(papers: DataFrame) -> DataFrame:
 
 def components(papers: DataFrame) -> DataFrame:
     """Each author's connected group. Linking all authors of a paper to its first is enough."""
-    spokes = Staged(
-        authorships(papers, F.get(byline(), 0).alias("lead")).select(
-            F.col("author").alias("left"), F.col("lead").alias("right")
-        )
-    )
-    with spokes:
-        authors = spokes.rows.select(F.col("left").alias("author")).distinct()
-        roots = connected_components(spokes.rows).rows.withColumnRenamed("node", "author")
-        members = authors.join(roots, "author", "left")
-        return named_groups(members.withColumn("group", F.coalesce("parent", "author")), "component")
+    spokes = authorships(papers, F.get(byline(), 0).alias("left"))
+    members = connected_components(spokes.withColumnRenamed("author", "right"))
+    return named_groups(members, "component")
 
 
 def distances(papers: DataFrame, origin: str | None = None) -> DataFrame:
@@ -83,19 +74,20 @@ def distances(papers: DataFrame, origin: str | None = None) -> DataFrame:
     finds no one new. A neighbour of one level lies in that level or one beside it, so only the
     last two levels are needed to tell who is new.
     """
-    network = Network(papers)
-    starts = network.authors() if origin is None else network.authors().where(F.col("author") == origin)
+    network = Network.of(papers)
+    authors = network.authors()
+    starts = authors if origin is None else authors.where(F.col("author") == origin)
     start = starts.orderBy(F.desc("paper_count"), "author").limit(1)
     no_one = F.lit(None).cast("string")
     levels = [Staged(start.select("author", F.lit(0).alias("distance"), no_one.alias("via")))]
     while levels[-1].row_count:
         reached_papers = (
             network.with_authors(levels[-1].rows.select("author"))
-            .groupBy("paper_id")
+            .groupBy("paper_no")
             .agg(F.min("author").alias("via"))
         )
         newcomers = (
-            network.rows.join(reached_papers, "paper_id")
+            network.rows.join(reached_papers, "paper_no")
             .select("author", F.lit(len(levels)).alias("distance"), "via")
             .union(Staged.union(levels[-2:]))
             .groupBy("author")
@@ -103,4 +95,4 @@ def distances(papers: DataFrame, origin: str | None = None) -> DataFrame:
             .where(F.col("distance") == len(levels))
         )
         levels.append(Staged(newcomers))
-    return network.authors().select("author").join(Staged.union(levels), "author", "left")
+    return authors.select("author").join(Staged.union(levels), "author", "left")

@@ -8,112 +8,129 @@ their papers share: a co-author, a subject, or a rare title word.
 2. Signatures with the same first name that a chain of clues joins are one person. Namesakes
    with nothing in common stay apart, and no initial can bridge two different first names.
 
-Signatures are grouped by clue and linked to the first of each group, so a common name makes no
-pairs.
+Persons are the components of a graph of signatures and clues, so a common name makes no pairs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.analytics.authors import plain_name
-from paperlake.functions.records import authorships
-from paperlake.functions.text import distinct_texts, words
-from paperlake.operators.contraction import connected_components
+from paperlake.functions.records import authorships, listed_categories, subject_of
+from paperlake.functions.text import plain_name, words
+from paperlake.operators.components import connected_components
 from paperlake.operators.skew import HotKeys
 from paperlake.workspace import Staged
 
 # How much each kind of clue counts when an initial could stand for several first names.
-_CLUE_WEIGHTS = {"coauthor": 4, "word": 2, "subject": 1}
+_COAUTHOR_WEIGHT, _WORD_WEIGHT, _SUBJECT_WEIGHT = 4, 2, 1
 # A title word is a clue if at most this share of all papers use it.
 _RARE_WORD_SHARE = 0.005
 # A team is known by its members with the least hashes. Similar teams share these (a bottom-k
 # sketch), whereas two huge teams that merely have someone in common don't.
 _TEAM_SKETCH_SIZE = 10
 _NAME_SUFFIX = r",? (?:jr|sr|ii|iii|iv)\.?\z"
+# In the graph, signatures are numbers from 0 and clues are hashes with this bit set.
+_SIGN_BIT = -(2**63)
 
 
 def resolve_persons(papers: DataFrame) -> DataFrame:
     """One row per paper and author, with `person_id`, the person's usual name and paper count."""
-    with Staged(_signatures(papers)) as signatures, Staged(_clues(papers, signatures.rows)) as clues:
-        named = clues.rows.join(_guess_first_names(clues), "signature", "left").select(
-            "signature", "family", F.coalesce("first_name", "guess", F.lit("")).alias("first_name"), "clue"
+    with Staged(_signatures(papers)) as signatures:
+        named = (
+            signatures.rows.join(_guess_first_names(signatures), "signature", "left")
+            .withColumn("first_name", F.coalesce("first_name", "guess"))
+            .hint("rebalance", "family")
         )
-        with Staged(named) as staged:
-            keys = ["family", "first_name", "clue"]
-            firsts = staged.rows.groupBy(*keys).agg(F.min("signature").alias("left"))
-            edges = HotKeys.find(staged.rows, keys, staged.row_count).join(staged.rows, firsts, ["signature"])
-            merges = connected_components(edges.select("left", F.col("signature").alias("right")))
-        persons = merges.rows.withColumnRenamed("node", "signature")
-        members = signatures.rows.join(persons, "signature", "left")
-        return _describe(Staged(members.withColumn("person", F.coalesce("parent", "signature"))))
+        clue_node = F.xxhash64("first_name", "clue").bitwiseOR(F.lit(_SIGN_BIT))
+        edges = _clues(named).select(F.col("signature").alias("left"), clue_node.alias("right"))
+        persons = connected_components(edges).where("node >= 0").toDF("signature", "person")
+        return _describe(Staged(signatures.rows.drop("clues").join(persons, "signature")))
 
 
 def _signatures(papers: DataFrame) -> DataFrame:
-    """Number the signatures, and split names into `family` (initial and surname) and `first_name`."""
+    """Number the signatures, and give each the parts of its name and the `clues` of its paper."""
+    signed = _with_name_parts(authorships(_with_topic(papers), "topic"))
+    team = Window.partitionBy("paper_id")
+    member = F.when(F.col("rank") <= _TEAM_SKETCH_SIZE, _clue(F.col("family"), _COAUTHOR_WEIGHT))
+    return (
+        signed.withColumn("rank", F.dense_rank().over(team.orderBy("family")))
+        .withColumn("clues", F.concat("topic", F.collect_set(member).over(team)))
+        .withColumn("signature", F.monotonically_increasing_id())
+        .select("signature", "paper_id", "author", "family", "first_name", "clues")
+    )
+
+
+def _with_name_parts(signed: DataFrame) -> DataFrame:
+    """Add hashes of the `family` (initial, surname, suffix) and of any spelled-out `first_name`."""
     without_suffix = F.regexp_replace("plain", _NAME_SUFFIX, "")
-    in_order = F.regexp_replace(without_suffix, r"\A([^,]+),([^,]+)\z", "$2 $1")
+    surname_last = F.regexp_replace(without_suffix, r"\A([^,]+),([^,]+)\z", "$2 $1")
     first, last = F.get("parts", 0), F.try_element_at("parts", F.lit(-1))
     suffix = words(F.regexp_substr("plain", F.lit(_NAME_SUFFIX)))
-    family = F.when(first.isNull(), F.col("plain")).otherwise(F.concat_ws(" ", F.left(first, F.lit(1)), last, suffix))
+    family = F.concat_ws(" ", F.substring(first, 1, 1), last, suffix)
     return (
-        authorships(papers)
-        .withColumn("plain", plain_name("author"))
-        .withColumn("parts", words(in_order))
-        .select(
-            F.monotonically_increasing_id().alias("signature"),
-            "paper_id",
-            "author",
-            family.alias("family"),
-            F.when(F.length(first) > 1, first).alias("first_name"),
-        )
+        signed.withColumn("plain", plain_name("author"))
+        .withColumn("parts", words(surname_last))
+        .withColumn("family", F.xxhash64(F.when(first.isNull(), F.col("plain")).otherwise(family)))
+        .withColumn("first_name", F.when(F.length(first) > 1, F.xxhash64(first)))
     )
 
 
-def _clues(papers: DataFrame, signatures: DataFrame) -> DataFrame:
-    """One row per signature and clue. A clue is a hash, which is all that grouping needs."""
+def _clue(value: Column, weight: int) -> Column:
+    return F.struct(value.alias("value"), F.lit(weight).alias("weight"))
 
-    def clues_of(kind: str, values: Column) -> Column:
-        weight = F.lit(_CLUE_WEIGHTS[kind]).alias("weight")
-        return F.transform(values, lambda value: F.struct(F.xxhash64(F.lit(kind), value).alias("clue"), weight))
 
-    listed = distinct_texts(F.concat(F.array("primary_category"), F.coalesce("categories", F.array())))
-    subjects = F.array_distinct(F.transform(listed, lambda c: F.lower(F.substring_index(c, ".", 1))))
-    rare_words = F.array_except(words("title"), F.col("common_words"))
-    topics = papers.withColumn("common_words", _common_words(papers)).select(
-        "paper_id", F.concat(clues_of("subject", subjects), clues_of("word", rare_words)).alias("topic")
-    )
-    team = F.sort_array(F.collect_set(F.xxhash64("family")).over(Window.partitionBy("paper_id")))
-    coauthors = F.array_remove(F.slice("team", 1, _TEAM_SKETCH_SIZE), F.xxhash64("family"))
-    return (
-        signatures.withColumn("team", team)
-        .join(topics, "paper_id")
-        .select("signature", "family", "first_name", F.inline(F.concat("topic", clues_of("coauthor", coauthors))))
-    )
+def _with_topic(papers: DataFrame) -> DataFrame:
+    """Add `topic`: the clues from a paper's subjects and rare title words."""
+    subjects = F.transform(listed_categories(), lambda category: F.lower(subject_of(category)))
+    rare_words = F.array_except(words("title"), "common_words")
+
+    def as_clues(texts: Column, weight: int) -> Column:
+        return F.transform(F.array_distinct(texts), lambda text: _clue(F.xxhash64(text), weight))
+
+    topic = F.concat(as_clues(subjects, _SUBJECT_WEIGHT), as_clues(rare_words, _WORD_WEIGHT))
+    return papers.withColumn("common_words", _common_words(papers)).withColumn("topic", topic)
 
 
 def _common_words(papers: DataFrame) -> Column:
     """The title words that are no clue. Only 200 per word of an average title can be so common."""
     most_papers = max(2, _RARE_WORD_SHARE * papers.count())
-    uses = papers.select(F.explode(F.array_distinct(words("title"))).alias("word")).groupBy("word").count()
-    return uses.where(F.col("count") > most_papers).agg(F.collect_list("word")).scalar()
+    return (
+        papers.select(F.explode(F.array_distinct(words("title"))).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") > most_papers)
+        .agg(F.collect_list("word"))
+        .scalar()
+    )
 
 
-def _guess_first_names(clues: Staged) -> DataFrame:
+def _clues(signatures: DataFrame) -> DataFrame:
+    """One row per signature and `clue`, a hash that only signatures of one family can share."""
+    # Nobody is their own co-author, so that clue is made unique to the signature.
+    own = F.when(F.col("value") == F.col("family"), F.col("signature"))
+    clue = F.xxhash64("family", "value", "weight", own).alias("clue")
+    found = signatures.select("signature", "family", "first_name", F.inline("clues"))
+    return found.select("signature", "first_name", clue, "weight")
+
+
+def _guess_first_names(signatures: Staged) -> DataFrame:
     """For signatures with an initial, the best supported first name, if one stands out.
 
     Only a clue that points to a single first name counts.
     """
-    keys = ["family", "clue"]
+    initials = signatures.rows.where("first_name IS NULL")
+    spelled_out = signatures.rows.where("first_name IS NOT NULL")
+    candidates = HotKeys.find(spelled_out, ["family"], signatures.row_count).join(
+        spelled_out, initials.select("family").distinct(), ["signature"], "left_semi"
+    )
     telling = (
-        clues.rows.where("first_name IS NOT NULL")
-        .groupBy(*keys)
+        _clues(candidates)
+        .groupBy("clue")
         .agg(F.min("first_name").alias("guess"), F.max("first_name").alias("other"))
         .where("guess = other")
     )
-    initials = clues.rows.where("first_name IS NULL")
     return (
-        HotKeys.find(initials, keys, clues.row_count)
-        .join(initials, telling, ["signature"])
+        HotKeys.find(_clues(initials), ["clue"], signatures.row_count)
+        .join(_clues(initials), telling, ["signature"])
         .groupBy("signature", "guess")
         .agg(F.sum("weight").alias("support"))
         .groupBy("signature")
@@ -134,11 +151,11 @@ def _describe(members: Staged) -> DataFrame:
         .groupBy("person")
         .agg(
             F.min(F.concat_ws("/", "paper_id", "author")).alias("person_id"),
-            F.min(F.struct("is_initial", -F.col("papers"), "author"))["author"].alias("person_name"),
+            F.min_by("author", F.struct("is_initial", -F.col("papers"), "author")).alias("name"),
             F.sum("papers").alias("person_signatures"),
         )
     )
     busy = HotKeys.find(members.rows, ["person"], members.row_count)
     return busy.join(members.rows, persons, ["signature"]).select(
-        "paper_id", "author", "person_id", "person_name", "person_signatures"
+        "paper_id", "author", "person_id", F.col("name").alias("person_name"), "person_signatures"
     )

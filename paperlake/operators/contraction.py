@@ -1,4 +1,4 @@
-"""Grouping the nodes of a graph by contracting it, pass by pass, until nothing is left to merge."""
+"""Merging the nodes of a graph in passes, and tracing where each one ends up."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,65 +6,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged
+from paperlake.operators.skew import lookup
 
 
 @dataclass(frozen=True)
 class Merges:
-    """Which `node` goes into which `parent`, in at most `row_count` rows. Others stay as they are."""
+    """Which `node` goes into which `parent`, in at most `row_count` rows. Other nodes stay."""
 
     rows: DataFrame
     row_count: int
 
-    def rename(self, rows: DataFrame, column: str, spread_by: str, row_count: int | None) -> DataFrame:
+    def rename(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
         """Replace the nodes in a column by their parents."""
         parents = self.rows.select(F.col("node").alias(column), F.col("parent").alias("_parent"))
-        joined = HotKeys.find(rows, [column], row_count).join(rows, parents, [spread_by], "left")
+        joined = lookup(rows, parents, [column], [spread_by], "left", self.row_count)
         return joined.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
 
-    def shortcut(self) -> "Merges":
-        """Send each node to its parent's parent."""
-        return Merges(self.rename(self.rows, "parent", "node", self.row_count), self.row_count)
-
-    def contract(self, edges: Staged) -> DataFrame:
+    def contract(self, edges: DataFrame) -> DataFrame:
         """The edges from `left` to `right`, with both ends replaced by their parents."""
-        halfway = self.rename(edges.rows, "left", "right", edges.row_count)
-        return self.rename(halfway, "right", "left", edges.row_count)
+        return self.rename(self.rename(edges, "left", "right"), "right", "left")
+
+    def followed_by(self, later: "Merges") -> "Merges":
+        """Send each node to where the later merges send its parent."""
+        return Merges(later.rename(self.rows, "parent", "node"), self.row_count)
 
     @staticmethod
     def chain(passes: Sequence["Merges"]) -> "Merges":
         """Where the nodes of the first pass end up. Late passes are small, so they join first."""
         final = passes[-1]
         for earlier in reversed(passes[:-1]):
-            rows = final.rename(earlier.rows, "parent", "node", earlier.row_count)
-            final = Merges(rows, earlier.row_count)
+            final = earlier.followed_by(final)
         return final
-
-
-def connected_components(edges: DataFrame) -> Merges:
-    """Send every node that has an edge (`left`, `right`) to one node of its component.
-
-    In each pass a node merges towards the neighbour with the least hash, and the edges between
-    merged nodes vanish (Lacki, Mirrokni and Wlodarczyk, 2018). The graph shrinks geometrically, so
-    even a long chain takes a logarithmic number of passes. It ends only when no edge is left.
-    """
-    remaining, passes = Staged(_simple(edges)), []
-    while remaining.row_count or not passes:
-        least = F.least(*(F.struct(F.xxhash64(end), F.col(end).alias("node")) for end in ("left", "right")))
-        hooks = Staged(
-            remaining.rows.select(F.explode(F.array("left", "right")).alias("node"), least.alias("least"))
-            .groupBy("node")
-            .agg(F.min("least")["node"].alias("parent"))
-        )
-        passes.append(Merges(hooks.rows, hooks.row_count).shortcut())
-        with remaining:
-            remaining = Staged(_simple(passes[-1].contract(remaining)))
-    remaining.release()
-    return Merges.chain(passes)
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops, directions and repeats."""
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import HotKeys, hot_key_rows
+from paperlake.operators.ranking import MOST_TOP_ROWS, top_per_group
+from paperlake.operators.skew import HotKeys
+from paperlake.settings import HOT_KEY_ROWS
 
-_MOST_CUTS_PER_KEY = 1_000
 _MOST_CUTS = 100_000
+# Cuts fall at random, so slices are made much smaller on average than a hot key.
+_SLICES_PER_HOT_SIZE = 8
 
 # Per kind of aggregate: how to aggregate rows, and how to join two partial results.
 _AGGREGATES = {
@@ -35,23 +37,28 @@ class Running:
     looks_ahead: bool
 
     def total(self) -> Column:
+        """The aggregate over a whole slice."""
         return _AGGREGATES[self.kind][0](self.value)
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The running aggregate of a value as a window."""
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         aggregate = _AGGREGATES[self.kind][0](value)
         return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, left: Column, right: Column) -> Column:
+        """Join the results of two stretches of rows."""
         return _AGGREGATES[self.kind][1](left, right)
 
 
 def before(kind: str, value: Column) -> Running:
+    """The 'sum', 'min' or 'max' of the value over the earlier rows of the key."""
     return Running(kind, value, looks_ahead=False)
 
 
 def after(kind: str, value: Column) -> Running:
+    """The 'sum', 'min' or 'max' of the value over the later rows of the key."""
     return Running(kind, value, looks_ahead=True)
 
 
@@ -88,19 +95,34 @@ def with_running(
     )
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    row_count: int | None = None,
+) -> DataFrame:
     """Number each key's rows from 1, as a bigint."""
-    counted = with_running(rows, keys, order, **{name: before("sum", F.lit(1))})
+    counted = with_running(rows, keys, order, row_count, **{name: before("sum", F.lit(1))})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
+def leading(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, name: str
+) -> DataFrame:
+    """The first `size` rows of each key, numbered from 1, for a size that may be very large."""
+    if size <= MOST_TOP_ROWS:
+        return top_per_group(rows, keys, order, size, name)
+    return numbered(rows, keys, order, name).where(F.col(name) <= size)
+
+
 def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add `_slice`, which rises with the order within a hot key and is 0 for other keys.
 
     There are at most `_MOST_CUTS` cuts in all, which bounds both broadcasts of this module.
     """
-    wanted = math.ceil(8 * hot.most_rows / hot_key_rows(rows.sparkSession))
-    cut_count = min(wanted, _MOST_CUTS_PER_KEY, _MOST_CUTS // len(hot.hashes))
+    wanted = math.ceil(_SLICES_PER_HOT_SIZE * hot.most_rows / HOT_KEY_ROWS.of(rows.sparkSession))
+    cut_count = min(wanted, MOST_TOP_ROWS, _MOST_CUTS // len(hot.hashes))
     place = F.struct(*order)
     hot_rows = rows.where(hot.is_hot()).select(*hot.keys, place.alias("_place"))
     cuts = (

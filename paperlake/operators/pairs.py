@@ -17,16 +17,16 @@ def pair_totals(sets: DataFrame, members: str, **totals: Callable[[str], Column]
     """
     aggregates = [total(name).alias(name) for name, total in totals.items()]
     size = F.array_size("_members")
+    firsts = F.slice("_members", "_row", _TILE)
+    seconds = F.when(F.col("_column") > F.col("_row"), F.slice("_members", "_column", _TILE))
     tiles = (
         sets.select(F.sort_array(members).alias("_members"), *totals)
         .withColumn("_row", F.explode(F.when(size > 1, F.sequence(F.lit(1), size, F.lit(_TILE)))))
         .withColumn("_column", F.explode(F.sequence("_row", size, F.lit(_TILE))))
-        .groupBy(
-            F.slice("_members", "_row", _TILE).alias("_firsts"),
-            F.when(F.col("_column") > F.col("_row"), F.slice("_members", "_column", _TILE)).alias("_seconds"),
-        )
+        .groupBy(firsts.alias("_firsts"), seconds.alias("_seconds"))
         .agg(*aggregates)
     )
+    # A tile on the diagonal has no seconds of its own: its members pair among themselves.
     later_in_tile = F.slice("_firsts", F.col("_index") + 2, _TILE)
     return (
         tiles.select("*", F.posexplode("_firsts").alias("_index", "first"))

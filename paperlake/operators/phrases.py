@@ -2,18 +2,15 @@
 
 A record mentions a phrase if its title, its summary, or one of its authors or categories
 contains it, ignoring case. Phrases are settings of the ingestion, so they travel in the plan and
-all of them are matched in one scan, without a join.
+all of them are matched in one scan, without a shuffle.
 """
 
-import json
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.schema import LIST_FIELDS
+from paperlake.functions.text import text_array
 
 SEARCHED_FIELDS = ("title", "summary", "authors", "categories")
 MOST_PHRASES = 100_000
@@ -27,48 +24,42 @@ def followed_phrases(runs: DataFrame) -> list[str]:
     return sorted(row.phrase for row in rows)
 
 
-def text_array(texts: Sequence[str]) -> Column:
-    """A constant array that is one node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
-def mentions_in(field: str, phrase: Column) -> Column:
-    """Whether one field mentions the phrase; never null."""
-    return _contains(field, _lowered(field), F.lower(phrase))
-
-
 def mentions(phrase: str) -> Column:
     """Whether any searched field mentions the phrase; never null."""
-    return reduce(operator.or_, (mentions_in(field, F.lit(phrase)) for field in SEARCHED_FIELDS))
+    return _contains(_searched_text(SEARCHED_FIELDS, [phrase]), F.lit(phrase))
 
 
-def with_phrases(records: DataFrame, phrases: Sequence[str]) -> DataFrame:
-    """Add `phrases`, the list of those that a record mentions. Each text is lower-cased once."""
+def mentions_in(field: str, phrases: Sequence[str]) -> Column:
+    """Whether one field mentions the row's `phrase`, which is one of the given; never null."""
+    return _contains(_searched_text([field], phrases), F.col("phrase"))
 
-    def is_mentioned(phrase: Column) -> Column:
-        found = (_contains(f, F.col("_lowered")[f], F.lower(phrase)) for f in SEARCHED_FIELDS)
-        return reduce(operator.or_, found)
 
-    lowered = F.struct(*(_lowered(field).alias(field) for field in SEARCHED_FIELDS))
+def match_phrases(records: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """Each record with each `phrase` and `is_mentioned`. Its text is lower-cased only once."""
     return (
-        records.withColumn("_lowered", lowered)
-        .withColumn("phrases", F.filter(text_array(phrases), is_mentioned))
-        .drop("_lowered")
+        records.withColumn("_text", _searched_text(SEARCHED_FIELDS, phrases))
+        .withColumn("phrase", F.explode(text_array(phrases)))
+        .withColumn("is_mentioned", _contains(F.col("_text"), F.col("phrase")))
+        .drop("_text")
     )
 
 
 def by_phrase(records: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """One row per record and `phrase` that it mentions."""
-    # A plain explode would make the optimizer repeat the whole match in a filter below it.
-    matched = with_phrases(records, phrases).withColumn("phrase", F.explode_outer("phrases"))
-    return matched.where("phrase IS NOT NULL").drop("phrases")
+    return match_phrases(records, phrases).where("is_mentioned").drop("is_mentioned")
+
 
+def _searched_text(fields: Sequence[str], phrases: Sequence[str]) -> Column:
+    """All texts of the fields in lower case, each after a separator; '' if there are none.
 
-def _lowered(field: str) -> Column:
-    return F.transform(field, lambda text: F.lower(text)) if field in LIST_FIELDS else F.lower(field)
+    The separator is a control character that no phrase has, so no match spans two texts.
+    """
+    unused = set(map(chr, range(32))).difference(*phrases)
+    if not unused:
+        raise ValueError("the phrases hold every control character: match them in several passes")
+    return F.lower(F.concat_ws(max(unused), F.lit(""), *fields))
 
 
-def _contains(field: str, lowered: Column, needle: Column) -> Column:
-    if field in LIST_FIELDS:
-        return F.coalesce(F.exists(lowered, lambda text: F.contains(text, needle)), F.lit(False))
-    return F.coalesce(F.contains(lowered, needle), F.lit(False))
+def _contains(text: Column, phrase: Column) -> Column:
+    # Even the empty phrase is mentioned only where there is a text.
+    return F.contains(text, F.lower(phrase)) & ((phrase != "") | (text != ""))

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Spark's default for spark.sql.optimizer.windowGroupLimitThreshold.
+MOST_TOP_ROWS = 1_000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -15,8 +18,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 in the column `rank`.
 
-    For a size up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000) Spark applies the
-    limit in every map task first, so a huge group sends only `size` rows per task.
+    For a size up to `MOST_TOP_ROWS` Spark applies the limit in every map task first, so a huge
+    group sends only `size` rows per task.
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= size)

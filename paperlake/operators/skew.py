@@ -2,40 +2,28 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
 is not so when one side is an aggregate on the join key: the usual case here. So busy keys are
-found from a sample and salted. The sample decides only where rows go, never what is returned.
+found beforehand and salted. Which keys count as busy decides only where rows go, never what is
+returned.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.paperlake.hotKeyRows"
-BROADCAST_ROWS_SETTING = "spark.paperlake.broadcastRows"
+from paperlake.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from paperlake.workspace import Staged
 
-# A key outside the thousand busiest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
+# A key outside the ten thousand busiest holds less than a ten-thousandth of the rows.
+_MOST_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
-
-
-def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
-    """Broadcast narrow rows whose counted bound is small; leave any others to a shuffle join."""
-    return F.broadcast(table) if _is_small(table.sparkSession, most_rows) else table
-
-
-def _is_small(spark: SparkSession, row_count: int) -> bool:
-    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, "200000"))
+_SHARES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The busiest values of some key columns, held as hashes. Find once, join as often as needed."""
+    """The busiest values of some key columns, as hashes. Find once, join as often as needed."""
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
@@ -44,25 +32,30 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
         """Sample the key columns, unless a known `row_count` is too small for any key to be hot."""
-        threshold = hot_key_rows(rows.sparkSession)
+        threshold = HOT_KEY_ROWS.of(rows.sparkSession)
         if row_count is not None and row_count < threshold:
             return cls(tuple(keys))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        sampled = rows.sample(fraction=fraction, seed=0).groupBy(*keys)
+        return cls.among(sampled.agg(F.ceil(F.count("*") / fraction).alias("_size")), keys)
+
+    @classmethod
+    def among(cls, groups: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The hot ones of groups that have their number of rows in `_size`."""
         busiest = (
-            rows.sample(fraction=fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
-            .agg(F.ceil(F.count("*") / fraction).alias("size"))
-            .where(F.col("size") >= threshold)
-            .orderBy(F.desc("size"), "hash")
+            groups.where(F.col("_size") >= HOT_KEY_ROWS.of(groups.sparkSession))
+            .select(F.xxhash64(*keys).alias("hash"), "_size")
+            .orderBy(F.desc("_size"), "hash")
             .take(_MOST_HOT_KEYS)
         )
-        most_rows = busiest[0].size if busiest else 0
-        return cls(tuple(keys), tuple(row.hash for row in busiest), most_rows)
+        most_rows = busiest[0]["_size"] if busiest else 0
+        return cls(tuple(keys), tuple(row["hash"] for row in busiest), most_rows)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
     def join(
@@ -75,13 +68,18 @@ class HotKeys:
         """
         if not self:
             return rows.join(table, list(self.keys), how)
-        shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.when(self.is_hot(), shares).otherwise(1).cast("bigint")
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), spread))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = F.when(self.is_hot(), _SHARES_PER_PARTITION * partitions).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast narrow rows whose counted bound is small; leave any others to a shuffle join."""
+    return F.broadcast(table) if most_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -94,6 +92,26 @@ def lookup(
 
     If the caller has counted `table_rows` and they are few, the table is broadcast instead.
     """
-    if table_rows is not None and _is_small(rows.sparkSession, table_rows):
+    if table_rows is not None and table_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, spread_by, how)
+
+
+def with_group_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    least_size: int = 1,
+    **aggregates: Column,
+) -> DataFrame:
+    """Give each row aggregates of its whole group, which a window would gather in one task.
+
+    They are null for a null key and in groups of fewer than `least_size` rows. The groups are
+    staged, so if few are that large the rows are not shuffled at all. The rows are read twice.
+    """
+    named = [column.alias(name) for name, column in aggregates.items()]
+    sized = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
+    groups = Staged(sized.where(F.col("_size") >= least_size), largest=F.max("_size"))
+    any_is_hot = (groups.metrics["largest"] or 0) >= HOT_KEY_ROWS.of(rows.sparkSession)
+    hot = HotKeys.among(groups.rows, keys) if any_is_hot else HotKeys(tuple(keys))
+    return hot.join(rows, groups.rows, spread_by, "left").select(*rows.columns, *aggregates)

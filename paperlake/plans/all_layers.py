@@ -21,7 +21,7 @@ def run_all_layers(lake: Lake, pages: DataFrame, runs: DataFrame) -> dict[str, i
     """
     with Staged(parse_pages(pages)) as parsed:
         quarantine_pages(lake, unreadable_pages(parsed.rows))
-        ingest_deliveries(lake, page_records(parsed.rows), Runs(runs))
+        ingest_deliveries(lake, page_records(parsed.rows), Runs.of(runs))
     silver = SilverTable.of(lake)
     load_published(lake, silver)
     return refresh_gold(lake) if silver.table.exists() else {}

@@ -13,5 +13,5 @@ def feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Take feed pages through checks and bronze into silver and gold, and show the trends."""
     read, lake = Capture(spark, folder).read, Lake.scratch(spark)
     SilverTable.of(lake).adopt(read("stored_papers"))
-    run_all_layers(lake, read("feed_pages"), read("ingest_runs"))
+    run_all_layers(lake, read("feed_pages", spread=True), read("ingest_runs"))
     return in_display_order(lake.table(CATEGORY_TRENDS).read())

@@ -11,17 +11,34 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every increment of a stream runs the same plans, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The state of a stream has a row per paper, too much for the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session: on this machine if `local_cores` is given, else where spark-submit says."""
-    builder = SparkSession.builder.appName("paperlake").config(map=SETTINGS)
-    if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    placement = _local_settings(local_cores) if local_cores else CLUSTER_SETTINGS
+    chosen = {**SETTINGS, **placement, **(settings or {})}
+    return SparkSession.builder.appName("paperlake").config(map=chosen).getOrCreate()
+
+
+def _local_settings(cores: int) -> dict[str, str]:
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # On a local disk, listing folders directly is faster than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }

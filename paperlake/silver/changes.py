@@ -61,6 +61,24 @@ def change_feed(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.where("changed_fields IS DISTINCT FROM ''")
 
 
+def reclassifications(bronze: DataFrame, stored: DataFrame) -> DataFrame:
+    """How often the batches move a known paper from one main category to another, or to none.
+
+    A move that comes with a lower version is most likely a late delivery and no decision.
+    """
+    old, new = F.col("old.primary_category"), F.col("new.primary_category")
+    return (
+        transitions(bronze, stored, ["primary_category"])
+        .where(F.isnotnull("old") & ~old.eqNullSafe(new))
+        .groupBy(old.alias("old_category"), new.alias("new_category"))
+        .agg(
+            F.count("*").alias("move_count"),
+            F.count_distinct("paper_id").alias("paper_count"),
+            F.count_if(F.col("new.version_no") < F.col("old.version_no")).alias("downgrade_count"),
+        )
+    )
+
+
 def version_periods(bronze: DataFrame) -> DataFrame:
     """Which version of each paper was the latest arrival, from when to when.
 
@@ -68,11 +86,13 @@ def version_periods(bronze: DataFrame) -> DataFrame:
     rows that remain at its start and at the next period's.
     """
     keys, order = ["paper_id"], ["landed_at", "row_no"]
-    rows = keyed(bronze).select(*keys, *order, "version_no", "title", "primary_category").distinct()
+    shown = ["version_no", "title", "primary_category"]
+    deliveries = Staged(keyed(bronze).select(*keys, *order, *shown).distinct())
     neighboured = with_running(
-        rows,
+        deliveries.rows,
         keys,
         order,
+        deliveries.row_count,
         previous=before("max", F.struct(*order, "version_no")),
         later_rows=after("sum", F.lit(1)),
     )
@@ -81,6 +101,7 @@ def version_periods(bronze: DataFrame) -> DataFrame:
         .withColumn("remaining", F.coalesce("later_rows", F.lit(0)) + 1)
         .drop("previous", "later_rows")
     )
+    deliveries.release()
     periods = with_running(
         starts.rows,
         keys,
@@ -92,9 +113,7 @@ def version_periods(bronze: DataFrame) -> DataFrame:
     return periods.select(
         "paper_id",
         (F.coalesce("earlier_periods", F.lit(0)) + 1).cast("int").alias("period_no"),
-        "version_no",
-        "title",
-        "primary_category",
+        *shown,
         F.col("landed_at").alias("valid_from"),
         F.col("following.landed_at").alias("valid_to"),
         F.isnull("following").alias("is_current"),

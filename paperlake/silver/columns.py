@@ -17,7 +17,13 @@ DERIVED_COLUMNS = ("published_ts", "year_month", "authors_str", "categories_str"
 SILVER_COLUMNS = ("paper_id", *RECORD_FIELDS, *DERIVED_COLUMNS, "batch_id")
 STORED_COLUMNS = (*SILVER_COLUMNS, "version_no", "arrival")
 
-_PLACE = {"landed_at": "timestamp", "delivery_no": "bigint", "page_no": "bigint", "row_no": "bigint"}
+# A delivery is a batch, a file or a run. Each source fills the parts that it has.
+_PLACE = {
+    "landed_at": "timestamp",
+    "delivery_no": "bigint",
+    "page_no": "bigint",
+    "row_no": "bigint",
+}
 ARRIVAL_TYPE = "struct<source string, {}>".format(", ".join(map(" ".join, _PLACE.items())))
 SILVER_SCHEMA = (
     f"paper_id string, {RECORD_SCHEMA}, published_ts timestamp, year_month string, "
@@ -34,6 +40,7 @@ class Precedence(Enum):
 
     @property
     def order(self) -> list[str]:
+        """The columns by which the greatest row of one source wins."""
         delivery = ["arrival.landed_at", "arrival.delivery_no"]
         position = ["arrival.page_no", "arrival.row_no"]
         if self is Precedence.NEWEST_VERSION:
@@ -72,7 +79,11 @@ def from_bronze_rows(rows: DataFrame) -> DataFrame:
 
 def from_bronze_files(records: DataFrame, batch_id: int) -> DataFrame:
     """Arrivals from the records of bronze files: a file that landed later is later."""
-    place = {"landed_at": F.col("landed_at"), "delivery_no": F.col("file_no"), "row_no": F.col("pos")}
+    place = {
+        "landed_at": F.col("landed_at"),
+        "delivery_no": F.col("file_no"),
+        "row_no": F.col("pos"),
+    }
     return records.select(*RECORD_FIELDS, _batch_id(batch_id), _arrival("files", **place))
 
 

@@ -9,7 +9,7 @@ from paperlake.schema import RECORD_FIELDS
 from paperlake.silver import changes
 from paperlake.silver.columns import DERIVED_COLUMNS, Precedence, from_bronze_rows, with_derived
 from paperlake.silver.key_filter import KEY_FILTER, build_key_filter, with_maybe_stored
-from paperlake.silver.table import SilverTable
+from paperlake.silver.table import SILVER, SilverTable
 from paperlake.sources.capture import Capture
 
 
@@ -65,6 +65,12 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return changes.change_feed(read("bronze_records"), read("stored_papers"))
 
 
+def silver_category_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the papers that merges move between main categories, which rewrites past trends."""
+    read = Capture(spark, folder).read
+    return changes.reclassifications(read("bronze_records"), read("stored_papers"))
+
+
 def paper_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store which version of each paper was the latest arrival, from when to when."""
     periods = changes.version_periods(Capture(spark, folder).read("bronze_records"))
@@ -75,13 +81,15 @@ def approx_known_paper_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Tell certain inserts from possible updates, by a stored summary of silver's keys."""
     read, key_filter = Capture(spark, folder).read, Lake.scratch(spark).table(KEY_FILTER)
     build_key_filter(key_filter, read("stored_papers"))
-    waiting = keyed(read("bronze_records")).groupBy("paper_id")
-    return with_maybe_stored(key_filter, waiting.agg(F.count_distinct("row_no").alias("bronze_rows")))
+    bronze_rows = F.count_distinct("row_no").alias("bronze_rows")
+    waiting = keyed(read("bronze_records")).groupBy("paper_id").agg(bronze_rows)
+    return with_maybe_stored(key_filter, waiting)
 
 
 def _stored_and_waiting(
     spark: SparkSession, folder: str, precedence: Precedence = Precedence.LAST_ARRIVAL
 ) -> tuple[SilverTable, DataFrame]:
-    capture, silver = Capture(spark, folder), SilverTable.of(Lake.scratch(spark), precedence)
+    capture = Capture(spark, folder)
+    silver = SilverTable.at(spark, Lake.scratch(spark).path(SILVER), precedence)
     silver.adopt(capture.read("stored_papers"))
     return silver, from_bronze_rows(capture.read("bronze_records"))

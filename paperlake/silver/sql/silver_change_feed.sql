@@ -18,7 +18,8 @@ SELECT n.batch_id, n.paper_id,
         CASE WHEN o.summary IS DISTINCT FROM n.summary THEN 'summary' END,
         CASE WHEN o.authors IS DISTINCT FROM n.authors THEN 'authors' END,
         CASE WHEN o.published IS DISTINCT FROM n.published THEN 'published' END,
-        CASE WHEN o.primary_category IS DISTINCT FROM n.primary_category THEN 'primary_category' END,
+        CASE WHEN o.primary_category IS DISTINCT FROM n.primary_category
+            THEN 'primary_category' END,
         CASE WHEN o.categories IS DISTINCT FROM n.categories THEN 'categories' END
     ) END AS changed_fields,
     coalesce(n.version_no < o.version_no, false) AS is_downgrade

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.records import has_key, keyed
 from paperlake.lake import Lake
+from paperlake.operators.merge import WhenMatched
 from paperlake.operators.ranking import greatest_per_key
 from paperlake.schema import RECORD_SCHEMA
 from paperlake.silver.columns import (
@@ -18,7 +19,8 @@ from paperlake.silver.columns import (
     with_derived,
 )
 from paperlake.sinks.batch_folder import BatchFolder
-from paperlake.sinks.keyed_table import Commit, Increment, KeyedTable
+from paperlake.sinks.commits import Commit, Increment
+from paperlake.sinks.keyed_table import KeyedTable
 from paperlake.workspace import Staged, measured
 
 SILVER = "papers_silver"
@@ -27,7 +29,10 @@ _KEYLESS_SCHEMA = f"{RECORD_SCHEMA}, batch_id bigint, arrival {ARRIVAL_TYPE}"
 
 @dataclass(frozen=True)
 class SilverTable:
-    """One row per paper. Arrivals whose id names no paper go to the `keyless` quarantine."""
+    """One row per paper. Arrivals whose id names no paper go to the `keyless` quarantine.
+
+    If the table has a name, every change brings the view of that name up to date.
+    """
 
     table: KeyedTable
     keyless: BatchFolder
@@ -35,7 +40,7 @@ class SilverTable:
 
     @classmethod
     def of(cls, lake: Lake, precedence: Precedence = Precedence.LAST_ARRIVAL) -> "SilverTable":
-        """A lake's silver, registered as `papers_silver`."""
+        """A lake's silver, named `papers_silver`."""
         table = lake.keyed_table(SILVER, ["paper_id"])
         return cls(table, lake.quarantine("keyless", _KEYLESS_SCHEMA), precedence)
 
@@ -43,7 +48,7 @@ class SilverTable:
     def at(
         cls, spark: SparkSession, location: str, precedence: Precedence = Precedence.LAST_ARRIVAL
     ) -> "SilverTable":
-        """A silver table outside a lake, with its quarantine beside its data."""
+        """A silver table without a name, with its quarantine beside its data."""
         keyless = BatchFolder(spark, f"{location}/keyless", _KEYLESS_SCHEMA)
         return cls(KeyedTable(spark, location, ["paper_id"]), keyless, precedence)
 
@@ -53,7 +58,8 @@ class SilverTable:
 
     def adopt(self, papers: DataFrame) -> Commit:
         """Create the table from papers that are keyed already."""
-        return self.table.create(from_stored(papers), expected_rows=papers.count())
+        self.table.create(from_stored(papers), expected_rows=papers.count())
+        return self._announce()
 
     def merge(self, arrivals: DataFrame, load: Increment | str) -> Commit:
         """Upsert the arrivals in one commit, creating the table if it doesn't exist.
@@ -63,20 +69,21 @@ class SilverTable:
         """
         increment = load if isinstance(load, Increment) else None
         if increment and self.table.has_taken(increment):
-            return self.table.head()
+            return self._announce()
         observed, observation = measured(arrivals, keyless=F.count_if(~has_key()))
         self.keyless.write(observed.where(~has_key()), increment.name if increment else load)
         counts = observation.get
         metrics = {"rows_in": counts["row_count"], "rows_keyless": counts["keyless"]}
         if increment:
             metrics["batch_id"] = increment.number
-        return self._commit(self._winners(arrivals, ["paper_id"]), increment, metrics)
+        self._upsert(self._winners(arrivals, ["paper_id"]), increment, metrics)
+        return self._announce()
 
     def merge_batches(self, arrivals: DataFrame) -> None:
         """Commit each `batch_id` on its own, in order. Batches committed before are skipped.
 
         The winners of all batches are found in one pass and staged by batch, so the input is not
-        scanned again for each commit.
+        scanned again for each commit. One row of counts per commit comes to the application.
         """
         batches = arrivals.groupBy("batch_id").agg(
             F.count("*").alias("rows_in"), F.count_if(~has_key()).alias("rows_keyless")
@@ -86,14 +93,20 @@ class SilverTable:
         with Staged(winners, partition_by="batch_id") as staged:
             for batch in sorted(batches.collect()):
                 rows = staged.rows.where(F.col("batch_id") == batch.batch_id)
-                self._commit(rows, Increment("batch", batch.batch_id), batch.asDict())
+                self._upsert(rows, Increment("batch", batch.batch_id), batch.asDict())
+        self.table.register()
+
+    def restore(self, commit_no: int) -> Commit:
+        """Bring back the rows as an earlier commit left them. The restoring is a commit too."""
+        self.table.restore(commit_no)
+        return self._announce()
 
     def undo_last_commit(self) -> Commit:
-        """Bring back the rows from before the newest commit. The undoing is a commit too."""
+        """Restore the rows from before the newest commit."""
         head = self.table.head()
         if head is None or head.commit_no == 0:
             raise LookupError(f"the table at {self.table.location} has no earlier state")
-        return self.table.restore(head.commit_no - 1)
+        return self.restore(head.commit_no - 1)
 
     def history(self) -> DataFrame:
         """One row per commit, with its operation and row metrics."""
@@ -111,12 +124,17 @@ class SilverTable:
     def _winners(self, arrivals: DataFrame, keys: list[str]) -> DataFrame:
         return greatest_per_key(keyed(arrivals), keys, self.precedence.order)
 
-    def _commit(
+    def _upsert(
         self, winners: DataFrame, increment: Increment | None, metrics: dict[str, int]
-    ) -> Commit:
-        return self.table.merge(
+    ) -> None:
+        self.table.merge(
             with_derived(winners).select(*STORED_COLUMNS),
-            update_when=self.precedence.source_wins(),
+            WhenMatched(update_if=self.precedence.source_wins()),
+            expected_rows=metrics["rows_in"],
             increment=increment,
             metrics=metrics,
         )
+
+    def _announce(self) -> Commit:
+        self.table.register()
+        return self.table.head()

@@ -52,4 +52,4 @@ class BatchFolder:
 
     def _replace(self, rows: DataFrame) -> None:
         writer = rows.write.format(self.file_format).partitionBy("batch").mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", ignoreNullFields=False).save(self.location)
+        writer.save(self.location, partitionOverwriteMode="dynamic", ignoreNullFields=False)

@@ -1,8 +1,10 @@
 """An append-only list of small JSON documents. Adding one is the atomic step of every commit."""
 
 import json
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ class ConcurrentWriteError(RuntimeError):
 
 def now_text() -> str:
     """The clock as ISO text of fixed width, which sorts like the time it names."""
-    return datetime.now(timezone.utc).isoformat(timespec="microseconds")
+    return datetime.now(UTC).isoformat(timespec="microseconds")
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,34 @@ class Journal:
         return files.count_matches(self.spark, f"{self.folder}/*.json")
 
     def entry(self, number: int) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{number:012d}.json"))
+        """The entry with the given number."""
+        return json.loads(files.read_text(self.spark, f"{self.folder}/{_file_name(number)}"))
 
     def latest(self) -> dict[str, Any] | None:
+        """The last entry; None if there is none."""
         size = len(self)
         return self.entry(size - 1) if size else None
 
-    def append(self, entry: dict[str, Any], number: int | None = None) -> None:
-        """Add an entry. With a `number`, fail unless it is still the next one."""
-        number = len(self) if number is None else number
+    def put(self, number: int, entry: dict[str, Any]) -> None:
+        """Add an entry that builds on the one before. Fails unless its number is still free."""
         text = json.dumps(entry, ensure_ascii=False)
         try:
-            files.write_once(self.spark, self.folder, f"{number:012d}.json", text)
+            files.write_once(self.spark, self.folder, _file_name(number), text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.folder} already has entry {number}") from error
 
+    def append(self, entry: dict[str, Any]) -> None:
+        """Add an entry under the next free number, whatever others have added meanwhile."""
+        for number in count(len(self)):
+            with suppress(ConcurrentWriteError):
+                self.put(number, entry)
+                return
+
     def read(self, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).json(self.folder)
+        """All entries as rows."""
+        folders = [self.folder] if files.exists(self.spark, self.folder) else []
+        return self.spark.read.schema(schema).json(folders)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"

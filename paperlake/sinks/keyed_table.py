@@ -1,91 +1,35 @@
-"""MERGE, history and restore on plain Parquet, which has none of them.
+"""MERGE, history and restore for Parquet tables, which Spark alone doesn't offer.
 
-A merge joins its source to the table and writes only the rows it changes, as a change set in a
-new folder. The table is its last snapshot with the later change sets laid over it. A journal
-entry, written last, names the folders in force, so a reader sees all of a commit or nothing, and
-a job that stops half-way leaves the table as it was. One job writes to a table at a time.
-
-A new snapshot is written once the change sets reach a quarter of the table, so the cost of
-rewriting stays proportional to the rows changed. Large snapshots are bucketed by key: reads and
-merges then shuffle only the changes.
+A merge joins its source to the table and writes only the rows that it changes. A journal entry,
+written last, names the folders in force, so a reader sees all of a commit or nothing, and a job
+that stops half-way leaves the table as it was. One job writes to a table at a time.
 """
 
-import math
-import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paperlake.operators.merge import INSERTED, REPLACE, WhenMatched, merge_changes
+from paperlake.settings import BUCKET_ROWS
+from paperlake.sinks.commits import Commit, Increment
 from paperlake.sinks.journal import Journal, now_text
-from paperlake.workspace import Staged, measured
+from paperlake.sinks.table_data import TableData
+from paperlake.workspace import materialize, stage_scope
 
-BUCKET_ROWS_SETTING = "spark.paperlake.bucketRows"
-INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+CREATE, MERGE, RESTORE = "create", "merge", "restore"
 
-_MOST_BUCKETS = 100_000
-_MOST_CHANGE_SETS = 16
-_HISTORY = (
+_HISTORY_SCHEMA = (
     "commit_no bigint, operation string, committed_at timestamp, table_rows bigint, "
     "metrics map<string, bigint>"
 )
-# The hash in the window keeps the two halves of the union from being partitioned alike. Spark 4.1
-# would then skip the next shuffle on the keys, although such a union can lose its partitioning.
-_CURRENT_ROWS = """
-    WITH changes AS ({changes})
-    SELECT {columns} FROM {snapshot} AS target LEFT ANTI JOIN changes AS source ON {same_key}
-    UNION ALL
-    SELECT {columns} FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY {keys}, xxhash64({keys}) ORDER BY commit_no DESC
-        ) AS _age
-        FROM changes
-    ) WHERE _age = 1 AND merge_action <> 'deleted'
-"""
-
-
-@dataclass(frozen=True)
-class Increment:
-    """A numbered step of some writer, such as a stream. A table takes each step only once."""
-
-    writer: str
-    number: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.writer}-{self.number}"
-
-
-@dataclass(frozen=True)
-class Commit:
-    """A journal entry: what was done, and which folders make up the table afterwards."""
-
-    columns: dict[str, str]
-    keys: list[str]
-    null_keys: bool
-    snapshot: str = ""
-    buckets: int = 0
-    table_rows: int = 0
-    change_sets: list[str] = field(default_factory=list)
-    changed_rows: int = 0
-    own_changes: str | None = None
-    increments: dict[str, int] = field(default_factory=dict)
-    commit_no: int = -1
-    operation: str = ""
-    metrics: dict[str, int] = field(default_factory=dict)
-    committed_at: str = ""
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. With a `name`, a view of that name follows the latest commit."""
+    """One row per key. With `null_keys`, null is a key like any other."""
 
     spark: SparkSession
     location: str
@@ -93,46 +37,65 @@ class KeyedTable:
     name: str | None = None
     null_keys: bool = False
 
+    @classmethod
+    def find(
+        cls, spark: SparkSession, location: str, name: str | None = None
+    ) -> "KeyedTable | None":
+        """The table at a location, with the keys that it was created with; None if there's none."""
+        head = cls(spark, location, ()).head()
+        return cls(spark, location, head.keys, name, head.null_keys) if head else None
+
     def head(self) -> Commit | None:
         """The latest commit; None if the table doesn't exist yet."""
         entry = self._journal.latest()
         return Commit(**entry) if entry else None
 
     def exists(self) -> bool:
+        """Whether anything was committed."""
         return len(self._journal) > 0
 
     def has_taken(self, increment: Increment) -> bool:
+        """Whether merging the increment would be skipped as a replay."""
         head = self.head()
-        return head is not None and head.increments.get(increment.writer, -math.inf) >= increment.number
+        return head is not None and head.includes(increment)
 
     def read(self, commit_no: int | None = None) -> DataFrame:
         """The table now, or as a given commit left it. Later commits don't affect the result."""
-        return self._rows(self._commit(commit_no))
+        return self._data.rows(self._commit(commit_no))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows if nothing has created it yet."""
         head = self.head()
-        return self._rows(head) if head else self.spark.read.schema(schema).parquet()
+        return self._data.rows(head) if head else self.spark.createDataFrame([], schema)
 
     def history(self) -> DataFrame:
-        return self._journal.read(_HISTORY)
+        """One row per commit, with its operation, time and metrics."""
+        return self._journal.read(_HISTORY_SCHEMA)
 
     def changes(self, first_commit_no: int = 0, extra_columns: str | None = None) -> DataFrame:
         """The rows that commits from the given one on wrote, with `merge_action` and `commit_no`.
 
         Columns of a merge's source that the table lacks are kept here: declare them to see them.
         """
-        commits = [self._commit(number) for number in range(first_commit_no, len(self._journal))]
-        folders = [commit.own_changes for commit in commits if commit.own_changes]
-        changes = self._read_changes(self._commit(None), folders, extra_columns)
+        head = self._commit()
+        commits = [self._commit(number) for number in range(first_commit_no, head.commit_no + 1)]
+        change_sets = [commit.change_sets[-1] for commit in commits if commit.operation == MERGE]
+        schema = f"{head.schema}, {extra_columns}" if extra_columns else head.schema
+        merged = self._data.changes(schema, change_sets)
         if first_commit_no > 0:
-            return changes
+            return merged
         created = self.read(0).withColumns({"merge_action": F.lit(INSERTED), "commit_no": F.lit(0)})
-        return changes.unionByName(created, allowMissingColumns=True)
+        return merged.unionByName(created, allowMissingColumns=True)
+
+    def register(self) -> None:
+        """Point the view that bears the table's name, if it has one, at the latest commit."""
+        if self.name and (head := self.head()):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._data.rows_as_sql(head)}")
 
     def create(
         self,
         rows: DataFrame,
+        *,
         expected_rows: int = 0,
         increment: Increment | None = None,
         metrics: Mapping[str, int] | None = None,
@@ -140,163 +103,50 @@ class KeyedTable:
         """Start the table from rows with distinct keys. `expected_rows` sizes the buckets."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.location} already")
-        layout = Commit(dict(rows.dtypes), list(self.keys), self.null_keys, table_rows=expected_rows)
-        state = self._with_snapshot(layout, rows)
+        shape = Commit(dict(rows.dtypes), list(self.keys), self.null_keys)
+        state = self._data.add_snapshot(shape, rows, expected_rows)
         counts = {"rows_inserted": state.table_rows, "rows_updated": 0, "rows_deleted": 0}
-        return self._publish(state, "create", {**(metrics or {}), **counts}, increment)
+        return self._publish(state, CREATE, {**(metrics or {}), **counts}, increment)
 
+    @stage_scope()
     def merge(
         self,
         source: DataFrame,
+        matched: WhenMatched = REPLACE,
         *,
-        update_when: Column | None = None,
-        update: Mapping[str, Column] | None = None,
-        delete_when: Column | None = None,
+        expected_rows: int = 0,
         increment: Increment | None = None,
         metrics: Mapping[str, int] | None = None,
     ) -> Commit:
-        """Insert the source's new keys and replace the rows of known ones, or create the table.
+        """Insert the source's new keys and treat known ones as `matched` says, or create the table.
 
-        The source has one row per key. As in SQL's MERGE, the clauses apply to known keys and
-        speak of `source.x` and `target.x`: `delete_when` removes the row, `update_when` must
-        hold for it to be replaced, and `update` gives columns another value than the source's.
+        The source has one row per key. An increment that the table has taken is skipped.
         `metrics` are kept in the history.
         """
-        head = self.head()
-        if head is None:
-            return self.create(source, increment=increment, metrics=metrics)
-        if increment and self.has_taken(increment):
-            return head
-
-        with ExitStack() as stack:
-            target = self._rows(head).withColumn("_known", F.lit(True)).alias("target")
-            if head.table_rows >= self._bucket_rows:
-                source = stack.enter_context(Staged(source)).rows
-                target = target.join(source.alias("source"), F.expr(self._same_key), "left_semi")
-            pairs = source.alias("source").join(target, F.expr(self._same_key), "left")
-            changes = _apply_clauses(pairs, source.columns, update_when, update or {}, delete_when)
-            folder, counts = self._write_changes(
-                changes.withColumn("commit_no", F.lit(head.commit_no + 1).cast("bigint"))
+        state = self.head()
+        if state is None:
+            return self.create(
+                source, expected_rows=expected_rows, increment=increment, metrics=metrics
             )
-
-        state = replace(
-            head,
-            table_rows=head.table_rows + counts["rows_inserted"] - counts["rows_deleted"],
-            change_sets=[*head.change_sets, folder],
-            changed_rows=head.changed_rows + sum(counts.values()),
-            own_changes=folder,
-        )
-        return self._publish(self._tidied(state), "merge", {**(metrics or {}), **counts}, increment)
+        if increment and state.includes(increment):
+            return state
+        _require_columns(source, state)
+        if self._data.needs_snapshot(state):
+            state = self._data.add_snapshot(state, self._data.rows(state), state.table_rows)
+
+        target, same_key = self._data.rows(state), F.expr(state.same_key)
+        if state.table_rows >= BUCKET_ROWS.of(self.spark):
+            # A semi-join reaches the buckets, so only the rows that it finds are shuffled.
+            source = materialize(source)
+            target = target.alias("target").join(source.alias("source"), same_key, "left_semi")
+        state = self._data.add_changes(state, merge_changes(source, target, same_key, matched))
+        return self._publish(state, MERGE, {**(metrics or {}), **state.metrics}, increment)
 
     def restore(self, commit_no: int) -> Commit:
         """Go back to the rows of an earlier commit, by a new commit that copies no data."""
-        head = self._commit(None)
-        state = replace(
-            self._commit(commit_no),
-            commit_no=head.commit_no,
-            committed_at=head.committed_at,
-            own_changes=None,
-        )
-        return self._publish(state, "restore", {"restored_commit_no": commit_no})
-
-    @classmethod
-    def register_stored(cls, spark: SparkSession, location: str, name: str) -> None:
-        """Give a name to the table at a location, if there is one."""
-        head = cls(spark, location, ()).head()
-        if head:
-            cls(spark, location, head.keys, name, head.null_keys)._register(head)
-
-    def _register(self, head: Commit) -> None:
-        if self.name:
-            change_sets = (f"SELECT * FROM {self._as_sql(f)}" for f in head.change_sets)
-            snapshot = self._bucketed(head) if head.buckets else self._as_sql(head.snapshot)
-            query = self._select(head, snapshot, " UNION ALL ".join(change_sets))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
-
-    def _rows(self, commit: Commit) -> DataFrame:
-        if commit.buckets:
-            snapshot = self.spark.table(self._bucketed(commit))
-        else:
-            snapshot = self.spark.read.schema(commit.schema).parquet(self._path(commit.snapshot))
-        if not commit.change_sets:
-            return snapshot
-        query = self._select(commit, "{snapshot}", "SELECT * FROM {changes}")
-        changes = self._read_changes(commit, commit.change_sets)
-        return self.spark.sql(query, snapshot=snapshot, changes=changes)
-
-    def _select(self, commit: Commit, snapshot: str, changes: str) -> str:
-        columns = ", ".join(f"`{name}`" for name in commit.columns)
-        if not commit.change_sets:
-            return f"SELECT {columns} FROM {snapshot}"
-        return _CURRENT_ROWS.format(
-            columns=columns,
-            snapshot=snapshot,
-            changes=changes,
-            keys=", ".join(self.keys),
-            same_key=self._same_key,
-        )
-
-    def _read_changes(
-        self, commit: Commit, folders: Sequence[str], extra_columns: str | None = None
-    ) -> DataFrame:
-        parts = [commit.schema, "merge_action string, commit_no bigint", extra_columns]
-        reader = self.spark.read.schema(", ".join(filter(None, parts)))
-        return reader.parquet(*map(self._path, folders))
-
-    def _tidied(self, state: Commit) -> Commit:
-        """Fold the change sets into a snapshot if they are large, or into one if they are many."""
-        if state.changed_rows > max(state.table_rows, self._bucket_rows) / 4:
-            return self._with_snapshot(state, self._rows(state))
-        if len(state.change_sets) > _MOST_CHANGE_SETS:
-            folder, _ = self._write_changes(self._read_changes(state, state.change_sets))
-            return replace(state, change_sets=[folder])
-        return state
-
-    def _write_changes(self, changes: DataFrame) -> tuple[str, dict[str, int]]:
-        folder = f"changes_{uuid.uuid4().hex}"
-        action = F.col("merge_action")
-        counts = {f"rows_{a}": F.count_if(action == a) for a in (INSERTED, UPDATED, DELETED)}
-        observed, observation = measured(changes, **counts)
-        observed.write.parquet(self._path(folder))
-        values = observation.get
-        return folder, {name: values[name] for name in counts}
-
-    def _with_snapshot(self, state: Commit, rows: DataFrame) -> Commit:
-        folder = f"snapshot_{uuid.uuid4().hex}"
-        buckets = self._bucket_count(state.table_rows)
-        if buckets:
-            observed, observation = measured(rows.repartition(buckets, *self.keys))
-            writer = observed.write.bucketBy(buckets, *self.keys).sortBy(*self.keys)
-            writer.saveAsTable(self._catalog_name(folder), "parquet", path=self._path(folder))
-        else:
-            observed, observation = measured(rows)
-            observed.write.parquet(self._path(folder))
-        return replace(
-            state,
-            snapshot=folder,
-            buckets=buckets,
-            table_rows=observation.get["row_count"],
-            change_sets=[],
-            changed_rows=0,
-        )
-
-    def _bucket_count(self, table_rows: int) -> int:
-        """None for a small table, else at least one per core, as a bucket is read by one task."""
-        if table_rows < self._bucket_rows:
-            return 0
-        cores = self.spark.sparkContext.defaultParallelism
-        return min(max(math.ceil(table_rows / self._bucket_rows), cores), _MOST_BUCKETS)
-
-    def _bucketed(self, commit: Commit) -> str:
-        """The catalog's name for a snapshot. Only through the catalog does Spark use buckets."""
-        name, keys = self._catalog_name(commit.snapshot), ", ".join(self.keys)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({commit.schema}) USING parquet "
-            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {commit.buckets} BUCKETS "
-            "LOCATION :location",
-            args={"location": self._path(commit.snapshot)},
-        )
-        return name
+        head, earlier = self._commit(), self._commit(commit_no)
+        state = replace(earlier, commit_no=head.commit_no, committed_at=head.committed_at)
+        return self._publish(state, RESTORE, {"restored_commit_no": commit_no})
 
     def _publish(
         self,
@@ -311,67 +161,34 @@ class KeyedTable:
             state,
             commit_no=state.commit_no + 1,
             operation=operation,
+            committed_at=max(now_text(), state.committed_at),
             metrics=metrics,
             increments={**state.increments, **taken},
-            committed_at=max(now_text(), state.committed_at),
         )
-        self._journal.append(asdict(commit), commit.commit_no)
-        self._register(commit)
+        self._journal.put(commit.commit_no, asdict(commit))
         return commit
 
-    def _commit(self, commit_no: int | None) -> Commit:
+    def _commit(self, commit_no: int | None = None) -> Commit:
         size = len(self._journal)
         number = size - 1 if commit_no is None else commit_no
+        if not size:
+            raise LookupError(f"there is no table at {self.location}")
         if not 0 <= number < size:
-            raise LookupError(f"the table at {self.location} has no commit {max(number, 0)}")
+            raise LookupError(f"the table at {self.location} has no commit {number}")
         return Commit(**self._journal.entry(number))
 
-    def _path(self, folder: str) -> str:
-        return f"{self.location}/data/{folder}"
-
-    def _as_sql(self, folder: str) -> str:
-        return "parquet.`{}`".format(self._path(folder).replace("`", "``"))
-
-    def _catalog_name(self, folder: str) -> str:
-        return f"{self.name}_{folder}" if self.name else folder
+    @property
+    def _data(self) -> TableData:
+        return TableData(self.spark, f"{self.location}/data", f"{self.name}_" if self.name else "")
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.location}/commits")
 
-    @property
-    def _same_key(self) -> str:
-        equals = "<=>" if self.null_keys else "="
-        return " AND ".join(f"source.{key} {equals} target.{key}" for key in self.keys)
-
-    @property
-    def _bucket_rows(self) -> int:
-        return int(self.spark.conf.get(BUCKET_ROWS_SETTING, "1000000"))
-
-
-def added(*columns: str) -> dict[str, Column]:
-    """The `update` clause that adds the source's counts to the table's."""
-    return {name: F.col(f"target.{name}") + F.col(f"source.{name}") for name in columns}
-
-
-def _apply_clauses(
-    pairs: DataFrame,
-    columns: Sequence[str],
-    update_when: Column | None,
-    update: Mapping[str, Column],
-    delete_when: Column | None,
-) -> DataFrame:
-    """From source rows joined to their targets, the rows that change the table and how."""
-    is_new = F.isnull("_known")
-    action = F.when(is_new, INSERTED)
-    if delete_when is not None:
-        action = action.when(delete_when, DELETED)
-    action = action.otherwise(UPDATED) if update_when is None else action.when(update_when, UPDATED)
-
-    def value(name: str) -> Column | str:
-        if name not in update:
-            return f"source.{name}"
-        return F.when(is_new, F.col(f"source.{name}")).otherwise(update[name]).alias(name)
 
-    changes = pairs.select(*map(value, columns), action.alias("merge_action"))
-    return changes.where("merge_action IS NOT NULL")
+def _require_columns(source: DataFrame, table: Commit) -> None:
+    """Refuse a source that would blank a column of the table or leave it unreadable."""
+    given = dict(source.dtypes)
+    lacking = [f"{name} {kind}" for name, kind in table.columns.items() if given.get(name) != kind]
+    if lacking:
+        raise ValueError(f"the source of the merge lacks the columns {', '.join(lacking)}")

@@ -2,16 +2,17 @@
 
 import hashlib
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake import files
 from paperlake.functions.times import as_utc, parse_time, time_text
 from paperlake.sinks.journal import Journal, now_text
 
 # Where a phrase that has no mark yet starts to read.
-DEFAULT_MARK = datetime(2024, 1, 1, tzinfo=timezone.utc)
+DEFAULT_MARK = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -30,16 +31,37 @@ class MarkStore:
         return datetime.fromisoformat(entry["last_submitted_date"]) if entry else as_utc(default)
 
     def store(self, phrase: str, mark: datetime) -> None:
+        """Set the phrase's mark, and note when. An earlier mark makes the next run read again."""
         text = as_utc(mark).isoformat(timespec="seconds").replace("+00:00", "Z")
         entry = {"phrase": phrase, "last_submitted_date": text, "updated_at": now_text()}
         self._journal(phrase).append(entry)
 
+    def start_of_run(self, phrase: str, run_id: str) -> datetime:
+        """Where a run's window starts: at the mark, or where it did if the run has moved that.
+
+        A finished run that is repeated replaces its batch. Starting from its own new mark, it
+        would replace the whole batch by its last minute.
+        """
+        note = f"{self._run_starts(phrase)}/{_as_name(run_id)}"
+        if files.exists(self.spark, note):
+            return datetime.fromisoformat(files.read_text(self.spark, note))
+        return self.read(phrase)
+
+    def advance(self, phrase: str, run_id: str, mark: datetime) -> None:
+        """Store the mark that a run reached. Repeating an old run doesn't set the mark back."""
+        folder, current = self._run_starts(phrase), self.read(phrase)
+        try:
+            files.write_once(self.spark, folder, _as_name(run_id), current.isoformat())
+        except FileExistsError:
+            mark = max(as_utc(mark), current)
+        self.store(phrase, mark)
+
     def adopt(self, marks: DataFrame, phrase: str) -> None:
         """Take over a phrase's mark from a table of marks, if that holds a valid one."""
-        latest = time_text(F.max(parse_time("last_submitted_date")))
-        (text,) = marks.where(F.col("phrase") == phrase).agg(latest).first()
-        if text:
-            self.store(phrase, datetime.fromisoformat(text))
+        text = time_text(parse_time("last_submitted_date")).alias("text")
+        mark = marks.where(F.col("phrase") == phrase).select(text).dropna().first()
+        if mark:
+            self.store(phrase, datetime.fromisoformat(mark.text))
 
     def history(self, phrase: str) -> DataFrame:
         """Every mark that the phrase has had."""
@@ -47,6 +69,12 @@ class MarkStore:
         return self._journal(phrase).read(schema)
 
     def _journal(self, phrase: str) -> Journal:
-        # A phrase may hold any character, so a digest of it names the folder.
-        digest = hashlib.sha256(phrase.encode()).hexdigest()[:32]
-        return Journal(self.spark, f"{self.folder}/{digest}")
+        return Journal(self.spark, f"{self.folder}/{_as_name(phrase)}/history")
+
+    def _run_starts(self, phrase: str) -> str:
+        return f"{self.folder}/{_as_name(phrase)}/run_starts"
+
+
+def _as_name(text: str) -> str:
+    """A file name for a text that may hold any character."""
+    return hashlib.sha256(text.encode()).hexdigest()[:32]

@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NamedTable:
+    """The rows lie in `data` below the location, and the commit records in `writes`."""
+
     spark: SparkSession
     location: str
     name: str
@@ -24,11 +26,12 @@ class NamedTable:
         written = observation.get["row_count"]
         commit_no = len(self._journal)
         commit = {"commit_no": commit_no, "rows_written": written, "committed_at": now_text()}
-        self._journal.append(commit, commit_no)
+        self._journal.put(commit_no, commit)
         log.info("replaced %s with %d rows", self.name, written)
         return self.read()
 
     def read(self) -> DataFrame:
+        """The table, found by its name."""
         return self.spark.table(self.name)
 
     def rows_written(self) -> int | None:
@@ -37,6 +40,7 @@ class NamedTable:
         return commit["rows_written"] if commit else None
 
     def history(self) -> DataFrame:
+        """One row per write, with its time and its number of rows."""
         return self._journal.read("commit_no bigint, rows_written bigint, committed_at timestamp")
 
     def register(self) -> None:

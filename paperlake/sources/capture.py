@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.schema import RECORD_SCHEMA
+from paperlake.settings import INCREMENT_BYTES
 
 SCHEMAS = {
     "ingest_runs": (
@@ -18,43 +19,53 @@ SCHEMAS = {
     "bronze_records": f"row_no bigint, batch_id bigint, landed_at timestamp, {RECORD_SCHEMA}",
     "stored_papers": f"paper_id string, batch_id bigint, ingested_at timestamp, {RECORD_SCHEMA}",
 }
-INCREMENT_BYTES_SETTING = "spark.paperlake.incrementBytes"
 
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
     """Options of every file stream: increments of bounded size, and no file too old to be read."""
-    default_bytes = spark.sparkContext.defaultParallelism * 256 * 2**20
-    return {
-        "maxBytesPerTrigger": spark.conf.get(INCREMENT_BYTES_SETTING, str(default_bytes)),
-        "maxFileAge": "36500d",
-    }
+    increment_bytes = spark.sparkContext.defaultParallelism * INCREMENT_BYTES.of(spark)
+    return {"maxBytesPerTrigger": str(increment_bytes), "maxFileAge": "36500d"}
 
 
 def stream_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Follow a Parquet table, be it a folder that gains files or a single file."""
-    parent, _, name = location.rstrip("/").rpartition("/")
+    parent, slash, name = location.rstrip("/").rpartition("/")
     # The file source refuses a plain path to a file, but takes a pattern that matches just it.
-    pattern = f"{parent or '.'}/{{{name}}}"
+    pattern = f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(schema).options(**stream_options(spark)).parquet(pattern)
 
 
 @dataclass(frozen=True)
 class Capture:
-    """Reads `<folder>/<table>.parquet` under the table's declared schema."""
+    """Reads `<folder>/<table>.parquet` under the table's declared schema.
+
+    Ask for `spread` ahead of costly work per row, such as parsing. A table that is too small to
+    give every core a part of its own is then dealt out to all of them. A larger one stays as is.
+    """
 
     spark: SparkSession
     folder: str
 
     def location(self, table: str) -> str:
+        """The table's file or folder."""
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table))
+    def read(self, table: str, spread: bool = False) -> DataFrame:
+        """The table as it is now."""
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table))
+        return self._spread(table, rows) if spread else rows
+
+    def stream(self, table: str, spread: bool = False) -> DataFrame:
+        """The table's rows as its files appear."""
+        rows = stream_parquet(self.spark, self.location(table), SCHEMAS[table])
+        return self._spread(table, rows) if spread else rows
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_parquet(self.spark, self.location(table), SCHEMAS[table])
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = self.read(table).rdd.getNumPartitions() <= cores
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
 
-def stored_papers(spark: SparkSession, folder: str) -> DataFrame:
+def stored_papers(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """The papers that silver held at the time of the capture."""
-    return Capture(spark, folder).read("stored_papers")
+    return Capture(spark, folder).read("stored_papers", spread)

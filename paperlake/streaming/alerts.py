@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.records import keyed
 from paperlake.lake import Lake
+from paperlake.operators.merge import WhenMatched
 from paperlake.operators.phrases import by_phrase
 from paperlake.operators.ranking import least_per_key
-from paperlake.sinks.keyed_table import Increment
+from paperlake.sinks.commits import Increment
 from paperlake.streaming.runner import drain
+from paperlake.workspace import materialize
 
 
 def raise_alerts(lake: Lake, bronze: DataFrame, stored: DataFrame, phrases: list[str]) -> DataFrame:
@@ -25,9 +27,11 @@ def raise_alerts(lake: Lake, bronze: DataFrame, stored: DataFrame, phrases: list
     is_earlier = F.expr("(source.batch_id, source.row_no) < (target.batch_id, target.row_no)")
 
     def alert(arrived: DataFrame, increment: Increment) -> None:
-        first = least_per_key(arrived, keys, ["batch_id", "row_no"])
-        new = first.join(stored, "paper_id", "left_anti").select(*mentions.columns)
-        alerts.merge(new, update_when=is_earlier, increment=increment)
+        first = materialize(least_per_key(arrived, keys, ["batch_id", "row_no"]))
+        # Narrowing the stored papers first spares a small increment the shuffle of all their keys.
+        known = stored.join(first, "paper_id", "left_semi")
+        new = first.join(known, "paper_id", "left_anti").select(*mentions.columns)
+        alerts.merge(new, WhenMatched(update_if=is_earlier), increment=increment)
 
     drain(mentions, lake.progress("phrase_alerts"), alert)
     return alerts.read_or_empty(mentions.schema)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from paperlake.functions.text import has_text
 from paperlake.functions.times import SECONDS_PER_DAY, seconds_between
 from paperlake.lake import Lake
+from paperlake.operators.merge import WhenMatched
 from paperlake.operators.ordered import after, with_running
 from paperlake.operators.skew import lookup
-from paperlake.sinks.keyed_table import Increment
+from paperlake.sinks.commits import Increment
 from paperlake.streaming.runner import drain
 from paperlake.workspace import Staged
 
@@ -23,6 +24,8 @@ _DELAYS = (
     "delay_seconds bigint, missed boolean"
 )
 _FETCH = ("record_no", "id", "fetched_at")
+_LANDING = ("id", "landed_at")
+_MICROS_PER_SECOND = 10**6
 
 
 def match_landings(fetches: DataFrame, landings: DataFrame, deadline_seconds: int) -> DataFrame:
@@ -34,13 +37,13 @@ def match_landings(fetches: DataFrame, landings: DataFrame, deadline_seconds: in
     followed = with_running(
         timeline, ["id"], ["at", "is_landing", "record_no"], next=after("min", F.col("landed_at"))
     )
-    in_time = F.unix_micros("next") - F.unix_micros("fetched_at") <= deadline_seconds * 10**6
-    matched = followed.where("NOT is_landing").withColumn("landed_at", F.when(in_time, F.col("next")))
-    return matched.select(
+    wait = F.unix_micros("next") - F.unix_micros("fetched_at")
+    landed_at = F.when(wait <= deadline_seconds * _MICROS_PER_SECOND, F.col("next"))
+    return followed.where("NOT is_landing").select(
         *_FETCH,
-        "landed_at",
-        seconds_between("fetched_at", "landed_at").alias("delay_seconds"),
-        F.isnull("landed_at").alias("missed"),
+        landed_at.alias("landed_at"),
+        seconds_between("fetched_at", landed_at).alias("delay_seconds"),
+        landed_at.isNull().alias("missed"),
     )
 
 
@@ -48,29 +51,29 @@ def track_landings(
     lake: Lake, feed: DataFrame, bronze: DataFrame, deadline_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
     """Work off both streams, in any order. Returns one row per fetched record that has an id."""
-    landings = lake.keyed_table("landings", ["id", "landed_at"])
+    landings = lake.keyed_table("landings", _LANDING)
     delays = lake.keyed_table("landing_delays", ["record_no"])
-    reach = deadline_seconds * 10**6
+    reach = deadline_seconds * _MICROS_PER_SECOND
 
     def match(events: DataFrame, increment: Increment) -> None:
         micros = F.unix_micros(F.coalesce("fetched_at", "landed_at"))
-        with Staged(events, first=F.min(micros), last=F.max(micros)) as arrived:
-            if not arrived.row_count:
-                return
-            first, last = arrived.metrics["first"], arrived.metrics["last"]
-            landed = arrived.rows.where("record_no IS NULL").select("id", "landed_at").distinct()
-            landings.merge(landed, update_when=F.lit(False), increment=increment)
+        arrived = Staged(events, first=F.min(micros), last=F.max(micros))
+        if not arrived.row_count:
+            return
+        first, last = arrived.metrics["first"], arrived.metrics["last"]
+        landed = arrived.rows.where("record_no IS NULL").select(*_LANDING).distinct()
+        landings.merge(landed, WhenMatched(update_if=F.lit(False)), increment=increment)
 
-            fetches = arrived.rows.where("record_no IS NOT NULL").select(*_FETCH)
-            if delays.exists():
-                waiting = delays.read().where(_between("fetched_at", first - reach, last))
-                landed_ids = landed.select("id").distinct()
-                affected = lookup(waiting, landed_ids, ["id"], ["record_no"], "left_semi")
-                fetches = fetches.unionByName(affected.select(*_FETCH))
-            nearby = landings.read().where(_between("landed_at", first - reach, last + reach))
-            delays.merge(match_landings(fetches, nearby, deadline_seconds), increment=increment)
+        fetches = arrived.rows.where("record_no IS NOT NULL").select(*_FETCH)
+        if delays.exists():
+            waiting = delays.read().where(_between("fetched_at", first - reach, last))
+            landed_ids = landed.select("id").distinct()
+            affected = lookup(waiting, landed_ids, ["id"], ["record_no"], "left_semi")
+            fetches = fetches.unionByName(affected.select(*_FETCH))
+        nearby = landings.read().where(_between("landed_at", first - reach, last + reach))
+        delays.merge(match_landings(fetches, nearby, deadline_seconds), increment=increment)
 
-    both = feed.select(*_FETCH).unionByName(bronze.select("id", "landed_at"), allowMissingColumns=True)
+    both = feed.select(*_FETCH).unionByName(bronze.select(*_LANDING), allowMissingColumns=True)
     drain(both.where(has_text("id")), lake.progress("landing_delays"), match)
     return delays.read_or_empty(_DELAYS)
 

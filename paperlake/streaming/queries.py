@@ -19,7 +19,7 @@ def silver_first_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the bronze JSON files into a silver table that doesn't exist yet."""
     lake = Lake.scratch(spark)
     silver = SilverTable.of(lake)
-    load_files(lake, Capture(spark, folder).stream("bronze_files"), silver)
+    load_files(lake, Capture(spark, folder).stream("bronze_files", spread=True), silver)
     return silver.read().select(*SILVER_COLUMNS)
 
 
@@ -34,7 +34,7 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Check feed pages as they arrive, catching duplicates across all pages of a run."""
-    pages = Capture(spark, folder).stream("feed_pages")
+    pages = Capture(spark, folder).stream("feed_pages", spread=True)
     return validate_pages(Lake.scratch(spark), pages).drop("rejected_count")
 
 

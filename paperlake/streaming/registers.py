@@ -7,15 +7,16 @@ aggregated in each task before the shuffle, so one busy paper or hour is no bott
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import fault, keyed
-from paperlake.ingest.quality import DEFAULT_MAX_REJECTION_RATE, report_counts
+from paperlake.functions.records import keyed
+from paperlake.ingest.quality import DEFAULT_MAX_REJECTION_RATE, report_counts, with_faults
 from paperlake.lake import Lake
 from paperlake.streaming.runner import keep_aggregate
 
 
 def track_sightings(lake: Lake, records: DataFrame) -> DataFrame:
     """For every paper ever delivered: first and last seen, how often, and its newest version."""
-    register = keyed(records).groupBy("paper_id").agg(
+    papers = keyed(records).groupBy("paper_id")
+    register = papers.agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
         F.min_by("run_no", F.struct("fetched_at", "record_no")).alias("first_run_no"),
@@ -33,14 +34,14 @@ def watch_fault_rate(
     slide: str = "6 hours",
     limit: float = DEFAULT_MAX_REJECTION_RATE,
 ) -> DataFrame:
-    """The share of faulty records in sliding windows of fetch time, with an alert above the limit."""
+    """The share of faulty records in sliding windows of fetch time, with an alert above `limit`."""
     counts = report_counts()
     shown = ("total_input", "missing_fields", "invalid_date")
     fault_rate = (F.col("missing_fields") + F.col("invalid_date")) / F.col("total_input")
     windows = (
-        records.select("fetched_at", fault().alias("rejection_reason"))
+        with_faults(records)
         .groupBy(F.window("fetched_at", length, slide))
-        .agg(*(counts[name].alias(name) for name in shown))
+        .agg(*(counts[name] for name in shown))
         .select(
             F.col("window.start").alias("window_start"),
             *shown,

@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from paperlake import files
-from paperlake.sinks.keyed_table import Increment, KeyedTable
+from paperlake.sinks.commits import Increment
+from paperlake.sinks.keyed_table import KeyedTable
+from paperlake.workspace import stage_scope
 
 
 def drain(
@@ -19,16 +21,17 @@ def drain(
 
     After a crash the last increment comes again with the same rows and the same `Increment`.
     That names the stream by the id in its progress folder, so a stream that is started afresh is
-    not mistaken for a replay.
+    not mistaken for a replay. Whatever `handle` stages is released after each increment.
     """
     spark = stream.sparkSession
 
+    @stage_scope()
     def on_increment(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_text(spark, f"{progress}/metadata"))["id"]
         handle(rows, Increment(stream_id, number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_increment)
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(on_increment).trigger(availableNow=True)
+    writer.start(outputMode=output_mode, checkpointLocation=progress).awaitTermination()
 
 
 def keep_aggregate(aggregate: DataFrame, progress: str, table: KeyedTable) -> DataFrame:

@@ -7,7 +7,7 @@ from paperlake.bronze.upkeep import file_quarantine
 from paperlake.lake import Lake
 from paperlake.silver.columns import Precedence, from_bronze_files, from_bronze_rows, from_published
 from paperlake.silver.table import SilverTable
-from paperlake.sinks.keyed_table import Increment
+from paperlake.sinks.commits import Increment
 from paperlake.sources.bronze_json import file_records, parse_files, unreadable_files
 from paperlake.sources.capture import SCHEMAS, stream_parquet
 from paperlake.streaming.runner import drain
@@ -27,8 +27,6 @@ def load_files(lake: Lake, files: DataFrame, silver: SilverTable) -> None:
     """Merge a stream of multi-line JSON files, setting the unreadable ones aside."""
 
     def merge(landed: DataFrame, increment: Increment) -> None:
-        if silver.table.has_taken(increment):
-            return
         with Staged(parse_files(landed), unreadable=F.count_if(F.isnull("objects"))) as parsed:
             if parsed.metrics["unreadable"]:
                 file_quarantine(lake).write(unreadable_files(parsed.rows), increment.name)

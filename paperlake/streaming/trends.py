@@ -12,31 +12,34 @@ from paperlake.functions.times import year_month
 from paperlake.gold.live_trends import apply_count_changes, count_changes, live_trends
 from paperlake.gold.tables import TRENDS_SCHEMA
 from paperlake.lake import Lake
+from paperlake.operators.merge import WhenMatched
 from paperlake.operators.ranking import greatest_per_key
-from paperlake.sinks.keyed_table import Increment
+from paperlake.sinks.commits import Increment
 from paperlake.streaming.runner import drain
 
 
 def follow_trends(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Work off a stream of bronze rows, in any order. Returns the trends table."""
     papers, trends = lake.keyed_table("paper_groups", ["paper_id"]), live_trends(lake)
+    month = year_month(published_ts()).alias("year_month")
     rows = keyed(bronze).select(
         "paper_id",
         F.struct("batch_id", "version_no", "row_no").alias("rank"),
-        F.struct(year_month(published_ts()).alias("year_month"), "primary_category").alias("joined"),
+        F.struct(month, "primary_category").alias("new_group"),
+    )
+    no_group = F.lit(None).cast(rows.schema["new_group"].dataType)
+    move_if_later = WhenMatched(
+        update_if=F.col("source.rank") > F.col("target.rank"),
+        values={"old_group": F.col("target.new_group")},
     )
 
     def count(arrived: DataFrame, increment: Increment) -> None:
-        latest = greatest_per_key(arrived, ["paper_id"], ["rank"])
+        latest = greatest_per_key(arrived, ["paper_id"], ["rank"]).withColumn("old_group", no_group)
         # On a replay this returns the commit made before the crash, whose changes still stand.
-        commit = papers.merge(
-            latest.withColumn("left", F.lit(None).cast(rows.schema["joined"].dataType)),
-            update_when=F.col("source.rank") > F.col("target.rank"),
-            update={"left": F.col("target.joined")},
-            increment=increment,
-        )
+        commit = papers.merge(latest, move_if_later, increment=increment)
         moves = papers.changes(commit.commit_no)
-        apply_count_changes(trends, count_changes(moves, F.col("left"), F.col("joined")), increment)
+        changes = count_changes(moves, F.col("old_group"), F.col("new_group"))
+        apply_count_changes(trends, changes, increment)
 
     drain(rows, lake.progress("category_trends"), count)
     return trends.read_or_empty(TRENDS_SCHEMA)

@@ -5,8 +5,6 @@ run has delivered are kept in a table, and a record is clean only if it inserts
 Outputs are named after the increment and tables take it once, so a restart writes nothing twice.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,12 @@ from paperlake.functions.records import DUPLICATE
 from paperlake.ingest import quality
 from paperlake.ingest.pages import page_quarantine
 from paperlake.lake import Lake
-from paperlake.sinks.keyed_table import Increment, KeyedTable, added
+from paperlake.operators.merge import UPDATED, WhenMatched, added
+from paperlake.sinks.commits import Increment
+from paperlake.sinks.keyed_table import KeyedTable
 from paperlake.sources.feed_xml import page_records, parse_pages, unreadable_pages
 from paperlake.streaming.runner import drain
-from paperlake.workspace import Staged
+from paperlake.workspace import materialize
 
 _COUNTS = ("page_count", "unreadable_pages", *quality.REPORT_COUNTS)
 
@@ -28,16 +28,15 @@ def validate_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     counts = lake.keyed_table("feed_validation", ["run_no"])
 
     def validate(arrived: DataFrame, increment: Increment) -> None:
-        with ExitStack() as stack:
-            entries = F.sum(F.array_size("entries"))
-            parsed = stack.enter_context(Staged(parse_pages(arrived), entries=entries))
-            within = quality.check_records(page_records(parsed.rows), parsed.metrics["entries"])
-            checked = _reject_seen(stack.enter_context(Staged(within)).rows, seen_ids, increment)
+        parsed = materialize(parse_pages(arrived))
+        checked_alone = materialize(quality.check_records(page_records(parsed)))
+        checked = _reject_seen(checked_alone, seen_ids, increment)
 
-            page_quarantine(lake).write(unreadable_pages(parsed.rows), increment.name)
-            lake.rejected.write(quality.rejected(checked), increment.name)
-            lake.bronze.write(quality.clean(checked), increment.name)
-            counts.merge(_run_counts(parsed.rows, checked), update=added(*_COUNTS), increment=increment)
+        page_quarantine(lake).write(unreadable_pages(parsed), increment.name)
+        lake.rejected.write(quality.rejected(checked), increment.name)
+        lake.bronze.write(quality.clean(checked), increment.name)
+        summed = WhenMatched(values=added(*_COUNTS))
+        counts.merge(_run_counts(parsed, checked), summed, increment=increment)
 
     drain(pages, lake.progress("feed_validation"), validate)
     return counts.read_or_empty(", ".join(f"{name} bigint" for name in ("run_no", *_COUNTS)))
@@ -49,7 +48,7 @@ def _reject_seen(checked: DataFrame, seen_ids: KeyedTable, increment: Increment)
     commit = seen_ids.merge(candidates.select(*keys), increment=increment)
     if not commit.metrics["rows_updated"]:
         return checked
-    known = seen_ids.changes(commit.commit_no).where("merge_action = 'updated'")
+    known = seen_ids.changes(commit.commit_no).where(F.col("merge_action") == UPDATED)
     repeats = known.select(*keys, F.lit(DUPLICATE).alias("rejection_reason"))
     return quality.rejected(checked).unionByName(candidates.join(repeats, keys, "left"))
 
@@ -58,7 +57,5 @@ def _run_counts(parsed: DataFrame, checked: DataFrame) -> DataFrame:
     pages = parsed.groupBy("run_no").agg(
         F.count("*").alias("page_count"), F.count_if(F.isnull("entries")).alias("unreadable_pages")
     )
-    records = checked.groupBy("run_no").agg(
-        *(column.alias(name) for name, column in quality.report_counts().items())
-    )
+    records = checked.groupBy("run_no").agg(*quality.report_counts().values())
     return pages.join(records, "run_no", "left").fillna(0)

@@ -6,7 +6,9 @@ table really is small.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 
 from paperlake.files import OwnFolder
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session falls back to a temporary one."""
+    """The folder that all executors can reach. Only a local session may use a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -27,11 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def stage_scope() -> Iterator[None]:
+    """Release on exit all rows that were staged inside, also by the operators that were called.
+
+    It belongs around work that ends in writes. A DataFrame that leaves the scope must not depend
+    on anything that was staged in it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows also deliver `row_count` and the given aggregates."""
     observation = Observation()
     named = {"row_count": F.count("*"), **metrics}
-    return rows.observe(observation, *(c.alias(name) for name, c in named.items())), observation
+    aggregates = [column.alias(name) for name, column in named.items()]
+    return rows.observe(observation, *aggregates), observation
 
 
 class Staged:
@@ -40,6 +57,8 @@ class Staged:
     def __init__(self, rows: DataFrame, partition_by: str | None = None, **metrics: Column):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), "staged")
+        if scope := _open_scope.get():
+            scope.callback(self.release)
         observed, observation = measured(rows, **metrics)
         observed.write.parquet(self._folder.location, partitionBy=partition_by)
         self.metrics: dict[str, Any] = observation.get
@@ -60,7 +79,7 @@ class Staged:
     def __enter__(self) -> "Staged":
         return self
 
-    def __exit__(self, *error) -> None:
+    def __exit__(self, *error: object) -> None:
         self.release()
 
 

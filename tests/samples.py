@@ -1,14 +1,14 @@
-"""Builders of records, pages and captures. All names, texts and damage here are made up for tests."""
+"""Builders of records, pages and captures. All names, texts and damage are made up for tests."""
 
 import json
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import escape, quoteattr
 
 from tests.plain import FIELDS
 
 LINK = "http://papers.example/abs/"
-START = datetime(2024, 1, 1, tzinfo=timezone.utc)
+START = datetime(2024, 1, 1, tzinfo=UTC)
 PHRASES = ("artificial intelligence", "velorian lattice", "Mørvane 50%/x=y", "never mentioned")
 
 
@@ -147,8 +147,8 @@ def awkward_tables(seed=7):
     drifted = record("5v9", title=12, summary={"a": [1]}, authors="text", Title=None, pages=2.5)
     bodies += [bodies[0], json.dumps(drifted), bodies[1][:-3], "", "[1]", "[]"]
     files = [
-        {"file_no": 5 * number, "file_name": f"{number}.json", "landed_at": moment(60), "body": body}
-        for number, body in enumerate(bodies)
+        {"file_no": 5 * index, "file_name": f"{index}.json", "landed_at": moment(60), "body": body}
+        for index, body in enumerate(bodies)
     ]
     tables = {
         "ingest_runs": runs,

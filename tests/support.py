@@ -3,7 +3,7 @@
 import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ STRAINED = {
     "spark.paperlake.hotKeyRows": "15",
     "spark.paperlake.bucketRows": "100",
     "spark.paperlake.incrementBytes": "1",
+    "spark.paperlake.taskEdges": "200",
 }
 
 
@@ -43,7 +44,7 @@ def arrow_rows(table):
 
     def plain(value):
         is_zoned = isinstance(value, datetime) and value.tzinfo
-        return value.astimezone(timezone.utc).replace(tzinfo=None) if is_zoned else value
+        return value.astimezone(UTC).replace(tzinfo=None) if is_zoned else value
 
     return [{name: plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
@@ -73,11 +74,13 @@ def add_file(folder, rows, schema):
 def assert_same_rows(actual, expected):
     """The same rows in any order, with floats compared to nine digits."""
 
-    def exact_part(row):
-        return repr(sorted((k, v) for k, v in row.items() if not isinstance(v, float)))
+    def place(row):
+        values = [value for _, value in sorted(row.items())]
+        exact = repr([value for value in values if not isinstance(value, float)])
+        return exact, [round(value, 6) for value in values if isinstance(value, float)]
 
     assert len(actual) == len(expected)
-    for found, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
+    for found, wanted in zip(sorted(actual, key=place), sorted(expected, key=place)):
         floats = {k: pytest.approx(v, 1e-9) for k, v in wanted.items() if isinstance(v, float)}
         assert found == wanted | floats
 

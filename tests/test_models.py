@@ -83,7 +83,8 @@ def test_topics(capture):
     result, topics = capture.result("paper_topic_clusters"), defaultdict(list)
     assert sorted(row["paper_id"] for row in result) == sorted(papers)
     for row in result:
-        topics[row["topic_no"], row["topic_size"], row["topic_words"]].append(papers[row["paper_id"]])
+        topic = row["topic_no"], row["topic_size"], row["topic_words"]
+        topics[topic].append(papers[row["paper_id"]])
     assert not any(map(plain.words_of, topics.pop((None, None, None), [])))
     assert len({number for number, _, _ in topics}) == len(topics)
     in_majority = 0
@@ -171,5 +172,5 @@ def test_related_papers(capture):
 
 
 def test_search_for_related_papers_widens_to_the_asked_quality(spark, sample):
-    result = rows_of(related(stored_papers(spark, sample.folder), quality=1.0))
+    result = rows_of(related(stored_papers(spark, sample.folder), quality=0.999))
     assert share_of_best_similarity(sample.table("stored_papers"), result) >= 0.995
