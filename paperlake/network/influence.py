@@ -30,18 +30,18 @@ def influence(papers: DataFrame, damping: float = 0.85, tolerance: float = 0.009
 
 
 def _solve(network: Network, damping: float, tolerance: float) -> DataFrame:
-    weights, relaxation = _chebyshev_weights(damping), 2 / (2 - damping)
+    steps = _steps(damping)
 
     def advance(scores: DataFrame) -> Staged:
-        for weight in islice(weights, _STEPS_PER_STAGE):
+        for weight, relaxation in islice(steps, _STEPS_PER_STAGE):
             relaxed = F.col("score") + relaxation * F.col("residual")
             blended = weight * relaxed + (1 - weight) * F.col("previous")
             moved = scores.withColumns({"score": blended, "previous": F.col("score")})
             scores = _with_residual(network, moved, damping)
         return _stage(scores)
 
-    start = network.authors().withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    stage = advance(_with_residual(network, start, damping))
+    start = {"score": F.lit(1.0), "previous": F.lit(1.0), "residual": F.lit(0.0)}
+    stage = advance(network.authors().withColumns(start))
     while _error_bound(stage, damping) > tolerance:
         with stage as earlier:
             stage = advance(earlier.rows)
@@ -90,11 +90,16 @@ def _error_bound(stage: Staged, damping: float) -> float:
     return bound / (1 - damping)
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """The step weights for an iteration whose eigenvalues lie from 0 to `damping`."""
-    radius_squared = (damping / (2 - damping)) ** 2
-    yield 1.0
+def _steps(damping: float) -> Iterator[tuple[float, float]]:
+    """The weight and relaxation of each step, for eigenvalues from 0 to `damping`.
+
+    The first step only measures the residual. The second is a plain one, which removes most of
+    the error of equal starting scores at once. The others follow Chebyshev's recurrence.
+    """
+    yield from [(1.0, 1.0)] * 2
+    relaxation, radius = 2 / (2 - damping), damping / (2 - damping)
+    yield 1.0, relaxation
     weight = 2.0
     while True:
-        weight = 1 / (1 - radius_squared * weight / 4)
-        yield weight
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight, relaxation

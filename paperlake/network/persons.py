@@ -145,17 +145,19 @@ def _guess_first_names(signatures: Staged) -> DataFrame:
 
 def _describe(members: Staged) -> DataFrame:
     """A person is identified by their least signature and goes by their commonest full spelling."""
+    # Of equally common spellings, the shortest has the fewest stray spaces.
+    preference = F.struct("is_initial", -F.col("papers"), F.length("author"), "author")
     persons = (
         members.rows.groupBy("person", "author", F.isnull("first_name").alias("is_initial"))
         .agg(F.count("*").alias("papers"), F.min("paper_id").alias("paper_id"))
         .groupBy("person")
         .agg(
             F.min(F.concat_ws("/", "paper_id", "author")).alias("person_id"),
-            F.min_by("author", F.struct("is_initial", -F.col("papers"), "author")).alias("name"),
+            F.min_by("author", preference).alias("person_name"),
             F.sum("papers").alias("person_signatures"),
         )
     )
     busy = HotKeys.find(members.rows, ["person"], members.row_count)
     return busy.join(members.rows, persons, ["signature"]).select(
-        "paper_id", "author", "person_id", F.col("name").alias("person_name"), "person_signatures"
+        "paper_id", "author", "person_id", "person_name", "person_signatures"
     )

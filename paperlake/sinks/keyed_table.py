@@ -29,7 +29,11 @@ _HISTORY_SCHEMA = (
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. With `null_keys`, null is a key like any other."""
+    """One row per key.
+
+    With `null_keys`, null is a key like any other. That suits small tables only, as Spark can't
+    use buckets for a null-safe join.
+    """
 
     spark: SparkSession
     location: str

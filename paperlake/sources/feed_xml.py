@@ -1,12 +1,14 @@
 """Feed pages: Atom-style XML with one entry per paper.
 
 All functions take and give rows of pages with a `body`, in a batch or a stream. A page is read
-whole or not at all: it must be well-formed XML with the root `feed`. Elements go by local name.
+whole or not at all: it must be well-formed XML with the root `feed`. Elements go by local name,
+whatever their prefix. Markup inside a value is kept as text, and no DTD is ever read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.functions.evaluation import computed_once
 from paperlake.functions.text import trim_layout
 from paperlake.sources.capture import SCHEMAS
 
@@ -31,6 +33,12 @@ _DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
 _PROLOG = rf"\x{{FEFF}}?(?:<\?xml\s.*?\?>)?+{_MISC}(?:{_DOCTYPE})?+{_MISC}"
 _FEED_ELEMENT = r"<(?<tag>(?:[^\s<>:/]+:)?feed)(?:\s[^<]*)?(?:/>|>.*</\k<tag>\s*>)"
 _FEED_DOCUMENT = rf"(?s)\A{_PROLOG}({_FEED_ELEMENT}){_MISC}\z"
+# from_xml takes <Title> for <title>. This finds such tags outside CDATA, to double their names.
+_KNOWN_NAMES = "entry|id|title|summary|published|author|name|primary_category|category"
+_MISCASED_TAG = (
+    r"<(?:(!\[CDATA\[(?s:.*?)]]>)|(/?+(?:[^\s<>/:]++:)?+)"
+    rf"(?=[a-z_]*+[A-Z])((?i:{_KNOWN_NAMES}))(?=[\s/>]))"
+)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +56,8 @@ def with_entries(pages: DataFrame) -> DataFrame:
     """Add `entries`: the page's entries, empty if it has none and null if it is unreadable."""
     # from_xml neither checks the root's name nor reads past its end, so the root gets an envelope.
     root = F.regexp_extract("body", _FEED_DOCUMENT, 1)
-    envelope = F.concat(F.lit("<page>"), root, F.lit("<complete/></page>"))
+    told_apart = F.regexp_replace(root, _MISCASED_TAG, "<$1$2$3$3")
+    envelope = F.concat(F.lit("<page>"), told_apart, F.lit("<complete/></page>"))
     parsed = F.from_xml(envelope, _ENVELOPE, _OPTIONS)
     is_whole = (
         (F.array_size("_parsed.feed") == 1)
@@ -56,8 +65,7 @@ def with_entries(pages: DataFrame) -> DataFrame:
         & F.isnull("_parsed.`#corrupt`")
     )
     entries = F.coalesce(F.get("_parsed.feed", 0)["entry"], F.array())
-    # The generator keeps later filters from being pushed below the parse and repeating it.
-    return pages.withColumn("_parsed", F.explode(F.array(parsed))).select(
+    return pages.withColumn("_parsed", computed_once(parsed)).select(
         *pages.columns, F.when(is_whole, entries).alias("entries")
     )
 

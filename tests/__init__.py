@@ -1,0 +1,5 @@
+"""Tests of the library. They read the captures in the folder that TEST_DATA_DIR names."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

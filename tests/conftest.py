@@ -1,13 +1,12 @@
+"""One Spark session for all tests, and the captures that queries are checked on."""
+
 import os
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
-from paperlake import Lake, build_session
-from paperlake.sources.capture import SCHEMAS
+from paperlake import Lake
 from tests.samples import awkward_tables
-from tests.support import STRAINED, CaptureUnderTest, add_file, settings
+from tests.support import STRAINED, CaptureUnderTest, settings, start_session, write_capture
 
 
 def pytest_addoption(parser):
@@ -26,23 +25,15 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        4,
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 
 
 @pytest.fixture
-def lake(spark):
-    return Lake.scratch(spark)
+def lake(spark, tmp_path):
+    """An empty lake with a database of its own."""
+    return Lake(spark, str(tmp_path / "lake"), Lake.scratch(spark).database)
 
 
 @pytest.fixture
@@ -53,16 +44,14 @@ def strained(spark):
 
 @pytest.fixture
 def sample(spark):
+    """The smallest of the given captures."""
     return CaptureUnderTest(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture
 def capture(request, spark, tmp_path):
-    """A given capture as it is, or a built one in two files per table under strained settings."""
+    """A given capture as it is, or a built one under strained settings."""
     if request.param not in ("awkward", "empty"):
         return CaptureUnderTest(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
     request.getfixturevalue("strained")
-    for name, rows in awkward_tables().items():
-        for part in (rows[::2], rows[1::2]) if request.param == "awkward" else ([],):
-            add_file(tmp_path / f"{name}.parquet", part, SCHEMAS[name])
-    return CaptureUnderTest(spark, str(tmp_path))
+    return write_capture(spark, tmp_path, awkward_tables() if request.param == "awkward" else {})

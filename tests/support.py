@@ -1,10 +1,13 @@
 """Moving rows between Python, Parquet and Spark, and comparing them."""
 
+import io
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +16,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paperlake import build_session
 from paperlake.catalog import all_queries
+from paperlake.sources.capture import SCHEMAS
+from tests.samples import record
 
 # Makes small data take the paths meant for large data, in a time zone far from UTC.
 STRAINED = {
@@ -27,8 +33,53 @@ STRAINED = {
 }
 
 
+def start_session(folder):
+    """A small local session that keeps all its files in the folder."""
+    session = build_session(
+        4,
+        {
+            "spark.driver.memory": "4g",
+            # Jobs this short are over before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.sql.shuffle.partitions": "3",
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("FATAL")
+    return session
+
+
+def crash_in(owner, method, call_no=1):
+    """Let the given call of a method fail before it does anything, and expect the crash."""
+    return _crash(owner, method, call_no, completes=False)
+
+
+def crash_after(owner, method, call_no=1):
+    """Let the given call of a method fail when its work is done, and expect the crash."""
+    return _crash(owner, method, call_no, completes=True)
+
+
+@contextmanager
+def _crash(owner, method, call_no, completes):
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) < call_no:
+            return original(*arguments, **options)
+        if completes:
+            original(*arguments, **options)
+        raise OSError("planned crash")
+
+    with patch.object(owner, method, failing), pytest.raises(Exception, match="planned crash"):
+        yield
+
+
 @contextmanager
 def settings(spark, values):
+    """Change settings of the session for a while."""
     earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
@@ -36,7 +87,10 @@ def settings(spark, values):
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def arrow_rows(table):
@@ -65,12 +119,34 @@ def frame_of(spark, rows, schema):
     return spark.createDataFrame(to_arrow(rows, schema))
 
 
+def papers_of(spark, papers):
+    """Stored papers p0, p1 and so on, each a sound record with the given fields replaced."""
+    rows = [record(paper_id=f"p{number}", **fields) for number, fields in enumerate(papers)]
+    return frame_of(spark, rows, SCHEMAS["stored_papers"])
+
+
 def add_file(folder, rows, schema):
     """Add one Parquet file to a table's folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     pq.write_table(to_arrow(rows, schema), f"{folder}/{uuid.uuid4().hex}.parquet")
 
 
+def write_capture(spark, folder, tables):
+    """A capture of the given rows by table, in two files each so that streams are cut in two."""
+    for name, schema in SCHEMAS.items():
+        rows = tables.get(name, [])
+        for part in (rows[::2], rows[1::2]):
+            add_file(folder / f"{name}.parquet", part, schema)
+    return CaptureUnderTest(spark, str(folder))
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order, with floats compared to nine digits."""
 
@@ -87,6 +163,8 @@ def assert_same_rows(actual, expected):
 
 @dataclass(frozen=True)
 class CaptureUnderTest:
+    """A capture's tables as plain rows, and the results of queries on it."""
+
     spark: SparkSession
     folder: str
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from paperlake.monitoring.sketches import frequent_authors
 from paperlake.silver.key_filter import build_key_filter, with_maybe_stored
 from tests import plain
 
@@ -54,6 +55,18 @@ def test_frequent_authors(capture):
         assert abs(row["approx_signatures"] - counts[row["author"]]) <= 0.0002 * total
 
 
+def test_frequent_authors_among_more_names_than_the_sketch_holds(spark):
+    total, counts = 1_000_000, {"flood": 300_000, "just in": 500, "just out": 299}
+    name = F.expr(
+        "CASE WHEN id % 10 < 3 THEN 'flood' WHEN id % 2000 = 5 THEN 'just in' "
+        "WHEN id % 2000 = 6 AND id < 598000 THEN 'just out' ELSE string(id) END"
+    )
+    records = spark.range(total, numPartitions=5).select(F.array(name).alias("authors"))
+    found = {row.author: row.approx_signatures for row in frequent_authors(records).collect()}
+    assert found.keys() == {"flood", "just in"}
+    assert all(abs(found[author] - counts[author]) <= 0.0001 * total for author in found)
+
+
 def test_known_paper_filter(capture):
     stored = {paper["paper_id"] for paper in capture.table("stored_papers")}
     keys = {row["row_no"]: plain.key_of(row)[0] for row in capture.table("bronze_records")}

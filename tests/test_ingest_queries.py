@@ -8,6 +8,7 @@ from tests.plain import FIELDS, pick
 from tests.support import assert_same_rows
 
 END = datetime(2024, 3, 1)
+RUN_ENDS = (datetime(2024, 1, 21), datetime(2024, 2, 10), END)
 
 
 def stored_mark(capture, phrase):
@@ -21,6 +22,19 @@ def dated_window(capture, phrase, start, end):
     return [r for r in dated if plain.in_window(r, start, end)]
 
 
+def run_row(batch, mark, end):
+    """What the log says of a run with this batch."""
+    landed = plain.landed(batch)
+    return {
+        "run_end": end,
+        "mark_before": mark,
+        "total_input": len(batch),
+        "rejected_count": sum(bool(r["reason"]) for r in plain.with_reasons(batch)),
+        "landed_count": len(landed),
+        "mark_after": max(map(plain.time_of, landed), default=mark),
+    }
+
+
 def page_batches(capture):
     """Each listed run with its capped batch."""
     records = plain.page_records(capture.table("feed_pages"))
@@ -49,18 +63,25 @@ def test_ingest_run(capture):
 
 def test_ingest_incremental_runs(capture):
     mark, expected = plain.DEFAULT_MARK, []
-    for end in (datetime(2024, 1, 21), datetime(2024, 2, 10), END):
+    for end in RUN_ENDS:
         batch = dated_window(capture, "artificial intelligence", mark, end)
-        landed = plain.landed(batch)
-        row = {"run_end": end, "mark_before": mark, "total_input": len(batch)}
-        mark = max(map(plain.time_of, landed), default=mark)
-        rejected = sum(bool(r["reason"]) for r in plain.with_reasons(batch))
-        expected.append(
-            row | {"rejected_count": rejected, "landed_count": len(landed), "mark_after": mark}
-        )
+        expected.append(run_row(batch, mark, end))
+        mark = expected[-1]["mark_after"]
     assert_same_rows(capture.result("ingest_incremental_runs"), expected)
 
 
+def test_ingest_capped_runs(capture):
+    mark, expected = plain.DEFAULT_MARK, []
+    for end in RUN_ENDS:
+        window = dated_window(capture, "artificial intelligence", mark, end)
+        later = [r for r in window if not plain.in_window(r, mark, mark)]
+        beyond_cap = {r["record_no"] for r in sorted(later, key=plain.time_of)[100:]}
+        run = run_row([r for r in window if r["record_no"] not in beyond_cap], mark, end)
+        mark = run["mark_after"]
+        expected.append(run | {"behind_seconds": int((end - mark).total_seconds())})
+    assert_same_rows(capture.result("ingest_capped_runs"), expected)
+
+
 def test_ingest_restart_after_stop(capture):
     mark = stored_mark(capture, "velorian lattice")
     landed = plain.landed(dated_window(capture, "velorian lattice", mark, END), 0.5)

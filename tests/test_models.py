@@ -11,10 +11,9 @@ from paperlake.models.categories import predict_main_category
 from paperlake.models.forecast import forecast_volumes
 from paperlake.models.related import related
 from paperlake.models.topics import find_topics
-from paperlake.sources.capture import SCHEMAS, stored_papers
+from paperlake.sources.capture import stored_papers
 from tests import plain
-from tests.samples import record
-from tests.support import frame_of, rows_of
+from tests.support import papers_of, rows_of
 
 SPLIT = datetime(2023, 7, 1)
 
@@ -27,11 +26,6 @@ def is_early(paper):
     return (plain.time_of(paper) or SPLIT) < SPLIT
 
 
-def papers_of(spark, papers):
-    rows = [record(paper_id=f"p{number}", **fields) for number, fields in enumerate(papers)]
-    return frame_of(spark, rows, SCHEMAS["stored_papers"])
-
-
 def test_main_category_prediction(capture):
     papers = capture.table("stored_papers")
     training = Counter(p["primary_category"] for p in papers if is_labelled(p) and is_early(p))
@@ -171,6 +165,14 @@ def test_related_papers(capture):
     assert share_of_best_similarity(capture.table("stored_papers"), result) >= 0.8
 
 
-def test_search_for_related_papers_widens_to_the_asked_quality(spark, sample):
+def test_search_for_related_papers_goes_on_until_the_asked_quality(spark, sample):
     result = rows_of(related(stored_papers(spark, sample.folder), quality=0.999))
     assert share_of_best_similarity(sample.table("stored_papers"), result) >= 0.995
+
+
+def test_a_flood_of_copies_finds_its_copies(spark):
+    copies = [{"title": "same words", "summary": None}] * 3_000
+    others = [{"title": f"other w{number % 7}", "summary": None} for number in range(70)]
+    found = rows_of(related(papers_of(spark, copies + others)))
+    assert len(found) >= 0.99 * 5 * len(copies + others)
+    assert [row["similarity"] for row in found] == pytest.approx([1.0] * len(found))

@@ -1,5 +1,6 @@
 """The co-author network jobs against brute force."""
 
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -8,10 +9,8 @@ import pytest
 from paperlake.network import links
 from paperlake.network.communities import communities
 from paperlake.network.persons import resolve_persons
-from paperlake.sources.capture import SCHEMAS
 from tests import plain
-from tests.samples import record
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, papers_of, rows_of
 
 
 def teams_of(capture):
@@ -54,11 +53,6 @@ def modularity(teams, community):
     return inner / total - sum((volume / total) ** 2 for volume in volumes.values())
 
 
-def papers_of(spark, papers):
-    rows = [record(paper_id=f"p{number}", **fields) for number, fields in enumerate(papers)]
-    return frame_of(spark, rows, SCHEMAS["stored_papers"])
-
-
 def papers_by(spark, teams):
     return papers_of(spark, [{"authors": team} for team in teams])
 
@@ -70,7 +64,7 @@ def test_components(capture):
     assert_same_rows(capture.result("coauthor_components"), expected)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component(spark, strained):
     chain = papers_by(spark, [[f"a{number}", f"a{number + 1}"] for number in range(300)])
     found = links.components(chain).select("component", "component_size").distinct()
     assert rows_of(found) == [{"component": "a0", "component_size": 301}]
@@ -187,10 +181,32 @@ def test_persons_join_variants_and_part_namesakes(spark):
     for row in rows_of(resolve_persons(papers_of(spark, papers))):
         persons[row["person_id"], row["person_name"]].append(row["paper_id"])
     assert sorted((name, sorted(found)) for (_, name), found in persons.items()) == [
-        ("ANA  MULLER", ["p0", "p1", "p2", "p3"]),
+        ("Ana Müller", ["p0", "p1", "p2", "p3"]),
         ("Ana Müller", ["p4"]),
         ("Ana Müller, Jr.", ["p7"]),
         ("Axel Müller", ["p5", "p6"]),
         ("Ivo Lund", ["p4"]),
         ("Kai Roth", ["p0", "p1", "p3"]),
     ]
+
+
+def test_persons_are_recovered_from_hidden_identities(spark):
+    # Made-up labs. Three persons bear each name, and a fifth of all signatures are initials.
+    draw, papers, truth = random.Random(3), [], {}
+    for number in range(900):
+        lab, members = draw.randrange(30), draw.sample(range(6), 3)
+        names = [
+            f"{draw.choice(['A.'] + 4 * [('Ada', 'Axel')[lab % 2]])} Name{lab % 10 // 2}x{member}"
+            for member in members
+        ]
+        truth |= {(f"p{number}", name): (lab, member) for name, member in zip(names, members)}
+        category = f"field{lab}.X" if number % 3 else None
+        papers.append({"authors": names, "primary_category": category, "categories": []})
+
+    def pair_count(labels):
+        return sum(size * (size - 1) for size in Counter(labels).values())
+
+    found = rows_of(resolve_persons(papers_of(spark, papers)))
+    agreed = pair_count((row["person_id"], truth[row["paper_id"], row["author"]]) for row in found)
+    assert agreed >= 0.99 * pair_count(row["person_id"] for row in found)
+    assert agreed >= 0.85 * pair_count(truth.values())
