@@ -1,26 +1,31 @@
 """One command per job, for a scheduler or a person to call."""
 
-import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.bronze.upkeep import compact
 from paperlake.catalog import all_queries
+from paperlake.gold.rollup import SUBJECT_SUMMARY, subject_summary
+from paperlake.gold.star import Star
 from paperlake.gold.tables import refresh_gold
+from paperlake.ingest.pages import ingest_pages
 from paperlake.ingest.quality import DEFAULT_MAX_REJECTION_RATE
-from paperlake.ingest.run import DEFAULT_PHRASE, QualityGateError, RunRequest, ingest, run_log
+from paperlake.ingest.run import DEFAULT_PHRASE, QualityGateError, RunRequest, run_log
 from paperlake.ingest.window import DEFAULT_MAX_RESULTS
 from paperlake.lake import DEFAULT_DATABASE, Lake
-from paperlake.plans.all_layers import run_all_layers
+from paperlake.plans.all_layers import adopt_state, run_all_layers
 from paperlake.session import build_session
 from paperlake.silver.columns import Precedence
 from paperlake.silver.table import SilverTable
 from paperlake.sources import bronze_json, feed_xml
 from paperlake.sources.capture import Capture
+from paperlake.streaming.queries import MONITORS
 from paperlake.streaming.silver import load_files, load_published
 from paperlake.workspace import stage_scope
 
@@ -41,22 +46,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _adopt(options: Namespace) -> None:
+    """Start a lake from the papers and marks that a capture holds."""
+    lake = _open_lake(options)
+    read = Capture(lake.spark, options.capture).read
+    adopt_state(lake, read("stored_papers"), read("stored_marks"))
+
+
+def _ingest(options: Namespace) -> None:
     """Take a phrase's new records from saved feed pages to bronze, and move its mark."""
     lake = _open_lake(options)
-    pages = feed_xml.parse_pages(feed_xml.read_folder(lake.spark, options.pages))
     request = RunRequest(
         options.phrase,
         options.end,
         options.max_results,
         options.max_rejection_rate,
+        take_undated=not options.skip_undated,
         drain_mark_minute=options.drain_mark_minute,
         run_id=options.run_id,
     )
-    ingest(lake, feed_xml.page_records(pages), request)
+    ingest_pages(lake, feed_xml.read_folder(lake.spark, options.pages), request)
 
 
-def _silver(options: argparse.Namespace) -> None:
+def _silver(options: Namespace) -> None:
     """Merge new bronze into silver: the lake's own batches, or a folder of JSON files."""
     lake = _open_lake(options)
     silver = SilverTable.of(lake, Precedence(options.precedence))
@@ -66,99 +78,110 @@ def _silver(options: argparse.Namespace) -> None:
         load_published(lake, silver)
 
 
-def _gold(options: argparse.Namespace) -> None:
+def _gold(options: Namespace) -> None:
     """Replace the gold tables from silver."""
-    refresh_gold(_open_lake(options))
+    lake = _open_lake(options)
+    refresh_gold(lake)
+    if options.drill_down:
+        papers = SilverTable.of(lake).read()
+        Star.of(lake).build(papers)
+        lake.table(SUBJECT_SUMMARY).overwrite(subject_summary(papers))
 
 
-def _all(options: argparse.Namespace) -> None:
+def _all(options: Namespace) -> None:
     """Take the pages and runs of a capture through bronze and silver to gold."""
     lake = _open_lake(options)
     read = Capture(lake.spark, options.capture).read
-    run_all_layers(lake, read("feed_pages"), read("ingest_runs"))
+    run_all_layers(lake, read("feed_pages", spread=True), read("ingest_runs"))
 
 
-def _sql(options: argparse.Namespace) -> None:
+def _follow(options: Namespace) -> None:
+    """Bring the tables of a monitoring stream up to date with a growing capture."""
+    lake = _open_lake(options)
+    _deliver(MONITORS[options.name](lake.spark, options.capture, lake), options)
+
+
+def _compact(options: Namespace) -> None:
+    """Archive a folder of JSON files by landing day."""
+    lake = _open_lake(options)
+    _deliver(compact(lake, bronze_json.read_folder(lake.spark, options.files)), options)
+
+
+def _sql(options: Namespace) -> None:
     """Answer SQL over the lake's tables."""
     _deliver(_open_lake(options).sql(options.text), options)
 
 
-def _runs(options: argparse.Namespace) -> None:
+def _runs(options: Namespace) -> None:
     """Show the log of ingestion runs."""
     _deliver(run_log(_open_lake(options)).orderBy("finished_at", ascending=False), options)
 
 
-def _history(options: argparse.Namespace) -> None:
+def _history(options: Namespace) -> None:
     """Show the commits of silver."""
     history = SilverTable.of(_open_lake(options)).history()
     _deliver(history.orderBy("commit_no", ascending=False), options)
 
 
-def _restore(options: argparse.Namespace) -> None:
+def _restore(options: Namespace) -> None:
     """Put silver back to an earlier commit."""
     SilverTable.of(_open_lake(options)).restore(options.commit_no)
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
     """Run a ready-made query on a capture."""
     _deliver(all_queries()[options.name](_session(options), options.capture), options)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _session(options: argparse.Namespace) -> SparkSession:
+def _session(options: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.local_cores)
 
 
-def _open_lake(options: argparse.Namespace) -> Lake:
+def _open_lake(options: Namespace) -> Lake:
     return Lake.open(_session(options), options.lake, options.database)
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(options.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_lake = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    on_lake = ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder of the lake")
     on_lake.add_argument("--database", default=DEFAULT_DATABASE, help="where its tables are named")
-    on_capture = argparse.ArgumentParser(add_help=False)
+    on_capture = ArgumentParser(add_help=False)
     on_capture.add_argument("--capture", required=True, help="folder of Parquet tables")
-    with_result = argparse.ArgumentParser(add_help=False)
+    with_result = ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
-    parser = argparse.ArgumentParser(prog="paperlake", description=__doc__)
+    parser = ArgumentParser(prog="paperlake", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         name, text = command.__name__.lstrip("_"), command.__doc__
         added = commands.add_parser(name, parents=parents, help=text, description=text)
         added.set_defaults(command=command)
         return added
 
-    run = add(_ingest, on_lake)
-    run.add_argument("--pages", required=True, help="folder of XML pages with numbered names")
-    run.add_argument("--phrase", default=DEFAULT_PHRASE)
-    run.add_argument("--end", required=True, type=datetime.fromisoformat, help="end of the window")
-    run.add_argument("--max-results", type=int, default=DEFAULT_MAX_RESULTS, help="0 for no cap")
-    run.add_argument("--max-rejection-rate", type=float, default=DEFAULT_MAX_REJECTION_RATE)
-    run.add_argument("--drain-mark-minute", action="store_true", help="cap only after that minute")
-    run.add_argument("--run-id", help="names the outputs; a rerun under it replaces them")
-    silver = add(_silver, on_lake)
-    silver.add_argument("--files", help="folder of multi-line JSON files from another producer")
-    precedences = [precedence.value for precedence in Precedence]
-    silver.add_argument("--precedence", choices=precedences, default=Precedence.LAST_ARRIVAL.value)
-    add(_gold, on_lake)
+    add(_adopt, on_lake, on_capture)
+    _add_run_options(add(_ingest, on_lake))
+    _add_merge_options(add(_silver, on_lake))
+    gold = add(_gold, on_lake)
+    gold.add_argument("--drill-down", action="store_true", help="also the star and the roll-up")
     add(_all, on_lake, on_capture)
+    add(_follow, on_lake, on_capture, with_result).add_argument("name", choices=MONITORS)
+    add(_compact, on_lake, with_result).add_argument("--files", required=True, help="the folder")
     add(_sql, on_lake, with_result).add_argument("text")
     add(_runs, on_lake, with_result)
     add(_history, on_lake, with_result)
@@ -166,3 +189,21 @@ def _parser() -> argparse.ArgumentParser:
     add(_query, on_capture, with_result).add_argument("name", choices=all_queries(), metavar="NAME")
     add(_list)
     return parser
+
+
+def _add_run_options(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--pages", required=True, help="folder of the run's XML pages, with numbered names")
+    option("--phrase", default=DEFAULT_PHRASE)
+    option("--end", required=True, type=datetime.fromisoformat, help="end of the window")
+    option("--max-results", type=int, default=DEFAULT_MAX_RESULTS, help="0 for no cap")
+    option("--max-rejection-rate", type=float, default=DEFAULT_MAX_REJECTION_RATE)
+    option("--skip-undated", action="store_true", help="for a folder that many runs share")
+    option("--drain-mark-minute", action="store_true", help="cap only after that minute")
+    option("--run-id", help="names the outputs; a rerun under it replaces them")
+
+
+def _add_merge_options(parser: ArgumentParser) -> None:
+    precedences = [precedence.value for precedence in Precedence]
+    parser.add_argument("--files", help="folder of multi-line JSON files from another producer")
+    parser.add_argument("--precedence", choices=precedences, default=Precedence.LAST_ARRIVAL.value)

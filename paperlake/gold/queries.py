@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paperlake.gold import tables
 from paperlake.gold.live_trends import live_trends, update_trends
-from paperlake.gold.rollup import subject_summary
+from paperlake.gold.rollup import SUBJECT_SUMMARY, subject_summary
 from paperlake.gold.star import Star
 from paperlake.gold.tables import CATEGORY_TRENDS, PAPERS_ENRICHED
 from paperlake.lake import Lake
@@ -80,4 +80,4 @@ def gold_sql_latest_papers(spark: SparkSession, folder: str, per_category: int =
 def subject_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Build the gold summary of papers and authors by year, subject and category."""
     summary = subject_summary(Capture(spark, folder).read("stored_papers"))
-    return Lake.scratch(spark).table("subject_summary").overwrite(summary)
+    return Lake.scratch(spark).table(SUBJECT_SUMMARY).overwrite(summary)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from paperlake.functions.records import byline, dated, subject_of
 from paperlake.functions.times import utc_day
 
+SUBJECT_SUMMARY = "subject_summary"
+
 _DRILL_DOWN = (["subject", "primary_category"], ["subject"], [])
 
 

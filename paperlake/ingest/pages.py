@@ -1,14 +1,25 @@
 """Checks on captured feed pages, so that an error page never passes for the end of the data."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import digest
+from paperlake.ingest.run import RunOutcome, RunRequest, ingest
 from paperlake.lake import Lake
 from paperlake.operators.skew import with_group_aggregates
 from paperlake.sinks.batch_folder import BatchFolder
-from paperlake.sources.feed_xml import PAGE_SCHEMA, with_entries
-from paperlake.workspace import materialize
+from paperlake.sources.feed_xml import (
+    PAGE_SCHEMA,
+    page_records,
+    parse_pages,
+    unreadable_pages,
+    with_entries,
+)
+from paperlake.workspace import Staged, materialize, stage_scope
+
+log = logging.getLogger(__name__)
 
 
 def page_quarantine(lake: Lake) -> BatchFolder:
@@ -21,6 +32,22 @@ def quarantine_pages(lake: Lake, pages: DataFrame) -> None:
     page_quarantine(lake).write_each(pages, F.concat(F.lit("run-"), "run_no"))
 
 
+def take_in_pages(lake: Lake, pages: DataFrame) -> DataFrame:
+    """The records of the readable pages. The other pages go to quarantine."""
+    parsed = Staged(parse_pages(pages), unreadable=F.count_if(F.isnull("entries")))
+    if parsed.metrics["unreadable"]:
+        log.warning("setting %d unreadable pages aside", parsed.metrics["unreadable"])
+        quarantine_pages(lake, unreadable_pages(parsed.rows))
+    return page_records(parsed.rows)
+
+
+@stage_scope()
+def ingest_pages(lake: Lake, pages: DataFrame, request: RunRequest) -> RunOutcome:
+    """Run one ingestion over pages that nothing has audited, setting the unreadable ones aside."""
+    own_pages = pages.withColumn("run_no", F.lit(request.number))
+    return ingest(lake, take_in_pages(lake, own_pages), request)
+
+
 def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Give each page its status, its number of entries and the earlier page that it repeats.
 

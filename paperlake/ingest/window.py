@@ -39,7 +39,12 @@ def scan_window(
     records: DataFrame, phrase: str, start: datetime, end: datetime, take_undated: bool
 ) -> DataFrame:
     """The records that mention the phrase and lie in the window, or are undated if so asked."""
-    inside = in_window(published_ts(), F.lit(as_utc(start)), F.lit(as_utc(end)))
+    start, end = as_utc(start), as_utc(end)
+    if not take_undated:
+        # Every valid date starts with its year. Unlike the parsed time, this reaches the scan.
+        years = F.col("published").between(f"{start.year:04d}", f"{end.year:04d}~")
+        records = records.where(years)
+    inside = in_window(published_ts(), F.lit(start), F.lit(end))
     return records.where(F.coalesce(inside, F.lit(take_undated)) & mentions(phrase))
 
 

@@ -6,7 +6,8 @@ every stretch of the sorted file is compared within itself by one matrix product
 in the papers, also if a third of them are copies, and every similarity that it finds is exact.
 
 The number of passes is measured, not fixed. The true neighbours of a few audit papers are found
-by one scan, and further words are filed until the search has the asked share of their similarity.
+by one scan, and passes over more words are added until the asked share of their similarity is
+found. Any two papers with a common word meet in the end.
 """
 
 from itertools import count
@@ -23,7 +24,7 @@ from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import with_group_aggregates
 from paperlake.workspace import Staged
 
-_WORDS_PER_PASS = 3
+_FIRST_WORDS = 3
 _STRETCH = 256
 _AUDIT_PAPERS = 100
 _ROUNDING = 1e-9
@@ -86,11 +87,10 @@ def _audit(vectors: DataFrame, size: int) -> tuple[list[str], float]:
 
 
 def _compare_neighbours(vectors: DataFrame, pass_no: int, size: int) -> DataFrame:
-    """File each paper under its next words, in a new random order, and match within stretches."""
-    ranks = range(pass_no * _WORDS_PER_PASS, (pass_no + 1) * _WORDS_PER_PASS)
-    keys = F.array(*(F.get("words", rank % F.array_size("words")) for rank in ranks))
+    """Match within stretches. Each pass files under twice as many words, in a new random order."""
+    keys = F.slice("words", 1, _FIRST_WORDS * 2**pass_no)
     filed = (
-        vectors.withColumn("key", F.explode(F.array_distinct(keys)))
+        vectors.withColumn("key", F.explode(keys))
         .hint("rebalance", "key")
         .sortWithinPartitions("key", F.xxhash64(F.lit(pass_no), "key", "paper_id"))
     )

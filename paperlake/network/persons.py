@@ -1,12 +1,14 @@
 """Resolve the names on papers to persons.
 
-A signature is a name on a paper. Signatures can be one person only if they agree in surname and
-first initial, ignoring case, accents, spacing and punctuation. They are joined by clues that
-their papers share: a co-author, a subject, or a rare title word.
+A signature is a name on a paper. Signatures can be one person only within a family: the same
+surname and first initial, ignoring case, accents, spacing and punctuation. They are joined by
+clues that their papers share: a co-author, a subject, or a rare title word.
 
 1. A signature with only an initial takes the first name whose signatures share most clues with it.
 2. Signatures with the same first name that a chain of clues joins are one person. Namesakes
    with nothing in common stay apart, and no initial can bridge two different first names.
+3. A family with many first names has namesakes in every field. A subject then joins none of its
+   signatures, and as a co-author it counts only together with the first name.
 
 Persons are the components of a graph of signatures and clues, so a common name makes no pairs.
 """
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from paperlake.functions.records import authorships, listed_categories, subject_of
 from paperlake.functions.text import plain_name, words
 from paperlake.operators.components import connected_components
-from paperlake.operators.skew import HotKeys
+from paperlake.operators.skew import HotKeys, with_group_aggregates
 from paperlake.workspace import Staged
 
 # How much each kind of clue counts when an initial could stand for several first names.
 _COAUTHOR_WEIGHT, _WORD_WEIGHT, _SUBJECT_WEIGHT = 4, 2, 1
+# A family is common if it has more first names than this.
+_FEW_FIRST_NAMES = 3
 # A title word is a clue if at most this share of all papers use it.
 _RARE_WORD_SHARE = 0.005
 # A team is known by its members with the least hashes. Similar teams share these (a bottom-k
@@ -34,7 +38,7 @@ _SIGN_BIT = -(2**63)
 
 def resolve_persons(papers: DataFrame) -> DataFrame:
     """One row per paper and author, with `person_id`, the person's usual name and paper count."""
-    with Staged(_signatures(papers)) as signatures:
+    with _stage_signatures(papers) as signatures:
         named = (
             signatures.rows.join(_guess_first_names(signatures), "signature", "left")
             .withColumn("first_name", F.coalesce("first_name", "guess"))
@@ -43,19 +47,43 @@ def resolve_persons(papers: DataFrame) -> DataFrame:
         clue_node = F.xxhash64("first_name", "clue").bitwiseOR(F.lit(_SIGN_BIT))
         edges = _clues(named).select(F.col("signature").alias("left"), clue_node.alias("right"))
         persons = connected_components(edges).where("node >= 0").toDF("signature", "person")
-        return _describe(Staged(signatures.rows.drop("clues").join(persons, "signature")))
+        names = signatures.rows.select("signature", "paper_id", "author", "first_name")
+        return _describe(Staged(names.join(persons, "signature")))
 
 
-def _signatures(papers: DataFrame) -> DataFrame:
+def _stage_signatures(papers: DataFrame) -> Staged:
     """Number the signatures, and give each the parts of its name and the `clues` of its paper."""
-    signed = _with_name_parts(authorships(_with_topic(papers), "topic"))
-    team = Window.partitionBy("paper_id")
-    member = F.when(F.col("rank") <= _TEAM_SKETCH_SIZE, _clue(F.col("family"), _COAUTHOR_WEIGHT))
+    kept = ["paper_id", "author", "family", "first_name"]
+    parts = _with_name_parts(authorships(_with_topic(papers), "topic"))
+    with Staged(parts.select(*kept, "topic")) as signed:
+        in_families = with_group_aggregates(
+            signed.rows,
+            ["family"],
+            ["paper_id"],
+            is_common=F.count_distinct("first_name") > _FEW_FIRST_NAMES,
+            family_has_initial=F.bool_or(F.isnull("first_name")),
+        )
+        return Staged(
+            _with_team(in_families).select(
+                F.monotonically_increasing_id().alias("signature"),
+                *kept,
+                "is_common",
+                "family_has_initial",
+                "known_as",
+                F.concat("topic", "team").alias("clues"),
+            )
+        )
+
+
+def _with_team(signed: DataFrame) -> DataFrame:
+    """Add `team`, the clues from the paper's authors, among which this one is `known_as`."""
+    known_as = F.xxhash64("family", F.when(F.col("is_common"), F.col("first_name")))
+    paper = Window.partitionBy("paper_id")
+    member = F.when(F.col("rank") <= _TEAM_SKETCH_SIZE, _clue(F.col("known_as"), _COAUTHOR_WEIGHT))
     return (
-        signed.withColumn("rank", F.dense_rank().over(team.orderBy("family")))
-        .withColumn("clues", F.concat("topic", F.collect_set(member).over(team)))
-        .withColumn("signature", F.monotonically_increasing_id())
-        .select("signature", "paper_id", "author", "family", "first_name", "clues")
+        signed.withColumn("known_as", known_as)
+        .withColumn("rank", F.dense_rank().over(paper.orderBy("known_as")))
+        .withColumn("team", F.collect_set(member).over(paper))
     )
 
 
@@ -105,10 +133,12 @@ def _common_words(papers: DataFrame) -> Column:
 
 def _clues(signatures: DataFrame) -> DataFrame:
     """One row per signature and `clue`, a hash that only signatures of one family can share."""
-    # Nobody is their own co-author, so that clue is made unique to the signature.
-    own = F.when(F.col("value") == F.col("family"), F.col("signature"))
+    is_oneself = F.col("value") == F.col("known_as")
+    is_too_weak = F.col("is_common") & (F.col("weight") == _SUBJECT_WEIGHT)
+    # A clue that must join no one is made unique, so that every signature stays in the graph.
+    own = F.when(is_oneself | is_too_weak, F.col("signature"))
     clue = F.xxhash64("family", "value", "weight", own).alias("clue")
-    found = signatures.select("signature", "family", "first_name", F.inline("clues"))
+    found = signatures.select("*", F.inline("clues"))
     return found.select("signature", "first_name", clue, "weight")
 
 
@@ -118,10 +148,7 @@ def _guess_first_names(signatures: Staged) -> DataFrame:
     Only a clue that points to a single first name counts.
     """
     initials = signatures.rows.where("first_name IS NULL")
-    spelled_out = signatures.rows.where("first_name IS NOT NULL")
-    candidates = HotKeys.find(spelled_out, ["family"], signatures.row_count).join(
-        spelled_out, initials.select("family").distinct(), ["signature"], "left_semi"
-    )
+    candidates = signatures.rows.where("first_name IS NOT NULL AND family_has_initial")
     telling = (
         _clues(candidates)
         .groupBy("clue")

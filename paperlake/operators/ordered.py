@@ -1,11 +1,10 @@
 """Running aggregates over each key's rows in order, without one task taking a whole key.
 
-A plain window sorts all rows of a key in one task. Here a hot key is cut into slices at a few of
-its own rows. The window runs in every slice at once, and the totals of the other slices, a small
+A plain window sorts all rows of a key in one task. Here range partitioning cuts a hot key into
+ordered slices. The window runs in every slice at once, and the totals of the other slices, a small
 table, are added afterwards. Without hot keys the plan is the plain window.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.operators.ranking import MOST_TOP_ROWS, top_per_group
-from paperlake.operators.skew import HotKeys
-from paperlake.settings import HOT_KEY_ROWS
-
-_MOST_CUTS = 100_000
-# Cuts fall at random, so slices are made much smaller on average than a hot key.
-_SLICES_PER_HOT_SIZE = 8
+from paperlake.operators.skew import HotKeys, broadcast_if_small, share_count
+from paperlake.workspace import materialize
 
 # Per kind of aggregate: how to aggregate rows, and how to join two partial results.
 _AGGREGATES = {
@@ -74,22 +69,20 @@ def with_running(
     if not hot:
         return rows.withColumns({n: c.over(c.value, keys, order) for n, c in columns.items()})
 
-    sliced = _sliced(rows, hot, order)
-    slice_keys = [*keys, "_slice"]
-    other_slices = (
-        sliced.where(hot.is_hot())
-        .groupBy(*slice_keys)
-        .agg(*(c.total().alias(n) for n, c in columns.items()))
-        .select(
-            *slice_keys,
-            F.struct(
-                *(c.over(F.col(n), keys, ["_slice"]).alias(n) for n, c in columns.items())
-            ).alias("_others"),
-        )
+    slice_count, slice_keys = share_count(rows.sparkSession), [*keys, "_slice"]
+    # The ranges come from a sample, so they are fixed by writing before they are used twice.
+    hot_rows = materialize(
+        rows.where(hot.is_hot())
+        .repartitionByRange(slice_count, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
     )
+    totals = hot_rows.groupBy(*slice_keys).agg(*(c.total().alias(n) for n, c in columns.items()))
+    carried = F.struct(*(c.over(F.col(n), keys, ["_slice"]).alias(n) for n, c in columns.items()))
+    other_slices = totals.select(*slice_keys, carried.alias("_others"))
     return (
-        sliced.withColumns({n: c.over(c.value, slice_keys, order) for n, c in columns.items()})
-        .join(F.broadcast(other_slices), slice_keys, "left")
+        hot_rows.unionByName(rows.where(~hot.is_hot()).withColumn("_slice", F.lit(0)))
+        .withColumns({n: c.over(c.value, slice_keys, order) for n, c in columns.items()})
+        .join(broadcast_if_small(other_slices, slice_count + len(hot.hashes)), slice_keys, "left")
         .withColumns({n: c.combine(F.col(n), F.col("_others")[n]) for n, c in columns.items()})
         .select(*rows.columns, *columns)
     )
@@ -114,29 +107,3 @@ def leading(
     if size <= MOST_TOP_ROWS:
         return top_per_group(rows, keys, order, size, name)
     return numbered(rows, keys, order, name).where(F.col(name) <= size)
-
-
-def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add `_slice`, which rises with the order within a hot key and is 0 for other keys.
-
-    There are at most `_MOST_CUTS` cuts in all, which bounds both broadcasts of this module.
-    """
-    wanted = math.ceil(_SLICES_PER_HOT_SIZE * hot.most_rows / HOT_KEY_ROWS.of(rows.sparkSession))
-    cut_count = min(wanted, MOST_TOP_ROWS, _MOST_CUTS // len(hot.hashes))
-    place = F.struct(*order)
-    hot_rows = rows.where(hot.is_hot()).select(*hot.keys, place.alias("_place"))
-    cuts = (
-        top_per_group(hot_rows, hot.keys, [F.xxhash64("_place"), "_place"], cut_count)
-        .groupBy(*hot.keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
-
-    def binary_search_step(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in reversed(range(cut_count.bit_length()))])
-    return (
-        rows.join(F.broadcast(cuts), list(hot.keys), "left")
-        .withColumn("_slice", F.aggregate(steps, F.lit(0), binary_search_step))
-        .drop("_cuts")
-    )

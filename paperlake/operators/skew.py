@@ -9,7 +9,7 @@ returned.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.settings import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -68,13 +68,17 @@ class HotKeys:
         """
         if not self:
             return rows.join(table, list(self.keys), how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.when(self.is_hot(), _SHARES_PER_PARTITION * partitions).otherwise(1)
+        shares = F.when(self.is_hot(), share_count(rows.sparkSession)).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def share_count(spark: SparkSession) -> int:
+    """Into how many shares a hot key is cut. Several per partition even out their hashing."""
+    return _SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     """Broadcast narrow rows whose counted bound is small; leave any others to a shuffle join."""
     return F.broadcast(table) if most_rows <= BROADCAST_ROWS.of(table.sparkSession) else table

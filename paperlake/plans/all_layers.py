@@ -1,16 +1,23 @@
-"""From captured feed pages to gold in one call."""
+"""Starting a lake, and taking captured feed pages to gold in one call."""
 
 from pyspark.sql import DataFrame
 
 from paperlake.gold.tables import refresh_gold
 from paperlake.ingest.batches import Runs
 from paperlake.ingest.deliveries import ingest_deliveries
-from paperlake.ingest.pages import quarantine_pages
+from paperlake.ingest.pages import take_in_pages
 from paperlake.lake import Lake
+from paperlake.operators.phrases import followed_phrases
 from paperlake.silver.table import SilverTable
-from paperlake.sources.feed_xml import page_records, parse_pages, unreadable_pages
 from paperlake.streaming.silver import load_published
-from paperlake.workspace import Staged
+from paperlake.workspace import stage_scope
+
+
+def adopt_state(lake: Lake, papers: DataFrame, marks: DataFrame) -> None:
+    """Start a new lake from the keyed papers and the marks that another system has stored."""
+    SilverTable.of(lake).adopt(papers)
+    for phrase in followed_phrases(marks):
+        lake.marks.adopt(marks, phrase)
 
 
 def run_all_layers(lake: Lake, pages: DataFrame, runs: DataFrame) -> dict[str, int]:
@@ -19,9 +26,8 @@ def run_all_layers(lake: Lake, pages: DataFrame, runs: DataFrame) -> dict[str, i
     Each layer reads what the one before it wrote. Running it again changes no paper. Returns the
     rows written to each gold table, or nothing while there is no silver to build them from.
     """
-    with Staged(parse_pages(pages)) as parsed:
-        quarantine_pages(lake, unreadable_pages(parsed.rows))
-        ingest_deliveries(lake, page_records(parsed.rows), Runs.of(runs))
+    with stage_scope():
+        ingest_deliveries(lake, take_in_pages(lake, pages), Runs.of(runs))
     silver = SilverTable.of(lake)
     load_published(lake, silver)
     return refresh_gold(lake) if silver.table.exists() else {}

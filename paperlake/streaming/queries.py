@@ -1,4 +1,7 @@
-"""The streaming jobs, run on the tables of a capture. They write to a scratch lake."""
+"""The streaming jobs, run on the tables of a capture.
+
+They write to a scratch lake. A monitor that is given a real one carries on from its last run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,37 +35,50 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return silver.read().select(*SILVER_COLUMNS)
 
 
-def stream_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_validation(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Check feed pages as they arrive, catching duplicates across all pages of a run."""
     pages = Capture(spark, folder).stream("feed_pages", spread=True)
-    return validate_pages(Lake.scratch(spark), pages).drop("rejected_count")
+    return validate_pages(lake or Lake.scratch(spark), pages).drop("rejected_count")
 
 
-def stream_category_trends(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_trends(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Keep monthly category counts live, moving a paper to its new group when it is revised."""
     bronze = Capture(spark, folder).stream("bronze_records")
-    return follow_trends(Lake.scratch(spark), bronze).drop("unique_papers")
+    return follow_trends(lake or Lake.scratch(spark), bronze).drop("unique_papers")
 
 
-def stream_paper_sightings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_paper_sightings(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Keep a live register of every paper that the feed has delivered."""
-    return track_sightings(Lake.scratch(spark), Capture(spark, folder).stream("feed_records"))
+    feed = Capture(spark, folder).stream("feed_records")
+    return track_sightings(lake or Lake.scratch(spark), feed)
 
 
-def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Watch the feed's fault rate over a sliding day, and alert when it passes the gate's limit."""
-    return watch_fault_rate(Lake.scratch(spark), Capture(spark, folder).stream("feed_records"))
+    feed = Capture(spark, folder).stream("feed_records")
+    return watch_fault_rate(lake or Lake.scratch(spark), feed)
 
 
-def stream_landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landing_delay(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """See how soon each fetched record lands in bronze, and which miss a day's deadline."""
-    stream = Capture(spark, folder).stream
-    return track_landings(Lake.scratch(spark), stream("feed_records"), stream("bronze_records"))
+    capture = Capture(spark, folder)
+    feed, bronze = capture.stream("feed_records"), capture.stream("bronze_records")
+    return track_landings(lake or Lake.scratch(spark), feed, bronze)
 
 
-def stream_phrase_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_phrase_alerts(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Alert once when a paper that is new to the lake mentions a followed phrase."""
     capture = Capture(spark, folder)
     phrases = followed_phrases(capture.read("ingest_runs"))
     bronze, stored = capture.stream("bronze_records"), capture.read("stored_papers")
-    return raise_alerts(Lake.scratch(spark), bronze, stored, phrases).drop("batch_id")
+    return raise_alerts(lake or Lake.scratch(spark), bronze, stored, phrases).drop("batch_id")
+
+
+MONITORS = {
+    "feed-validation": stream_feed_validation,
+    "category-trends": stream_category_trends,
+    "paper-sightings": stream_paper_sightings,
+    "quality-windows": stream_quality_windows,
+    "landing-delay": stream_landing_delay,
+    "phrase-alerts": stream_phrase_alerts,
+}

@@ -1,12 +1,18 @@
 """One Spark session for all tests, and the captures that queries are checked on."""
 
-import os
-
 import pytest
 
 from paperlake import Lake
+from paperlake.catalog import all_queries
 from tests.samples import awkward_tables
-from tests.support import STRAINED, CaptureUnderTest, settings, start_session, write_capture
+from tests.support import (
+    STRAINED,
+    given_capture,
+    settings,
+    start_session,
+    strained_session,
+    write_capture,
+)
 
 
 def pytest_addoption(parser):
@@ -20,7 +26,7 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "capture" in metafunc.fixturenames:
         names = metafunc.config.getoption("--captures").split(",")
-        metafunc.parametrize("capture", names, indirect=True)
+        metafunc.parametrize("capture", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +51,18 @@ def strained(spark):
 @pytest.fixture
 def sample(spark):
     """The smallest of the given captures."""
-    return CaptureUnderTest(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_capture(spark, "sf0.001")
 
 
-@pytest.fixture
-def capture(request, spark, tmp_path):
-    """A given capture as it is, or a built one under strained settings."""
-    if request.param not in ("awkward", "empty"):
-        return CaptureUnderTest(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
-    request.getfixturevalue("strained")
-    return write_capture(spark, tmp_path, awkward_tables() if request.param == "awkward" else {})
+@pytest.fixture(scope="session")
+def capture(request, spark, tmp_path_factory):
+    """A given capture as it is, or a built one in a session with strained settings."""
+    if request.param in ("awkward", "empty"):
+        tables = awkward_tables() if request.param == "awkward" else {}
+        capture = write_capture(strained_session(spark), tmp_path_factory.mktemp("capture"), tables)
+    else:
+        capture = given_capture(spark, request.param)
+    selected = sum("capture" in test.fixturenames for test in request.session.items)
+    if selected >= len(all_queries()):
+        capture.run_all()
+    return capture

@@ -1,12 +1,15 @@
 """Moving rows between Python, Parquet and Spark, and comparing them."""
 
 import io
+import os
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -52,6 +55,14 @@ def start_session(folder):
     return session
 
 
+def strained_session(spark):
+    """A second session, whose strained settings don't affect the first."""
+    session = spark.newSession()
+    for name, value in STRAINED.items():
+        session.conf.set(name, value)
+    return session
+
+
 def crash_in(owner, method, call_no=1):
     """Let the given call of a method fail before it does anything, and expect the crash."""
     return _crash(owner, method, call_no, completes=False)
@@ -131,6 +142,10 @@ def add_file(folder, rows, schema):
     pq.write_table(to_arrow(rows, schema), f"{folder}/{uuid.uuid4().hex}.parquet")
 
 
+def given_capture(spark, name):
+    return CaptureUnderTest(spark, os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 def write_capture(spark, folder, tables):
     """A capture of the given rows by table, in two files each so that streams are cut in two."""
     for name, schema in SCHEMAS.items():
@@ -167,6 +182,7 @@ class CaptureUnderTest:
 
     spark: SparkSession
     folder: str
+    _outcomes: dict[str, Future] = field(default_factory=dict)
 
     def arrow(self, table):
         return pq.read_table(f"{self.folder}/{table}.parquet")
@@ -178,4 +194,16 @@ class CaptureUnderTest:
         return all_queries()[query](self.spark, self.folder)
 
     def result(self, query):
-        return rows_of(self.frame(query))
+        return arrow_rows(self.outcome(query).table)
+
+    def outcome(self, query):
+        return self._outcomes[query].result() if query in self._outcomes else self._run(query)
+
+    def run_all(self):
+        """Run all queries side by side. On small data each alone would leave most cores idle."""
+        with ThreadPoolExecutor(8) as pool:
+            self._outcomes.update({query: pool.submit(self._run, query) for query in all_queries()})
+
+    def _run(self, query):
+        frame = self.frame(query)
+        return SimpleNamespace(frame=frame, table=frame.toArrow())

@@ -6,7 +6,9 @@ import pytest
 
 from paperlake.catalog import all_queries
 from paperlake.cli import GATE_FAILED, main
-from tests.samples import page_body, record
+from paperlake.ingest.pages import page_quarantine
+from paperlake.sinks.marks import DEFAULT_MARK
+from tests.samples import file_body, page_body, record
 from tests.support import column_of
 
 
@@ -39,10 +41,34 @@ def test_two_days_from_saved_pages_to_sql_and_a_restore(command, lake, tmp_path,
     assert column_of(lake.sql("SELECT * FROM papers_silver"), "title") == ["Paper 1v1"]
 
 
-def test_a_failed_gate_has_its_own_exit_code(command, tmp_path, capsys):
+def test_a_failed_gate_has_its_own_exit_code(command, lake, tmp_path, capsys):
     save_page(tmp_path / "pages", 1, [record(title=" ")])
+    (tmp_path / "pages" / "page-2.xml").write_text("busy")
     assert command("ingest", "--pages", tmp_path / "pages", "--end", "2024-02-01") == GATE_FAILED
     assert "rejected 1 of 1 records" in capsys.readouterr().err
+    assert column_of(page_quarantine(lake).read(), "body") == ["busy"]
+
+
+def test_an_adopted_lake_has_papers_marks_and_gold(command, lake, sample):
+    assert command("adopt", "--capture", sample.folder) == command("gold", "--drill-down") == 0
+    assert lake.marks.read("artificial intelligence") > DEFAULT_MARK
+    assert lake.table("fact_paper").rows_written() == len(sample.table("stored_papers"))
+
+
+def test_a_monitor_carries_on_from_its_last_run(command, lake, sample):
+    for _ in range(2):
+        assert command("follow", "quality-windows", "--capture", sample.folder) == 0
+    (counted,) = lake.sql("SELECT sum(total_input) FROM quality_windows").first()
+    assert counted == 4 * len(sample.table("feed_records"))
+
+
+def test_files_of_another_producer_are_merged_and_archived(command, lake, tmp_path, capsys):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "batch.json").write_text(file_body([record("1v1"), record("1v2")]))
+    assert command("silver", "--files", folder) == command("compact", "--files", folder) == 0
+    assert "landing_day" in capsys.readouterr().out
+    assert column_of(lake.sql("SELECT * FROM papers_silver"), "title") == ["Paper 1v2"]
 
 
 def test_a_query_is_written_whole(spark, sample, tmp_path):

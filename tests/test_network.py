@@ -191,17 +191,16 @@ def test_persons_join_variants_and_part_namesakes(spark):
 
 
 def test_persons_are_recovered_from_hidden_identities(spark):
-    # Made-up labs. Three persons bear each name, and a fifth of all signatures are initials.
+    # Thirty made-up labs in three subjects. Each has a Roth, and six Roths bear each first name.
+    # A fifth of all signatures give only the initial.
     draw, papers, truth = random.Random(3), [], {}
     for number in range(900):
-        lab, members = draw.randrange(30), draw.sample(range(6), 3)
-        names = [
-            f"{draw.choice(['A.'] + 4 * [('Ada', 'Axel')[lab % 2]])} Name{lab % 10 // 2}x{member}"
-            for member in members
-        ]
-        truth |= {(f"p{number}", name): (lab, member) for name, member in zip(names, members)}
-        category = f"field{lab}.X" if number % 3 else None
-        papers.append({"authors": names, "primary_category": category, "categories": []})
+        lab, names = draw.randrange(30), []
+        for member in draw.sample(range(6), 3):
+            first = ("Ada", "Alf", "Ana", "Arn", "Axel")[lab % 5] if draw.random() < 0.8 else "A."
+            names.append(f"{first} Lab{lab}x{member}" if member else f"{first} Roth")
+            truth[f"p{number}", names[-1]] = lab, member
+        papers.append({"authors": names, "primary_category": f"s{lab % 3}.X", "categories": []})
 
     def pair_count(labels):
         return sum(size * (size - 1) for size in Counter(labels).values())

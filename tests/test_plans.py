@@ -1,9 +1,12 @@
 """Properties of physical plans that results can't show but large tables depend on."""
 
 import re
+from datetime import datetime
 
 import pytest
 
+from paperlake.catalog import all_queries
+from paperlake.ingest.window import scan_window
 from paperlake.sources import bronze_json, feed_xml
 from paperlake.sources.capture import Capture
 from tests.support import plan_of, settings
@@ -14,6 +17,12 @@ def columns_read(plan):
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
+@pytest.mark.parametrize("query", all_queries())
+def test_no_result_needs_a_cross_join_or_python_row_by_row(capture, query):
+    plan = plan_of(capture.outcome(query).frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     ["required_field_check", "published_date_check", "silver_derive_columns", "phrase_search"],
@@ -41,6 +50,12 @@ def test_filters_reach_the_scan(sample):
     assert re.search(r"PushedFilters: .*IsNotNull\(primary_category\)", plan)
 
 
+def test_a_window_skips_other_years_in_the_scan(spark, sample):
+    feed = Capture(spark, sample.folder).read("feed_records")
+    window = scan_window(feed, "", datetime(2023, 12, 1), datetime(2024, 1, 9), take_undated=False)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(published,2023\)", plan_of(window))
+
+
 @pytest.mark.parametrize("query", ["window_scan_capped", "top_authors_by_category"])
 def test_top_rows_are_picked_before_the_shuffle(sample, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(sample.frame(query)))
