@@ -7,6 +7,7 @@ from paperlake.functions.text import distinct_texts, has_elements, has_text
 from paperlake.functions.times import parse_time
 from paperlake.schema import LIST_FIELDS, REQUIRED_FIELDS
 
+# The reasons that quarantine gives for a rejection. The first is followed by the fields' names.
 MISSING_FIELDS = "missing_fields:"
 INVALID_DATE = "invalid_published_date"
 DUPLICATE = "duplicate_in_batch"

@@ -20,6 +20,7 @@ from paperlake.functions.records import (
 from paperlake.operators.skew import with_group_aggregates
 from paperlake.schema import feed_order
 
+# The gate's limit for a run that sets none, and the limits that a trial compares.
 DEFAULT_MAX_REJECTION_RATE = 0.2
 TRIAL_LIMITS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
 

@@ -9,8 +9,8 @@ from paperlake.functions.times import TIME_PATTERN, time_text
 from paperlake.ingest.quality import clean, rejected, with_faults
 from paperlake.lake import Lake
 from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import lookup
-from paperlake.workspace import materialize
+from paperlake.operators.skew import HotKeys
+from paperlake.workspace import Staged, materialize
 
 # ISO 8601 as other systems write it: a date, then optionally a time, a fraction and an offset.
 _OTHER_TIME = (
@@ -24,14 +24,15 @@ def trace_recovery(records: DataFrame) -> DataFrame:
     first_sound = (
         clean(checked).groupBy("id").agg(F.min(F.struct("run_no", "record_no")).alias("sound"))
     )
-    faulty = rejected(checked).select("record_no", "run_no", "id")
+    faulty = Staged(rejected(checked).select("record_no", "run_no", "id"))
+    busy_ids = HotKeys.find(faulty.rows, ["id"], faulty.row_count)
     status = (
         F.when(~has_text("id"), "no_id")
         .when(F.isnull("sound"), "outstanding")
         .when(F.col("sound.run_no") > F.col("run_no"), "recovered")
         .otherwise("already_had")
     )
-    return lookup(faulty, first_sound, ["id"], ["record_no"], "left").select(
+    return busy_ids.join(faulty.rows, first_sound, ["record_no"], "left").select(
         "record_no",
         "run_no",
         "id",

@@ -16,6 +16,7 @@ from paperlake.schema import RECORD_FIELDS, REQUIRED_FIELDS
 from paperlake.sources.capture import Capture
 from paperlake.sources.feed_xml import page_records, parse_pages
 
+# Where the windows of consecutive runs end, unless the caller says otherwise.
 RUN_ENDS = (datetime(2024, 1, 21), datetime(2024, 2, 10), datetime(2024, 3, 1))
 
 

@@ -22,6 +22,7 @@ from paperlake.workspace import Staged, measured, stage_scope
 
 log = logging.getLogger(__name__)
 
+# What the daily run searches for.
 DEFAULT_PHRASE = "artificial intelligence"
 PUBLISHED, NO_DATA, FAILED = "published", "no_data", "failed"
 

@@ -20,6 +20,7 @@ from paperlake.schema import feed_order
 from paperlake.sinks.marks import DEFAULT_MARK
 from paperlake.workspace import Staged
 
+# The most records on one page of the feed, and in the batch of a run that sets no cap of its own.
 PAGE_SIZE = 100
 DEFAULT_MAX_RESULTS = 100
 

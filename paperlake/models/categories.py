@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from paperlake.functions.records import dated, listed_categories, published_ts
 from paperlake.functions.text import has_text, text_array, words
 from paperlake.functions.times import as_utc
+from paperlake.models.training import in_few_tasks
 
+# Papers from this day on are held out, so that predictions can be compared with the truth.
 TRAINING_END = datetime(2023, 7, 1)
 
 _MOST_LABELS = 1_000
@@ -51,7 +53,7 @@ class Classifier:
         word_count = min(_MOST_WORDS, _MOST_WEIGHTS // len(labels))
         counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=word_count)
         stages = Pipeline(stages=[counter, NaiveBayes(smoothing=_SMOOTHING)])
-        return cls(labels, stages.fit(indexer.transform(examples)))
+        return cls(labels, stages.fit(indexer.transform(in_few_tasks(examples))))
 
     def rank(self, papers: DataFrame) -> DataFrame:
         """Add `ranking`: every `category` with its `chance`, the likeliest first."""

@@ -39,7 +39,7 @@ def related(papers: DataFrame, size: int = 5, quality: float = 0.88) -> DataFram
     if not 0 <= quality < 1:
         raise ValueError("the quality of an approximate search must lie in [0, 1)")
     with Staged(_word_vectors(papers)) as vectors:
-        audited, attainable = _audit(vectors.rows, size)
+        audited, attainable = _audit(vectors, size)
         found = F.sum(F.when(F.col("paper_id").isin(audited), F.col("similarity")))
         passes = (_compare_neighbours(vectors.rows, pass_no, size) for pass_no in count())
         best = Staged(_best_matches(next(passes), size), found=found)
@@ -78,10 +78,12 @@ def _word_vectors(papers: DataFrame) -> DataFrame:
     )
 
 
-def _audit(vectors: DataFrame, size: int) -> tuple[list[str], float]:
+def _audit(vectors: Staged, size: int) -> tuple[list[str], float]:
     """A fixed number of papers, and the sum of their true best similarities."""
-    audited = vectors.orderBy(F.xxhash64("paper_id")).limit(_AUDIT_PAPERS).toArrow()
-    matches = map_chunks(vectors, 4 * _STRETCH, _MATCH_SCHEMA, _matches_of, audited, size)
+    ample = 2 * _AUDIT_PAPERS
+    drawn = vectors.rows.sample(fraction=ample / max(vectors.row_count, ample), seed=0)
+    audited = drawn.orderBy(F.xxhash64("paper_id")).limit(_AUDIT_PAPERS).toArrow()
+    matches = map_chunks(vectors.rows, 4 * _STRETCH, _MATCH_SCHEMA, _matches_of, audited, size)
     (attainable,) = _ranked(matches, size).agg(F.sum("similarity")).first()
     return audited["paper_id"].to_pylist(), attainable or 0.0
 

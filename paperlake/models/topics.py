@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
+from paperlake.models.training import in_few_tasks
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import broadcast_if_small
 from paperlake.workspace import Staged, materialize
@@ -54,7 +55,7 @@ def _cluster(texts: DataFrame, topic_count: int, seed: int) -> DataFrame:
         seed=seed,
         predictionCol="topic_no",
     )
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    return k_means.fit(in_few_tasks(vectors)).transform(vectors).drop("features")
 
 
 def _describing_words(members: DataFrame) -> DataFrame:

@@ -1,0 +1,14 @@
+"""What the fitting of all models has in common."""
+
+from pyspark.sql import DataFrame
+
+_TASKS_PER_CORE = 2
+
+
+def in_few_tasks(examples: DataFrame) -> DataFrame:
+    """The same rows in a number of tasks that follows the cluster's size, not the table's.
+
+    While a model is fitted, each task sends a partial result as large as the whole model.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.coalesce(_TASKS_PER_CORE * cores)

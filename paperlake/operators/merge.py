@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+# The seven fields, in the order in which records list them.
 FIELD_TYPES = {
     "id": "string",
     "title": "string",
@@ -13,6 +14,7 @@ FIELD_TYPES = {
 }
 RECORD_FIELDS = tuple(FIELD_TYPES)
 LIST_FIELDS = ("authors", "categories")
+# The fields that must not be blank, in the order in which a rejection names them.
 REQUIRED_FIELDS = ("id", "title", "authors", "published")
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
 

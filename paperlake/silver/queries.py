@@ -28,8 +28,7 @@ def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all waiting bronze rows in one commit, and say what it did to each paper."""
     silver, waiting = _stored_and_waiting(spark, folder)
     commit = silver.merge(waiting, "waiting")
-    actions = silver.table.changes(commit.commit_no).select("paper_id", "merge_action")
-    merged = silver.read().join(actions, "paper_id", "left").fillna({"merge_action": "kept"})
+    merged = silver.table.read_with_actions(commit.commit_no)
     return merged.select("paper_id", *RECORD_FIELDS, "batch_id", "merge_action")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperlake.operators.merge import INSERTED, REPLACE, WhenMatched, merge_changes
+from paperlake.operators.merge import DELETED, INSERTED, KEPT, REPLACE, WhenMatched, merge_changes
 from paperlake.settings import BUCKET_ROWS
 from paperlake.sinks.commits import Commit, Increment
 from paperlake.sinks.journal import Journal, now_text
@@ -21,6 +21,8 @@ from paperlake.workspace import materialize, stage_scope
 
 CREATE, MERGE, RESTORE = "create", "merge", "restore"
 
+# Staging a source's whole rows costs about as much as shuffling the keys of forty times as many.
+_STAGING_COST = 40
 _HISTORY_SCHEMA = (
     "commit_no bigint, operation string, committed_at timestamp, table_rows bigint, "
     "metrics map<string, bigint>"
@@ -91,6 +93,18 @@ class KeyedTable:
         created = self.read(0).withColumns({"merge_action": F.lit(INSERTED), "commit_no": F.lit(0)})
         return merged.unionByName(created, allowMissingColumns=True)
 
+    def read_with_actions(self, commit_no: int) -> DataFrame:
+        """The table as a merge left it, with `merge_action` 'inserted', 'updated' or 'kept'."""
+        commit = self._commit(commit_no)
+        if commit.operation != MERGE:
+            raise ValueError(f"commit {commit_no} of the table at {self.location} is no merge")
+        written = self._data.changes(commit.schema, commit.change_sets[-1:]).drop("commit_no")
+        before = self.read(commit_no - 1).alias("target")
+        kept = before.join(written.alias("source"), F.expr(commit.same_key), "left_anti")
+        return kept.withColumn("merge_action", F.lit(KEPT)).unionByName(
+            written.where(F.col("merge_action") != DELETED)
+        )
+
     def register(self) -> None:
         """Point the view that bears the table's name, if it has one, at the latest commit."""
         if self.name and (head := self.head()):
@@ -124,8 +138,12 @@ class KeyedTable:
     ) -> Commit:
         """Insert the source's new keys and treat known ones as `matched` says, or create the table.
 
-        The source has one row per key. An increment that the table has taken is skipped.
-        `metrics` are kept in the history.
+        Args:
+            source: One row per key, with at least the table's columns.
+            matched: What happens to a key that the table has already.
+            expected_rows: A guess at the size of the source, which only steers the plan.
+            increment: The step that this merge is. One that the table has taken is skipped.
+            metrics: Further numbers to keep in the history.
         """
         state = self.head()
         if state is None:
@@ -139,7 +157,7 @@ class KeyedTable:
             state = self._data.add_snapshot(state, self._data.rows(state), state.table_rows)
 
         target, same_key = self._data.rows(state), F.expr(state.same_key)
-        if state.table_rows >= BUCKET_ROWS.of(self.spark):
+        if state.table_rows >= max(BUCKET_ROWS.of(self.spark), _STAGING_COST * expected_rows):
             # A semi-join reaches the buckets, so only the rows that it finds are shuffled.
             source = materialize(source)
             target = target.alias("target").join(source.alias("source"), same_key, "left_semi")

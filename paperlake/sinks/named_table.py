@@ -4,7 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from paperlake import files
 from paperlake.sinks.journal import Journal, now_text
 from paperlake.workspace import measured
 
@@ -21,13 +23,17 @@ class NamedTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return it. Its rows are counted as they are written."""
+        commit_no = len(self._journal)
         observed, observation = measured(rows)
         observed.write.saveAsTable(self.name, "parquet", "overwrite", path=self._data)
-        written = observation.get["row_count"]
-        commit_no = len(self._journal)
-        commit = {"commit_no": commit_no, "rows_written": written, "committed_at": now_text()}
+        commit = {
+            "commit_no": commit_no,
+            "rows_written": observation.get["row_count"],
+            "committed_at": now_text(),
+            "schema": rows.schema.jsonValue(),
+        }
         self._journal.put(commit_no, commit)
-        log.info("replaced %s with %d rows", self.name, written)
+        log.info("replaced %s with %d rows", self.name, commit["rows_written"])
         return self.read()
 
     def read(self) -> DataFrame:
@@ -44,9 +50,16 @@ class NamedTable:
         return self._journal.read("commit_no bigint, rows_written bigint, committed_at timestamp")
 
     def register(self) -> None:
-        """Make a table that an earlier session wrote known to a catalog that has forgotten it."""
-        if len(self._journal) and not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(self.name, self._data, "parquet")
+        """Make a table that an earlier session wrote known to a catalog that has forgotten it.
+
+        A table whose replacement broke off has no files. It stays unknown until it is written.
+        """
+        commit = self._journal.latest()
+        if not commit or self.spark.catalog.tableExists(self.name):
+            return
+        if files.count_matches(self.spark, f"{self._data}/*.parquet"):
+            schema = StructType.fromJson(commit["schema"])
+            self.spark.catalog.createTable(self.name, self._data, "parquet", schema)
 
     @property
     def _data(self) -> str:

@@ -63,7 +63,10 @@ class TableData:
     def rows_as_sql(self, state: Commit) -> str:
         """The same rows as a query that can be stored in a view."""
         snapshot = self._bucketed_snapshot(state) if state.buckets else self._scan(state.snapshot)
-        return _current_rows(state, snapshot, self._scan(*state.change_sets))
+        # The change sets of a snapshot are partitions of one folder, among any uncommitted ones.
+        committed = ", ".join(f"'{name.rpartition('=')[2]}'" for name in state.change_sets)
+        changes = f"{self._scan(_changes_folder(state))} WHERE change_set IN ({committed})"
+        return _current_rows(state, snapshot, changes)
 
     def changes(self, schema: str, change_sets: Sequence[str]) -> DataFrame:
         """The rows of change sets, with their `merge_action` and `commit_no`."""
@@ -72,7 +75,7 @@ class TableData:
 
     def add_changes(self, state: Commit, changes: DataFrame) -> Commit:
         """Write a change set for the next commit. Its rows by action become the metrics."""
-        name = f"changes_{uuid.uuid4().hex}"
+        name = f"{_changes_folder(state)}/change_set=set_{uuid.uuid4().hex}"
         action = F.col("merge_action")
         observed, observation = measured(
             changes.withColumn("commit_no", F.lit(state.commit_no + 1).cast("bigint")),
@@ -138,14 +141,17 @@ class TableData:
         )
         return name
 
-    def _scan(self, *names: str) -> str:
-        pattern = self._path("{" + ",".join(names) + "}")
-        return "parquet.`{}`".format(pattern.replace("`", "``"))
+    def _scan(self, name: str) -> str:
+        return "parquet.`{}`".format(self._path(name).replace("`", "``"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
 
+def _changes_folder(state: Commit) -> str:
+    return f"{state.snapshot}_changes"
+
+
 def _current_rows(state: Commit, snapshot: str, changes: str) -> str:
     """The snapshot's rows that no change replaced, and the latest change of every other key."""
     columns = ", ".join(f"`{name}`" for name in state.columns)

@@ -50,6 +50,8 @@ def test_a_condition_decides_which_rows_are_replaced(table):
     table.merge(rows(table, {"a": 6, "b": 4, "c": None, "d": 1}), only_upwards)
     assert as_dict(table.read()) == {"a": 6, "b": 5, "c": 5, "d": 1}
     assert as_dict(table.changes(1)) == {"a": 6, "d": 1}
+    actions = dict(table.read_with_actions(1).select("key", "merge_action").collect())
+    assert actions == {"a": "updated", "b": "kept", "c": "kept", "d": "inserted"}
 
 
 def test_random_merges_agree_with_a_dictionary_at_every_commit(lake, table, strained):
@@ -63,6 +65,7 @@ def test_random_merges_agree_with_a_dictionary_at_every_commit(lake, table, stra
         assert table.merge(rows(table, steps), summed()).table_rows == len(states[-1])
     assert [as_dict(table.read(number)) for number in range(len(states))] == states
     assert as_dict(lake.sql("SELECT * FROM counts")) == states[-1]
+    assert as_dict(table.read_with_actions(9)) == states[-1]
     assert table.head().buckets and 1 < len(table.head().change_sets) < 9
 
 
@@ -87,7 +90,7 @@ def test_a_replayed_increment_is_skipped(table):
     assert as_dict(table.read()) == {"key": 3}
 
 
-def test_readers_see_a_commit_whole_or_not_at_all(table):
+def test_readers_see_a_commit_whole_or_not_at_all(lake, table):
     table.create(rows(table, {"a": 1}))
     opened_before = table.read()
     with crash_in(Journal, "put"):
@@ -95,6 +98,7 @@ def test_readers_see_a_commit_whole_or_not_at_all(table):
     assert as_dict(table.read()) == {"a": 1}
     table.merge(rows(table, {"a": 3}))
     assert (as_dict(opened_before), as_dict(table.read())) == ({"a": 1}, {"a": 3})
+    assert as_dict(lake.sql("SELECT * FROM counts")) == {"a": 3}
 
 
 def test_the_slower_of_two_writers_commits_nothing(table):
