@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships, byline, published_ts
+from paperlake.functions.text import has_text
 from paperlake.functions.times import month_text, utc_day
 from paperlake.lake import Lake
 from paperlake.operators.skew import lookup
@@ -40,12 +41,11 @@ class Star:
             F.unix_date(utc_day(published_ts())).alias("date_key"),
             F.array_size(byline()).alias("author_count"),
         )
-        shares = _credits(papers)
-        self.authors.overwrite(_dimension(shares, "author", "author_key"))
+        self.authors.overwrite(_dimension(authorships(papers), "author", "author_key"))
         self.categories.overwrite(_dimension(facts, "primary_category", "category_key"))
         categorised = _join(facts, self.categories, "primary_category")
         self.fact.overwrite(categorised.drop("primary_category"))
-        self.bridge.overwrite(_join(shares, self.authors, "author").drop("author"))
+        self.bridge.overwrite(_join(_credits(papers), self.authors, "author").drop("author"))
         self.dates.overwrite(_calendar(self.fact.read()))
 
     def joined(self) -> DataFrame:
@@ -67,14 +67,15 @@ class Star:
 
 def _credits(papers: DataFrame) -> DataFrame:
     """Each author's first place in the list, and an equal share of the paper's credit."""
-    # Only a list with blank or repeated names has to be searched.
-    is_tidy = F.col("team_size") == F.array_size("authors")
-    searched = F.array_position("authors", F.col("author")).cast("int")
-    return authorships(papers, "authors").select(
-        "paper_id",
-        "author",
-        F.when(is_tidy, F.col("place") + 1).otherwise(searched).alias("author_position"),
-        (1 / F.col("team_size")).alias("credit"),
+    places = F.sequence(F.lit(1), F.array_size("authors")).alias("author_position")
+    # Sorted by name and place, a name's repeats follow its first occurrence.
+    entries = F.sort_array(F.arrays_zip(F.col("authors").alias("author"), places))
+    is_repeat = F.get("entries", F.col("index") - 1)["author"].eqNullSafe(F.col("entry.author"))
+    return (
+        papers.withColumns({"entries": entries, "team_size": F.array_size(byline())})
+        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
+        .where(has_text("entry.author") & ~is_repeat)
+        .select("paper_id", "entry.*", (1 / F.col("team_size")).alias("credit"))
     )
 
 

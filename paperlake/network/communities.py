@@ -107,21 +107,22 @@ def _modularity(graph: Staged, total: int) -> float:
 
 
 def _best_merges(graph: Staged, total: int) -> Merges:
-    """Send each group to the neighbour whose link most exceeds what chance would give."""
+    """Send each group to the neighbour whose link most exceeds chance, or else to itself."""
     is_loop = F.col("left") == F.col("right")
-    links = graph.rows.where(~is_loop)
+    links = graph.rows
     for end, other in (("left", "right"), ("right", "left")):
         volumes = graph.rows.where(is_loop).select(end, F.col("volume").alias(f"{end}_volume"))
         links = HotKeys.find(graph.rows, [end], graph.row_count).join(links, volumes, [other])
     by_chance = F.col("left_volume").cast("double") * F.col("right_volume") / total
-    gain = F.col("weight") / _UNIT - by_chance
+    gain = F.when(is_loop, 0.0).otherwise(F.col("weight") / _UNIT - by_chance)
     choices = (
-        links.where(gain > 0)
+        links.where(is_loop | (gain > 0))
         .groupBy(F.col("left").alias("node"))
         .agg(F.max(F.struct(gain, "right"))["right"].alias("parent"))
     )
-    # Of two groups that choose each other, only the one with the greater name moves.
-    pairs = choices.groupBy(F.least("node", "parent"), F.greatest("node", "parent"))
-    moves = pairs.agg(F.max(F.struct("node", "parent")).alias("move"))
-    merges = _staged_merges(moves.select("move.*"))
+    # Of two groups that choose each other, the one with the lesser name stays.
+    lesser, greater = F.least("node", "parent"), F.greatest("node", "parent")
+    is_mutual = F.count("*").over(Window.partitionBy(lesser, greater)) == 2
+    parent = F.when(is_mutual, lesser).otherwise(F.col("parent"))
+    merges = _staged_merges(choices.withColumn("parent", parent))
     return merges.followed_by(merges)

@@ -87,7 +87,7 @@ def distances(papers: DataFrame, origin: str | None = None) -> DataFrame:
             .agg(F.min("author").alias("via"))
         )
         newcomers = (
-            network.rows.join(reached_papers, "paper_no")
+            network.with_papers(reached_papers)
             .select("author", F.lit(len(levels)).alias("distance"), "via")
             .union(Staged.union(levels[-2:]))
             .groupBy("author")

@@ -32,7 +32,10 @@ class Merges:
 
     @staticmethod
     def chain(passes: Sequence["Merges"]) -> "Merges":
-        """Where the nodes of the first pass end up. Late passes are small, so they join first."""
+        """Where the nodes of the first pass end up. Late passes are small, so they join first.
+
+        A pass must list every node that a later one does, if only as its own parent.
+        """
         final = passes[-1]
         for earlier in reversed(passes[:-1]):
             final = earlier.followed_by(final)

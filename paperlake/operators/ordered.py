@@ -64,7 +64,11 @@ def with_running(
     row_count: int | None = None,
     **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates. Keys must not be null, and `order` must tell a key's rows apart."""
+    """Add running aggregates, such as `earlier=before("sum", F.col("size"))`.
+
+    Keys must not be null, and `order` must tell a key's rows apart. A known `row_count` spares
+    few rows the search for hot keys.
+    """
     hot = HotKeys.find(rows, keys, row_count)
     if not hot:
         return rows.withColumns({n: c.over(c.value, keys, order) for n, c in columns.items()})

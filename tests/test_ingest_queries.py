@@ -3,9 +3,9 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 
-from tests import plain
+from tests import plain, samples
 from tests.plain import FIELDS, pick
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_capture
 
 END = datetime(2024, 3, 1)
 RUN_ENDS = (datetime(2024, 1, 21), datetime(2024, 2, 10), END)
@@ -61,6 +61,14 @@ def test_ingest_run(capture):
     assert_same_rows(capture.result("ingest_run"), expected)
 
 
+def test_ingest_run_shows_what_a_failed_gate_withholds(spark, tmp_path):
+    body = samples.page_body([samples.record()] * 2)
+    pages = [{"page_no": 1, "run_no": 1, "fetched_at": samples.START, "body": body}]
+    result = write_capture(spark, tmp_path, {"feed_pages": pages}).result("ingest_run")
+    assert {row["pos"]: row["destination"] for row in result} == {1: "withheld", 2: "quarantine"}
+    assert {row["mark_after"] for row in result} == {plain.DEFAULT_MARK}
+
+
 def test_ingest_incremental_runs(capture):
     mark, expected = plain.DEFAULT_MARK, []
     for end in RUN_ENDS:

@@ -135,6 +135,18 @@ def test_communities_see_past_a_shared_author_and_ignore_partitioning(spark):
     assert_same_rows(rows_of(communities(papers.repartition(7))), found)
 
 
+def test_no_two_communities_would_be_much_better_as_one(spark, sample):
+    teams = [team + ["hub"] * (number % 3 == 0) for number, team in enumerate(teams_of(sample))]
+    found = communities(papers_by(spark, teams), least_gain=0)
+    community = {row["author"]: row["community"] for row in rows_of(found)}
+    neighbouring = {(community[team[0]], community[author]) for team in teams for author in team}
+    merged = (
+        {author: kept if name == gone else name for author, name in community.items()}
+        for kept, gone in neighbouring
+    )
+    assert max(modularity(teams, other) for other in merged) < modularity(teams, community) + 0.002
+
+
 def test_name_variants(capture):
     papers = Counter(author for team in teams_of(capture) for author in team)
     spellings = defaultdict(list)
