@@ -8,67 +8,118 @@ from paperlake.sources.capture import Capture, stored_papers
 
 
 def category_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each category a monthly series without gaps, with share, growth and running total."""
+    """Prepare each main category's monthly volume for charting.
+
+    One row per category and month, from its first paper to the last month of all and with zeros
+    filled in: its share of the month, its growth over a month and a year, and its running total.
+    """
     return categories.growth(stored_papers(spark, folder))
 
 
 def top_categories_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the five leading categories of each month, and show how they moved."""
+    """Make a monthly league table of main categories.
+
+    One row per month and category ranked fifth or better, ties sharing a rank, with its rank in the
+    calendar month before.
+    """
     return categories.monthly_leaders(stored_papers(spark, folder))
 
 
 def cross_listing_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure which categories are listed together, and how much more often than by chance."""
+    """Map which fields overlap, by the papers that are listed in both.
+
+    One row per pair of categories with a common paper: their number, the Jaccard index, and the
+    lift over what independent listing would give.
+    """
     return categories.cross_listings(stored_papers(spark, folder))
 
 
 def daily_submission_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """Set daily submissions against their four-week average, and flag deadline rushes."""
+    """Mark the days on which far more papers were submitted than usual.
+
+    One row per day with papers, beside the mean of the 28 days before. A spike is more than twice
+    that. The first 28 days have no baseline.
+    """
     return categories.daily_spikes(stored_papers(spark, folder))
 
 
 def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Summarise every author: output, active span and main field."""
+    """Give each author name the figures for a profile page.
+
+    One row per name as written: papers in all, as first author and alone, the first and last
+    submission, and the commonest main category.
+    """
     return authors.profiles(stored_papers(spark, folder))
 
 
 def top_authors_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ten most productive authors of each category."""
+    """Name who publishes most in each main category.
+
+    Up to ten rows per category, by number of papers and then by name. `credit` counts a paper as
+    one divided by its authors.
+    """
     return authors.most_productive(stored_papers(spark, folder))
 
 
 def author_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many of each quarter's first-time authors publish again in later quarters."""
+    """Follow newcomers to see how many of them keep publishing.
+
+    One row per quarter of first papers and number of quarters since, with the cohort's size and the
+    number and share of it that had a paper then.
+    """
     return authors.cohort_retention(stored_papers(spark, folder))
 
 
 def team_size_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the size of author teams across categories and years."""
+    """Show where and when papers came to have more authors.
+
+    One row per main category and year, over dated papers with authors: the mean, exact median and
+    greatest team size, and the share written alone.
+    """
     return authors.team_sizes(stored_papers(spark, folder))
 
 
 def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Map names that differ only in case, accents or spacing to one preferred spelling."""
+    """Build the lookup that merges spellings of a name in author reports.
+
+    One row per spelling that equals another but for case, accents and spacing, with the one of them
+    that is on most papers as `preferred_name`.
+    """
     return authors.name_variants(stored_papers(spark, folder))
 
 
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Find all stored papers that mention each followed phrase, and say where."""
+    """Run the followed phrases against silver instead of the feed.
+
+    One row per phrase and paper that contains it, ignoring case, with a flag for each of title,
+    summary, authors and categories.
+    """
     return text.find_phrases(stored_papers(spark, folder), _phrases(spark, folder))
 
 
 def phrase_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Track month by month what share of papers mention each followed phrase."""
+    """Show whether interest in each followed phrase is rising or falling.
+
+    One row per phrase and month with dated papers, with the number and share of them that mention
+    it, zero included.
+    """
     return text.mention_shares(stored_papers(spark, folder), _phrases(spark, folder))
 
 
 def rising_title_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each quarter's emerging terms: the title words that gained most ground."""
+    """Suggest phrases to follow from the words that are spreading in titles.
+
+    Up to twenty rows per quarter: the words whose share of papers rose most against the quarter
+    before.
+    """
     return text.rising_words(stored_papers(spark, folder))
 
 
 def paper_search_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the twenty stored papers most relevant to each followed phrase."""
+    """Give each followed phrase a reading list, ranked by BM25 over title and summary.
+
+    Up to twenty rows per phrase. A paper needs only some of the phrase's words, in any order.
+    """
     return text.rank_papers(stored_papers(spark, folder), _phrases(spark, folder))
 
 

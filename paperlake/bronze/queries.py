@@ -10,23 +10,38 @@ from paperlake.sources.capture import Capture
 
 
 def bronze_json_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Read multi-line JSON files under the declared schema, and set unreadable ones aside."""
+    """Load JSON array files from another producer, quarantining those that don't parse.
+
+    One row per object, placed by `file_no` and `pos`. Only the seven declared fields are read, and
+    a list field that holds no list is null.
+    """
     parsed = upkeep.take_in(Lake.scratch(spark), _files_to_parse(spark, folder))
     return file_records(parsed).select("file_no", "pos", *RECORD_FIELDS)
 
 
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which keys and value types occur in bronze, also those that the schema drops."""
+    """Warn of producers whose JSON no longer fits the declared schema.
+
+    One row per key and JSON type in the readable files: how many records and files have it, when it
+    first landed, and whether it is 'ok', an 'unknown_field' or of the 'wrong_type'.
+    """
     return upkeep.schema_drift(_files_to_parse(spark, folder))
 
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the small bronze files as an archive by landing day, and account for all of them."""
+    """Pack the bronze files into Parquet by landing day, and prove that nothing was lost.
+
+    One row per day: the files and bytes that went in, how many were unreadable or empty, and the
+    records and distinct ids that the archive gives back.
+    """
     return upkeep.compact(Lake.scratch(spark), _files_to_parse(spark, folder))
 
 
 def bronze_repeated_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Find bronze files that were sent again under another name, and how much later."""
+    """Catch producers that send a file again under another name.
+
+    One row per repeat, with the first file of the same content and the seconds between the two.
+    """
     return upkeep.repeated_files(Capture(spark, folder).read("bronze_files"))
 
 

@@ -27,19 +27,29 @@ LATEST_PAPERS = """
 
 
 def gold_category_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the gold table of papers per month and main category."""
+    """Publish `category_trends`, the monthly output of each main category.
+
+    One row per month and category, by month and then the busiest first. Undated papers count under
+    a null month, and papers without a main category don't count.
+    """
     trends = tables.category_trends(with_derived(Capture(spark, folder).read("stored_papers")))
     return tables.in_display_order(Lake.scratch(spark).table(CATEGORY_TRENDS).overwrite(trends))
 
 
 def gold_papers_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the flat gold table of papers that dashboards read."""
+    """Publish `papers_enriched`, a list-free copy of silver for BI tools.
+
+    One row per stored paper, with its authors and categories as text and its time and month.
+    """
     enriched = tables.papers_enriched(with_derived(Capture(spark, folder).read("stored_papers")))
     return Lake.scratch(spark).table(PAPERS_ENRICHED).overwrite(enriched)
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh gold before and after bronze is merged into silver, and show the rows written."""
+    """Run the gold job twice, before and after the waiting bronze is merged into silver.
+
+    One row per refresh and gold table, with the row count from that table's commit record.
+    """
     capture, lake = Capture(spark, folder), Lake.scratch(spark)
     silver = SilverTable.of(lake)
     silver.adopt(capture.read("stored_papers"))
@@ -56,20 +66,32 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_trends_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the trends current batch by batch, and show which groups each batch changed."""
+    """Maintain the trends from what each bronze batch changes, without rebuilding them.
+
+    One row per batch and group whose count moved, with the net change and the count afterwards. A
+    revised paper leaves its old group, and a group that reaches zero is deleted.
+    """
     read, trends = Capture(spark, folder).read, live_trends(Lake.scratch(spark))
     return update_trends(trends, read("bronze_records"), read("stored_papers"))
 
 
 def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the stored papers as a star, and join it back together."""
+    """Publish silver as a star schema, and show that its tables join back without loss.
+
+    One row per paper and author, with the author's place and equal share of the credit. A paper
+    without authors has one row. Surrogate keys change with every build.
+    """
     star = Star.of(Lake.scratch(spark))
     star.build(Capture(spark, folder).read("stored_papers"))
     return star.joined()
 
 
 def gold_sql_latest_papers(spark: SparkSession, folder: str, per_category: int = 10) -> DataFrame:
-    """Register silver and gold, and ask them in SQL for the newest papers of each category."""
+    """Ask the lake in plain SQL for the newest papers of every main category.
+
+    Silver and `papers_enriched` are registered by name first. Up to `per_category` dated papers per
+    category, the lesser paper id winning a tie.
+    """
     lake = Lake.scratch(spark)
     silver = SilverTable.of(lake)
     silver.adopt(Capture(spark, folder).read("stored_papers"))
@@ -78,6 +100,10 @@ def gold_sql_latest_papers(spark: SparkSession, folder: str, per_category: int =
 
 
 def subject_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the gold summary of papers and authors by year, subject and category."""
+    """Publish the counts behind a drill-down from all papers to subject and category.
+
+    One row per group and subtotal, for each year and for all years, where a null key means 'all'.
+    Authors are counted exactly and once per group, so their counts don't add up.
+    """
     summary = subject_summary(Capture(spark, folder).read("stored_papers"))
     return Lake.scratch(spark).table(SUBJECT_SUMMARY).overwrite(summary)

@@ -23,7 +23,12 @@ RUN_ENDS = (datetime(2024, 1, 21), datetime(2024, 2, 10), datetime(2024, 3, 1))
 def ingest_run(
     spark: SparkSession, folder: str, phrase: str = DEFAULT_PHRASE, end: datetime = RUN_ENDS[-1]
 ) -> DataFrame:
-    """Ingest a phrase's window from feed pages, and show where each record of the batch went."""
+    """Bring one phrase up to date from captured pages, and trace every record of the batch.
+
+    The run has no cap and starts at the phrase's stored mark. A record's `destination` is
+    'quarantine' if it broke a rule, 'withheld' if the gate stopped its batch, else 'bronze'.
+    `mark_after` is where the next run will start.
+    """
     capture, lake = Capture(spark, folder), Lake.scratch(spark)
     lake.marks.adopt(capture.read("stored_marks"), phrase)
     feed = _page_records(capture)
@@ -48,7 +53,11 @@ def ingest_incremental_runs(
     phrase: str = DEFAULT_PHRASE,
     ends: tuple[datetime, ...] = RUN_ENDS,
 ) -> DataFrame:
-    """Run consecutive ingestions that hand the mark on through storage, and show their log."""
+    """Show that successive runs share nothing but the stored mark.
+
+    The first run starts at the default mark, and each later one reads the mark's minute again. One
+    row per run, with its mark before and after and the records that it read, rejected and landed.
+    """
     requests = [RunRequest(phrase, end, max_results=None, take_undated=False) for end in ends]
     return _run_in_turn(Capture(spark, folder), requests)
 
@@ -59,7 +68,11 @@ def ingest_capped_runs(
     phrase: str = DEFAULT_PHRASE,
     ends: tuple[datetime, ...] = RUN_ENDS,
 ) -> DataFrame:
-    """Run consecutive ingestions under the default cap, and show how far the mark falls behind."""
+    """Show how far the default cap lets the mark fall behind a busy feed.
+
+    Each run takes the whole minute of its mark and the hundred oldest records after it. One row per
+    run, with `behind_seconds` from its new mark to the end of its window.
+    """
     requests = [RunRequest(phrase, end, take_undated=False, drain_mark_minute=True) for end in ends]
     runs = _run_in_turn(Capture(spark, folder), requests)
     return runs.withColumn("behind_seconds", seconds_between("mark_after", "run_end"))
@@ -68,7 +81,11 @@ def ingest_capped_runs(
 def ingest_restart_after_stop(
     spark: SparkSession, folder: str, phrase: str = "velorian lattice", end: datetime = RUN_ENDS[-1]
 ) -> DataFrame:
-    """Repeat a run that published but never stored its mark, and show what bronze then holds."""
+    """Recover from a stop at the worst moment: after publishing, before the mark is stored.
+
+    The second attempt has the same run id, so it replaces the first one's batch. One row per record
+    that bronze holds in the end, with the mark that the restart found and the one it left.
+    """
     capture, lake = Capture(spark, folder), Lake.scratch(spark)
     lake.marks.adopt(capture.read("stored_marks"), phrase)
     feed = capture.read("feed_records")
@@ -83,24 +100,40 @@ def ingest_restart_after_stop(
 
 
 def ingest_delivered_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every run's delivered batch under its own cap and limit, and show the ledger."""
+    """Replay the whole schedule at once, as after an outage or for a backfill.
+
+    Every listed run has its own cap and limit, and a failed gate stops no other run. One ledger row
+    per run: its status, the rows that it sent to quarantine and bronze, and the mark it reached.
+    """
     capture = Capture(spark, folder)
     runs = Runs.of(capture.read("ingest_runs"))
     return deliveries.ingest_deliveries(Lake.scratch(spark), capture.read("feed_records"), runs)
 
 
 def feed_page_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the entries of readable feed pages into records."""
+    """Extract the papers from the feed's XML responses.
+
+    One row per entry, placed by `page_no` and `pos`, unchecked and with repeats. A page that is not
+    a well-formed feed gives no rows at all.
+    """
     return _page_records(Capture(spark, folder)).select("page_no", "pos", "run_no", *RECORD_FIELDS)
 
 
 def feed_page_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell broken, empty and twice-captured pages apart, and quarantine the broken ones."""
+    """Check that the fetcher got real answers, and keep the bodies of those that weren't.
+
+    One row per page: 'ok', 'empty' or 'unreadable', its number of entries, and the first page of
+    the same run with the same body if it is a repeat.
+    """
     return audit_pages(Lake.scratch(spark), Capture(spark, folder).read("feed_pages", spread=True))
 
 
 def feed_batch_assembly(spark: SparkSession, folder: str) -> DataFrame:
-    """Join each run's pages into one numbered batch, cut at the run's cap."""
+    """Rebuild from its pages the ordered batch that each listed run received.
+
+    One row per entry within the run's cap, with an `ordinal` that counts on across pages. A broken
+    or short page doesn't end the batch.
+    """
     capture = Capture(spark, folder)
     shown = ["page_no", "pos", "id", "published"]
     records = _page_records(capture).select("run_no", *shown)
@@ -109,19 +142,31 @@ def feed_batch_assembly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_backlog_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan each run from the stored mark: window, search text, batch name and backlog."""
+    """Work out what each listed run would ask of the feed, and how much would come back.
+
+    One row per run, planned from its phrase's stored mark and ignoring the cap: the window, the
+    search text, the batch name, and the records and pages that are waiting.
+    """
     read = Capture(spark, folder).read
     return window.plan_runs(read("feed_records"), read("ingest_runs"), read("stored_marks"))
 
 
 def window_scan_capped(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch each phrase's next batch: its oldest records since the mark, up to the default cap."""
+    """Preview the next capped batch of every followed phrase.
+
+    Up to a hundred rows per phrase: the oldest dated records that mention it, from its mark to the
+    date of its latest run. Faults and repeats are still among them.
+    """
     read = Capture(spark, folder).read
     return window.next_batches(read("feed_records"), read("ingest_runs"), read("stored_marks"))
 
 
 def required_field_check(spark: SparkSession, folder: str) -> DataFrame:
-    """List the required fields that each delivered record lacks."""
+    """Name the blanks that would get a delivered record rejected.
+
+    One row per record, with the blank ones of id, title, authors and published and their number.
+    Any Unicode white space counts as blank, and a list with an element never does.
+    """
     missing_count = sum((~is_filled(name)).cast("int") for name in REQUIRED_FIELDS)
     records = Capture(spark, folder).read("feed_records")
     return records.select(
@@ -130,25 +175,41 @@ def required_field_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def published_date_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Say whether each delivered record's date text is valid, and parse it."""
+    """Read every delivered submission date, without letting a bad one stop the job.
+
+    One row per record, with the text, whether it names a real time in the feed's format, and that
+    time in UTC.
+    """
     records = Capture(spark, folder).read("feed_records").withColumn("published_ts", published_ts())
     is_valid = F.isnotnull("published_ts").alias("is_valid")
     return records.select("record_no", "published", is_valid, "published_ts")
 
 
 def quality_report_and_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each run's totals and reasons for rejection, with the gate's verdict."""
+    """Tell for every listed run how dirty its delivery was, and whether the gate lets it pass.
+
+    One row per run, over its uncapped records, each counted under the first rule that it breaks. An
+    empty run has no rate and passes. Nothing is written.
+    """
     reports = _run_reports(Capture(spark, folder))
     return reports.select("run_no", *quality.REPORT_COUNTS, "rejection_rate", "passed")
 
 
 def gate_limit_trial(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what each of several rejection limits would have stopped, to choose one per phrase."""
+    """Help to choose a phrase's rejection limit by trying several on its past runs.
+
+    One row per phrase and limit, with the runs that would have failed and the clean records that
+    would have been withheld with them.
+    """
     return quality.try_limits(_run_reports(Capture(spark, folder)))
 
 
 def quarantine_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each run's rejects to quarantine with the first rule they break, and read them back."""
+    """Keep what the checks turn away, in one named JSON batch per listed run.
+
+    One row per rejected record as it is read back, with its batch's name and the first rule that it
+    broke. No cap applies, and a run without rejects gets no batch.
+    """
     lake = Lake.scratch(spark)
     deliveries.quarantine_rejects(lake, *_checked_deliveries(Capture(spark, folder)))
     rejects, name = lake.rejected.read(), F.col("batch").alias("quarantine_name")
@@ -156,25 +217,41 @@ def quarantine_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each run's clean records as a named bronze batch, and read them back."""
+    """Land what passes the checks, in one named JSON batch per listed run.
+
+    One row per clean record as it is read back, with its batch's name. Neither cap nor gate
+    applies. Null, empty text and empty lists all come back as they were.
+    """
     lake = Lake.scratch(spark)
     deliveries.publish_clean(lake, *_checked_deliveries(Capture(spark, folder)))
     return lake.bronze.read().select("run_no", F.col("batch").alias("bronze_name"), *RECORD_FIELDS)
 
 
 def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Find which faulty records the feed also delivered in good shape, and which are still owed."""
+    """Sort faulty records into those that no longer matter and those still to be fetched.
+
+    One row per faulty record, with the first sound delivery of its id. Its status is 'recovered' if
+    that came in a later run, 'already_had' if not later, 'outstanding' if never, or 'no_id'.
+    """
     return quarantine.trace_recovery(Capture(spark, folder).read("feed_records"))
 
 
 def quarantine_date_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair records whose only fault is an unusual date format, and release them to bronze."""
+    """Rescue records whose only fault is a date in another ISO form.
+
+    One row per such attempt. Dates without a time, or with a fraction or an offset, are rewritten
+    in UTC and `released` to bronze. Those that name no real time stay in quarantine.
+    """
     records = Capture(spark, folder).read("feed_records")
     return quarantine.repair_dates(Lake.scratch(spark), records, "date_repair")
 
 
 def quarantine_review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw a fair, repeatable sample of each kind of faulty record for a person to read."""
+    """Pick a handful of faulty records per rejection reason, for someone to look at.
+
+    Up to 25 rows per reason, with the number of all its records. Every record has the same chance,
+    and the same input gives the same picks.
+    """
     return quarantine.sample_faults(Capture(spark, folder).read("feed_records"))
 
 

@@ -10,25 +10,45 @@ from paperlake.sources.capture import stored_papers
 
 
 def primary_category_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn the main category from text, so that papers without one need not drop out of trends."""
+    """Propose a main category from title and summary, above all for papers that lack one.
+
+    The model learns from labelled papers before July 2023. One row for each other paper, with its
+    own category, the predicted one and the model's confidence.
+    """
     return predict_main_category(stored_papers(spark, folder, spread=True))
 
 
 def cross_list_suggestion(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest three further categories in which each recent paper should be listed."""
+    """Propose to moderators where else a paper would find readers.
+
+    The model learns from the text and main category of papers before July 2023. Three ranked rows
+    for each later paper with a main category, saying whether it is listed there already.
+    """
     return suggest_cross_lists(stored_papers(spark, folder, spread=True))
 
 
 def paper_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Discover research topics from the papers' text alone, and assign each paper to one."""
+    """Sort papers into up to thirty topics that owe nothing to their categories.
+
+    One row per paper, with its topic's number, size and five most telling words. A paper without
+    words has no topic.
+    """
     return find_topics(stored_papers(spark, folder, spread=True))
 
 
 def category_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast each category's monthly papers a quarter ahead, next to what came."""
+    """Back-test a three-month forecast of each main category's volume.
+
+    The model learns from January 2021 to September 2023. One row per category and month of the
+    quarter after, with the forecast and the true count.
+    """
     return forecast_volumes(stored_papers(spark, folder))
 
 
 def related_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer up to five related papers for each paper, by the words they share."""
+    """Fill the 'see also' box of every paper.
+
+    Up to five ranked rows per paper, with the exact cosine of the two papers' TF-IDF vectors. The
+    search is approximate and may miss a better neighbour.
+    """
     return related(stored_papers(spark, folder))

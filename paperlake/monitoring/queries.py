@@ -10,45 +10,77 @@ from paperlake.sources.capture import Capture
 
 
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every field in every run, to spot a feed that starts sending empty or odd values."""
+    """Give each run a fingerprint of its fields, in which a change of the feed stands out.
+
+    One row per run and field: the records, the null, blank and distinct values, and the greatest
+    length in characters or list elements.
+    """
     return feed.profile_fields(Capture(spark, folder).read("feed_records"))
 
 
 def reread_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how much of each run was new, and how much had been read before."""
+    """Show how much of each run's fetching was wasted on what earlier runs had brought.
+
+    One row per run, with its distinct ids split into new papers, new versions of known papers and
+    ids read before.
+    """
     return feed.run_overlap(Capture(spark, folder).read("feed_records"))
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
-    """List the records that arrived behind the mark, which a strictly incremental load misses."""
+    """Find the papers that would be lost by trusting the mark alone.
+
+    One row per record that is older than the minute which its phrase's earlier runs had reached,
+    with how far behind it is and whether any earlier run had its id.
+    """
     read = Capture(spark, folder).read
     return feed.behind_the_mark(read("feed_records"), Runs.of(read("ingest_runs")))
 
 
 def mark_stall_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the busiest submission minutes, where a capped run could stay forever."""
+    """Warn of minutes so crowded that a capped run could never get past them.
+
+    The ten minutes with most distinct ids for each followed phrase. One that fills the default cap
+    `stalls`.
+    """
     read = Capture(spark, folder).read
     return feed.busiest_minutes(read("feed_records"), followed_phrases(read("ingest_runs")))
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile feed, bronze and silver, to find papers that never landed or are out of date."""
+    """Account for every paper across feed, bronze and silver.
+
+    One row per paper id in any of them, with its rows and highest version on each side, and the
+    status 'current', 'stale', 'not_landed' or 'lake_only'.
+    """
     read = Capture(spark, folder).read
     return layers.reconcile(read("feed_records"), read("bronze_records"), read("stored_papers"))
 
 
 def silver_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the stored papers that break what gold relies on, by the batch that wrote them."""
+    """Trace flaws in silver back to the batches that wrote them.
+
+    One row per batch and expectation, with the rows that break it and one of their papers as an
+    example.
+    """
     return layers.audit_silver(Capture(spark, folder).read("stored_papers"))
 
 
 def resubmitted_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """Find papers submitted again under a new id, which the trends count twice."""
+    """Find the duplicates that a merge by id can't see.
+
+    One row per dated paper that shares an author and, but for case and spacing, its title with an
+    earlier one, with the earliest such paper and the days between them.
+    """
     return layers.resubmissions(Capture(spark, folder).read("stored_papers"))
 
 
 def approx_unique_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """Store daily sketches, and estimate from them distinct papers and authors per category."""
+    """Count distinct papers and authors over any days without reading the feed again.
+
+    A sketch per category and day of fetching is stored. One row for each, and one per category with
+    a null day, merged from the sketches alone. Estimates are off by about 1%.
+    """
     records = Capture(spark, folder).read("feed_records")
     table = Lake.scratch(spark).table(sketches.DAILY_SKETCHES)
     days = table.overwrite(sketches.daily_sketches(records))
@@ -56,10 +88,18 @@ def approx_unique_papers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how long papers take to be delivered, to choose how far back a window reaches."""
+    """Size the overlap of ingestion windows by how late the feed delivers.
+
+    One row per main category, null included, with estimates of the median, 90th and 99th percentile
+    of the seconds from submission to fetch, and their exact maximum.
+    """
     return sketches.arrival_lag(Capture(spark, folder).read("feed_records"))
 
 
 def approx_frequent_authors(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the few names that flood the feed, without keeping a count for every author."""
+    """Spot names that dominate the feed, in memory that doesn't grow with the authors.
+
+    One row per author with about 0.04% or more of all signatures, with an estimate of their own
+    that is off by at most 0.01% of the total.
+    """
     return sketches.frequent_authors(Capture(spark, folder).read("feed_records"))

@@ -10,30 +10,54 @@ from paperlake.sources.capture import stored_papers
 
 
 def coauthor_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find lasting collaborations: pairs of authors with several joint papers."""
+    """List the authors who have written together more than once.
+
+    One row per pair, with their joint papers, the first and last of them, and a `strength` to which
+    a paper adds less the more authors it has.
+    """
     return links.lasting_pairs(stored_papers(spark, folder))
 
 
 def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the co-author network into its connected groups."""
+    """Show how fragmented the network of co-authors is.
+
+    One row per author, with the least name and the number of all the authors that chains of joint
+    papers connect them to.
+    """
     return links.components(stored_papers(spark, folder))
 
 
 def author_influence(spark: SparkSession, folder: str) -> DataFrame:
-    """Score authors by their centrality in the co-author network."""
+    """Rank authors by whom they write with, not just by how much.
+
+    One row per author, with their papers and a PageRank score that is within 1% of the exact one.
+    Scores average 1.
+    """
     return influence(stored_papers(spark, folder))
 
 
 def collaboration_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every author's number of co-author steps from the most prolific author."""
+    """Measure how small the world of authors is, from the one with most papers.
+
+    One row per author, with the fewest joint papers that lead there and the co-author `via` whom
+    they do. Both are null if none do.
+    """
     return links.distances(stored_papers(spark, folder))
 
 
 def research_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Group authors into communities that publish mostly among themselves."""
+    """Find the circles of authors who mostly write with each other.
+
+    One row per author, with their community's least name and size. The same papers always give the
+    same communities.
+    """
     return communities(stored_papers(spark, folder))
 
 
 def author_disambiguation(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve names to persons: join initials and variant spellings, and keep namesakes apart."""
+    """Tell who is behind each name on a paper, so that counts can be by person.
+
+    One row per paper and author, with an id for the person, their usual name and their number of
+    signatures. Initials and spellings are joined, and namesakes kept apart.
+    """
     return resolve_persons(stored_papers(spark, folder))

@@ -10,7 +10,11 @@ from paperlake.sources.capture import Capture
 
 
 def feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Take feed pages through checks and bronze into silver and gold, and show the trends."""
+    """Take captured pages through every layer, on top of the stored papers.
+
+    Each listed run is capped, checked and gated on its own, and in silver the later run wins. The
+    result is `category_trends` afterwards.
+    """
     read, lake = Capture(spark, folder).read, Lake.scratch(spark)
     SilverTable.of(lake).adopt(read("stored_papers"))
     run_all_layers(lake, read("feed_pages", spread=True), read("ingest_runs"))

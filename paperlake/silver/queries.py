@@ -14,18 +14,30 @@ from paperlake.sources.capture import Capture
 
 
 def silver_derive_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive silver's key, time, month and joined lists for every bronze row."""
+    """Show the columns that silver adds to a bronze row.
+
+    One row per bronze row, repeats included: the paper id, the parsed time and its month, the lists
+    as text, and the load time. A bad id or date gives an empty or null value and no error.
+    """
     rows = with_derived(Capture(spark, folder).read("bronze_records"))
     return rows.select("row_no", "batch_id", paper_id().alias("paper_id"), *DERIVED_COLUMNS)
 
 
 def silver_batch_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    """Reduce each bronze batch to one row per paper, its highest version."""
+    """Choose the row that each batch offers to the merge for each paper.
+
+    One row per batch and paper: the highest version, then the last to arrive, with the number of
+    distinct rows that it was chosen from. Rows whose id names no paper are left out.
+    """
     return changes.dedupe_report(Capture(spark, folder).read("bronze_records"))
 
 
 def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert all waiting bronze rows in one commit, and say what it did to each paper."""
+    """Apply all waiting bronze to the stored papers in a single commit.
+
+    One row per paper afterwards, marked 'inserted', 'updated' or 'kept'. The latest batch replaces
+    a paper whole, even with an older version. Rows without a paper id go to quarantine.
+    """
     silver, waiting = _stored_and_waiting(spark, folder)
     commit = silver.merge(waiting, "waiting")
     merged = silver.table.read_with_actions(commit.commit_no)
@@ -33,7 +45,11 @@ def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_merge_newest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the waiting bronze rows so that a late, older version never replaces a newer one."""
+    """Apply all waiting bronze under the rule that no paper's version may go down.
+
+    One row per paper afterwards, with its version and whether its `origin` is 'stored' or 'bronze'.
+    Between equal versions the later delivery wins.
+    """
     silver, waiting = _stored_and_waiting(spark, folder, Precedence.NEWEST_VERSION)
     silver.merge(waiting, "waiting")
     origin = F.col("arrival.source").alias("origin")
@@ -41,14 +57,22 @@ def silver_merge_newest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_commit_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a new silver table batch by batch, and show its history."""
+    """Build silver from nothing with one commit per bronze batch, and show the audit trail.
+
+    One row per commit: its operation and time, the rows that came in, lacked a key, were inserted
+    and were updated, and the table's size afterwards.
+    """
     silver = SilverTable.of(Lake.scratch(spark))
     silver.merge_batches(from_bronze_rows(Capture(spark, folder).read("bronze_records")))
     return silver.history()
 
 
 def silver_rollback(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the waiting batches, the newest in a commit of its own, and then undo that commit."""
+    """Take back the newest bronze batch after it was merged.
+
+    That batch gets a commit of its own, and the state before it is restored without reading bronze
+    again. One row per paper of the restored table.
+    """
     silver, waiting = _stored_and_waiting(spark, folder)
     (newest,) = waiting.agg(F.max("batch_id")).first()
     if newest is not None:
@@ -59,25 +83,41 @@ def silver_rollback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what each batch really changes, field by field, and flag versions that go backwards."""
+    """Tell downstream systems which papers each batch really changes.
+
+    One row per batch and paper that is new or differs from its state before, with the names of the
+    changed fields and whether the version went down. An identical redelivery gives no row.
+    """
     read = Capture(spark, folder).read
     return changes.change_feed(read("bronze_records"), read("stored_papers"))
 
 
 def silver_category_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the papers that merges move between main categories, which rewrites past trends."""
+    """Explain shifts in past trends by the papers that merges reclassify.
+
+    One row per old and new main category, either of which may be null, with the moves, the distinct
+    papers, and the moves that came with a lower version.
+    """
     read = Capture(spark, folder).read
     return changes.reclassifications(read("bronze_records"), read("stored_papers"))
 
 
 def paper_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store which version of each paper was the latest arrival, from when to when."""
+    """Store the versions that silver forgets, as a slowly changing dimension.
+
+    One row per paper and unbroken stretch of deliveries of one version, valid from its first
+    landing until the next stretch starts. A version that comes back starts a new one.
+    """
     periods = changes.version_periods(Capture(spark, folder).read("bronze_records"))
     return Lake.scratch(spark).table("paper_versions").overwrite(periods)
 
 
 def approx_known_paper_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell certain inserts from possible updates, by a stored summary of silver's keys."""
+    """Screen waiting papers against a small stored filter of silver's keys.
+
+    One row per paper in bronze. If `maybe_stored` is false the paper is certainly new, and about
+    one new paper in a thousand is taken for a known one.
+    """
     read, key_filter = Capture(spark, folder).read, Lake.scratch(spark).table(KEY_FILTER)
     build_key_filter(key_filter, read("stored_papers"))
     bronze_rows = F.count_distinct("row_no").alias("bronze_rows")

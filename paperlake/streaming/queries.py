@@ -19,7 +19,11 @@ from paperlake.streaming.validation import validate_pages
 
 
 def silver_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the bronze JSON files into a silver table that doesn't exist yet."""
+    """Create silver from a stream of bronze JSON files.
+
+    One row per paper of the final table. The file that landed last wins, and within a file the
+    highest version. Unreadable files and records without a paper id go to quarantine.
+    """
     lake = Lake.scratch(spark)
     silver = SilverTable.of(lake)
     load_files(lake, Capture(spark, folder).stream("bronze_files", spread=True), silver)
@@ -27,7 +31,11 @@ def silver_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the waiting bronze rows into a silver table that holds the stored papers."""
+    """Catch an existing silver table up with the stream of bronze rows.
+
+    One row per paper of the final table. The latest batch replaces a paper whole, and papers that
+    bronze doesn't touch keep their load time.
+    """
     capture, lake = Capture(spark, folder), Lake.scratch(spark)
     table = lake.path("tables", SILVER)
     SilverTable.at(spark, table).adopt(capture.read("stored_papers"))
@@ -36,38 +44,63 @@ def silver_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_feed_validation(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """Check feed pages as they arrive, catching duplicates across all pages of a run."""
+    """Route the records of arriving pages to bronze or quarantine, with no cap or gate.
+
+    One row per run, with its pages and its records by outcome. An id is a duplicate however long
+    ago the run first delivered it.
+    """
     pages = Capture(spark, folder).stream("feed_pages", spread=True)
     return validate_pages(lake or Lake.scratch(spark), pages).drop("rejected_count")
 
 
 def stream_category_trends(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """Keep monthly category counts live, moving a paper to its new group when it is revised."""
+    """Serve monthly category counts that are current after every increment of bronze.
+
+    One row per month and category that has papers. Each paper counts once, under its latest row,
+    however late or out of order that arrives.
+    """
     bronze = Capture(spark, folder).stream("bronze_records")
     return follow_trends(lake or Lake.scratch(spark), bronze).drop("unique_papers")
 
 
 def stream_paper_sightings(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """Keep a live register of every paper that the feed has delivered."""
+    """Remember for good when and how often the feed has sent each paper.
+
+    One row per paper id: its first and last fetch, the run of the first, the number of deliveries
+    and the highest version.
+    """
     feed = Capture(spark, folder).stream("feed_records")
     return track_sightings(lake or Lake.scratch(spark), feed)
 
 
 def stream_quality_windows(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """Watch the feed's fault rate over a sliding day, and alert when it passes the gate's limit."""
+    """Notice a deteriorating feed before a run fails its gate.
+
+    One row per 24 hours of fetch time, starting every six hours, with the share of records that
+    lack a field or a valid date and an `alert` above the default limit. Duplicates are no fault
+    here.
+    """
     feed = Capture(spark, folder).stream("feed_records")
     return watch_fault_rate(lake or Lake.scratch(spark), feed)
 
 
 def stream_landing_delay(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """See how soon each fetched record lands in bronze, and which miss a day's deadline."""
+    """Hold the lake to its promise that a fetched record is in bronze within a day.
+
+    One row per fetched record with an id: the first landing of that id in the 24 hours from the
+    fetch and the delay, or else that it was `missed`.
+    """
     capture = Capture(spark, folder)
     feed, bronze = capture.stream("feed_records"), capture.stream("bronze_records")
     return track_landings(lake or Lake.scratch(spark), feed, bronze)
 
 
 def stream_phrase_alerts(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """Alert once when a paper that is new to the lake mentions a followed phrase."""
+    """Tell the followers of a phrase about papers that silver has never held.
+
+    One row per phrase and paper, from the first bronze row that mentions it. Later versions and
+    restarts add none.
+    """
     capture = Capture(spark, folder)
     phrases = followed_phrases(capture.read("ingest_runs"))
     bronze, stored = capture.stream("bronze_records"), capture.read("stored_papers")
