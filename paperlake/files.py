@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def total_size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -29,5 +29,8 @@ BUCKET_ROWS = Setting("spark.paperlake.bucketRows", 1_000_000)
 # The input that one increment of a stream takes, for each core of the cluster.
 INCREMENT_BYTES = Setting("spark.paperlake.incrementBytes", 256 * 2**20)
 
+# A table of at most this size per core is dealt out to all cores ahead of costly work per row.
+SPREAD_BYTES = Setting("spark.paperlake.spreadBytes", 16 * 2**20)
+
 # The edges of a graph that a task holds in memory at a time.
 TASK_EDGES = Setting("spark.paperlake.taskEdges", 1_000_000)

@@ -5,6 +5,7 @@ written last, names the folders in force, so a reader sees all of a commit or no
 that stops half-way leaves the table as it was. One job writes to a table at a time.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -19,6 +20,8 @@ from paperlake.sinks.journal import Journal, now_text
 from paperlake.sinks.table_data import TableData
 from paperlake.workspace import materialize, stage_scope
 
+log = logging.getLogger(__name__)
+
 CREATE, MERGE, RESTORE = "create", "merge", "restore"
 
 # Staging a source's whole rows costs about as much as shuffling the keys of forty times as many.
@@ -188,6 +191,7 @@ class KeyedTable:
             increments={**state.increments, **taken},
         )
         self._journal.put(commit.commit_no, asdict(commit))
+        log.info("commit %d of %s: %s, %s", commit.commit_no, self.location, operation, metrics)
         return commit
 
     def _commit(self, commit_no: int | None = None) -> Commit:

@@ -1,4 +1,8 @@
-"""A catalog table at a fixed location that is replaced whole, with a record of each write."""
+"""A catalog table at a fixed location that is replaced whole, with a record of each write.
+
+The location has two data folders that are overwritten in turn. The catalog is pointed at the new
+rows only when they are complete, so readers keep the old ones meanwhile, and also after a crash.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -6,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paperlake import files
 from paperlake.sinks.journal import Journal, now_text
 from paperlake.workspace import measured
 
@@ -15,7 +18,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NamedTable:
-    """The rows lie in `data` below the location, and the commit records in `writes`."""
+    """An external Parquet table. Its commit records lie beside its data."""
 
     spark: SparkSession
     location: str
@@ -23,16 +26,20 @@ class NamedTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return it. Its rows are counted as they are written."""
-        commit_no = len(self._journal)
+        previous = self._journal.latest()
+        commit_no = previous["commit_no"] + 1 if previous else 0
         observed, observation = measured(rows)
-        observed.write.saveAsTable(self.name, "parquet", "overwrite", path=self._data)
+        observed.write.parquet(self._data(commit_no), mode="overwrite")
         commit = {
             "commit_no": commit_no,
             "rows_written": observation.get["row_count"],
             "committed_at": now_text(),
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.schema.simpleString(),
         }
         self._journal.put(commit_no, commit)
+        if previous and previous["schema"] != commit["schema"]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.register()
         log.info("replaced %s with %d rows", self.name, commit["rows_written"])
         return self.read()
 
@@ -50,20 +57,19 @@ class NamedTable:
         return self._journal.read("commit_no bigint, rows_written bigint, committed_at timestamp")
 
     def register(self) -> None:
-        """Make a table that an earlier session wrote known to a catalog that has forgotten it.
-
-        A table whose replacement broke off has no files. It stays unknown until it is written.
-        """
+        """Point the table's name at the latest commit, also in a catalog that has forgotten it."""
         commit = self._journal.latest()
-        if not commit or self.spark.catalog.tableExists(self.name):
+        if not commit:
             return
-        if files.count_matches(self.spark, f"{self._data}/*.parquet"):
-            schema = StructType.fromJson(commit["schema"])
-            self.spark.catalog.createTable(self.name, self._data, "parquet", schema)
+        data = self._data(commit["commit_no"])
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :data", args={"data": data})
+        else:
+            schema = StructType.fromDDL(commit["schema"])
+            self.spark.catalog.createTable(self.name, data, "parquet", schema)
 
-    @property
-    def _data(self) -> str:
-        return f"{self.location}/data"
+    def _data(self, commit_no: int) -> str:
+        return f"{self.location}/data_{commit_no % 2}"
 
     @property
     def _journal(self) -> Journal:

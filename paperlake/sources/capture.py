@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake import files
 from paperlake.schema import RECORD_SCHEMA
-from paperlake.settings import INCREMENT_BYTES
+from paperlake.settings import INCREMENT_BYTES, SPREAD_BYTES
 
 SCHEMAS = {
     "ingest_runs": (
@@ -40,7 +41,7 @@ class Capture:
     """Reads `<folder>/<table>.parquet` under the table's declared schema.
 
     Ask for `spread` ahead of costly work per row, such as parsing. A table that is too small to
-    give every core a part of its own is then dealt out to all of them. A larger one stays as is.
+    give every core a row group is then dealt out to all of them. A larger one is not shuffled.
     """
 
     spark: SparkSession
@@ -62,8 +63,9 @@ class Capture:
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = self.read(table).rdd.getNumPartitions() <= cores
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        if files.total_size(self.spark, self.location(table)) > cores * SPREAD_BYTES.of(self.spark):
+            return rows
+        return rows.repartition(cores, rows.columns[0])
 
 
 def stored_papers(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:

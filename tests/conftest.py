@@ -39,7 +39,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     """An empty lake with a database of its own."""
-    return Lake(spark, str(tmp_path / "lake"), Lake.scratch(spark).database)
+    return Lake(spark, str(tmp_path / "the lake"), Lake.scratch(spark).database)
 
 
 @pytest.fixture

@@ -32,6 +32,7 @@ STRAINED = {
     "spark.paperlake.hotKeyRows": "15",
     "spark.paperlake.bucketRows": "100",
     "spark.paperlake.incrementBytes": "1",
+    "spark.paperlake.spreadBytes": "0",
     "spark.paperlake.taskEdges": "200",
 }
 

@@ -41,12 +41,17 @@ def test_the_dimensions_of_the_star_have_one_row_per_value(spark, lake):
     assert (star.fact.rows_written(), star.bridge.rows_written()) == (3, 2)
 
 
-def test_a_lake_opens_after_a_replacement_broke_off(spark, lake):
-    lake.table("numbers").overwrite(spark.range(3))
-    failing = spark.range(3).where("isnull(raise_error('planned crash'))")
+def test_a_replacement_that_breaks_off_leaves_the_old_table(spark, lake):
+    table = lake.table("numbers")
+    table.overwrite(spark.range(3))
     with pytest.raises(SparkRuntimeException, match="planned crash"):
-        lake.table("numbers").overwrite(failing)
-    table = Lake.open(spark, lake.root, f"{lake.database}_again").table("numbers")
-    assert not spark.catalog.tableExists(table.name)
-    assert table.overwrite(spark.range(2)).count() == 2
-    assert column_of(table.history(), "rows_written") == [2, 3]
+        table.overwrite(spark.range(3).where("isnull(raise_error('planned crash'))"))
+    reopened = Lake.open(spark, lake.root, f"{lake.database}_again").table("numbers")
+    assert table.read().count() == reopened.read().count() == reopened.rows_written() == 3
+
+
+def test_each_replacement_shows_its_own_rows_and_columns(spark, lake):
+    table = lake.table("numbers")
+    for size, column in [(1, "a"), (2, "a"), (0, "a"), (4, "b")]:
+        assert column_of(table.overwrite(spark.range(size).toDF(column)), column) == [*range(size)]
+    assert column_of(table.history(), "rows_written") == [0, 1, 2, 4]

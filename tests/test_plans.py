@@ -75,5 +75,5 @@ def test_only_a_small_table_is_spread_over_the_cores(spark, sample):
         return plan_of(Capture(spark, sample.folder).read("feed_pages", spread=True))
 
     assert "Exchange" in plan()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with settings(spark, {"spark.paperlake.spreadBytes": "1000"}):
         assert "Exchange" not in plan()
