@@ -37,7 +37,7 @@ _SIGN_BIT = -(2**63)
 
 
 def resolve_persons(papers: DataFrame) -> DataFrame:
-    """One row per paper and author, with `person_id`, the person's usual name and paper count."""
+    """One row per paper and author, with `person_id` and the person's name and signatures."""
     with _stage_signatures(papers) as signatures:
         named = (
             signatures.rows.join(_guess_first_names(signatures), "signature", "left")

@@ -37,10 +37,10 @@ class MarkStore:
         self._journal(phrase).append(entry)
 
     def start_of_run(self, phrase: str, run_id: str) -> datetime:
-        """Where a run's window starts: at the mark, or where it did if the run has moved that.
+        """Where a run's window starts: at the mark, unless the run has finished before.
 
-        A finished run that is repeated replaces its batch. Starting from its own new mark, it
-        would replace the whole batch by its last minute.
+        A repeated run starts where it did the first time. It replaces its batch, so starting from
+        its own new mark would leave only the batch's last minute.
         """
         note = f"{self._run_starts(phrase)}/{_as_name(run_id)}"
         if files.exists(self.spark, note):
