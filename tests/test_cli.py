@@ -49,6 +49,22 @@ def test_a_failed_gate_has_its_own_exit_code(command, lake, tmp_path, capsys):
     assert column_of(page_quarantine(lake).read(), "body") == ["busy"]
 
 
+def test_a_page_that_is_fetched_again_joins_the_repeated_run(command, lake, tmp_path):
+    pages = tmp_path / "pages"
+    save_page(pages, 2, [record("2v1", published="2024-01-20T00:00:00Z")])
+    (pages / "page-1.xml").write_text("busy")
+    assert command("ingest", "--pages", pages, "--end", "2024-02-01") == 0
+    save_page(pages, 1, [record("1v1")])
+    assert command("ingest", "--pages", pages, "--end", "2024-02-01") == 0
+    assert column_of(lake.bronze.read(), "title") == ["Paper 1v1", "Paper 2v1"]
+
+
+def test_all_layers_fill_an_empty_lake(command, lake, sample):
+    assert command("all", "--capture", sample.folder) == 0
+    assert lake.sql("SELECT * FROM ingest_ledger").count() == len(sample.table("ingest_runs"))
+    assert lake.table("papers_enriched").rows_written() > 0
+
+
 def test_an_adopted_lake_has_papers_marks_and_gold(command, lake, sample):
     assert command("adopt", "--capture", sample.folder) == command("gold", "--drill-down") == 0
     assert lake.marks.read("artificial intelligence") > DEFAULT_MARK
