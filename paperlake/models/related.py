@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paperlake.functions.text import words
 from paperlake.operators.chunks import map_chunks
 from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import with_group_aggregates
+from paperlake.operators.skew import HotKeys, with_group_aggregates
 from paperlake.workspace import Staged
 
 _FIRST_WORDS = 3
@@ -41,7 +41,7 @@ def related(papers: DataFrame, size: int = 5, quality: float = 0.88) -> DataFram
     with Staged(_word_vectors(papers)) as vectors:
         audited, attainable = _audit(vectors, size)
         found = F.sum(F.when(F.col("paper_id").isin(audited), F.col("similarity")))
-        passes = (_compare_neighbours(vectors.rows, pass_no, size) for pass_no in count())
+        passes = (_compare_neighbours(vectors, pass_no, size) for pass_no in count())
         best = Staged(_best_matches(next(passes), size), found=found)
         while (best.metrics["found"] or 0) < quality * attainable - _ROUNDING:
             with best as earlier:
@@ -88,15 +88,14 @@ def _audit(vectors: Staged, size: int) -> tuple[list[str], float]:
     return audited["paper_id"].to_pylist(), attainable or 0.0
 
 
-def _compare_neighbours(vectors: DataFrame, pass_no: int, size: int) -> DataFrame:
+def _compare_neighbours(vectors: Staged, pass_no: int, size: int) -> DataFrame:
     """Match within stretches. Each pass files under twice as many words, in a new random order."""
     keys = F.slice("words", 1, _FIRST_WORDS * 2**pass_no)
-    filed = (
-        vectors.withColumn("key", F.explode(keys))
-        .hint("rebalance", "key")
-        .sortWithinPartitions("key", F.xxhash64(F.lit(pass_no), "key", "paper_id"))
-    )
-    return map_chunks(filed, _STRETCH, _MATCH_SCHEMA, _matches_within, size)
+    place = F.xxhash64(F.lit(pass_no), "key", "paper_id")
+    filed = vectors.rows.withColumn("key", F.explode(keys)).withColumn("place", place)
+    by_word = HotKeys.find(filed, ["key"], vectors.row_count).repartition(filed, ["place"])
+    in_order = by_word.sortWithinPartitions("key", "place")
+    return map_chunks(in_order, _STRETCH, _MATCH_SCHEMA, _matches_within, size)
 
 
 def _best_matches(matches: DataFrame, size: int) -> DataFrame:

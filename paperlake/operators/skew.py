@@ -68,11 +68,21 @@ class HotKeys:
         """
         if not self:
             return rows.join(table, list(self.keys), how)
-        shares = F.when(self.is_hot(), share_count(rows.sparkSession)).otherwise(1)
+        shares = self._shares(rows.sparkSession)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def repartition(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Bring the rows of each key together, except that a hot key's are dealt out in shares."""
+        if not self:
+            return rows.repartition(*self.keys)
+        salt = F.pmod(F.xxhash64(*spread_by), self._shares(rows.sparkSession))
+        return rows.repartition(*self.keys, salt)
+
+    def _shares(self, spark: SparkSession) -> Column:
+        return F.when(self.is_hot(), share_count(spark)).otherwise(1)
+
 
 def share_count(spark: SparkSession) -> int:
     """Into how many shares a hot key is cut. Several per partition even out their hashing."""

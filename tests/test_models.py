@@ -13,7 +13,7 @@ from paperlake.models.related import related
 from paperlake.models.topics import find_topics
 from paperlake.sources.capture import stored_papers
 from tests import plain
-from tests.support import papers_of, rows_of
+from tests.support import papers_of, rows_of, settings
 
 SPLIT = datetime(2023, 7, 1)
 
@@ -170,6 +170,12 @@ def test_search_for_related_papers_goes_on_until_the_asked_quality(spark, sample
     assert share_of_best_similarity(sample.table("stored_papers"), result) >= 0.995
 
 
+def test_papers_of_different_partitions_meet_without_adaptive_execution(spark):
+    twins = [{"title": f"w{number // 2}", "summary": None} for number in range(40)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert related(papers_of(spark, twins)).count() == len(twins)
+
+
 def test_a_flood_of_copies_finds_its_copies(spark):
     copies = [{"title": "same words", "summary": None}] * 3_000
     others = [{"title": f"other w{number % 7}", "summary": None} for number in range(70)]

@@ -52,6 +52,12 @@ def test_a_salted_join_equals_the_plain_one_and_is_even(spark, skewed, how):
     assert largest_task(joined) < ROW_COUNT / 4
 
 
+def test_repartitioning_splits_only_the_hot_keys(skewed):
+    rows = HotKeys.find(skewed, ["key"]).repartition(skewed, ["id"])
+    tasks = Counter(key for task in rows.rdd.glom().collect() for key in {row.key for row in task})
+    assert {key for key, count in tasks.items() if count > 1} == {0, 1}
+
+
 def test_a_table_is_broadcast_only_if_it_was_counted_small(spark, skewed):
     table = spark.range(100).selectExpr("id AS key")
     with settings(spark, {"spark.paperlake.broadcastRows": "100"}):
