@@ -6,7 +6,7 @@ table really is small.
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from paperlake.files import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
 
@@ -86,3 +88,23 @@ class Staged:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the written copy."""
     return Staged(rows).rows
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
+def condensed(spark: SparkSession, work: Callable[[], DataFrame], **metrics: Column) -> Staged:
+    """Stage the rows that `work` returns, and free all that was staged or shuffled on the way."""
+    outer_scope = _open_scope.get()
+    with short_lived_shuffles(spark), stage_scope():
+        rows = work()
+        _open_scope.set(outer_scope)
+        return Staged(rows, **metrics)

@@ -9,7 +9,8 @@ import pytest
 from paperlake.ingest.run import DEFAULT_PHRASE, RunRequest, ingest
 from paperlake.sources.capture import Capture
 from paperlake.streaming.validation import validate_pages
-from paperlake.workspace import Staged, materialize, shared_folder, stage_scope
+from paperlake.workspace import Staged, condensed, materialize, shared_folder, stage_scope
+from tests.support import settings
 
 
 def staged_folders(spark):
@@ -42,3 +43,12 @@ def test_recurring_jobs_leave_nothing_in_the_shared_folder(spark, lake, sample):
     ingest(lake, capture.read("feed_records"), request)
     validate_pages(lake, capture.stream("feed_pages"))
     assert staged_folders(spark) == before
+
+
+def test_a_condensed_result_outlives_what_was_staged_on_the_way(spark, tmp_path):
+    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        with stage_scope():
+            result = condensed(spark, lambda: materialize(spark.range(10)).where("id < 3"))
+            assert result.rows.count() == 3
+            assert len(list(tmp_path.iterdir())) == 1
+        assert not list(tmp_path.iterdir())
