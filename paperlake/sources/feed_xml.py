@@ -2,43 +2,35 @@
 
 All functions take and give rows of pages with a `body`, in a batch or a stream. A page is read
 whole or not at all: it must be well-formed XML with the root `feed`. Elements go by local name,
-whatever their prefix. Markup inside a value is kept as text, and no DTD is ever read.
+whatever their prefix. A value is an element's character data, without any inner tags. Entities
+that the page itself declares are expanded, and nothing outside the page is ever read.
+
+Pages are parsed by expat in Arrow batches. Spark's `from_xml` can't keep these rules: it ignores
+the case of names, keeps inner tags, and accepts or refuses the wrong documents.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from paperlake.functions.evaluation import computed_once
-from paperlake.functions.text import trim_layout
+from paperlake.schema import RECORD_SCHEMA
 from paperlake.sources.capture import SCHEMAS
 
 PAGE_SCHEMA = SCHEMAS["feed_pages"]
 
-_ENTRY = """struct<
-    id array<string>, title array<string>, summary array<string>, published array<string>,
-    author array<struct<name array<string>>>,
-    primary_category array<struct<`@term` string>>, category array<struct<`@term` string>>
->"""
-_ENVELOPE = f"feed array<struct<entry array<{_ENTRY}>>>, complete string, `#corrupt` string"
-_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "attributePrefix": "@",
-    "columnNameOfCorruptRecord": "#corrupt",
-}
-
-# What XML allows around the root element: white space, comments and processing instructions.
-_MISC = r"(?:[ \t\r\n]|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>"
-_PROLOG = rf"\x{{FEFF}}?(?:<\?xml\s.*?\?>)?+{_MISC}(?:{_DOCTYPE})?+{_MISC}"
-_FEED_ELEMENT = r"<(?<tag>(?:[^\s<>:/]+:)?feed)(?:\s[^<]*)?(?:/>|>.*</\k<tag>\s*>)"
-_FEED_DOCUMENT = rf"(?s)\A{_PROLOG}({_FEED_ELEMENT}){_MISC}\z"
-# from_xml takes <Title> for <title>. This finds such tags outside CDATA, to double their names.
-_KNOWN_NAMES = "entry|id|title|summary|published|author|name|primary_category|category"
-_MISCASED_TAG = (
-    r"<(?:(!\[CDATA\[(?s:.*?)]]>)|(/?+(?:[^\s<>/:]++:)?+)"
-    rf"(?=[a-z_]*+[A-Z])((?i:{_KNOWN_NAMES}))(?=[\s/>]))"
-)
+# What values are trimmed of: spaces, tabs and line breaks.
+_LAYOUT = " \t\r\n"
+
+# The parsing travels with the plan, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,20 +46,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_entries(pages: DataFrame) -> DataFrame:
     """Add `entries`: the page's entries, empty if it has none and null if it is unreadable."""
-    # from_xml neither checks the root's name nor reads past its end, so the root gets an envelope.
-    root = F.regexp_extract("body", _FEED_DOCUMENT, 1)
-    told_apart = F.regexp_replace(root, _MISCASED_TAG, "<$1$2$3$3")
-    envelope = F.concat(F.lit("<page>"), told_apart, F.lit("<complete/></page>"))
-    parsed = F.from_xml(envelope, _ENVELOPE, _OPTIONS)
-    is_whole = (
-        (F.array_size("_parsed.feed") == 1)
-        & F.isnotnull("_parsed.complete")
-        & F.isnull("_parsed.`#corrupt`")
-    )
-    entries = F.coalesce(F.get("_parsed.feed", 0)["entry"], F.array())
-    return pages.withColumn("_parsed", computed_once(parsed)).select(
-        *pages.columns, F.when(is_whole, entries).alias("entries")
-    )
+    entries_type = DataType.fromDDL(f"array<struct<{RECORD_SCHEMA}>>")
+    arrow_type = to_arrow_type(entries_type)
+
+    @F.arrow_udf(entries_type)
+    def parse_xml(bodies: pa.Array) -> pa.Array:
+        return pa.array([_entries_of(body.as_py() or b"") for body in bodies], arrow_type)
+
+    return pages.withColumn("entries", computed_once(parse_xml(F.col("body").cast("binary"))))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -87,22 +73,50 @@ def page_records(parsed: DataFrame) -> DataFrame:
     and of repeated elements the first counts.
     """
     kept = [name for name in parsed.columns if name not in ("body", "entries")]
-    return parsed.select(*kept, F.posexplode("entries").alias("index", "entry")).select(
-        *kept,
-        (F.col("index") + 1).alias("pos"),
-        _first("entry.id").alias("id"),
-        _first("entry.title").alias("title"),
-        _first("entry.summary").alias("summary"),
-        _present(F.transform("entry.author.name", _first)).alias("authors"),
-        _first("entry.published").alias("published"),
-        _first("entry.primary_category.`@term`").alias("primary_category"),
-        _present(F.transform("entry.category.`@term`", trim_layout)).alias("categories"),
-    )
+    entries = parsed.select(*kept, F.posexplode("entries").alias("index", "entry"))
+    return entries.select(*kept, (F.col("index") + 1).alias("pos"), "entry.*")
+
+
+def _entries_of(body: bytes) -> list[dict] | None:
+    tree, parser = TreeBuilder(), expat.ParserCreate("utf-8")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler = tree.data
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = _refuse_entity
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return None
+    feeds = _by_name([tree.close()]).get("feed")
+    return feeds and [_record(entry) for entry in _by_name(feeds[0]).get("entry", [])]
+
+
+def _refuse_entity(*_: object) -> None:
+    raise expat.ExpatError("the page uses an entity from outside")
+
+
+def _record(entry: Element) -> dict:
+    children = _by_name(entry)
+    names = (_by_name(author).get("name") for author in children.get("author", []))
+    terms = (_term([category]) for category in children.get("category", []))
+    return {name: _text(children.get(name)) for name in ("id", "title", "summary", "published")} | {
+        "authors": [_text(name) for name in names if name],
+        "primary_category": _term(children.get("primary_category")),
+        "categories": [term for term in terms if term is not None],
+    }
+
+
+def _by_name(elements: Element | list[Element]) -> dict[str, list[Element]]:
+    named = {}
+    for element in elements:
+        named.setdefault(element.tag.rpartition(":")[2], []).append(element)
+    return named
 
 
-def _first(texts: Column | str) -> Column:
-    return trim_layout(F.get(texts, 0))
+def _text(elements: list[Element] | None) -> str | None:
+    return elements and "".join(elements[0].itertext()).strip(_LAYOUT)
 
 
-def _present(values: Column) -> Column:
-    return F.coalesce(F.filter(values, F.isnotnull), F.array())
+def _term(elements: list[Element] | None) -> str | None:
+    term = elements and elements[0].get("term")
+    return term and term.strip(_LAYOUT)

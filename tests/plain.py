@@ -104,7 +104,8 @@ def page_entries(body):
         return None if text is None else text.strip(" \t\r\n")
 
     def text_of(element, name):
-        return next((trimmed(child.text or "") for child in children(element, name)), None)
+        texts = ("".join(child.itertext()) for child in children(element, name))
+        return trimmed(next(texts, None))
 
     def terms(element, name):
         return [trimmed(child.get("term")) for child in children(element, name)]

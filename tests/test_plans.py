@@ -65,7 +65,7 @@ def test_a_body_is_parsed_once_whatever_is_asked_of_its_records(spark, sample):
     read = Capture(spark, sample.folder).read
     entries = feed_xml.page_records(feed_xml.parse_pages(read("feed_pages")))
     objects = bronze_json.file_records(bronze_json.parse_files(read("bronze_files")))
-    assert plan_of(entries.where("title > id")).count("from_xml(") == 1
+    assert plan_of(entries.where("title > id")).count("parse_xml(") == 1
     # The second parse in the plan is only for files that the first complains about.
     assert plan_of(objects.where("title > id")).count("from_json(") == 2
 

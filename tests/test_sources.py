@@ -1,8 +1,12 @@
 """The page and file readers against Python's own parsers. All bodies and damage are made up."""
 
+from collections import Counter
+from types import NoneType
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from paperlake.bronze.upkeep import schema_drift
 from paperlake.sources import bronze_json, feed_xml
 from tests import plain
 from tests.plain import FIELDS, pick
@@ -35,6 +39,9 @@ ENTRIES = [
     "<category term='a\nb&#10;c'/><category><term>child</term></category>",
     "<primary_category/><primary_category term='second'/>",
     "<primary_category term=''/><category term='a>b'/>",
+    "<primary_category term='good' TERM='bad'/><category Term='other'/>",
+    "<category xmlns:x='urn:x' term='a' x:term='b'/>",
+    "<title>a <Name>b</Name> c</title><summary>H<sub>2</sub>O</summary>",
 ]
 PAGES = [
     "<feed/>",
@@ -47,6 +54,9 @@ PAGES = [
     "\n<!-- <feed> --><?style x?><!DOCTYPE feed><feed><entry/></feed><!-- end -->\n",
     "<feed><entry/></feed><!-- </feed> -->",
     "<feed><!-- <entry/> --><entry/></feed>",
+    "<!DOCTYPE feed [<!ENTITY own 'text'>]><feed><entry><id>a &own;</id></entry></feed>",
+    "<?xml version='1.0' encoding='ISO-8859-1'?><feed><entry><id>é</id></entry></feed>",
+    "<feed><entry/></feed><!-- a -- b -->",
     None,
     "",
     "Rate exceeded.",
@@ -82,6 +92,13 @@ FILES = [
     '[{"authors": [{"name": "a", "at": "b"}], "categories": [1.0, 2.5]}]',
     '[{"id": "1", "authors": {"a": 1, "a": 2}}]',
     '[{"corrupt": "x", "complete": false, "one": 1}]',
+    '[{"id": "1", "extra": {"a": 1, "a": 2}}, {"id": "2"}]',
+    '{"authors": ["a"], "authors": "text", "categories": 1, "categories": ["b"]}',
+    '{"authors": ["a"], "\\u0061uthors": "[\\"a\\"]", "categories": ["b"], "categories": null}',
+    '{"": "", "n": -1e400, "big": 123456789012345678901234567890123456789012345, "t": "true"}',
+    '[{"id":"4"}]],"complete":true} junk',
+    '[{"id":"4"}],[{"id":"x"}]]} junk',
+    '[{"id":"4"}]],"arrays":[[{"id":"x"}],[{"id":"5"}]',
     "",
     "null",
     "12",
@@ -129,10 +146,10 @@ def test_pages_are_read_as_an_xml_parser_reads_them(spark):
     assert {b: records for b, records in found.items() if records != plain.page_entries(b)} == {}
 
 
-def test_a_prefix_needs_no_declaration_and_inner_markup_is_kept(spark):
+def test_a_prefix_needs_no_declaration_and_inner_tags_are_no_text(spark):
     pages = numbered(spark, ["<feed><entry><x:title>a <b>bold</b> c</x:title></entry></feed>"])
     records = feed_xml.page_records(feed_xml.parse_pages(pages))
-    assert column_of(records, "title") == ["a <b>bold</b> c"]
+    assert column_of(records, "title") == ["a bold c"]
 
 
 def test_files_are_read_as_a_json_parser_reads_them(spark):
@@ -146,6 +163,19 @@ def test_files_are_read_as_a_json_parser_reads_them(spark):
     assert {body: records for body, records in found.items() if records != expected(body)} == {}
 
 
+def test_drift_sees_every_key_of_exactly_the_readable_files(spark):
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object", NoneType: "null"}
+    expected = Counter(
+        (key, kinds.get(type(value), "number"))
+        for body in FILES
+        for members in plain.file_objects(body) or []
+        for key, value in members.items()
+    )
+    files = numbered(spark, FILES).selectExpr("number AS file_no", "now() AS landed_at", "body")
+    found = rows_of(schema_drift(files))
+    assert {(row["field_name"], row["json_type"]): row["record_count"] for row in found} == expected
+
+
 def test_no_part_of_a_cut_off_page_or_file_is_read(spark):
     records = [record("1v1"), record("2v1")]
     page, file = page_body(records).rstrip(), file_body(records)
