@@ -1,82 +1,34 @@
-"""Learn categories from the words of papers, with multinomial naive Bayes.
+"""Learn categories from the words of papers."""
 
-Training is one aggregate and scoring needs no shuffle, as the model goes to the tasks. Its size
-is bounded: the more categories there are, the fewer of the commonest words it weighs.
-"""
-
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import dated, listed_categories, published_ts
-from paperlake.functions.text import has_text, text_array, words
+from paperlake.functions.text import has_text, words
 from paperlake.functions.times import as_utc
-from paperlake.models.training import in_few_tasks
+from paperlake.models.naive_bayes import NaiveBayes
+from paperlake.operators.ranking import top_per_group
 
 # Papers from this day on are held out, so that predictions can be compared with the truth.
 TRAINING_END = datetime(2023, 7, 1)
 
-_MOST_LABELS = 1_000
-_MOST_WEIGHTS = 5_000_000
-_MOST_WORDS = 250_000
-_SMOOTHING = 0.1
 # The main category says about as much about cross-lists as three words of the text.
 _MAIN_CATEGORY_WEIGHT = 3
 
-_PREDICTION_SCHEMA = (
-    "paper_id string, actual_category string, predicted_category string, confidence double"
-)
-_SUGGESTION_SCHEMA = "paper_id string, rank_no int, suggested_category string, is_listed boolean"
-
-
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted model, and the category that each of its classes stands for."""
-
-    labels: list[str]
-    model: PipelineModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "Classifier | None":
-        """Learn `category` from `tokens`, for the commonest categories. None without examples."""
-        counts = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
-        labels = [row.category for row in counts.take(_MOST_LABELS)]
-        if not labels:
-            return None
-        indexer = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
-        word_count = min(_MOST_WORDS, _MOST_WEIGHTS // len(labels))
-        counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=word_count)
-        stages = Pipeline(stages=[counter, NaiveBayes(smoothing=_SMOOTHING)])
-        return cls(labels, stages.fit(indexer.transform(in_few_tasks(examples))))
-
-    def rank(self, papers: DataFrame) -> DataFrame:
-        """Add `ranking`: every `category` with its `chance`, the likeliest first."""
-        chances = vector_to_array(F.col("probability")).alias("chance")
-        categories = text_array(self.labels).alias("category")
-        ranking = F.sort_array(F.arrays_zip(chances, categories), asc=False)
-        return self.model.transform(papers).select(*papers.columns, ranking.alias("ranking"))
-
 
 def predict_main_category(papers: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn from the labelled papers before `training_end`, and predict for all the others."""
     is_example = has_text("primary_category") & _is_before(training_end)
-    texts = papers.withColumn("tokens", _tokens())
+    texts = papers.withColumn("tokens", words("title", "summary"))
     examples = texts.where(is_example).withColumnRenamed("primary_category", "category")
-    classifier = Classifier.fit(examples)
-    if classifier is None:
-        return papers.sparkSession.createDataFrame([], _PREDICTION_SCHEMA)
-    best = F.col("ranking")[0]
-    return classifier.rank(texts.where(~is_example)).select(
+    others = texts.where(~is_example)
+    return others.join(_likeliest(NaiveBayes.fit(examples).chances(others), 1), "paper_id").select(
         "paper_id",
         F.col("primary_category").alias("actual_category"),
-        best["category"].alias("predicted_category"),
-        best["chance"].alias("confidence"),
+        F.col("category").alias("predicted_category"),
+        F.col("chance").alias("confidence"),
     )
 
 
@@ -90,30 +42,25 @@ def suggest_cross_lists(
     texts = (
         dated(papers)
         .where(has_text(main_category))
-        .withColumn("tokens", F.concat(_tokens(), hints))
+        .withColumn("tokens", F.concat(words("title", "summary"), hints))
         .withColumn("cross_lists", F.array_remove(listed_categories(), main_category))
     )
     is_example = _is_before(training_end)
     examples = texts.where(is_example).withColumn("category", F.explode("cross_lists"))
-    classifier = Classifier.fit(examples)
-    if classifier is None:
-        return papers.sparkSession.createDataFrame([], _SUGGESTION_SCHEMA)
-    best = F.slice(F.array_remove("ranking.category", main_category), 1, size)
-    return (
-        classifier.rank(texts.where(~is_example))
-        .select("paper_id", "cross_lists", F.posexplode(best).alias("index", "suggested_category"))
-        .select(
-            "paper_id",
-            (F.col("index") + 1).alias("rank_no"),
-            "suggested_category",
-            F.array_contains("cross_lists", F.col("suggested_category")).alias("is_listed"),
-        )
+    others = texts.where(~is_example)
+    # One more than asked, as the main category may be among them.
+    likely = _likeliest(NaiveBayes.fit(examples).chances(others), size + 1).drop("rank_no")
+    further = others.join(likely, "paper_id").where(F.col("category") != main_category)
+    return _likeliest(further, size).select(
+        "paper_id",
+        "rank_no",
+        F.col("category").alias("suggested_category"),
+        F.array_contains("cross_lists", F.col("category")).alias("is_listed"),
     )
 
 
-def _tokens() -> Column:
-    """The words, and one token that all papers have, so that the vocabulary is never empty."""
-    return F.array_append(words("title", "summary"), "")
+def _likeliest(chances: DataFrame, size: int) -> DataFrame:
+    return top_per_group(chances, ["paper_id"], [F.desc("score"), "category"], size)
 
 
 def _is_before(end: datetime) -> Column:

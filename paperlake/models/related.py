@@ -1,21 +1,26 @@
 """Related papers: approximate nearest neighbours by the cosine of TF-IDF vectors.
 
 Comparing all papers that share a word is quadratic. This is the multi-pass sorted neighbourhood
-method (Hernandez and Stolfo, 1995) instead. Each paper is filed under its strongest words, and
-every stretch of the sorted file is compared within itself by one matrix product. A pass is linear
-in the papers, also if a third of them are copies, and every similarity that it finds is exact.
-
-The number of passes is measured, not fixed. The true neighbours of a few audit papers are found
-by one scan, and passes over more words are added until the asked share of their similarity is
-found. Any two papers with a common word meet in the end.
+method (Hernandez and Stolfo, 1995) instead. Each paper is filed under words that weighted MinHash
+draws from all of its words, and every stretch of the sorted file is compared within itself by one
+matrix product. A pass is linear in the papers, also if a third of them are copies, and every
+similarity that it finds is exact.
+
+The number of passes is measured, not fixed. The true neighbours of some audit papers are found by
+one scan. Passes with more draws are added until a lower confidence bound says that the asked share
+of the best similarities is found. Any two papers with a common word meet in the end.
 """
 
+import json
+import math
+from dataclasses import dataclass
 from itertools import count
+from statistics import fmean, pstdev
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
@@ -24,32 +29,73 @@ from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import HotKeys, with_group_aggregates
 from paperlake.workspace import Staged
 
-_FIRST_WORDS = 3
-_STRETCH = 256
-_AUDIT_PAPERS = 100
+_FIRST_DRAWS = 4
+_AUDIT_CHUNK = 1_024
+# So many standard errors give a one-sided confidence of 95%.
+_STANDARD_ERRORS = 1.645
 _ROUNDING = 1e-9
 _MATCH_SCHEMA = "paper_id string, related_id string, similarity double"
 
 
-def related(papers: DataFrame, size: int = 5, quality: float = 0.88) -> DataFrame:
+def related(
+    papers: DataFrame,
+    size: int = 5,
+    quality: float = 0.85,
+    stretch: int = 256,
+    audit_size: int = 200,
+) -> DataFrame:
     """Up to `size` other papers per paper, by descending similarity.
 
-    `quality` is the least share of the audit papers' true best similarities that must be found.
+    Args:
+        papers: Rows with `paper_id`, `title` and `summary`.
+        size: How many related papers to list for each.
+        quality: The least share of the true best similarities to find, with 95% confidence.
+        stretch: How many neighbours in the file are compared. More make fewer, costlier passes.
+        audit_size: How many papers are compared with all others, to measure the share found.
     """
     if not 0 <= quality < 1:
         raise ValueError("the quality of an approximate search must lie in [0, 1)")
     with Staged(_word_vectors(papers)) as vectors:
-        audited, attainable = _audit(vectors, size)
-        found = F.sum(F.when(F.col("paper_id").isin(audited), F.col("similarity")))
-        passes = (_compare_neighbours(vectors, pass_no, size) for pass_no in count())
-        best = Staged(_best_matches(next(passes), size), found=found)
-        while (best.metrics["found"] or 0) < quality * attainable - _ROUNDING:
+        audit = _Audit.of(vectors, size, audit_size)
+        passes = (_compare_neighbours(vectors, pass_no, size, stretch) for pass_no in count())
+        best = Staged(_best_matches(next(passes), size), found=audit.found())
+        while not audit.confirms(best.metrics["found"], quality):
             with best as earlier:
                 matches = earlier.rows.drop("rank_no").unionByName(next(passes))
-                best = Staged(_best_matches(matches, size), found=found)
+                best = Staged(_best_matches(matches, size), found=audit.found())
     return best.rows.select("paper_id", "rank_no", "related_id", "similarity")
 
 
+@dataclass(frozen=True)
+class _Audit:
+    """The sum of the true best similarities of each of some papers, drawn from `population`."""
+
+    attainable: dict[str, float]
+    population: int
+
+    @classmethod
+    def of(cls, vectors: Staged, size: int, audit_size: int) -> "_Audit":
+        audited = vectors.rows.orderBy(F.xxhash64("paper_id")).limit(audit_size).toArrow()
+        matches = map_chunks(vectors.rows, _AUDIT_CHUNK, _MATCH_SCHEMA, _matches_of, audited, size)
+        sums = _ranked(matches, size).groupBy("paper_id").sum("similarity")
+        return cls(dict(sums.collect()), vectors.row_count)
+
+    def found(self) -> Column:
+        """The aggregate that lists the audit papers' matches."""
+        is_audited = F.col("paper_id").isin(*self.attainable)
+        return F.to_json(F.collect_list(F.when(is_audited, F.struct("paper_id", "similarity"))))
+
+    def confirms(self, found: str, quality: float) -> bool:
+        """Whether the mean surplus over the asked share is, beyond chance, at least 0."""
+        surplus = {paper: -quality * best for paper, best in self.attainable.items()}
+        if not surplus:
+            return True
+        for match in json.loads(found):
+            surplus[match["paper_id"]] += match["similarity"]
+        error = pstdev(surplus.values()) * math.sqrt(1 / len(surplus) - 1 / self.population)
+        return fmean(surplus.values()) - _STANDARD_ERRORS * error >= -_ROUNDING
+
+
 def _word_vectors(papers: DataFrame) -> DataFrame:
     """Per paper, its `words` as hashes and their `weights`, the strongest first.
 
@@ -78,24 +124,25 @@ def _word_vectors(papers: DataFrame) -> DataFrame:
     )
 
 
-def _audit(vectors: Staged, size: int) -> tuple[list[str], float]:
-    """A fixed number of papers, and the sum of their true best similarities."""
-    ample = 2 * _AUDIT_PAPERS
-    drawn = vectors.rows.sample(fraction=ample / max(vectors.row_count, ample), seed=0)
-    audited = drawn.orderBy(F.xxhash64("paper_id")).limit(_AUDIT_PAPERS).toArrow()
-    matches = map_chunks(vectors.rows, 4 * _STRETCH, _MATCH_SCHEMA, _matches_of, audited, size)
-    (attainable,) = _ranked(matches, size).agg(F.sum("similarity")).first()
-    return audited["paper_id"].to_pylist(), attainable or 0.0
+def _compare_neighbours(vectors: Staged, pass_no: int, size: int, stretch: int) -> DataFrame:
+    """Match within stretches. Each pass draws twice as many words, and files in a new order.
+
+    Every word has a random waiting time that is the same in all papers, and that a paper shortens
+    by the word's share in its vector. The first to arrive are drawn.
+    """
 
+    def arrival(word: Column, weight: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(pass_no), word), 12) + 1) / float(2**52)
+        return F.struct((-F.log(uniform) / (weight * weight)).alias("time"), word.alias("word"))
 
-def _compare_neighbours(vectors: Staged, pass_no: int, size: int) -> DataFrame:
-    """Match within stretches. Each pass files under twice as many words, in a new random order."""
-    keys = F.slice("words", 1, _FIRST_WORDS * 2**pass_no)
+    arrivals = F.sort_array(F.zip_with("words", "weights", arrival))["word"]
+    draws = F.least(F.lit(_FIRST_DRAWS * 2.0**pass_no), F.size("words"))
+    keys = F.slice(arrivals, 1, draws.cast("int"))
     place = F.xxhash64(F.lit(pass_no), "key", "paper_id")
     filed = vectors.rows.withColumn("key", F.explode(keys)).withColumn("place", place)
     by_word = HotKeys.find(filed, ["key"], vectors.row_count).repartition(filed, ["place"])
     in_order = by_word.sortWithinPartitions("key", "place")
-    return map_chunks(in_order, _STRETCH, _MATCH_SCHEMA, _matches_within, size)
+    return map_chunks(in_order, stretch, _MATCH_SCHEMA, _matches_within, size)
 
 
 def _best_matches(matches: DataFrame, size: int) -> DataFrame:

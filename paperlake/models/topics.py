@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
-from paperlake.models.training import in_few_tasks
 from paperlake.operators.ranking import top_per_group
 from paperlake.operators.skew import broadcast_if_small
 from paperlake.workspace import Staged, materialize
 
 _ITERATIONS = 10
+# In every iteration each task sends sums as large as all centres, so it should have many papers.
+_PAPERS_PER_TASK = 200_000
 _WORDS_PER_TOPIC = 5
 # The cosine is undefined for a zero vector, so even a word that all papers use keeps some weight.
 _LEAST_WEIGHT = 1e-6
@@ -31,7 +32,9 @@ def find_topics(
     with Staged(hashing.transform(texts), worded=F.count_if(has_words)) as staged:
         assigned = staged.rows.where(~has_words).withColumn("topic_no", F.lit(None).cast("int"))
         if staged.metrics["worded"]:
-            clustered = _cluster(staged.rows.where(has_words), topic_count, seed)
+            cores = papers.sparkSession.sparkContext.defaultParallelism
+            tasks = max(staged.row_count // _PAPERS_PER_TASK, cores)
+            clustered = _cluster(staged.rows.where(has_words).coalesce(tasks), topic_count, seed)
             assigned = assigned.unionByName(clustered)
         assigned = materialize(assigned.drop("hashed"))
 
@@ -55,7 +58,7 @@ def _cluster(texts: DataFrame, topic_count: int, seed: int) -> DataFrame:
         seed=seed,
         predictionCol="topic_no",
     )
-    return k_means.fit(in_few_tasks(vectors)).transform(vectors).drop("features")
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def _describing_words(members: DataFrame) -> DataFrame:

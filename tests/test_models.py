@@ -13,7 +13,7 @@ from paperlake.models.related import related
 from paperlake.models.topics import find_topics
 from paperlake.sources.capture import stored_papers
 from tests import plain
-from tests.support import papers_of, rows_of, settings
+from tests.support import given_capture, papers_of, rows_of, settings
 
 SPLIT = datetime(2023, 7, 1)
 
@@ -48,6 +48,28 @@ def test_prediction_learns_from_one_paper_without_words(spark):
     assert (row["predicted_category"], row["confidence"]) == ("cogn.RS", 1.0)
 
 
+def test_no_category_and_no_word_is_too_rare_to_be_learned(spark):
+    def paper(number, title, year):
+        published = f"{year}-01-01T00:00:00Z"
+        return dict(primary_category=f"c{number}", title=title, summary=None, published=published)
+
+    known = [paper(n, " ".join(f"w{n}x{i}" for i in range(8)), 2022) for n in range(1_200)]
+    new = [paper(n, f"w{n}x{n % 8}", 2024) for n in range(1_200)]
+    found = predict_main_category(papers_of(spark, known + new))
+    assert found.where("actual_category = predicted_category").count() == 1_200
+
+
+def test_a_confidence_worked_by_hand(spark, strained):
+    early = {"summary": None, "published": "2022-01-01T00:00:00Z"}
+    known = [early | {"title": t, "primary_category": c} for t, c in (("a a b", "A"), ("b", "B"))]
+    papers = papers_of(spark, [*known, known[1], {"title": "a b b unknown", "summary": None}])
+    # Smoothing adds 0.1 for each of the two words, and once for all others.
+    for_a, for_b = 1 * 2.1 * 1.1**2 / 3.3**3, 2 * 0.1 * 2.1**2 / 2.3**3
+    (row,) = rows_of(predict_main_category(papers))
+    assert row["predicted_category"] == "B"
+    assert row["confidence"] == pytest.approx(for_b / (for_a + for_b))
+
+
 def test_cross_list_suggestion(capture):
     def cross_lists(paper):
         return set(plain.distinct_texts(paper["categories"])) - {paper["primary_category"]}
@@ -99,6 +121,15 @@ def test_identical_papers_form_one_topic(spark):
 
 
 def test_volume_forecast(capture):
+    check_forecast(capture)
+
+
+def test_the_forecast_beats_the_mean_given_enough_papers(spark):
+    assert check_forecast(given_capture(spark, "sf0.1")) >= 10_000
+
+
+def check_forecast(capture):
+    """Check the forecast, and return the number of papers that it learned from."""
     counts = Counter(
         (paper["primary_category"], plain.month_of(paper))
         for paper in capture.table("stored_papers")
@@ -119,6 +150,7 @@ def test_volume_forecast(capture):
         error = sum(abs(row["actual_count"] - row["forecast_count"]) for row in result)
         baseline = sum(abs(r["actual_count"] - known[r["primary_category"]] / 33) for r in result)
         assert error <= 0.9 * baseline
+    return known.total()
 
 
 def test_forecast_follows_trend_and_season_and_never_sees_the_future(spark):
@@ -176,6 +208,17 @@ def test_papers_of_different_partitions_meet_without_adaptive_execution(spark):
         assert related(papers_of(spark, twins)).count() == len(twins)
 
 
+def test_a_word_outside_a_papers_strongest_raises_candidates_in_the_first_pass(spark):
+    # Each paper's three strongest words lead elsewhere. Its twin shares only the weaker ones.
+    def title(number):
+        strongest = [f"s{(number + 2 * step) % 600}" for step in range(3)] * 2
+        return " ".join(strongest + [f"w{number // 2}x{word}" for word in range(30)])
+
+    papers = papers_of(spark, [{"title": title(n), "summary": None} for n in range(600)])
+    best = rows_of(related(papers, size=1, quality=0, stretch=32))
+    assert sum(int(r["paper_id"][1:]) // 2 == int(r["related_id"][1:]) // 2 for r in best) > 570
+
+
 def test_a_flood_of_copies_finds_its_copies(spark):
     copies = [{"title": "same words", "summary": None}] * 3_000
     others = [{"title": f"other w{number % 7}", "summary": None} for number in range(70)]
