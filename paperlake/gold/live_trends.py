@@ -65,7 +65,7 @@ def update_trends(trends: KeyedTable, bronze: DataFrame, stored: DataFrame) -> D
 
     moves = transitions(bronze, stored, ["published", "primary_category"])
     changes = count_changes(moves, group("old"), group("new"), "batch_id")
-    with Staged(changes, batch_ids=F.collect_set("batch_id")) as staged:
+    with Staged(changes, "batch_id", batch_ids=F.collect_set("batch_id")) as staged:
         for batch_id in sorted(staged.metrics["batch_ids"]):
             of_batch = staged.rows.where(F.col("batch_id") == batch_id)
             apply_count_changes(trends, of_batch, Increment("batch", batch_id))

@@ -1,13 +1,15 @@
 """A catalog table at a fixed location that is replaced whole, with a record of each write.
 
-The location has two data folders that are overwritten in turn. The catalog is pointed at the new
-rows only when they are complete, so readers keep the old ones meanwhile, and also after a crash.
+The rows are one partition, which is overwritten dynamically. Spark then swaps in the new files
+only when all are complete, so readers keep the old rows meanwhile, and also after a write that
+broke off.
 """
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlake.sinks.journal import Journal, now_text
@@ -15,6 +17,8 @@ from paperlake.workspace import measured
 
 log = logging.getLogger(__name__)
 
+_PARTITION, _CURRENT = "table_state", "current"
+
 
 @dataclass(frozen=True)
 class NamedTable:
@@ -29,7 +33,10 @@ class NamedTable:
         previous = self._journal.latest()
         commit_no = previous["commit_no"] + 1 if previous else 0
         observed, observation = measured(rows)
-        observed.write.parquet(self._data(commit_no), mode="overwrite")
+        writer = observed.withColumn(_PARTITION, F.lit(_CURRENT)).write.partitionBy(_PARTITION)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+        if not observation.get["row_count"]:
+            rows.limit(0).write.parquet(self._current, mode="overwrite")
         commit = {
             "commit_no": commit_no,
             "rows_written": observation.get["row_count"],
@@ -57,19 +64,24 @@ class NamedTable:
         return self._journal.read("commit_no bigint, rows_written bigint, committed_at timestamp")
 
     def register(self) -> None:
-        """Point the table's name at the latest commit, also in a catalog that has forgotten it."""
+        """Point the table's name at its rows, also in a catalog that has forgotten it."""
         commit = self._journal.latest()
         if not commit:
             return
-        data = self._data(commit["commit_no"])
+        data = self._current
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :data", args={"data": data})
         else:
             schema = StructType.fromDDL(commit["schema"])
             self.spark.catalog.createTable(self.name, data, "parquet", schema)
 
-    def _data(self, commit_no: int) -> str:
-        return f"{self.location}/data_{commit_no % 2}"
+    @property
+    def _data(self) -> str:
+        return f"{self.location}/data"
+
+    @property
+    def _current(self) -> str:
+        return f"{self._data}/{_PARTITION}={_CURRENT}"
 
     @property
     def _journal(self) -> Journal:

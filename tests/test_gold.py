@@ -1,5 +1,7 @@
 """What the gold jobs leave in the lake."""
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -55,3 +57,12 @@ def test_each_replacement_shows_its_own_rows_and_columns(spark, lake):
     for size, column in [(1, "a"), (2, "a"), (0, "a"), (4, "b")]:
         assert column_of(table.overwrite(spark.range(size).toDF(column)), column) == [*range(size)]
     assert column_of(table.history(), "rows_written") == [0, 1, 2, 4]
+
+
+def test_the_registered_location_stays_and_always_holds_the_latest_rows(spark, lake):
+    table, locations = lake.table("numbers"), set()
+    for size in (1, 2, 0, 3):
+        table.overwrite(spark.range(size))
+        described = spark.sql(f"DESCRIBE EXTENDED {table.name}").where("col_name = 'Location'")
+        locations.add(unquote(described.first().data_type))
+        assert [spark.read.parquet(location).count() for location in locations] == [size]
