@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from paperlake.functions.records import dated, listed_categories
 from paperlake.functions.times import month_start, month_text, months_apart, utc_day
 from paperlake.operators.pairs import pair_totals
+from paperlake.operators.skew import lookup
+from paperlake.workspace import Staged, materialize
 
 
 def monthly_counts(papers: DataFrame) -> DataFrame:
@@ -79,23 +81,22 @@ def cross_listings(papers: DataFrame) -> DataFrame:
     listed_papers = listings.agg(
         F.sum(F.when(F.array_size("listed") > 0, F.col("paper_count")))
     ).scalar()
-    sizes = (
+    sizes = Staged(
         listings.select(F.explode_outer("listed").alias("category"), "paper_count")
         .groupBy("category")
-        .agg(F.sum("paper_count").cast("double"))
+        .agg(F.sum("paper_count").cast("double").alias("size"))
     )
+    pairs = materialize(pair_totals(listings, "listed", paper_count=F.sum))
+    for end, other, size in (("first", "second", "size_a"), ("second", "first", "size_b")):
+        of_end = sizes.rows.toDF(end, size)
+        pairs = lookup(pairs, of_end, [end], [other], table_rows=sizes.row_count)
     both, size_a, size_b = F.col("paper_count").cast("double"), F.col("size_a"), F.col("size_b")
-    return (
-        pair_totals(listings, "listed", paper_count=F.sum)
-        .join(sizes.toDF("first", "size_a"), "first")
-        .join(sizes.toDF("second", "size_b"), "second")
-        .select(
-            F.col("first").alias("category_a"),
-            F.col("second").alias("category_b"),
-            "paper_count",
-            (both / (size_a + size_b - both)).alias("jaccard"),
-            (both * listed_papers / (size_a * size_b)).alias("lift"),
-        )
+    return pairs.select(
+        F.col("first").alias("category_a"),
+        F.col("second").alias("category_b"),
+        "paper_count",
+        (both / (size_a + size_b - both)).alias("jaccard"),
+        (both * listed_papers / (size_a * size_b)).alias("lift"),
     )
 
 

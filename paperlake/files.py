@@ -18,12 +18,6 @@ def total_size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return len(file_system.globStatus(path) or [])
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     file_system, path = _resolve(spark, f"{folder}/*")

@@ -6,6 +6,7 @@ by the next run. The merge into silver absorbs those repeats.
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,7 @@ def scan_window(
     """The records that mention the phrase and lie in the window, or are undated if so asked."""
     start, end = as_utc(start), as_utc(end)
     if not take_undated:
-        # Every valid date starts with its year. Unlike the parsed time, this reaches the scan.
-        years = F.col("published").between(f"{start.year:04d}", f"{end.year:04d}~")
-        records = records.where(years)
+        records = records.where(_in_years(start.year, end.year))
     inside = in_window(published_ts(), F.lit(start), F.lit(end))
     return records.where(F.coalesce(inside, F.lit(take_undated)) & mentions(phrase))
 
@@ -74,11 +73,24 @@ def with_window_start(runs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def pending_records(records: DataFrame, runs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per phrase, the dated records that mention it, from its mark to its latest run."""
+    """Per phrase, the dated records that mention it, from its mark to its latest run.
+
+    Text is searched only in records between the earliest start and the latest end of any window.
+    """
     phrases = followed_phrases(runs)
     ends = runs.groupBy("phrase").agg(F.max("logical_date").alias("window_end"))
-    windows = broadcast_if_small(with_window_start(ends, marks), len(phrases))
-    mentioned = by_phrase(dated(records), phrases).join(windows, "phrase")
+    windows = Staged(
+        with_window_start(ends, marks),
+        start=F.coalesce(F.min(F.unix_micros("window_start")), F.lit(0)),
+        end=F.coalesce(F.max(F.unix_micros("window_end")), F.lit(0)),
+    )
+    span = windows.metrics["start"], windows.metrics["end"]
+    years = (1970 + int(np.datetime64(micros, "us").astype("M8[Y]").astype(int)) for micros in span)
+    recent = dated(records.where(_in_years(*years))).where(
+        in_window("published_ts", *(F.timestamp_micros(F.lit(micros)) for micros in span))
+    )
+    per_phrase = broadcast_if_small(windows.rows, windows.row_count)
+    mentioned = by_phrase(recent, phrases).join(per_phrase, "phrase")
     return mentioned.where(in_window("published_ts", "window_start", "window_end"))
 
 
@@ -124,3 +136,8 @@ def plan_runs(records: DataFrame, runs: DataFrame, marks: DataFrame) -> DataFram
         backlog.alias("pending_records"),
         F.ceil(backlog / PAGE_SIZE).alias("pages_needed"),
     )
+
+
+def _in_years(first: int, last: int) -> Column:
+    """Every valid date starts with its year. Unlike the parsed time, this reaches the scan."""
+    return F.col("published").between(f"{first:04d}", f"{min(last, 9999):04d}~")

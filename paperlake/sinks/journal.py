@@ -1,6 +1,7 @@
 """An append-only list of small JSON documents. Adding one is the atomic step of every commit."""
 
 import json
+from bisect import bisect_left
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -29,7 +30,11 @@ class Journal:
     folder: str
 
     def __len__(self) -> int:
-        return files.count_matches(self.spark, f"{self.folder}/*.json")
+        """The first free number, found by doubling and halving, so that nothing is listed."""
+        free = 0
+        while not self._is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=(free + 1) // 2, key=self._is_free)
 
     def entry(self, number: int) -> dict[str, Any]:
         """The entry with the given number."""
@@ -60,6 +65,9 @@ class Journal:
         folders = [self.folder] if files.exists(self.spark, self.folder) else []
         return self.spark.read.schema(schema).json(folders)
 
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self.spark, f"{self.folder}/{_file_name(number)}")
+
 
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -18,7 +18,7 @@ from paperlake.settings import BUCKET_ROWS
 from paperlake.sinks.commits import Commit, Increment
 from paperlake.sinks.journal import Journal, now_text
 from paperlake.sinks.table_data import TableData
-from paperlake.workspace import materialize, stage_scope
+from paperlake.workspace import Staged, materialize, stage_scope
 
 log = logging.getLogger(__name__)
 
@@ -144,12 +144,16 @@ class KeyedTable:
         Args:
             source: One row per key, with at least the table's columns.
             matched: What happens to a key that the table has already.
-            expected_rows: A guess at the size of the source, which only steers the plan.
+            expected_rows: A guess at the size of the source, which only steers the plan. Without
+                one, a source that creates the table is counted first.
             increment: The step that this merge is. One that the table has taken is skipped.
             metrics: Further numbers to keep in the history.
         """
         state = self.head()
         if state is None:
+            if not expected_rows and not self.null_keys:
+                counted = Staged(source)
+                source, expected_rows = counted.rows, counted.row_count
             return self.create(
                 source, expected_rows=expected_rows, increment=increment, metrics=metrics
             )

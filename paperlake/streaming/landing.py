@@ -70,8 +70,12 @@ def track_landings(
             landed_ids = landed.select("id").distinct()
             affected = lookup(waiting, landed_ids, ["id"], ["record_no"], "left_semi")
             fetches = fetches.unionByName(affected.select(*_FETCH))
+        to_match = Staged(fetches)
         nearby = landings.read().where(_between("landed_at", first - reach, last + reach))
-        delays.merge(match_landings(fetches, nearby, deadline_seconds), increment=increment)
+        ids = to_match.rows.select("id").distinct()
+        own = lookup(nearby, ids, ["id"], ["landed_at"], "left_semi", to_match.row_count)
+        matched = match_landings(to_match.rows, own, deadline_seconds)
+        delays.merge(matched, expected_rows=to_match.row_count, increment=increment)
 
     both = feed.select(*_FETCH).unionByName(bronze.select(*_LANDING), allowMissingColumns=True)
     drain(both.where(has_text("id")), lake.progress("landing_delays"), match)
