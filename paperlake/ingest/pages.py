@@ -27,25 +27,25 @@ def page_quarantine(lake: Lake) -> BatchFolder:
     return lake.quarantine("unreadable_pages", PAGE_SCHEMA)
 
 
-def quarantine_pages(lake: Lake, pages: DataFrame) -> None:
-    """Set pages aside, one batch per run."""
-    page_quarantine(lake).write_each(pages, F.concat(F.lit("run-"), "run_no"))
+def quarantine_pages(lake: Lake, unreadable: DataFrame, all_pages: DataFrame) -> None:
+    """Set the unreadable pages aside, in one batch for each run that has any page."""
+    name = F.concat(F.lit("run-"), "run_no")
+    page_quarantine(lake).write_each(unreadable, name, all_pages.select(name))
 
 
 def take_in_pages(lake: Lake, pages: DataFrame) -> DataFrame:
-    """The records of the readable pages. The other pages go to quarantine."""
-    parsed = Staged(parse_pages(pages), unreadable=F.count_if(F.isnull("entries")))
-    if parsed.metrics["unreadable"]:
-        log.warning("setting %d unreadable pages aside", parsed.metrics["unreadable"])
-        quarantine_pages(lake, unreadable_pages(parsed.rows))
-    return page_records(parsed.rows)
+    """The records of the readable pages of numbered runs. The other pages go to quarantine."""
+    parsed = _stage_parsed(pages).rows
+    quarantine_pages(lake, unreadable_pages(parsed), parsed)
+    return page_records(parsed)
 
 
 @stage_scope()
 def ingest_pages(lake: Lake, pages: DataFrame, request: RunRequest) -> RunOutcome:
     """Run one ingestion over pages that nothing has audited, setting the unreadable ones aside."""
-    own_pages = pages.withColumn("run_no", F.lit(request.number))
-    return ingest(lake, take_in_pages(lake, own_pages), request)
+    parsed = _stage_parsed(pages.withColumn("run_no", F.lit(request.number))).rows
+    page_quarantine(lake).write(unreadable_pages(parsed), request.stem)
+    return ingest(lake, page_records(parsed), request)
 
 
 def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
             F.when(F.isnull("entries"), F.col("body")).alias("body"),
         )
     )
-    quarantine_pages(lake, summaries.where("entry_count IS NULL"))
+    quarantine_pages(lake, summaries.where("entry_count IS NULL"), summaries)
 
     compared = with_group_aggregates(
         summaries, ["run_no", "digest"], ["page_no"], least_size=2, first=F.min("page_no")
@@ -77,3 +77,10 @@ def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
         "entry_count",
         F.when(first < F.col("page_no"), first).alias("repeats_page_no"),
     )
+
+
+def _stage_parsed(pages: DataFrame) -> Staged:
+    parsed = Staged(parse_pages(pages), unreadable=F.count_if(F.isnull("entries")))
+    if parsed.metrics["unreadable"]:
+        log.warning("setting %d unreadable pages aside", parsed.metrics["unreadable"])
+    return parsed

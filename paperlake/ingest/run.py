@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.times import as_utc, time_text
 from paperlake.ingest import quality
-from paperlake.ingest.batches import bronze_name, quarantine_name
+from paperlake.ingest.batches import BRONZE_ENDING, QUARANTINE_ENDING, output_stem
 from paperlake.ingest.quality import DEFAULT_MAX_REJECTION_RATE, REPORT_COUNTS, QualityReport
 from paperlake.ingest.window import DEFAULT_MAX_RESULTS, oldest, scan_window
 from paperlake.lake import Lake
@@ -41,7 +41,7 @@ class RunRequest:
         drain_mark_minute: Whether the cap starts only after the mark's minute, so that a minute
             with more records than the cap can't hold the mark forever.
         run_id: Names the outputs. By default it is made from `end`.
-        run_no: In silver a greater number wins. By default it is made from `end`.
+        run_no: Is kept with the run's records. By default it is made from `end`.
     """
 
     phrase: str
@@ -58,6 +58,11 @@ class RunRequest:
         """The run's id, given or made."""
         return self.run_id or f"scheduled__{as_utc(self.end).isoformat()}"
 
+    @property
+    def stem(self) -> str:
+        """What the names of the run's outputs begin with."""
+        return output_stem(self.phrase, self.name)
+
     @property
     def number(self) -> int:
         """The run's number, given or made."""
@@ -105,28 +110,21 @@ def ingest(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
 
 @stage_scope()
 def land_batch(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
-    """The repeatable part of a run: quarantine the rejects and, past the gate, publish the rest."""
+    """The repeatable part of a run: quarantine the rejects and, past the gate, publish the rest.
+
+    An attempt that publishes nothing empties the bronze of an earlier one, unless that has moved
+    the mark: no later run would bring those records again.
+    """
     mark = lake.marks.start_of_run(request.phrase, request.name)
     batch = stage_batch(feed, request, mark)
-    if not batch.row_count:
-        return RunOutcome(request, NO_DATA, QualityReport(), mark, mark)
-
-    phrase, run_id = F.lit(request.phrase), F.lit(request.name)
-    checked = quality.check_records(batch.rows)
-    observed, observation = measured(
-        checked, latest_clean=time_text(quality.latest_clean_time()), **quality.report_counts()
-    )
-    lake.rejected.write(quality.rejected(observed), quarantine_name(phrase, run_id))
-
-    found = observation.get
-    report = QualityReport(**{name: found[name] for name in REPORT_COUNTS})
-    if not report.passes(request.max_rejection_rate):
-        return RunOutcome(request, FAILED, report, mark, mark)
-    if not report.clean_count:
-        return RunOutcome(request, NO_DATA, report, mark, mark)
-    lake.bronze.write(quality.clean(checked), bronze_name(phrase, run_id))
-    latest = datetime.fromisoformat(found["latest_clean"])
-    return RunOutcome(request, PUBLISHED, report, mark, latest)
+    if batch.row_count:
+        outcome = _check_and_publish(lake, batch.rows, request, mark)
+    else:
+        lake.rejected.write_empty(request.stem + QUARANTINE_ENDING)
+        outcome = RunOutcome(request, NO_DATA, QualityReport(), mark, mark)
+    if outcome.status != PUBLISHED and not lake.marks.has_finished(request.phrase, request.name):
+        lake.bronze.write_empty(request.stem + BRONZE_ENDING)
+    return outcome
 
 
 def stage_batch(feed: DataFrame, request: RunRequest, mark: datetime) -> Staged:
@@ -149,6 +147,28 @@ def run_log(lake: Lake) -> DataFrame:
     )
 
 
+def _check_and_publish(
+    lake: Lake, batch: DataFrame, request: RunRequest, mark: datetime
+) -> RunOutcome:
+    checked = quality.check_records(batch)
+    observed, observation = measured(
+        checked, latest_clean=time_text(quality.latest_clean_time()), **quality.report_counts()
+    )
+    lake.rejected.write(quality.rejected(observed), request.stem + QUARANTINE_ENDING)
+
+    found = observation.get
+    report = QualityReport(**{name: found[name] for name in REPORT_COUNTS})
+    if not report.passes(request.max_rejection_rate):
+        return RunOutcome(request, FAILED, report, mark, mark)
+    if not report.clean_count:
+        return RunOutcome(request, NO_DATA, report, mark, mark)
+    delivered_at = F.lit(lake.marks.delivery_time(request.phrase, request.name))
+    clean = quality.clean(checked).withColumn("delivered_at", delivered_at)
+    lake.bronze.write(clean, request.stem + BRONZE_ENDING)
+    latest = datetime.fromisoformat(found["latest_clean"])
+    return RunOutcome(request, PUBLISHED, report, mark, latest)
+
+
 def _record(lake: Lake, outcome: RunOutcome) -> None:
     request = outcome.request
     log.info("run %s of %r: %s, %s", request.name, request.phrase, outcome.status, outcome.report)

@@ -20,8 +20,10 @@ RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items()
 
 # Where a record stood in the feed: a running number, or a page and a place on that page.
 ORDER_COLUMNS = ("record_no", "page_no", "pos")
-BRONZE_SCHEMA = f"run_no bigint, record_no bigint, page_no bigint, pos int, {RECORD_SCHEMA}"
-REJECTED_SCHEMA = f"{BRONZE_SCHEMA}, rejection_reason string"
+_FEED_SCHEMA = f"run_no bigint, record_no bigint, page_no bigint, pos int, {RECORD_SCHEMA}"
+# A run is `delivered_at` the time when the lake first saw it, however often it is repeated.
+BRONZE_SCHEMA = f"{_FEED_SCHEMA}, delivered_at timestamp"
+REJECTED_SCHEMA = f"{_FEED_SCHEMA}, rejection_reason string"
 
 
 def feed_order(records: DataFrame) -> list[str]:

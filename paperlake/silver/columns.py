@@ -88,8 +88,12 @@ def from_bronze_files(records: DataFrame, batch_id: int) -> DataFrame:
 
 
 def from_published(records: DataFrame, batch_id: int) -> DataFrame:
-    """Arrivals from the batches that ingestion published: a greater run is later."""
+    """Arrivals from the batches that ingestion published, in the order of their delivery.
+
+    Of runs that were delivered together, a greater one is later.
+    """
     place = {
+        "landed_at": F.col("delivered_at"),
         "delivery_no": F.col("run_no"),
         "page_no": F.col("page_no"),
         "row_no": F.coalesce("record_no", "pos"),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import has_key, keyed
+from paperlake.functions.records import has_key, keyed, paper_id, version_no
 from paperlake.lake import Lake
 from paperlake.operators.merge import WhenMatched
 from paperlake.operators.ranking import greatest_per_key
@@ -21,7 +21,7 @@ from paperlake.silver.columns import (
 from paperlake.sinks.batch_folder import BatchFolder
 from paperlake.sinks.commits import Commit, Increment
 from paperlake.sinks.keyed_table import KeyedTable
-from paperlake.workspace import Staged, measured
+from paperlake.workspace import Staged
 
 SILVER = "papers_silver"
 _KEYLESS_SCHEMA = f"{RECORD_SCHEMA}, batch_id bigint, arrival {ARRIVAL_TYPE}"
@@ -65,18 +65,18 @@ class SilverTable:
         """Upsert the arrivals in one commit, creating the table if it doesn't exist.
 
         `load` names the quarantine batch. An increment that the table has taken is skipped, and
-        merging the same arrivals under a new name changes only their load time.
+        merging the same arrivals under a new name changes only their load time. The arrivals
+        are read once, as that may mean parsing them.
         """
         increment = load if isinstance(load, Increment) else None
         if increment and self.table.has_taken(increment):
             return self._announce()
-        observed, observation = measured(arrivals, keyless=F.count_if(~has_key()))
-        self.keyless.write(observed.where(~has_key()), increment.name if increment else load)
-        counts = observation.get
-        metrics = {"rows_in": counts["row_count"], "rows_keyless": counts["keyless"]}
-        if increment:
-            metrics["batch_id"] = increment.number
-        self._upsert(self._winners(arrivals, ["paper_id"]), increment, metrics)
+        with self._stage_winners(arrivals) as winners:
+            metrics = {name: winners.metrics[name] or 0 for name in ("rows_in", "rows_keyless")}
+            self._set_keyless_aside(winners, increment.name if increment else load)
+            if increment:
+                metrics["batch_id"] = increment.number
+            self._upsert(winners.rows.where("paper_id != ''"), increment, metrics)
         return self._announce()
 
     def merge_batches(self, arrivals: DataFrame) -> None:
@@ -88,8 +88,9 @@ class SilverTable:
         batches = arrivals.groupBy("batch_id").agg(
             F.count("*").alias("rows_in"), F.count_if(~has_key()).alias("rows_keyless")
         )
-        self.keyless.write_each(arrivals.where(~has_key()), F.concat(F.lit("batch-"), "batch_id"))
-        winners = self._winners(arrivals, ["batch_id", "paper_id"])
+        name = F.concat(F.lit("batch-"), "batch_id")
+        self.keyless.write_each(arrivals.where(~has_key()), name, arrivals.select(name))
+        winners = greatest_per_key(keyed(arrivals), ["batch_id", "paper_id"], self.precedence.order)
         with Staged(winners, partition_by="batch_id") as staged:
             for batch in sorted(batches.collect()):
                 rows = staged.rows.where(F.col("batch_id") == batch.batch_id)
@@ -121,8 +122,24 @@ class SilverTable:
             "committed_at",
         )
 
-    def _winners(self, arrivals: DataFrame, keys: list[str]) -> DataFrame:
-        return greatest_per_key(keyed(arrivals), keys, self.precedence.order)
+    def _stage_winners(self, arrivals: DataFrame) -> Staged:
+        """The winning row of each paper and every keyless row, with the `copies` it stands for."""
+        # Keyless rows are grouped by their whole content, so they make no hot key.
+        content = F.when(~has_key(), F.md5(F.to_json(F.struct("*"))))
+        keys = {"content": content, "paper_id": paper_id()}
+        rows = arrivals.withColumns(keys | {"version_no": version_no()})
+        return Staged(
+            greatest_per_key(rows, list(keys), self.precedence.order, copies=F.count("*")),
+            rows_in=F.sum("copies"),
+            rows_keyless=F.sum(F.when(F.isnotnull("content"), F.col("copies"))),
+        )
+
+    def _set_keyless_aside(self, winners: Staged, name: str) -> None:
+        if winners.metrics["rows_keyless"]:
+            each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+            self.keyless.write(winners.rows.dropna(subset="content").select("*", each_copy), name)
+        else:
+            self.keyless.write_empty(name)
 
     def _upsert(
         self, winners: DataFrame, increment: Increment | None, metrics: dict[str, int]

@@ -1,13 +1,19 @@
 """A folder of named batches, in which writing a batch again replaces it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlake import files
 from paperlake.sources.capture import stream_options
+from paperlake.workspace import measured
+
+_PREFIX = "batch="
 
 
 @dataclass(frozen=True)
@@ -15,6 +21,7 @@ class BatchFolder:
     """Batch NAME is the folder `batch=NAME`, so that any number of tasks can write and read it.
 
     JSON batches are UTF-8 with one record per line, and keep null keys and non-ASCII text.
+    A batch without rows gets no folder, but if it had rows before it is overwritten like any other.
     """
 
     spark: SparkSession
@@ -22,13 +29,27 @@ class BatchFolder:
     schema: str
     file_format: str = "json"
 
-    def write(self, rows: DataFrame, name: Column | str) -> None:
-        """Write one batch. Without rows nothing is written, and an earlier batch stays as it is."""
-        self._replace(self._named(rows, F.lit(name)))
+    def write(self, rows: DataFrame, name: str) -> None:
+        """Write one batch."""
+        earlier = {batch: folder for batch, folder in self._folders().items() if batch == name}
+        self._replace(self._named(rows, F.lit(name)), earlier)
+
+    def write_each(self, rows: DataFrame, name: Column, all_names: DataFrame) -> None:
+        """Write many batches in one job: small ones get one file, large ones are split.
+
+        The one column of `all_names` lists the job's batches, also those that may have no rows.
+        """
+        earlier = self._folders()
+        if earlier:
+            stored = self.spark.createDataFrame(pa.table({"batch": list(earlier)}))
+            again = all_names.toDF("batch").distinct().join(stored, "batch", "left_semi")
+            earlier = {row.batch: earlier[row.batch] for row in again.collect()}
+        self._replace(self._named(rows, name).hint("rebalance", "batch"), earlier)
 
-    def write_each(self, rows: DataFrame, name: Column) -> None:
-        """Write many batches in one job: small ones get one file, large ones are split."""
-        self._replace(self._named(rows, name).hint("rebalance", "batch"))
+    def write_empty(self, name: str) -> None:
+        """Write a batch that is known to have no rows."""
+        if folder := self._folders().get(name):
+            self._overwrite_empty(folder)
 
     def read(self) -> DataFrame:
         """The rows of all batches with their `batch` name. A filter on it skips the others."""
@@ -50,6 +71,20 @@ class BatchFolder:
         declared = StructType.fromDDL(self.schema).names
         return rows.select(*(c for c in declared if c in rows.columns), name.alias("batch"))
 
-    def _replace(self, rows: DataFrame) -> None:
-        writer = rows.write.format(self.file_format).partitionBy("batch").mode("overwrite")
-        writer.save(self.location, partitionOverwriteMode="dynamic", ignoreNullFields=False)
+    def _folders(self) -> dict[str, str]:
+        """The folder of each stored batch, by the batch's name."""
+        children = files.child_names(self.spark, self.location)
+        return {unquote(c.removeprefix(_PREFIX)): c for c in children if c.startswith(_PREFIX)}
+
+    def _replace(self, rows: DataFrame, earlier: Mapping[str, str]) -> None:
+        """Spark overwrites the batches that have rows. Other `earlier` ones have become empty."""
+        observed, observation = measured(rows, written=F.collect_set("batch"))
+        writer = (observed if earlier else rows).write.format(self.file_format).mode("overwrite")
+        writer = writer.options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+        writer.save(self.location, partitionBy="batch")
+        for name in earlier and earlier.keys() - observation.get["written"]:
+            self._overwrite_empty(earlier[name])
+
+    def _overwrite_empty(self, folder: str) -> None:
+        nothing = self.spark.createDataFrame([], self.schema).limit(0)
+        nothing.write.save(f"{self.location}/{folder}", self.file_format, "overwrite")

@@ -1,6 +1,7 @@
 """High-water marks: per search phrase, the latest submission time that has reached bronze."""
 
 import hashlib
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -42,11 +43,21 @@ class MarkStore:
         A repeated run starts where it did the first time. It replaces its batch, so starting from
         its own new mark would leave only the batch's last minute.
         """
-        note = f"{self._run_starts(phrase)}/{_as_name(run_id)}"
-        if files.exists(self.spark, note):
-            return datetime.fromisoformat(files.read_text(self.spark, note))
+        if self.has_finished(phrase, run_id):
+            return self._noted_time(self._run_starts(phrase), run_id)
         return self.read(phrase)
 
+    def has_finished(self, phrase: str, run_id: str) -> bool:
+        """Whether an attempt at the run has moved the mark."""
+        return files.exists(self.spark, f"{self._run_starts(phrase)}/{_as_name(run_id)}")
+
+    def delivery_time(self, phrase: str, run_id: str) -> datetime:
+        """When the run first published: now, unless an earlier attempt has asked."""
+        folder = f"{self.folder}/{_as_name(phrase)}/deliveries"
+        with suppress(FileExistsError):
+            files.write_once(self.spark, folder, _as_name(run_id), now_text())
+        return self._noted_time(folder, run_id)
+
     def advance(self, phrase: str, run_id: str, mark: datetime) -> None:
         """Store the mark that a run reached. Repeating an old run doesn't set the mark back."""
         folder, current = self._run_starts(phrase), self.read(phrase)
@@ -63,6 +74,12 @@ class MarkStore:
         if mark:
             self.store(phrase, datetime.fromisoformat(mark.text))
 
+    def adopt_document(self, location: str, phrase: str) -> None:
+        """Take over a phrase's mark from a JSON document, if its `last_submitted_date` is valid."""
+        reader = self.spark.read.schema("last_submitted_date string, updated_at string")
+        document = reader.json(location, multiLine=True, mode="FAILFAST")
+        self.adopt(document.withColumn("phrase", F.lit(phrase)), phrase)
+
     def history(self, phrase: str) -> DataFrame:
         """Every mark that the phrase has had."""
         schema = "phrase string, last_submitted_date string, updated_at string"
@@ -71,6 +88,9 @@ class MarkStore:
     def _journal(self, phrase: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{_as_name(phrase)}/history")
 
+    def _noted_time(self, folder: str, run_id: str) -> datetime:
+        return datetime.fromisoformat(files.read_text(self.spark, f"{folder}/{_as_name(run_id)}"))
+
     def _run_starts(self, phrase: str) -> str:
         return f"{self.folder}/{_as_name(phrase)}/run_starts"
 

@@ -34,7 +34,8 @@ def validate_pages(lake: Lake, pages: DataFrame) -> DataFrame:
 
         page_quarantine(lake).write(unreadable_pages(parsed), increment.name)
         lake.rejected.write(quality.rejected(checked), increment.name)
-        lake.bronze.write(quality.clean(checked), increment.name)
+        clean = quality.clean(checked).withColumn("delivered_at", F.current_timestamp())
+        lake.bronze.write(clean, increment.name)
         summed = WhenMatched(values=added(*_COUNTS))
         counts.merge(_run_counts(parsed, checked), summed, increment=increment)
 
