@@ -19,7 +19,7 @@ class Network:
         )
         self.rows = self._staged.rows
         self.shared_row_count: int = self._staged.metrics["shared"]
-        self._busy_authors = HotKeys.find(self.rows, ["author"], self._staged.row_count)
+        self.busy_authors = HotKeys.find(self.rows, ["author"], self._staged.row_count)
 
     @classmethod
     def of(cls, papers: DataFrame) -> "Network":
@@ -29,7 +29,7 @@ class Network:
 
     def with_authors(self, per_author: DataFrame) -> DataFrame:
         """The authorships of the given authors, each with its author's columns."""
-        return self._busy_authors.join(self.rows, per_author, ["paper_no"])
+        return self.busy_authors.join(self.rows, per_author, ["paper_no"])
 
     def with_papers(self, per_paper: DataFrame) -> DataFrame:
         """The authorships of the given papers, each with its paper's columns."""

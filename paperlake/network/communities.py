@@ -1,118 +1,159 @@
 """Research communities by greedy modularity, on a graph that shrinks with every pass.
 
-A paper with n authors links every two of them with weight 1/(n-1). Authors first gather around
-the senior colleague they write most with. Then all groups at once merge with the neighbour that
-raises modularity most, for as long as that pays. Weights are whole numbers and ties are broken by
-name, so the result does not depend on how the rows are partitioned.
+A paper with n authors links every two of them with weight 1/(n-1). Each author begins as a group.
+Then all groups at once merge with the neighbour whose link most exceeds chance, until a pass no
+longer raises modularity. Weights are whole numbers and ties are broken by name, so the result does
+not depend on how the rows are partitioned.
+
+A paper is turned into links once it has few groups. Until then it stays a row per group, and only
+nominates neighbours. Every link that is judged has its true weight, from all papers of both kinds.
 """
 
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.network.authorships import Network, named_groups
 from paperlake.operators.contraction import Merges
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged
+from paperlake.operators.skew import lookup
+from paperlake.workspace import Staged, condensed, materialize
 
 # A link weight of 1. Every number up to 16 divides it, so the weights of usual teams are exact.
 _UNIT = 720_720
+# A paper with more groups than this is not expanded into pairs.
+_FEW_GROUPS = 16
 
 
-def communities(papers: DataFrame, least_gain: float = 0.05) -> DataFrame:
-    """Each author's community. Merging stops after a pass that gains at most `least_gain`."""
-    with Network.of(papers) as network:
-        total = max(network.shared_row_count, 1)
-        passes = [_staged_merges(_seed_groups(network, total))]
-        graph = _stage(_group_graph(network, passes[0].rows))
-    gain = math.inf
-    while gain > max(least_gain, 0):
-        merges = _best_merges(graph, total)
-        with graph as earlier:
-            graph = _stage(merges.contract(earlier.rows))
-        gain = _modularity(graph, total) - _modularity(earlier, total)
-        if gain > 0:
-            passes.append(merges)
-    graph.release()
-    return named_groups(Merges.chain(passes).rows, "community")
+def communities(papers: DataFrame) -> DataFrame:
+    """Each author's community, with its least name and its size."""
 
+    def groups() -> DataFrame:
+        network = Network.of(papers)
+        total = max(network.shared_row_count, 1)
+        authors = Staged(network.authors().selectExpr("author AS node", "author AS parent"))
+        passes, graph = [Merges(authors.rows, authors.row_count)], GroupGraph.of(network)
+        while merges := _best_merges(graph, total):
+            merged = graph.contracted(merges)
+            if merged.modularity(total) <= graph.modularity(total):
+                break
+            graph.links.release()
+            passes, graph = [*passes, merges], merged
+        return Merges.chain(passes).rows
+
+    return named_groups(condensed(papers.sparkSession, groups).rows, "community")
+
+
+@dataclass(frozen=True)
+class GroupGraph:
+    """The groups of authors, and what links them.
+
+    `links` has the `weight` from `left` to `right` in both directions, from the papers with few
+    groups. A loop has a group's inner weight and its `volume` in all papers. `crowds` has the other
+    papers: how many `members` of a group `left` are among the `team_size` authors of `paper_no`.
+    """
 
-def _staged_merges(rows: DataFrame) -> Merges:
-    staged = Staged(rows)
-    return Merges(staged.rows, staged.row_count)
+    links: Staged
+    crowds: Staged
+
+    @classmethod
+    def of(cls, network: Network) -> "GroupGraph":
+        """The graph in which each author is a group."""
+        shared = network.rows.where("team_size > 1").withColumnRenamed("author", "left")
+        loops = shared.selectExpr("left", "left AS right", "0L AS weight", "1L AS volume")
+        return cls._from(loops, shared.withColumn("members", F.lit(1)))
+
+    def contracted(self, merges: Merges) -> "GroupGraph":
+        """The graph after the merges."""
+        links = merges.contract(self.links.rows)
+        if not self.crowds.row_count:
+            return GroupGraph(_summed(links), self.crowds)
+        return self._from(links, merges.rename(self.crowds.rows, "left", "paper_no"))
+
+    def modularity(self, total: int) -> float:
+        """The modularity of the groups, whose volumes add up to `total`."""
+        inner = sum(part.metrics["inner"] or 0 for part in (self.links, self.crowds))
+        return inner / _UNIT / total - int(self.links.metrics["squared_volumes"] or 0) / total**2
+
+    def candidates(self) -> DataFrame:
+        """The links and the pairs that crowds nominate, each with its whole `weight`."""
+        links = self.links.rows.drop("volume")
+        if not self.crowds.row_count:
+            return links
+        pairs = links.drop("weight").union(_nominations(self.crowds.rows)).where("left < right")
+        in_crowds = _weights_in_crowds(pairs.distinct(), self.crowds)
+        whole = links.union(in_crowds).union(in_crowds.select("right", "left", "weight"))
+        return materialize(whole.groupBy("left", "right").agg(F.sum("weight").alias("weight")))
+
+    @classmethod
+    def _from(cls, links: DataFrame, memberships: DataFrame) -> "GroupGraph":
+        members = F.col("members")
+        with Staged(
+            memberships.repartition("paper_no")
+            .groupBy("paper_no", "team_size", "left")
+            .agg(F.sum(members).alias("members"))
+            .withColumn("is_crowd", F.count("*").over(Window.partitionBy("paper_no")) > _FEW_GROUPS)
+        ) as papers:
+            crowds = papers.rows.where("is_crowd").drop("is_crowd")
+            return cls(
+                _summed(links.unionByName(_links_within(papers.rows.where("NOT is_crowd")))),
+                Staged(crowds, inner=F.sum(_weight(members * (members - 1)))),
+            )
 
 
 def _weight(links: Column) -> Column:
     """The weight of so many links within a paper."""
-    return F.floor(F.try_divide(links * _UNIT, F.col("team_size") - 1))
-
+    return F.floor(links * _UNIT / (F.col("team_size") - 1)).alias("weight")
 
-def _seed_groups(network: Network, total: int) -> DataFrame:
-    """Each paper votes for its most productive author, and each author follows their votes.
 
-    An author on so many papers that any link to them is expected by chance gathers no one.
-    """
-    count = F.col("paper_count")
-    standing = F.struct(F.when(count > total**0.5, -count).otherwise(count), "author")
-    return (
-        network.with_authors(network.authors())
-        .withColumn("senior", F.max(standing).over(Window.partitionBy("paper_no")))
-        .groupBy("author", "senior")
-        .agg(F.sum(_weight(F.lit(1))).alias("votes"))
-        .groupBy(F.col("author").alias("node"))
-        .agg(F.max(F.struct("votes", "senior"))["senior"]["author"].alias("parent"))
+def _links_within(papers: DataFrame) -> DataFrame:
+    others = F.expr("collect_list(struct(left AS right, members AS others))")
+    pairs = papers.withColumn("all", others.over(Window.partitionBy("paper_no")))
+    partners = F.col("others") - (F.col("left") == F.col("right")).cast("int")
+    return pairs.select("*", F.inline("all")).select(
+        "left", "right", _weight(F.col("members") * partners), F.lit(0).alias("volume")
     )
 
 
-def _group_graph(network: Network, seeds: DataFrame) -> DataFrame:
-    """Links between groups, in both directions. A loop holds a group's inner weight and volume.
-
-    Within a paper only the links to its largest group are drawn, which keeps the graph linear in
-    the authorships. The gains and the modularity found from it are thus never overstated.
-    """
-    group, members = F.col("parent"), F.col("members")
-    main_group, main_members = F.col("main.parent"), F.col("main.members")
-
-    def link(left: Column, right: Column, links: Column, volume: Column) -> Column:
-        ends = left.alias("left"), right.alias("right")
-        return F.struct(*ends, _weight(links).alias("weight"), volume.alias("volume"))
-
-    loop = link(group, group, members * (members - 1), members)
-    outward = link(group, main_group, members * main_members, F.lit(0))
-    inward = link(main_group, group, members * main_members, F.lit(0))
-    drawn = F.when(group == main_group, F.array(loop)).otherwise(F.array(loop, outward, inward))
-    return (
-        network.with_authors(seeds.withColumnRenamed("node", "author"))
-        .where("team_size > 1")
-        .repartition("paper_no")
-        .groupBy("paper_no", "team_size", "parent")
-        .agg(F.count("*").alias("members"))
-        .withColumn("main", F.max(F.struct(members, group)).over(Window.partitionBy("paper_no")))
-        .select(F.inline(drawn))
+def _summed(links: DataFrame) -> Staged:
+    summed = links.groupBy("left", "right").agg(*(F.sum(c).alias(c) for c in ("weight", "volume")))
+    volume, is_loop = F.col("volume").cast("decimal(18)"), F.col("left") == F.col("right")
+    return Staged(
+        summed,
+        groups=F.count_if(is_loop),
+        inner=F.sum(F.when(is_loop, F.col("weight"))),
+        squared_volumes=F.sum(volume * volume),
     )
 
 
-def _stage(links: DataFrame) -> Staged:
-    summed = links.groupBy("left", "right").agg(*(F.sum(c).alias(c) for c in ("weight", "volume")))
-    volume = F.col("volume").cast("decimal(18)")
-    inner = F.when(F.col("left") == F.col("right"), F.col("weight"))
-    return Staged(summed, inner=F.sum(inner), squared_volumes=F.sum(volume * volume))
+def _nominations(crowds: DataFrame) -> DataFrame:
+    """In a crowd, each group meets the largest group and the one next to it in size."""
+    by_size = Window.partitionBy("paper_no").orderBy(F.desc("members"), F.desc("left"))
+    met = F.array(F.first("left").over(by_size), F.lag("left").over(by_size))
+    pairs = crowds.withColumn("met", met).select("left", F.explode("met").alias("right"))
+    return pairs.select(F.least("left", "right"), F.greatest("left", "right"))
 
 
-def _modularity(graph: Staged, total: int) -> float:
-    if not graph.row_count:
-        return 0.0
-    return graph.metrics["inner"] / _UNIT / total - int(graph.metrics["squared_volumes"]) / total**2
+def _weights_in_crowds(pairs: DataFrame, crowds: Staged) -> DataFrame:
+    """What all crowds add to each pair, by looking up those of the group that is in fewer."""
+    counts = crowds.rows.groupBy("left").count()
+    for end, other in (("left", "right"), ("right", "left")):
+        of_end = counts.toDF(end, f"{end}_crowds")
+        pairs = lookup(pairs, of_end, [end], [other], table_rows=crowds.row_count)
+    ends = F.expr("if(left_crowds <= right_crowds, array(left, right), array(right, left))")
+    turned = materialize(pairs.select(ends[0].alias("left"), ends[1].alias("right")))
+    others = crowds.rows.selectExpr("paper_no", "left AS right", "members AS others")
+    both = turned.join(crowds.rows, "left").join(others, ["paper_no", "right"])
+    return materialize(both.select("left", "right", _weight(F.col("members") * F.col("others"))))
 
 
-def _best_merges(graph: Staged, total: int) -> Merges:
-    """Send each group to the neighbour whose link most exceeds chance, or else to itself."""
+def _best_merges(graph: GroupGraph, total: int) -> Merges | None:
+    """Send each group to the neighbour whose link most exceeds chance. None if no link does."""
     is_loop = F.col("left") == F.col("right")
-    links = graph.rows
+    links, loops = graph.candidates(), graph.links.rows.where(is_loop)
     for end, other in (("left", "right"), ("right", "left")):
-        volumes = graph.rows.where(is_loop).select(end, F.col("volume").alias(f"{end}_volume"))
-        links = HotKeys.find(graph.rows, [end], graph.row_count).join(links, volumes, [other])
+        volumes = loops.select(end, F.col("volume").alias(f"{end}_volume"))
+        links = lookup(links, volumes, [end], [other], table_rows=graph.links.metrics["groups"])
     by_chance = F.col("left_volume").cast("double") * F.col("right_volume") / total
     gain = F.when(is_loop, 0.0).otherwise(F.col("weight") / _UNIT - by_chance)
     choices = (
@@ -124,5 +165,8 @@ def _best_merges(graph: Staged, total: int) -> Merges:
     lesser, greater = F.least("node", "parent"), F.greatest("node", "parent")
     is_mutual = F.count("*").over(Window.partitionBy(lesser, greater)) == 2
     parent = F.when(is_mutual, lesser).otherwise(F.col("parent"))
-    merges = _staged_merges(choices.withColumn("parent", parent))
-    return merges.followed_by(merges)
+    chosen = Staged(choices.withColumn("parent", parent), moves=F.expr("count_if(node != parent)"))
+    merges = Merges(chosen.rows, chosen.row_count)
+    if not chosen.metrics["moves"]:
+        return None
+    return Merges(materialize(merges.followed_by(merges).rows), chosen.row_count)

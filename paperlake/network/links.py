@@ -1,10 +1,13 @@
 """Who is linked to whom: lasting pairs, connected groups, and steps from one author to the rest."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships, byline, published_ts
 from paperlake.network.authorships import Network, named_groups
+from paperlake.network.unvisited import Unvisited
 from paperlake.operators.components import connected_components
 from paperlake.operators.pairs import pair_totals
 from paperlake.operators.skew import with_group_aggregates
@@ -75,24 +78,21 @@ def distances(papers: DataFrame, origin: str | None = None) -> DataFrame:
     last two levels are needed to tell who is new.
     """
     network = Network.of(papers)
-    authors = network.authors()
-    starts = authors if origin is None else authors.where(F.col("author") == origin)
+    authors = Staged(network.authors())
+    starts = authors.rows if origin is None else authors.rows.where(F.col("author") == origin)
     start = starts.orderBy(F.desc("paper_count"), "author").limit(1)
     no_one = F.lit(None).cast("string")
     levels = [Staged(start.select("author", F.lit(0).alias("distance"), no_one.alias("via")))]
-    while levels[-1].row_count:
-        reached_papers = (
-            network.with_authors(levels[-1].rows.select("author"))
-            .groupBy("paper_no")
-            .agg(F.min("author").alias("via"))
-        )
-        newcomers = (
-            network.with_papers(reached_papers)
-            .select("author", F.lit(len(levels)).alias("distance"), "via")
-            .union(Staged.union(levels[-2:]))
-            .groupBy("author")
-            .agg(F.min("distance").alias("distance"), F.min("via").alias("via"))
-            .where(F.col("distance") == len(levels))
-        )
-        levels.append(Staged(newcomers))
-    return authors.select("author").join(Staged.union(levels), "author", "left")
+    with closing(Unvisited(network, authors.row_count)) as unvisited:
+        while levels[-1].row_count:
+            newcomers = (
+                unvisited.coauthors_of(levels[-1])
+                .select("author", F.lit(len(levels)).alias("distance"), "via")
+                .union(Staged.union(levels[-2:]))
+                .groupBy("author")
+                .agg(F.min("distance").alias("distance"), F.min("via").alias("via"))
+                .where(F.col("distance") == len(levels))
+            )
+            levels.append(Staged(newcomers))
+            unvisited.leave(levels[-2])
+    return authors.rows.select("author").join(Staged.union(levels), "author", "left")

@@ -2,88 +2,72 @@
 
 A signature is a name on a paper. Signatures can be one person only within a family: the same
 surname and first initial, ignoring case, accents, spacing and punctuation. They are joined by
-clues that their papers share: a co-author, a subject, or a rare title word.
+clues that their papers share: co-authors, subjects and title words. Every clue counts. It weighs
+more the fewer papers have it, and less the more of its kind the paper has, as in a large team.
 
 1. A signature with only an initial takes the first name whose signatures share most clues with it.
-2. Signatures with the same first name that a chain of clues joins are one person. Namesakes
-   with nothing in common stay apart, and no initial can bridge two different first names.
-3. A family with many first names has namesakes in every field. A subject then joins none of its
-   signatures, and as a co-author it counts only together with the first name.
+2. Each clue speaks for joining a signature to the first of that name which has the clue too. Two
+   are joined if their clues together outweigh the doubt, which grows with the number of first names
+   in the family. So namesakes with little in common stay apart, and no initial bridges two names.
 
-Persons are the components of a graph of signatures and clues, so a common name makes no pairs.
+Persons are the components of these joins, so a common name makes no pairs.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships, listed_categories, subject_of
 from paperlake.functions.text import plain_name, words
 from paperlake.operators.components import connected_components
-from paperlake.operators.skew import HotKeys, with_group_aggregates
-from paperlake.workspace import Staged
-
-# How much each kind of clue counts when an initial could stand for several first names.
-_COAUTHOR_WEIGHT, _WORD_WEIGHT, _SUBJECT_WEIGHT = 4, 2, 1
-# A family is common if it has more first names than this.
-_FEW_FIRST_NAMES = 3
-# A title word is a clue if at most this share of all papers use it.
-_RARE_WORD_SHARE = 0.005
-# A team is known by its members with the least hashes. Similar teams share these (a bottom-k
-# sketch), whereas two huge teams that merely have someone in common don't.
-_TEAM_SKETCH_SIZE = 10
+from paperlake.operators.skew import HotKeys, lookup, with_group_aggregates
+from paperlake.workspace import Staged, condensed, materialize
+
+# How far each kind of clue is trusted to mark a person.
+_COAUTHOR_TRUST, _SUBJECT_TRUST, _WORD_TRUST = 3.0, 1.0, 0.5
+# The doubt in a family with a single first name.
+_LEAST_DOUBT = 0.25
 _NAME_SUFFIX = r",? (?:jr|sr|ii|iii|iv)\.?\z"
-# In the graph, signatures are numbers from 0 and clues are hashes with this bit set.
-_SIGN_BIT = -(2**63)
 
 
 def resolve_persons(papers: DataFrame) -> DataFrame:
     """One row per paper and author, with `person_id` and the person's name and signatures."""
-    with _stage_signatures(papers) as signatures:
-        named = (
-            signatures.rows.join(_guess_first_names(signatures), "signature", "left")
-            .withColumn("first_name", F.coalesce("first_name", "guess"))
-            .hint("rebalance", "family")
-        )
-        clue_node = F.xxhash64("first_name", "clue").bitwiseOR(F.lit(_SIGN_BIT))
-        edges = _clues(named).select(F.col("signature").alias("left"), clue_node.alias("right"))
-        persons = connected_components(edges).where("node >= 0").toDF("signature", "person")
-        names = signatures.rows.select("signature", "paper_id", "author", "first_name")
-        return _describe(Staged(names.join(persons, "signature")))
-
-
-def _stage_signatures(papers: DataFrame) -> Staged:
-    """Number the signatures, and give each the parts of its name and the `clues` of its paper."""
-    kept = ["paper_id", "author", "family", "first_name"]
-    parts = _with_name_parts(authorships(_with_topic(papers), "topic"))
-    with Staged(parts.select(*kept, "topic")) as signed:
-        in_families = with_group_aggregates(
-            signed.rows,
-            ["family"],
-            ["paper_id"],
-            is_common=F.count_distinct("first_name") > _FEW_FIRST_NAMES,
-            family_has_initial=F.bool_or(F.isnull("first_name")),
-        )
-        return Staged(
-            _with_team(in_families).select(
-                F.monotonically_increasing_id().alias("signature"),
-                *kept,
-                "is_common",
-                "family_has_initial",
-                "known_as",
-                F.concat("topic", "team").alias("clues"),
-            )
-        )
 
-
-def _with_team(signed: DataFrame) -> DataFrame:
-    """Add `team`, the clues from the paper's authors, among which this one is `known_as`."""
-    known_as = F.xxhash64("family", F.when(F.col("is_common"), F.col("first_name")))
-    paper = Window.partitionBy("paper_id")
-    member = F.when(F.col("rank") <= _TEAM_SKETCH_SIZE, _clue(F.col("known_as"), _COAUTHOR_WEIGHT))
-    return (
-        signed.withColumn("known_as", known_as)
-        .withColumn("rank", F.dense_rank().over(paper.orderBy("known_as")))
-        .withColumn("team", F.collect_set(member).over(paper))
+    def members() -> DataFrame:
+        paper_count, signatures = papers.count(), _signatures(papers)
+        clues = Staged(_clues(papers, signatures, paper_count))
+        guessed = clues.rows.join(_guess_first_names(clues), "signature", "left")
+        named = materialize(guessed.withColumn("first_name", F.coalesce("first_name", "guess")))
+        persons = connected_components(_joins(named)).toDF("signature", "person")
+        names = signatures.select("signature", "paper_id", "author", "first_name")
+        found = names.join(persons, "signature", "left")
+        return found.withColumn("person", F.coalesce("person", "signature"))
+
+    return _describe(condensed(papers.sparkSession, members))
+
+
+def _signatures(papers: DataFrame) -> DataFrame:
+    """Number the signatures. As a co-author, one is `known_as` its family where that suffices."""
+    kept = ["paper_id", "author", "team_size", "family", "first_name"]
+    signed = materialize(_with_name_parts(authorships(papers)).select(*kept))
+    in_families = with_group_aggregates(
+        signed,
+        ["family"],
+        ["paper_id"],
+        first_names=F.greatest(F.count_distinct("first_name"), F.lit(1)),
+        largest_paper=F.max(F.struct("team_size", "paper_id"))["paper_id"],
+        recurs=F.count("*") > 1,
+    )
+    known_as = F.xxhash64("family", F.when(F.col("first_names") > 1, F.col("first_name")))
+    return materialize(
+        in_families.select(
+            F.monotonically_increasing_id().alias("signature"),
+            F.xxhash64("paper_id", "author").alias("lot"),
+            *kept,
+            "largest_paper",
+            "recurs",
+            known_as.alias("known_as"),
+            (_LEAST_DOUBT + F.log("first_names")).alias("doubt"),
+        )
     )
 
 
@@ -102,62 +86,81 @@ def _with_name_parts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _clue(value: Column, weight: int) -> Column:
-    return F.struct(value.alias("value"), F.lit(weight).alias("weight"))
+def _clues(papers: DataFrame, signatures: DataFrame, paper_count: int) -> DataFrame:
+    """One row per signature and `clue`, a hash that only signatures of one family can share."""
+    recurring = signatures.where("recurs")
+    found = recurring.join(_topic_clues(papers, paper_count), "paper_id").unionByName(
+        recurring.join(_coauthor_clues(recurring, paper_count), ["paper_id", "family"])
+    )
+    clue = F.xxhash64("family", "value").alias("clue")
+    return found.select("signature", "lot", "first_name", "doubt", clue, "weight")
+
 
+def _weighed(clues: DataFrame, paper_count: int) -> DataFrame:
+    """Weigh each `value` by how unlikely another paper has any of so many `peers` by chance.
 
-def _with_topic(papers: DataFrame) -> DataFrame:
-    """Add `topic`: the clues from a paper's subjects and rare title words."""
-    subjects = F.transform(listed_categories(), lambda category: F.lower(subject_of(category)))
-    rare_words = F.array_except(words("title"), "common_words")
+    A value on one paper alone joins nothing and is left out.
+    """
+    counted = with_group_aggregates(
+        clues, ["value"], ["paper_id"], least_size=2, papers=F.count("*")
+    )
+    odds = (paper_count - F.col("papers")) / (F.col("papers") * F.col("peers"))
+    weight = (F.col("trust") * F.log1p(odds)).cast("decimal(9, 6)").alias("weight")
+    return counted.where("papers IS NOT NULL").select(*clues.drop("peers", "trust").columns, weight)
 
-    def as_clues(texts: Column, weight: int) -> Column:
-        return F.transform(F.array_distinct(texts), lambda text: _clue(F.xxhash64(text), weight))
 
-    topic = F.concat(as_clues(subjects, _SUBJECT_WEIGHT), as_clues(rare_words, _WORD_WEIGHT))
-    return papers.withColumn("common_words", _common_words(papers)).withColumn("topic", topic)
+def _topic_clues(papers: DataFrame, paper_count: int) -> DataFrame:
+    """The weighed subjects and title words of each paper."""
 
+    def of_kind(texts: Column, trust: float) -> DataFrame:
+        listed = papers.select("paper_id", F.array_distinct(texts).alias("texts"))
+        rows = listed.select("paper_id", F.size("texts").alias("peers"), F.explode("texts"))
+        return rows.withColumns({"value": F.xxhash64(F.lit(trust), "col"), "trust": F.lit(trust)})
 
-def _common_words(papers: DataFrame) -> Column:
-    """The title words that are no clue. Only 200 per word of an average title can be so common."""
-    most_papers = max(2, _RARE_WORD_SHARE * papers.count())
-    return (
-        papers.select(F.explode(F.array_distinct(words("title"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") > most_papers)
-        .agg(F.collect_list("word"))
-        .scalar()
-    )
+    subjects = F.transform(listed_categories(), lambda category: F.lower(subject_of(category)))
+    topics = of_kind(subjects, _SUBJECT_TRUST).union(of_kind(words("title"), _WORD_TRUST))
+    return _weighed(topics.drop("col"), paper_count)
 
 
-def _clues(signatures: DataFrame) -> DataFrame:
-    """One row per signature and `clue`, a hash that only signatures of one family can share."""
-    is_oneself = F.col("value") == F.col("known_as")
-    is_too_weak = F.col("is_common") & (F.col("weight") == _SUBJECT_WEIGHT)
-    # A clue that must join no one is made unique, so that every signature stays in the graph.
-    own = F.when(is_oneself | is_too_weak, F.col("signature"))
-    clue = F.xxhash64("family", "value", "weight", own).alias("clue")
-    found = signatures.select("*", F.inline("clues"))
-    return found.select("signature", "first_name", clue, "weight")
+def _coauthor_clues(signatures: DataFrame, paper_count: int) -> DataFrame:
+    """The weighed co-authors of each `family` on each paper, as far as another paper may have them.
 
+    A family's largest paper is set aside, and is only asked for the co-authors from its other
+    papers. That loses no shared one, and a huge one-off team makes no pairs.
+    """
+    in_teams = signatures.where("team_size > 1")
+    listed = in_teams.select(
+        "paper_id",
+        F.col("family").alias("own_family"),
+        F.col("known_as").alias("value"),
+        (F.col("team_size") - 1).alias("peers"),
+        F.lit(_COAUTHOR_TRUST).alias("trust"),
+    )
+    members = materialize(_weighed(listed.distinct(), paper_count))
 
-def _guess_first_names(signatures: Staged) -> DataFrame:
+    places = in_teams.select("paper_id", "family", "largest_paper").distinct()
+    smaller = places.where("paper_id != largest_paper")
+    met = materialize(smaller.join(members, "paper_id").where("family != own_family"))
+    asked = met.select(F.col("largest_paper").alias("paper_id"), "family", "value").distinct()
+    met_again = lookup(asked, members, ["paper_id", "value"], ["family"])
+    return met.drop("largest_paper").unionByName(met_again).drop("own_family")
+
+
+def _guess_first_names(clues: Staged) -> DataFrame:
     """For signatures with an initial, the best supported first name, if one stands out.
 
     Only a clue that points to a single first name counts.
     """
-    initials = signatures.rows.where("first_name IS NULL")
-    candidates = signatures.rows.where("first_name IS NOT NULL AND family_has_initial")
+    initials = clues.rows.where("first_name IS NULL")
     telling = (
-        _clues(candidates)
+        clues.rows.where("first_name IS NOT NULL")
         .groupBy("clue")
         .agg(F.min("first_name").alias("guess"), F.max("first_name").alias("other"))
         .where("guess = other")
     )
     return (
-        HotKeys.find(_clues(initials), ["clue"], signatures.row_count)
-        .join(_clues(initials), telling, ["signature"])
+        HotKeys.find(initials, ["clue"], clues.row_count)
+        .join(initials, telling, ["signature"])
         .groupBy("signature", "guess")
         .agg(F.sum("weight").alias("support"))
         .groupBy("signature")
@@ -170,6 +173,20 @@ def _guess_first_names(signatures: Staged) -> DataFrame:
     )
 
 
+def _joins(clues: DataFrame) -> DataFrame:
+    """The signatures `left` and `right` whose shared clues outweigh the doubt."""
+    by_name = clues.withColumn("clue", F.xxhash64("clue", "first_name"))
+    first = F.min_by("signature", "lot")
+    return (
+        with_group_aggregates(by_name, ["clue"], ["signature"], least_size=2, left=first)
+        .where("left != signature")
+        .groupBy("left", F.col("signature").alias("right"), "doubt")
+        .agg(F.sum("weight").alias("evidence"))
+        .where("evidence >= doubt")
+        .hint("rebalance", "left")
+    )
+
+
 def _describe(members: Staged) -> DataFrame:
     """A person is identified by their least signature and goes by their commonest full spelling."""
     # Of equally common spellings, the shortest has the fewest stray spaces.

@@ -68,10 +68,18 @@ class HotKeys:
         """
         if not self:
             return rows.join(table, list(self.keys), how)
+        salted = self.salted(rows, spread_by)
+        return salted.join(self.copied(table), [*self.keys, "_salt"], how).drop("_salt")
+
+    def salted(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add each row's share as `_salt`, which is 0 unless its key is hot."""
         shares = self._shares(rows.sparkSession)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Each row once for every `_salt` of its key."""
+        shares = self._shares(table.sparkSession)
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
 
     def repartition(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Bring the rows of each key together, except that a hot key's are dealt out in shares."""

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from paperlake.network import links
-from paperlake.network.communities import communities
+from paperlake.network.authorships import Network
+from paperlake.network.communities import GroupGraph, communities
 from paperlake.network.persons import resolve_persons
 from tests import plain
 from tests.support import assert_same_rows, papers_of, rows_of
@@ -137,7 +138,7 @@ def test_communities_see_past_a_shared_author_and_ignore_partitioning(spark):
 
 def test_no_two_communities_would_be_much_better_as_one(spark, sample):
     teams = [team + ["hub"] * (number % 3 == 0) for number, team in enumerate(teams_of(sample))]
-    found = communities(papers_by(spark, teams), least_gain=0)
+    found = communities(papers_by(spark, teams))
     community = {row["author"]: row["community"] for row in rows_of(found)}
     neighbouring = {(community[team[0]], community[author]) for team in teams for author in team}
     merged = (
@@ -147,6 +148,46 @@ def test_no_two_communities_would_be_much_better_as_one(spark, sample):
     assert max(modularity(teams, other) for other in merged) < modularity(teams, community) + 0.002
 
 
+@pytest.mark.parametrize("crowd_size", [5, 40])
+def test_two_minorities_are_judged_by_their_joint_weight(spark, crowd_size):
+    crowds = [[f"{crowd} {number}" for number in range(crowd_size)] for crowd in range(6)]
+    teams = [crowd + ["x", "y"] for crowd in crowds] + crowds * 3
+    papers = papers_by(spark, teams)
+    for link in rows_of(GroupGraph.of(Network.of(papers)).candidates().where("left != right")):
+        joint = [team for team in teams if {link["left"], link["right"]} <= set(team)]
+        true_weight = sum(1 / (len(team) - 1) for team in joint)
+        assert link["weight"] / 720_720 == pytest.approx(true_weight, rel=1e-3)
+    community = {row["author"]: row["community"] for row in rows_of(communities(papers))}
+    assert community["x"] == community["y"]
+    assert len({community[crowd[0]] for crowd in crowds}) == len(crowds)
+
+
+def test_a_huge_team_is_not_expanded_for_communities_or_persons(spark):
+    crowd = [f"Ana Member{number}" for number in range(30_000)]
+    papers = papers_by(spark, [crowd, *(crowd[at : at + 2] for at in range(0, len(crowd), 2))])
+    assert GroupGraph.of(Network.of(papers)).candidates().count() < 7 * len(crowd)
+    assert resolve_persons(papers).select("person_id").distinct().count() == len(crowd)
+
+
+def test_any_coauthor_of_a_large_team_can_join_two_signatures(spark):
+    teams = [
+        [f"Ana {name}{person}" for name in ("Person", "Friend", "Colleague")]
+        + [f"Bo Guest{person}x{paper}x{guest}" for guest in range(27)]
+        for person in range(40)
+        for paper in range(2)
+    ]
+    found = resolve_persons(papers_by(spark, teams)).where("author LIKE 'Ana Person%'")
+    assert found.select("person_id").distinct().count() == 40
+
+
+def test_a_rare_subject_joins_even_the_bearers_of_a_common_name(spark):
+    names = [f"{first} Roth" for first in ("Ada", "Alf", "Ana", "Arn", "Axel")]
+    papers = [{"authors": [name]} for name in names * 10]
+    papers += [{"authors": names[:1], "primary_category": "rare.X"}] * 2
+    found = resolve_persons(papers_of(spark, papers)).where("person_signatures > 1")
+    assert sorted(row["paper_id"] for row in rows_of(found)) == ["p50", "p51"]
+
+
 def test_name_variants(capture):
     papers = Counter(author for team in teams_of(capture) for author in team)
     spellings = defaultdict(list)
