@@ -5,18 +5,20 @@ All but the last return exactly the columns of `documents`, so further columns a
 sources and languages may be null, and no documents in give no documents out.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake import build_session
 from paperlake.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_table
 from paperlake.llm.decontamination import flag_contaminated
 from paperlake.llm.language import identify_language, train_dictionaries
 from paperlake.llm.near_duplicates import drop_near_duplicates
 from paperlake.llm.queries import training_mix
 from paperlake.llm.repeats import remove_repeats
-from paperlake.workspace import condensed
+from paperlake.workspace import condensed, stage_scope
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.release()
         docs, earlier = written.rows, written
     return docs
+
+
+@stage_scope()
+def main(arguments: list[str] | None = None) -> None:
+    """Write the training mix of a corpus to a new Parquet folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents and benchmark")
+    parser.add_argument("output")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.local_cores)
+    run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
