@@ -7,6 +7,8 @@ import pytest
 
 from paperlake.catalog import all_queries
 from paperlake.ingest.window import scan_window
+from paperlake.silver.columns import from_bronze_rows
+from paperlake.silver.table import SilverTable
 from paperlake.sources import bronze_json, feed_xml
 from paperlake.sources.capture import Capture
 from tests.support import plan_of, settings
@@ -17,6 +19,58 @@ def columns_read(plan):
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is staged or written during the test."""
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().simpleString())
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "feed_to_gold",
+        "bronze_compaction",
+        "collaboration_distance",
+        "research_communities",
+        "author_disambiguation",
+        "cross_list_suggestion",
+        "related_papers",
+    ],
+)
+def test_no_write_needs_a_cross_join_or_python_row_by_row(sample, written_plans, query):
+    sample.frame(query)
+    assert written_plans
+    for plan in written_plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+def test_a_merge_reads_its_arrivals_once(spark, lake, sample, written_plans):
+    arrivals = from_bronze_rows(Capture(spark, sample.folder).read("bronze_records"))
+    assert SilverTable.of(lake).merge(arrivals, "load").metrics["rows_keyless"] > 0
+    assert "".join(written_plans).count("bronze_records.parquet") == 1
+
+
+def test_only_the_landings_of_the_ids_to_match_are_sorted(sample, written_plans):
+    sample.frame("stream_landing_delay")
+    (matching,) = [plan for plan in written_plans if "Window" in plan]
+    assert re.search(r"Join \[id#\d+\], \[id#\d+\], LeftSemi", matching)
+
+
+@pytest.mark.parametrize("query", ["window_scan_capped", "run_backlog_plan"])
+def test_the_windows_of_all_phrases_skip_other_years_in_the_scan(sample, written_plans, query):
+    plans = plan_of(sample.frame(query)) + "".join(written_plans)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(published,202\d\)", plans)
+
+
 @pytest.mark.parametrize("query", all_queries())
 def test_no_result_needs_a_cross_join_or_python_row_by_row(capture, query):
     plan = plan_of(capture.outcome(query).frame)
