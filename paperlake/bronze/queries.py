@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.bronze import upkeep
+from paperlake.ingest.batches import Runs, bronze_name
+from paperlake.ingest.deliveries import publish_clean
+from paperlake.ingest.quality import check_records
 from paperlake.lake import Lake
 from paperlake.schema import RECORD_FIELDS
 from paperlake.sources.bronze_json import file_records
@@ -37,6 +40,19 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.compact(Lake.scratch(spark), _files_to_parse(spark, folder))
 
 
+def bronze_publish_to_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each listed run's clean records, archive those files, and prove that none is lost.
+
+    One row per day of the runs' dates, record field and JSON type: the records and batches that
+    have it in the published files, and the records that have it in the archive.
+    """
+    read, lake = Capture(spark, folder).read, Lake.scratch(spark)
+    runs = Runs.of(read("ingest_runs"))
+    publish_clean(lake, check_records(read("feed_records")), runs)
+    landings = runs.rows.select(bronze_name(), "logical_date").toDF("batch", "landed_at")
+    return upkeep.archive_own_bronze(lake, landings)
+
+
 def bronze_repeated_files(spark: SparkSession, folder: str) -> DataFrame:
     """Catch producers that send a file again under another name.
 

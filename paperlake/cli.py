@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.bronze.upkeep import compact
+from paperlake.bronze.upkeep import archive_own_bronze, compact
 from paperlake.catalog import all_queries
 from paperlake.gold.rollup import SUBJECT_SUMMARY, subject_summary
 from paperlake.gold.star import Star
@@ -26,7 +26,7 @@ from paperlake.silver.table import SilverTable
 from paperlake.sources import bronze_json, feed_xml
 from paperlake.sources.capture import Capture
 from paperlake.streaming.queries import MONITORS
-from paperlake.streaming.silver import load_files, load_published
+from paperlake.streaming.silver import NEWER_FIELDS, load_files, load_published
 from paperlake.workspace import stage_scope
 
 GATE_FAILED = 3
@@ -73,7 +73,8 @@ def _silver(options: Namespace) -> None:
     lake = _open_lake(options)
     silver = SilverTable.of(lake, Precedence(options.precedence))
     if options.files:
-        load_files(lake, bronze_json.stream_folder(lake.spark, options.files), silver)
+        added = NEWER_FIELDS if options.newer_fields else ()
+        load_files(lake, bronze_json.stream_folder(lake.spark, options.files), silver, added)
     else:
         load_published(lake, silver)
 
@@ -102,9 +103,27 @@ def _follow(options: Namespace) -> None:
 
 
 def _compact(options: Namespace) -> None:
-    """Archive a folder of JSON files by landing day."""
+    """Archive JSON files by landing day: the lake's own bronze, or a folder of them."""
     lake = _open_lake(options)
-    _deliver(compact(lake, bronze_json.read_folder(lake.spark, options.files)), options)
+    if options.files:
+        _deliver(compact(lake, bronze_json.read_folder(lake.spark, options.files)), options)
+    else:
+        _deliver(archive_own_bronze(lake), options)
+
+
+def _mark(options: Namespace) -> None:
+    """Show a phrase's mark, after setting it or taking it over from a JSON document if so asked."""
+    marks = _open_lake(options).marks
+    if options.set:
+        marks.store(options.phrase, options.set)
+    if options.document:
+        marks.adopt_document(options.document, options.phrase)
+    print(marks.read(options.phrase).isoformat())
+
+
+def _papers(options: Namespace) -> None:
+    """Read silver as an earlier commit left it."""
+    _deliver(SilverTable.of(_open_lake(options)).as_of(options.commit_no), options)
 
 
 def _sql(options: Namespace) -> None:
@@ -181,7 +200,9 @@ def _parser() -> ArgumentParser:
     gold.add_argument("--drill-down", action="store_true", help="also the star and the roll-up")
     add(_all, on_lake, on_capture)
     add(_follow, on_lake, on_capture, with_result).add_argument("name", choices=MONITORS)
-    add(_compact, on_lake, with_result).add_argument("--files", required=True, help="the folder")
+    add(_compact, on_lake, with_result).add_argument("--files", help="folder of another producer")
+    _add_mark_options(add(_mark, on_lake))
+    add(_papers, on_lake, with_result).add_argument("commit_no", type=int)
     add(_sql, on_lake, with_result).add_argument("text")
     add(_runs, on_lake, with_result)
     add(_history, on_lake, with_result)
@@ -203,7 +224,15 @@ def _add_run_options(parser: ArgumentParser) -> None:
     option("--run-id", help="names the outputs; a rerun under it replaces them")
 
 
+def _add_mark_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--phrase", default=DEFAULT_PHRASE)
+    change = parser.add_mutually_exclusive_group()
+    change.add_argument("--set", type=datetime.fromisoformat, help="where the next run starts")
+    change.add_argument("--document", help="JSON file with a last_submitted_date")
+
+
 def _add_merge_options(parser: ArgumentParser) -> None:
     precedences = [precedence.value for precedence in Precedence]
     parser.add_argument("--files", help="folder of multi-line JSON files from another producer")
+    parser.add_argument("--newer-fields", action="store_true", help="widen silver for those files")
     parser.add_argument("--precedence", choices=precedences, default=Precedence.LAST_ARRIVAL.value)

@@ -13,6 +13,27 @@ from paperlake.silver.columns import from_bronze_rows, with_derived
 from paperlake.silver.table import SilverTable
 from paperlake.sources.capture import Capture
 
+# A silver row was last written by the merge of its batch, or else when the table was created.
+COMMITS_IN_FORCE = """
+    WITH silver AS (
+        SELECT if(arrival.source = 'stored', NULL, batch_id) AS batch_id, count(*) AS papers
+        FROM papers_silver GROUP BY 1
+    ), gold AS (
+        SELECT 'papers_enriched' AS table_name, (SELECT count(*) FROM papers_enriched) AS size, *
+        FROM papers_enriched_history
+        UNION ALL
+        SELECT 'category_trends', (SELECT count(*) FROM category_trends), *
+        FROM category_trends_history
+    )
+    SELECT 'papers_silver' AS table_name, commit_no, operation,
+        metrics.rows_inserted + metrics.rows_updated AS rows_written,
+        coalesce(papers, 0) AS rows_in_force, committed_at
+    FROM papers_silver_history LEFT JOIN silver ON metrics.batch_id <=> silver.batch_id
+    UNION ALL
+    SELECT table_name, commit_no, operation, rows_written,
+        if(commit_no = max(commit_no) OVER (PARTITION BY table_name), size, 0), committed_at
+    FROM gold
+"""
 LATEST_PAPERS = """
     SELECT primary_category, rank_no, paper_id, title, authors_str, published_ts
     FROM (
@@ -99,6 +120,21 @@ def gold_sql_latest_papers(spark: SparkSession, folder: str, per_category: int =
     return lake.sql(LATEST_PAPERS, per_category=per_category)
 
 
+def lake_history_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask the lake in plain SQL what each commit wrote, and how much of that still stands.
+
+    Silver takes one merge per bronze batch, and gold is replaced before and after. One row per
+    table and commit, from the tables and their `<table>_history` views.
+    """
+    read, lake = Capture(spark, folder).read, Lake.scratch(spark)
+    silver = SilverTable.of(lake)
+    silver.adopt(read("stored_papers"))
+    tables.refresh_gold(lake)
+    silver.merge_batches(from_bronze_rows(read("bronze_records")))
+    tables.refresh_gold(lake)
+    return lake.sql(COMMITS_IN_FORCE)
+
+
 def subject_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the counts behind a drill-down from all papers to subject and category.
 

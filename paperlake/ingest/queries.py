@@ -1,14 +1,14 @@
 """The ingestion jobs, run on a capture. Those that write do so in a scratch lake."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import is_filled, missing_fields, published_ts
-from paperlake.functions.times import seconds_between
+from paperlake.functions.times import as_utc, seconds_between
 from paperlake.ingest import deliveries, quality, quarantine, run, window
-from paperlake.ingest.batches import Runs
+from paperlake.ingest.batches import BRONZE_ENDING, Runs
 from paperlake.ingest.pages import audit_pages
 from paperlake.ingest.run import DEFAULT_PHRASE, QualityGateError, RunOutcome, RunRequest
 from paperlake.lake import Lake
@@ -99,6 +99,39 @@ def ingest_restart_after_stop(
     )
 
 
+def ingest_repeat_finished_run(
+    spark: SparkSession,
+    folder: str,
+    phrase: str = DEFAULT_PHRASE,
+    ends: tuple[datetime, datetime] = (datetime(2024, 2, 1), RUN_ENDS[-1]),
+) -> DataFrame:
+    """Pick up late records by repeating a finished run after the mark has moved on.
+
+    Run 'first' sees what had been fetched a day after its end, then 'second' runs, then 'first'
+    again on the whole feed. One row per record that bronze holds in the end, with its run, the
+    start of that run's window, and the final mark.
+    """
+    feed, lake = Capture(spark, folder).read("feed_records"), Lake.scratch(spark)
+    first, second = (
+        RunRequest(phrase, end, max_results=None, take_undated=False, run_id=run_id)
+        for run_id, end in zip(("first", "second"), ends)
+    )
+    fetched_in_time = F.col("fetched_at") < F.lit(as_utc(first.end) + timedelta(days=1))
+    for visible, request in ((feed.where(fetched_in_time), first), (feed, second), (feed, first)):
+        _attempt(lake, visible, request)
+
+    def landed(request: RunRequest) -> DataFrame:
+        batch = lake.bronze.read().where(F.col("batch") == request.stem + BRONZE_ENDING)
+        return batch.select(
+            F.lit(request.name).alias("run_id"),
+            *RECORD_FIELDS,
+            F.lit(lake.marks.start_of_run(phrase, request.name)).alias("window_start"),
+            F.lit(lake.marks.read(phrase)).alias("mark_after"),
+        )
+
+    return landed(first).union(landed(second))
+
+
 def ingest_delivered_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the whole schedule at once, as after an outage or for a backfill.
 

@@ -108,6 +108,17 @@ def ingest(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
     return outcome
 
 
+def backfill(lake: Lake, feed: DataFrame, phrase: str, since: datetime) -> RunOutcome:
+    """Set the phrase's mark back, and ingest without a cap up to where the mark stood.
+
+    Raises QualityGateError if the gate fails. The mark then stays at `since`.
+    """
+    end = lake.marks.read(phrase)
+    lake.marks.store(phrase, since)
+    run_id = f"backfill__{as_utc(since).isoformat()}__{end.isoformat()}"
+    return ingest(lake, feed, RunRequest(phrase, end, None, take_undated=False, run_id=run_id))
+
+
 @stage_scope()
 def land_batch(lake: Lake, feed: DataFrame, request: RunRequest) -> RunOutcome:
     """The repeatable part of a run: quarantine the rejects and, past the gate, publish the rest.

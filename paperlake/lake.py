@@ -44,8 +44,8 @@ class Lake:
 
     @property
     def bronze(self) -> BatchFolder:
-        """Clean records, one JSON batch per run."""
-        return BatchFolder(self.spark, self.path("bronze"), BRONZE_SCHEMA)
+        """Clean records, one batch per run, as JSON arrays like those of other producers."""
+        return BatchFolder(self.spark, self.path("bronze"), BRONZE_SCHEMA, as_arrays=True)
 
     @property
     def rejected(self) -> BatchFolder:
@@ -80,12 +80,15 @@ class Lake:
         return f"{self.database}.{name}"
 
     def register_tables(self) -> None:
-        """Make the name of every table stand for its latest commit."""
+        """Make every table's name stand for its latest commit, and `<name>_history` for all."""
         self._create_database()
         for name in files.child_names(self.spark, self.path("tables")):
             table = self.table(name)
             keyed = KeyedTable.find(self.spark, table.location, table.name)
             (keyed or table).register()
+            history = (keyed or table).history_as_sql()
+            if history and not self.spark.catalog.tableExists(f"{table.name}_history"):
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS {table.name}_history AS {history}")
 
     def sql(self, text: str, **parameters: object) -> DataFrame:
         """Answer SQL in which the lake's tables go by their short names.

@@ -77,14 +77,14 @@ def from_bronze_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*RECORD_FIELDS, "batch_id", arrival)
 
 
-def from_bronze_files(records: DataFrame, batch_id: int) -> DataFrame:
+def from_bronze_files(records: DataFrame, batch_id: int, *added: str) -> DataFrame:
     """Arrivals from the records of bronze files: a file that landed later is later."""
     place = {
         "landed_at": F.col("landed_at"),
         "delivery_no": F.col("file_no"),
         "row_no": F.col("pos"),
     }
-    return records.select(*RECORD_FIELDS, _batch_id(batch_id), _arrival("files", **place))
+    return records.select(*RECORD_FIELDS, *added, _batch_id(batch_id), _arrival("files", **place))
 
 
 def from_published(records: DataFrame, batch_id: int) -> DataFrame:

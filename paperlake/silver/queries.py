@@ -1,5 +1,7 @@
 """The silver jobs, run on a capture. Those that write do so in a scratch lake."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from paperlake.silver.columns import DERIVED_COLUMNS, Precedence, from_bronze_ro
 from paperlake.silver.key_filter import KEY_FILTER, build_key_filter, with_maybe_stored
 from paperlake.silver.table import SILVER, SilverTable
 from paperlake.sources.capture import Capture
+from paperlake.streaming.silver import NEWER_FIELDS, load_files
 
 
 def silver_derive_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +70,35 @@ def silver_commit_history(spark: SparkSession, folder: str) -> DataFrame:
     return silver.history()
 
 
+def silver_as_of_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproduce what a dashboard showed after each load, from the stored table alone.
+
+    Commit 0 holds the stored papers, and each bronze batch is one more. One row per commit and
+    paper that silver then held.
+    """
+    silver, waiting = _stored_and_waiting(spark, folder)
+    silver.merge_batches(waiting)
+    states = (
+        silver.as_of(number).withColumn("commit_no", F.lit(number).cast("bigint"))
+        for number in range(silver.table.head().commit_no + 1)
+    )
+    all_states = reduce(DataFrame.unionByName, states)
+    return all_states.select("commit_no", "paper_id", *RECORD_FIELDS, "batch_id")
+
+
+def silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Widen silver by the fields that the feed has begun to send, and load them from bronze files.
+
+    One row per paper afterwards. A new column is null for a stored paper, and where the winning
+    record lacks the value or has one of another type.
+    """
+    capture, lake = Capture(spark, folder), Lake.scratch(spark)
+    silver = SilverTable.of(lake)
+    silver.adopt(capture.read("stored_papers"))
+    load_files(lake, capture.stream("bronze_files", spread=True), silver, NEWER_FIELDS)
+    return silver.read().select("paper_id", *RECORD_FIELDS, *(new.column for new in NEWER_FIELDS))
+
+
 def silver_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """Take back the newest bronze batch after it was merged.
 

@@ -1,5 +1,6 @@
 """The silver table and the ways to change it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,15 @@ class SilverTable:
         """The papers as of the latest commit; none before the first."""
         return self.table.read_or_empty(SILVER_SCHEMA)
 
+    def as_of(self, commit_no: int) -> DataFrame:
+        """The papers as the given commit left them."""
+        return self.table.read(commit_no)
+
+    def add_columns(self, columns: Mapping[str, str]) -> Commit:
+        """Widen the table. Stored papers, and arrivals that lack the columns, get nulls."""
+        self.table.add_columns(columns)
+        return self._announce()
+
     def adopt(self, papers: DataFrame) -> Commit:
         """Create the table from papers that are keyed already."""
         self.table.create(from_stored(papers), expected_rows=papers.count())
@@ -144,8 +154,14 @@ class SilverTable:
     def _upsert(
         self, winners: DataFrame, increment: Increment | None, metrics: dict[str, int]
     ) -> None:
+        head = self.table.head()
+        added = (
+            name if name in winners.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in (head.columns if head else {}).items()
+            if name not in STORED_COLUMNS
+        )
         self.table.merge(
-            with_derived(winners).select(*STORED_COLUMNS),
+            with_derived(winners).select(*STORED_COLUMNS, *added),
             WhenMatched(update_if=self.precedence.source_wins()),
             expected_rows=metrics["rows_in"],
             increment=increment,

@@ -5,22 +5,29 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlake import files
+from paperlake.operators.chunks import map_chunks
 from paperlake.sources.capture import stream_options
 from paperlake.workspace import measured
 
 _PREFIX = "batch="
+_JSON_OPTIONS = {"ignoreNullFields": "false"}
+# An array is parsed whole, so it is kept to some tens of megabytes.
+_RECORDS_PER_ARRAY = 20_000
 
 
 @dataclass(frozen=True)
 class BatchFolder:
     """Batch NAME is the folder `batch=NAME`, so that any number of tasks can write and read it.
 
-    JSON batches are UTF-8 with one record per line, and keep null keys and non-ASCII text.
+    JSON batches are UTF-8 and keep null keys and non-ASCII text. A file has one record per line or,
+    with `as_arrays`, a single array of records, which any JSON parser reads.
+
     A batch without rows gets no folder, but if it had rows before it is overwritten like any other.
     """
 
@@ -28,6 +35,7 @@ class BatchFolder:
     location: str
     schema: str
     file_format: str = "json"
+    as_arrays: bool = False
 
     def write(self, rows: DataFrame, name: str) -> None:
         """Write one batch."""
@@ -79,12 +87,27 @@ class BatchFolder:
     def _replace(self, rows: DataFrame, earlier: Mapping[str, str]) -> None:
         """Spark overwrites the batches that have rows. Other `earlier` ones have become empty."""
         observed, observation = measured(rows, written=F.collect_set("batch"))
-        writer = (observed if earlier else rows).write.format(self.file_format).mode("overwrite")
-        writer = writer.options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-        writer.save(self.location, partitionBy="batch")
+        writer = self._writer(observed if earlier else rows).partitionBy("batch")
+        writer.save(self.location, mode="overwrite", partitionOverwriteMode="dynamic")
         for name in earlier and earlier.keys() - observation.get["written"]:
             self._overwrite_empty(earlier[name])
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.as_arrays:
+            return rows.write.format(self.file_format).options(**_JSON_OPTIONS)
+        record = F.to_json(F.struct(*rows.drop("batch").columns), _JSON_OPTIONS)
+        in_order = rows.select("batch", record.alias("json")).sortWithinPartitions("batch")
+        arrays = map_chunks(in_order, _RECORDS_PER_ARRAY, "batch string, json string", _as_arrays)
+        return arrays.write.format("text").option("maxRecordsPerFile", 1)
+
     def _overwrite_empty(self, folder: str) -> None:
         nothing = self.spark.createDataFrame([], self.schema).limit(0)
         nothing.write.save(f"{self.location}/{folder}", self.file_format, "overwrite")
+
+
+def _as_arrays(records: pa.Table) -> pa.Table:
+    """Join each run of records of one batch into a JSON array."""
+    batches = pc.run_end_encode(records["batch"].chunk(0))
+    lists = pa.ListArray.from_arrays([0, *batches.run_ends.to_pylist()], records["json"].chunk(0))
+    arrays = pc.binary_join_element_wise("[", pc.binary_join(lists, ","), "]", "")
+    return pa.table({"batch": batches.values, "json": arrays})

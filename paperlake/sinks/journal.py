@@ -65,6 +65,13 @@ class Journal:
         folders = [self.folder] if files.exists(self.spark, self.folder) else []
         return self.spark.read.schema(schema).json(folders)
 
+    def as_sql(self, schema: str) -> str | None:
+        """A query for all entries, also later ones, to store in a view. None without any."""
+        if self._is_free(0):
+            return None
+        entries = "text.`{}`".format(self.folder.replace("`", "``"))
+        return f"SELECT inline(array(from_json(value, '{schema}'))) FROM {entries}"
+
     def _is_free(self, number: int) -> bool:
         return not files.exists(self.spark, f"{self.folder}/{_file_name(number)}")
 

@@ -22,7 +22,7 @@ from paperlake.workspace import Staged, materialize, stage_scope
 
 log = logging.getLogger(__name__)
 
-CREATE, MERGE, RESTORE = "create", "merge", "restore"
+CREATE, MERGE, RESTORE, ADD_COLUMNS = "create", "merge", "restore", "add_columns"
 
 # Staging a source's whole rows costs about as much as shuffling the keys of forty times as many.
 _STAGING_COST = 40
@@ -81,6 +81,10 @@ class KeyedTable:
         """One row per commit, with its operation, time and metrics."""
         return self._journal.read(_HISTORY_SCHEMA)
 
+    def history_as_sql(self) -> str | None:
+        """The history as a query that can be stored in a view."""
+        return self._journal.as_sql(_HISTORY_SCHEMA)
+
     def changes(self, first_commit_no: int = 0, extra_columns: str | None = None) -> DataFrame:
         """The rows that commits from the given one on wrote, with `merge_action` and `commit_no`.
 
@@ -171,6 +175,17 @@ class KeyedTable:
         state = self._data.add_changes(state, merge_changes(source, target, same_key, matched))
         return self._publish(state, MERGE, {**(metrics or {}), **state.metrics}, increment)
 
+    def add_columns(self, columns: Mapping[str, str]) -> Commit:
+        """Rewrite the table with those of the columns, given with their types, that it lacks."""
+        state = self._commit()
+        new = {name: kind for name, kind in columns.items() if name not in state.columns}
+        if not new:
+            return state
+        rows = self._data.rows(state).withColumns({n: F.lit(None).cast(k) for n, k in new.items()})
+        wider = replace(state, columns=dict(rows.dtypes))
+        state = self._data.add_snapshot(wider, rows, state.table_rows)
+        return self._publish(state, ADD_COLUMNS, {"columns_added": len(new)})
+
     def restore(self, commit_no: int) -> Commit:
         """Go back to the rows of an earlier commit, by a new commit that copies no data."""
         head, earlier = self._commit(), self._commit(commit_no)

@@ -1,7 +1,6 @@
 """High-water marks: per search phrase, the latest submission time that has reached bronze."""
 
 import hashlib
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -38,33 +37,27 @@ class MarkStore:
         self._journal(phrase).append(entry)
 
     def start_of_run(self, phrase: str, run_id: str) -> datetime:
-        """Where a run's window starts: at the mark, unless the run has finished before.
+        """Where a run's window starts: at the mark that its first attempt found.
 
-        A repeated run starts where it did the first time. It replaces its batch, so starting from
-        its own new mark would leave only the batch's last minute.
+        A repeated run replaces its batch, so starting from its own new mark would leave only the
+        batch's last minute.
         """
-        if self.has_finished(phrase, run_id):
-            return self._noted_time(self._run_starts(phrase), run_id)
-        return self.read(phrase)
-
-    def has_finished(self, phrase: str, run_id: str) -> bool:
-        """Whether an attempt at the run has moved the mark."""
-        return files.exists(self.spark, f"{self._run_starts(phrase)}/{_as_name(run_id)}")
+        return self._noted_once(phrase, run_id, "start", self.read(phrase))
 
     def delivery_time(self, phrase: str, run_id: str) -> datetime:
         """When the run first published: now, unless an earlier attempt has asked."""
-        folder = f"{self.folder}/{_as_name(phrase)}/deliveries"
-        with suppress(FileExistsError):
-            files.write_once(self.spark, folder, _as_name(run_id), now_text())
-        return self._noted_time(folder, run_id)
+        return self._noted_once(phrase, run_id, "delivery", datetime.now(UTC))
+
+    def has_finished(self, phrase: str, run_id: str) -> bool:
+        """Whether an attempt at the run has moved the mark."""
+        return files.exists(self.spark, f"{self._notes(phrase, run_id)}/finish")
 
     def advance(self, phrase: str, run_id: str, mark: datetime) -> None:
         """Store the mark that a run reached. Repeating an old run doesn't set the mark back."""
-        folder, current = self._run_starts(phrase), self.read(phrase)
-        try:
-            files.write_once(self.spark, folder, _as_name(run_id), current.isoformat())
-        except FileExistsError:
+        current = self.read(phrase)
+        if current != self.start_of_run(phrase, run_id):
             mark = max(as_utc(mark), current)
+        self._noted_once(phrase, run_id, "finish", datetime.now(UTC))
         self.store(phrase, mark)
 
     def adopt(self, marks: DataFrame, phrase: str) -> None:
@@ -88,11 +81,15 @@ class MarkStore:
     def _journal(self, phrase: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{_as_name(phrase)}/history")
 
-    def _noted_time(self, folder: str, run_id: str) -> datetime:
-        return datetime.fromisoformat(files.read_text(self.spark, f"{folder}/{_as_name(run_id)}"))
+    def _noted_once(self, phrase: str, run_id: str, note: str, time: datetime) -> datetime:
+        """The time in a note on the run, which is written only if there is none yet."""
+        folder = self._notes(phrase, run_id)
+        if not files.exists(self.spark, f"{folder}/{note}"):
+            files.write_once(self.spark, folder, note, time.isoformat())
+        return datetime.fromisoformat(files.read_text(self.spark, f"{folder}/{note}"))
 
-    def _run_starts(self, phrase: str) -> str:
-        return f"{self.folder}/{_as_name(phrase)}/run_starts"
+    def _notes(self, phrase: str, run_id: str) -> str:
+        return f"{self.folder}/{_as_name(phrase)}/runs/{_as_name(run_id)}"
 
 
 def _as_name(text: str) -> str:

@@ -18,6 +18,7 @@ from paperlake.workspace import measured
 log = logging.getLogger(__name__)
 
 _PARTITION, _CURRENT = "table_state", "current"
+_HISTORY_SCHEMA = "commit_no bigint, operation string, rows_written bigint, committed_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,9 @@ class NamedTable:
             rows.limit(0).write.parquet(self._current, mode="overwrite")
         commit = {
             "commit_no": commit_no,
+            "operation": "overwrite",
             "rows_written": observation.get["row_count"],
-            "committed_at": now_text(),
+            "committed_at": max(now_text(), previous["committed_at"] if previous else ""),
             "schema": rows.schema.simpleString(),
         }
         self._journal.put(commit_no, commit)
@@ -61,7 +63,11 @@ class NamedTable:
 
     def history(self) -> DataFrame:
         """One row per write, with its time and its number of rows."""
-        return self._journal.read("commit_no bigint, rows_written bigint, committed_at timestamp")
+        return self._journal.read(_HISTORY_SCHEMA)
+
+    def history_as_sql(self) -> str | None:
+        """The history as a query that can be stored in a view."""
+        return self._journal.as_sql(_HISTORY_SCHEMA)
 
     def register(self) -> None:
         """Point the table's name at its rows, also in a catalog that has forgotten it."""

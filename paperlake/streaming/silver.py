@@ -1,5 +1,7 @@
 """Streams from bronze into silver. The first increment creates the table, later ones merge."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,19 @@ from paperlake.lake import Lake
 from paperlake.silver.columns import Precedence, from_bronze_files, from_bronze_rows, from_published
 from paperlake.silver.table import SilverTable
 from paperlake.sinks.commits import Increment
-from paperlake.sources.bronze_json import file_records, parse_files, unreadable_files
+from paperlake.sources.bronze_json import AddedField, file_records, parse_files, unreadable_files
 from paperlake.sources.capture import SCHEMAS, stream_parquet
 from paperlake.streaming.runner import drain
 from paperlake.workspace import Staged
 
+# What the feed has begun to send beyond the seven fields.
+NEWER_FIELDS = (
+    AddedField("comment", "string", "comment"),
+    AddedField("page_count", "bigint", "page_count"),
+    AddedField("withdrawn", "boolean", "withdrawn"),
+    AddedField("pdf_link", "string", "links.pdf"),
+)
+
 
 def load_published(lake: Lake, silver: SilverTable) -> None:
     """Merge the batches that ingestion has published to the lake's bronze."""
@@ -23,14 +33,23 @@ def load_published(lake: Lake, silver: SilverTable) -> None:
     drain(lake.bronze.stream(), lake.progress("published_to_silver"), merge)
 
 
-def load_files(lake: Lake, files: DataFrame, silver: SilverTable) -> None:
-    """Merge a stream of multi-line JSON files, setting the unreadable ones aside."""
+def load_files(
+    lake: Lake, files: DataFrame, silver: SilverTable, added: Sequence[AddedField] = ()
+) -> None:
+    """Merge a stream of multi-line JSON files, setting the unreadable ones aside.
+
+    With `added` fields, silver must exist, and is first widened by those that it lacks.
+    """
+    columns = {field.column: field.kind for field in added}
+    if columns:
+        silver.add_columns(columns)
 
     def merge(landed: DataFrame, increment: Increment) -> None:
-        with Staged(parse_files(landed), unreadable=F.count_if(F.isnull("objects"))) as parsed:
-            if parsed.metrics["unreadable"]:
-                file_quarantine(lake).write(unreadable_files(parsed.rows), increment.name)
-            silver.merge(from_bronze_files(file_records(parsed.rows), increment.number), increment)
+        parsed = Staged(parse_files(landed, added), unreadable=F.count_if(F.isnull("objects")))
+        if parsed.metrics["unreadable"]:
+            file_quarantine(lake).write(unreadable_files(parsed.rows), increment.name)
+        arrivals = from_bronze_files(file_records(parsed.rows), increment.number, *columns)
+        silver.merge(arrivals, increment)
 
     drain(files, lake.progress("files_to_silver"), merge)
 

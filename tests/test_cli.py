@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from paperlake.bronze.upkeep import archive
 from paperlake.catalog import all_queries
 from paperlake.cli import GATE_FAILED, main
 from paperlake.ingest.pages import page_quarantine
@@ -87,6 +88,36 @@ def test_files_of_another_producer_are_merged_and_archived(command, lake, tmp_pa
     assert column_of(lake.sql("SELECT * FROM papers_silver"), "title") == ["Paper 1v2"]
 
 
+def test_the_lakes_own_bronze_is_archived(command, lake, tmp_path):
+    assert command("compact") == 0
+    save_page(tmp_path / "pages", 1, [record("1v1"), record("2v1", summary=None)])
+    assert command("ingest", "--pages", tmp_path / "pages", "--end=2024-02-01", "--phrase=") == 0
+    assert command("compact") == command("compact") == 0
+    assert column_of(archive(lake).read(), "title") == ["Paper 1v1", "Paper 2v1"]
+
+
+def test_histories_and_past_states_can_be_read(command, lake, sample, tmp_path):
+    assert command("adopt", "--capture", sample.folder) == command("gold") == command("gold") == 0
+    text = "SELECT operation FROM papers_silver_history UNION ALL SELECT operation FROM {}_history"
+    assert command("sql", text.format("category_trends"), "--output", tmp_path / "history") == 0
+    history = lake.spark.read.parquet(str(tmp_path / "history"))
+    assert column_of(history, "operation") == ["create", "overwrite", "overwrite"]
+    assert command("papers", 0) == 0
+
+
+def test_a_mark_is_shown_taken_over_and_set_back(command, lake, tmp_path, capsys):
+    document = tmp_path / "mark.json"
+    document.write_text('{\n "last_submitted_date": "2024-02-03T04:05:06Z", "updated_at": "x"\n}')
+    for arguments in ([], ["--document", document], ["--set", "2021-01-01"]):
+        assert command("mark", *arguments) == 0
+    shown = [line[:19] for line in capsys.readouterr().out.splitlines()]
+    assert shown == ["2024-01-01T00:00:00", "2024-02-03T04:05:06", "2021-01-01T00:00:00"]
+
+    save_page(tmp_path / "pages", 1, [record(published="2022-05-01T00:00:00Z")])
+    assert command("ingest", "--pages", tmp_path / "pages", "--end", "2024-01-01") == 0
+    assert lake.bronze.read().count() == 1
+
+
 def test_a_query_is_written_whole(spark, sample, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "published_date_check", "--capture", sample.folder, "--output", output])

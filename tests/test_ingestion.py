@@ -77,10 +77,11 @@ def test_a_failed_gate_quarantines_and_neither_publishes_nor_moves_the_mark(lake
     assert column_of(run_log(lake), "status") == ["failed"]
 
 
-def test_a_run_without_records_writes_nothing_but_its_log(lake):
+def test_a_run_without_records_writes_nothing_but_its_window_and_its_log(lake):
     outside = [record(summary="another field"), record(published="2024-02-01T00:01:00Z")]
     assert run(lake, outside).status == "no_data"
-    assert [folder.name for folder in Path(lake.root).iterdir()] == ["runs"]
+    assert {folder.name for folder in Path(lake.root).iterdir()} == {"marks", "runs"}
+    assert lake.marks.history(DEFAULT_PHRASE).isEmpty()
 
 
 def test_a_wholly_rejected_batch_that_passes_keeps_the_mark(lake):
@@ -94,7 +95,8 @@ def test_bronze_is_utf8_json_with_null_keys_under_the_name_of_phrase_and_run(lak
     name = "artificial_intelligence_scheduled__2024-02-01T00-00-00-00-00.json"
     assert file.parent.name == f"batch={name}"
     assert "Übung 文字" in file.read_text("utf-8")
-    assert json.loads(file.read_text("utf-8"))["primary_category"] is None
+    (published,) = json.loads(file.read_text("utf-8"))
+    assert published["primary_category"] is None
     assert not list(Path(lake.rejected.location).glob("batch=*"))
 
 
