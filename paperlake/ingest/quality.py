@@ -17,8 +17,9 @@ from paperlake.functions.records import (
     fault,
     published_ts,
 )
-from paperlake.operators.skew import with_group_aggregates
+from paperlake.operators.skew import HotKeys, broadcast_if_small
 from paperlake.schema import feed_order
+from paperlake.workspace import Staged
 
 # The gate's limit for a run that sets none, and the limits that a trial compares.
 DEFAULT_MAX_REJECTION_RATE = 0.2
@@ -55,14 +56,22 @@ def check_records(records: DataFrame) -> DataFrame:
     The first sound delivery of each id is found by an aggregate, and only repeated ids are joined
     back, so an id that floods a run is never sorted in one task.
     """
-    order = feed_order(records)
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    first_sound = F.min(F.when(F.isnull("rejection_reason"), place))
-    placed = with_group_aggregates(
-        with_faults(records), ["run_no", "id"], order, least_size=2, first_sound=first_sound
+    return _with_reasons(records, _stage_verdicts(records, least_deliveries=2))
+
+
+def check_and_count(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records as `check_records` gives them, and each run's counts and `latest_clean` time.
+
+    Both come from one staged verdict per run and id, so the counts don't read the records again.
+    """
+    verdicts = _stage_verdicts(records, least_deliveries=1)
+    counts = verdicts.rows.groupBy("run_no").agg(
+        F.sum("_size").alias("total_input"),
+        F.count("first_sound").alias("clean_count"),
+        (F.sum("_size") - F.count("first_sound")).alias("rejected_count"),
+        F.max("clean_time").alias("latest_clean"),
     )
-    reason = F.coalesce("rejection_reason", F.when(place > F.col("first_sound"), DUPLICATE))
-    return placed.select(*records.columns, reason.alias("rejection_reason"))
+    return _with_reasons(records, verdicts), counts
 
 
 def clean(checked: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def run_reports(runs: DataFrame, counts: DataFrame) -> DataFrame:
     limit = F.coalesce("max_rejection_rate", F.lit(DEFAULT_MAX_REJECTION_RATE))
     return (
         runs.join(counts, "run_no", "left")
-        .fillna(0, list(REPORT_COUNTS))
+        .fillna(0, [name for name in REPORT_COUNTS if name in counts.columns])
         .withColumn("rejection_rate", F.try_divide("rejected_count", "total_input"))
         .withColumn("passed", _passes(limit))
     )
@@ -139,5 +148,34 @@ def try_limits(reports: DataFrame, limits: Sequence[float] = TRIAL_LIMITS) -> Da
     )
 
 
+def _place(records: DataFrame) -> Column:
+    order = feed_order(records)
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def _stage_verdicts(records: DataFrame, least_deliveries: int) -> Staged:
+    """For each run and id: its deliveries as `_size`, and the first sound one's place and time."""
+    sound_place = F.when(F.isnull("rejection_reason"), _place(records))
+    by_id = with_faults(records).groupBy("run_no", "id")
+    verdicts = by_id.agg(
+        F.count("*").alias("_size"),
+        F.min(sound_place).alias("first_sound"),
+        F.min_by(published_ts(), sound_place).alias("clean_time"),
+    )
+    wanted = verdicts.where(F.col("_size") >= least_deliveries)
+    return Staged(wanted, largest=F.max("_size"), repeated=F.count_if(F.col("_size") > 1))
+
+
+def _with_reasons(records: DataFrame, verdicts: Staged) -> DataFrame:
+    repeated = verdicts.rows.where("_size > 1").drop("clean_time")
+    hot = HotKeys.among(repeated, ["run_no", "id"], verdicts.metrics["largest"] or 0)
+    if not hot:
+        repeated = broadcast_if_small(repeated, verdicts.metrics["repeated"])
+    placed = hot.join(with_faults(records), repeated, feed_order(records), "left")
+    is_repeat = _place(records) > F.col("first_sound")
+    reason = F.coalesce("rejection_reason", F.when(is_repeat, DUPLICATE))
+    return placed.select(*records.columns, reason.alias("rejection_reason"))
+
+
 def _passes(limit: Column) -> Column:
     return F.coalesce(F.col("rejection_rate") <= limit, F.lit(True))

@@ -40,8 +40,10 @@ class HotKeys:
         return cls.among(sampled.agg(F.ceil(F.count("*") / fraction).alias("_size")), keys)
 
     @classmethod
-    def among(cls, groups: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """The hot ones of groups that have their number of rows in `_size`."""
+    def among(cls, groups: DataFrame, keys: Sequence[str], largest: int | None = None) -> "HotKeys":
+        """The hot ones of groups that have their number of rows in `_size`, at most `largest`."""
+        if largest is not None and largest < HOT_KEY_ROWS.of(groups.sparkSession):
+            return cls(tuple(keys))
         busiest = (
             groups.where(F.col("_size") >= HOT_KEY_ROWS.of(groups.sparkSession))
             .select(F.xxhash64(*keys).alias("hash"), "_size")
@@ -134,6 +136,5 @@ def with_group_aggregates(
     named = [column.alias(name) for name, column in aggregates.items()]
     sized = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
     groups = Staged(sized.where(F.col("_size") >= least_size), largest=F.max("_size"))
-    any_is_hot = (groups.metrics["largest"] or 0) >= HOT_KEY_ROWS.of(rows.sparkSession)
-    hot = HotKeys.among(groups.rows, keys) if any_is_hot else HotKeys(tuple(keys))
+    hot = HotKeys.among(groups.rows, keys, groups.metrics["largest"] or 0)
     return hot.join(rows, groups.rows, spread_by, "left").select(*rows.columns, *aggregates)

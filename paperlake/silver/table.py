@@ -22,7 +22,7 @@ from paperlake.silver.columns import (
 from paperlake.sinks.batch_folder import BatchFolder
 from paperlake.sinks.commits import Commit, Increment
 from paperlake.sinks.keyed_table import KeyedTable
-from paperlake.workspace import Staged
+from paperlake.workspace import Staged, measure
 
 SILVER = "papers_silver"
 _KEYLESS_SCHEMA = f"{RECORD_SCHEMA}, batch_id bigint, arrival {ARRIVAL_TYPE}"
@@ -68,7 +68,7 @@ class SilverTable:
 
     def adopt(self, papers: DataFrame) -> Commit:
         """Create the table from papers that are keyed already."""
-        self.table.create(from_stored(papers), expected_rows=papers.count())
+        self.table.create(from_stored(papers), expected_rows=measure(papers.select())["row_count"])
         return self._announce()
 
     def merge(self, arrivals: DataFrame, load: Increment | str) -> Commit:

@@ -53,6 +53,13 @@ def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *aggregates), observation
 
 
+def measure(rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+    """The `row_count` and the given aggregates, in one job without a shuffle."""
+    observed, observation = measured(rows, **metrics)
+    observed.write.format("noop").mode("overwrite").save()
+    return observation.get
+
+
 class Staged:
     """Rows written to the shared folder, with aggregates that were measured during the write."""
 
