@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm import lasso
-from paperlake.llm.arrays import Ragged, lists_of, mix, run_starts, span_hashes
+from paperlake.llm.arrays import Ragged, lists_of, mix, ranges, run_starts, span_hashes
 from paperlake.llm.samples import Sample
 from paperlake.llm.tasks import computed
 from paperlake.llm.words import code_points, folded, is_alphanumeric, word_hashes, word_spans
@@ -29,6 +29,8 @@ CUE_WORDS = {
 
 # The beginnings of words are terms too, so that a stem is learned from all its inflections.
 _STEM_LENGTHS = (4, 5, 7)
+# So many uses of a term have a weight each, as a single one may be innocent.
+_WEIGHED_USES = 3
 
 
 def categorised(
@@ -114,7 +116,7 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """The distinct words and stems of each text, as 32-bit hashes."""
+    """The first uses of the words and stems of each text, as distinct 32-bit hashes."""
     letters = folded(code_points(texts), is_alphanumeric)
     starts, ends = word_spans(letters)
     longer = [np.flatnonzero(ends - starts > length) for length in _STEM_LENGTHS]
@@ -122,5 +124,7 @@ def _terms(texts: pa.Array) -> Ragged:
     term_ends = np.concatenate([ends, *(starts[w] + n for w, n in zip(longer, _STEM_LENGTHS))])
     hashes = mix(span_hashes(letters.values, starts[word], term_ends))
     keys = np.sort(letters.row_of(starts)[word] << 32 | (hashes >> 32).astype(np.int64))
-    keys = keys[run_starts(keys)]
+    firsts = run_starts(keys)
+    uses = np.minimum(np.diff(firsts, append=len(keys)), _WEIGHED_USES)
+    keys = keys[firsts].repeat(uses) ^ ranges(0, uses)
     return Ragged(keys.astype(np.int32), (keys >> 32).searchsorted(np.arange(len(texts) + 1)))
