@@ -17,8 +17,8 @@ from paperlake.llm.arrays import Ragged, bytes_of, divided, mix, sliding, tallie
 from paperlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts, original_id
 from paperlake.llm.spans import merged_spans, without_spans
 from paperlake.llm.tasks import Columns, map_pieces
-from paperlake.operators.skew import HotKeys
-from paperlake.workspace import Staged, condensed
+from paperlake.operators.skew import with_group_aggregates
+from paperlake.workspace import condensed
 
 # A random number for each byte value. The hash has 16 bits, so it forgets a byte after 16 more.
 GEAR = mix(np.arange(256)).astype(np.uint16)
@@ -54,12 +54,10 @@ def remove_repeated_chunks(
 
     def repeated_runs() -> DataFrame:
         chunks = _chunks(documents, radius)
-        counted = chunks.groupBy(*_DIGEST).agg(
-            F.count("*").alias("_size"), F.min("id").alias("first_id")
+        shared = with_group_aggregates(
+            chunks, _DIGEST, [*KEY, "start"], least_size=2, first_id=F.min("id")
         )
-        shared = Staged(counted.where(F.col("_size") > 1)).rows
-        matched = HotKeys.among(shared, _DIGEST).join(chunks, shared, [*KEY, "start"])
-        later = matched.where((F.col("id") > F.col("first_id")) | F.col("seen_in_text"))
+        later = shared.where("first_id IS NOT NULL AND (id > first_id OR seen_in_text)")
         return merged_spans(later, min_run_bytes)
 
     return without_spans(documents, condensed(documents.sparkSession, repeated_runs).rows)

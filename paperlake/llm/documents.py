@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.operators.skew import lookup
+from paperlake.operators.skew import broadcast_if_small
 from paperlake.workspace import Staged
 
 # Stands in for a null id, which thus joins like any other and comes after all others.
@@ -40,17 +40,13 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").withColumns(key_columns()).select(*KEY, "text")
 
 
-def with_findings(
-    documents: DataFrame, findings: Staged, on: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Each document as the struct `document`, next to its row of the findings or to nulls.
+def with_findings(documents: DataFrame, findings: Staged) -> DataFrame:
+    """Each document as the struct `document`, next to its row of the narrow findings or to nulls.
 
-    `on` computes the findings' key from a document. As the document's own columns are wrapped,
-    none of their names can clash. Findings may be broadcast by their count, so must be narrow.
+    As the document's own columns are wrapped, none of their names can clash.
     """
-    keys = on or key_columns()
-    rows = wrapped(documents, keys)
-    return lookup(rows, findings.rows, list(keys), ["document.doc_id"], "left", findings.row_count)
+    by_key = broadcast_if_small(findings.rows, findings.row_count)
+    return wrapped(documents, key_columns()).join(by_key, list(KEY), "left")
 
 
 def wrapped(documents: DataFrame, keys: Mapping[str, Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from paperlake.llm.tasks import Columns, map_pieces
 from paperlake.llm.words import is_visible, ngram_hashes, word_hashes
 from paperlake.operators.components import connected_components
 from paperlake.operators.ranking import MOST_TOP_ROWS, top_per_group
-from paperlake.operators.skew import HotKeys, lookup
+from paperlake.operators.skew import HotKeys, lookup, with_group_aggregates
 from paperlake.workspace import Staged
 
 # Sums of weights are rounded, and a similarity of exactly the threshold must still count.
@@ -92,13 +92,11 @@ class LinkGraph:
         schema = "node bigint, shingle bigint, weight double, total double"
         texts = self._texts.join(nodes, "node", "left_semi")
         shingles = map_pieces(texts, schema, _list_shingles, self._shingle_words)
-        counted = shingles.groupBy("shingle").agg(F.count("*").alias("_size"))
-        shared = Staged(counted.where(F.col("_size") > 1)).rows
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("_size"), "shingle")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("users"), "shingle")
         reach = F.col("overlap") * (1 + 1 / self._threshold) - F.col("total")
         return (
-            HotKeys.among(shared, ["shingle"])
-            .join(shingles, shared, ["node"])
+            with_group_aggregates(shingles, ["shingle"], ["node"], least_size=2, users=F.count("*"))
+            .where("users IS NOT NULL")
             .withColumn("overlap", F.sum("weight").over(commonest_first))
             .where(F.col("overlap") >= self._threshold * F.col("total"))
             .select("shingle", "node", "total", reach.alias("reach"))

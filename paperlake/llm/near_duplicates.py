@@ -12,16 +12,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.arrays import Ragged, mix
 from paperlake.llm.darts import signatures
-from paperlake.llm.documents import filled_id, original_id, unwrapped, whole_text, with_findings
+from paperlake.llm.documents import (
+    KEY,
+    keyed_texts,
+    original_id,
+    unwrapped,
+    whole_text,
+    with_findings,
+)
 from paperlake.llm.links import LinkGraph, shingles_of
 from paperlake.llm.tasks import computed
-from paperlake.operators.skew import HotKeys, lookup
-from paperlake.workspace import Staged, condensed
+from paperlake.operators.skew import broadcast_if_small, lookup, with_group_aggregates
+from paperlake.workspace import Staged, condensed, materialize
 
 
 @dataclass(frozen=True)
@@ -44,9 +51,9 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     Null, empty and blank texts are copies of each other. Texts shorter than a shingle are linked
     only if they have the same words. A null id comes last, and repeated rows count as copies.
     """
-    rows = _with_classes(documents, likeness)
+    rows = with_findings(documents, _stage_members(documents, likeness))
     return unwrapped(
-        rows.withColumn("id", F.coalesce("keeper.id", filled_id("document.doc_id"))),
+        rows.withColumn("id", F.coalesce("class_id", "id")),
         class_id=original_id(),
         class_size=F.coalesce("class_size", F.lit(1)),
     )
@@ -54,71 +61,74 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_classes`: one with the least id."""
-    rows = _with_classes(documents, likeness)
-    is_keeper = (F.col("digest") == F.col("keeper.digest")) & (
-        filled_id("document.doc_id") == F.col("keeper.id")
-    )
-    keepers = rows.where(is_keeper).dropDuplicates(["digest"])
-    return unwrapped(rows.where(F.col("keeper").isNull()).unionByName(keepers))
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
-
-
-def _with_classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    classes = condensed(documents.sparkSession, lambda: _classes(documents, likeness))
-    return with_findings(documents, classes, {"digest": _digest()})
-
-
-def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
+    members = _stage_members(documents, likeness)
+    kept = with_findings(documents, members).where("is_keeper IS NOT FALSE")
+    if members.metrics["repeated_keepers"]:
+        once = kept.where("is_repeated").dropDuplicates(list(KEY))
+        kept = kept.where("is_repeated IS NOT TRUE").unionByName(once)
+    return unwrapped(kept)
+
+
+def _stage_members(documents: DataFrame, likeness: Likeness) -> Staged:
+    """The keys of the documents in classes of several rows, with their class and role in it."""
+
+    def members() -> DataFrame:
+        texts = keyed_texts(documents)
+        bands = computed("array<bigint>", _band_hashes, ["text"], likeness).alias("bands")
+        digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+        signed = materialize(texts.select(*KEY, digest, bands))
+        classes = Staged(_classes(signed, texts, likeness))
+        return (
+            lookup(signed, classes.rows, ["digest"], KEY, table_rows=classes.row_count)
+            .withColumn("is_keeper", F.struct(*KEY) == F.col("keeper"))
+            .groupBy(*KEY, F.col("keeper.id").alias("class_id"), "class_size", "is_keeper")
+            .agg((F.count("*") > 1).alias("is_repeated"))
+        )
+
+    repeated_keepers = F.expr("count_if(is_keeper AND is_repeated)")
+    return condensed(documents.sparkSession, members, repeated_keepers=repeated_keepers)
+
+
+def _classes(signed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """For the `digest` of each text in a class of several rows: its `keeper` and `class_size`."""
-    texts = documents.select(filled_id().alias("id"), _digest().alias("digest"), "text")
-    nodes = Staged(
-        texts.withColumn("bands", computed("array<bigint>", _band_hashes, ["text"], likeness))
-        .groupBy("digest", "bands")
+    nodes = materialize(
+        signed.groupBy("digest", "text_hash", "bands")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
-    ).rows
-    members = Staged(_bucket_members(nodes)).rows
-    followers = members.where(F.col("node") != F.col("leader"))
-    graph = LinkGraph(
-        _texts_of(nodes.join(members.select("node").distinct(), "node"), texts),
-        followers.select(F.col("leader").alias("left"), F.col("node").alias("right")),
-        likeness.shingle_words,
-        likeness.threshold,
     )
-    unsettled = Staged(_in_divided_buckets(graph.with_component(followers)))
-    if unsettled.row_count:
-        graph.complete(unsettled.rows)
-
-    placed = graph.with_component(nodes.drop("bands"))
+    placed = _link(nodes, texts, likeness).with_component(nodes.drop("bands"))
     sized = placed.groupBy("component").agg(
-        F.min(F.struct("id", "digest")).alias("keeper"), F.sum("copies").alias("class_size")
+        F.min(F.struct(*KEY)).alias("keeper"), F.sum("copies").alias("class_size")
     )
     classes = Staged(sized.where(F.col("class_size") > 1))
     named = lookup(placed, classes.rows, ["component"], ["node"], table_rows=classes.row_count)
     return named.select("digest", "keeper", "class_size")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each `node` in each `bucket` that it shares, with the bucket's `leader`.
-
-    That is the node of the least id, as the earliest text is the likeliest original.
-    """
+def _link(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> LinkGraph:
+    """A bucket is led by the node of the least id, as the earliest is the likeliest original."""
     filed = nodes.select("node", "id", F.explode("bands").alias("bucket"))
-    sizes = filed.groupBy("bucket").agg(
-        F.count("*").alias("_size"), F.min_by("node", "id").alias("leader")
+    leader = F.min_by("node", "id")
+    led = with_group_aggregates(filed, ["bucket"], ["node"], least_size=2, leader=leader)
+    members = materialize(led.where("leader IS NOT NULL").drop("id"))
+    followers = members.where("node != leader")
+    graph = LinkGraph(
+        _texts_of(nodes.join(members.select("node").distinct(), "node"), texts),
+        followers.selectExpr("leader AS left", "node AS right"),
+        likeness.shingle_words,
+        likeness.threshold,
     )
-    shared = Staged(sizes.where(F.col("_size") > 1)).rows
-    return HotKeys.among(shared, ["bucket"]).join(filed.drop("id"), shared.drop("_size"), ["node"])
+    unsettled = Staged(_in_divided_buckets(graph.with_component(followers)))
+    if unsettled.row_count:
+        graph.complete(unsettled.rows)
+    return graph
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The `text` of each `node`, fetched from the corpus once for all comparisons."""
-    wanted = Staged(nodes.select("id", "digest", "node"))
-    found = lookup(texts, wanted.rows, ["id", "digest"], ["id"], table_rows=wanted.row_count)
-    return Staged(found.select("node", "text").dropDuplicates(["node"])).rows
+    wanted = Staged(nodes.select(*KEY, "node"))
+    found = texts.join(broadcast_if_small(wanted.rows, wanted.row_count), list(KEY))
+    return materialize(found.select("node", "text").dropDuplicates(["node"]))
 
 
 def _in_divided_buckets(followers: DataFrame) -> DataFrame:

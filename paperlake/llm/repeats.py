@@ -33,7 +33,7 @@ from paperlake.llm.documents import KEY, KEY_SCHEMA, keyed_texts, original_id
 from paperlake.llm.spans import merged_spans, without_spans
 from paperlake.llm.suffix_array import DIVERSE, maximal_repeats_among
 from paperlake.llm.tasks import Columns, map_pieces
-from paperlake.operators.skew import HotKeys, lookup
+from paperlake.operators.skew import lookup, with_group_aggregates
 from paperlake.workspace import Staged, condensed
 
 # A repeat may begin at the first `heads` bytes of a stretch. `before` is the byte ahead of it.
@@ -87,35 +87,28 @@ def _occurrences(documents: DataFrame, window: int, bucket_size: int, nested: bo
     if window < 2 or bucket_size < 2:
         raise ValueError("min_bytes and bucket_size must be at least 2")
     texts = keyed_texts(documents).where(F.octet_length("text") >= window)
-    segments = map_pieces(
-        texts,
-        f"{KEY_SCHEMA}, start int, end int, anchor bigint, uses int, context bigint",
-        _list_segments,
-        window,
-    )
-    repeated = _repeated_anchors(segments)
-    is_crowded = (F.col("_size") >= bucket_size).alias("is_crowded")
-    marks = (
-        HotKeys.among(repeated, ["anchor"])
-        .join(segments, repeated, [*KEY, "start"])
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "end", "anchor", "opens", is_crowded)).alias("marks"))
-    )
+    schema = f"{KEY_SCHEMA}, start int, end int, anchor bigint, context bigint"
+    marks = _marks(map_pieces(texts, schema, _list_segments, window), bucket_size)
     marked = texts.join(Staged(marks).rows, list(KEY)).withColumn("marks", F.sort_array("marks"))
     schema = f"{KEY_SCHEMA}, {_STRETCH_SCHEMA}"
     stretches = map_pieces(marked, schema, _cut_stretches, window, nested)
     return _repeats_in(stretches, KEY, window, window // 2, bucket_size, nested)
 
 
-def _repeated_anchors(segments: DataFrame) -> DataFrame:
-    """The anchors that occur more than once, with their `_size` and whether they are `opens`."""
+def _marks(segments: DataFrame, bucket_size: int) -> DataFrame:
+    """Each text's `marks`: its segments whose anchor occurs more than once."""
     opens = (
         (F.min("context") != F.max("context"))
         | (F.min("context") == OPEN_CONTEXT)
         | (F.col("anchor") % _FORCED_OPENING_EVERY == 0)
     )
-    counted = segments.groupBy("anchor").agg(F.sum("uses").alias("_size"), opens.alias("opens"))
-    return Staged(counted.where(F.col("_size") > 1)).rows
+    traits = {"opens": opens, "is_crowded": F.count("*") >= bucket_size}
+    return (
+        with_group_aggregates(segments, ["anchor"], [*KEY, "start"], least_size=2, **traits)
+        .where("opens IS NOT NULL")
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.struct("start", "end", "anchor", *traits)).alias("marks"))
+    )
 
 
 def _repeats_in(
@@ -152,8 +145,11 @@ def _repeats_in(
 
 
 def _list_segments(texts: pa.RecordBatch, window: int) -> Columns:
+    """A segment that has its anchor several times repeats by itself, and is listed twice."""
     segments = segments_of(bytes_of(texts["text"]), window, window // 2)
-    return segments._asdict() | {name: texts[name].take(segments.row) for name in KEY}
+    listed = owners(np.minimum(segments.uses, 2))
+    keys = {name: texts[name].take(segments.row[listed]) for name in KEY}
+    return keys | {name: values[listed] for name, values in segments._asdict().items()}
 
 
 def _cut_stretches(marked: pa.RecordBatch, window: int, nested: bool) -> Columns:

@@ -17,7 +17,9 @@ def merged_spans(spans: DataFrame, min_bytes: int = 1) -> DataFrame:
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
-        spans.withColumn("after_gap", F.col("start") > reached)
+        spans.select(*KEY, "start", "end")
+        .distinct()
+        .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy(*KEY, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
