@@ -63,7 +63,7 @@ class LinkGraph:
             pivots = Staged(_pivots(waiting.rows, pivot_count))
             self._add(_pairs_with_pivots(waiting.rows, pivots))
             rest = waiting.rows.join(pivots.rows, ["shingle", "node"], "left_anti")
-            waiting = self._still_open(rest.drop("component", "is_outsider"))
+            waiting = self._still_open(rest.select("shingle", "node", "total", "reach"))
             pivot_count = min(pivot_count * _PIVOT_GROWTH, MOST_TOP_ROWS)
 
     def _add(self, pairs: DataFrame) -> None:
@@ -115,25 +115,27 @@ class LinkGraph:
             F.count("*").alias("size"), F.min("total").alias("total"), F.max("reach").alias("reach")
         )
         shingles = parties.groupBy("shingle").agg(
-            F.count("*").alias("parties"),
+            (1 - F.max("size") / F.sum("size")).alias("outsider_share"),
             F.max(F.struct("size", "component")).alias("largest"),
             F.min("total").alias("least_total"),
             F.max("reach").alias("most_reach"),
             F.max(F.col("reach") >= F.col("total")).alias("has_lighter_end"),
         )
-        contested = Staged(shingles.where((F.col("parties") > 1) & F.col("has_lighter_end")))
+        contested = Staged(shingles.where("outsider_share > 0 AND has_lighter_end"))
         is_outsider = F.col("component") != F.col("largest.component")
         return Staged(
             lookup(rows.rows, contested.rows, ["shingle"], ["node"], table_rows=contested.row_count)
             .where(F.col("reach") >= F.col("least_total"))
             .where(F.col("total") <= F.col("most_reach"))
-            .select(*rows.rows.columns, is_outsider.alias("is_outsider"))
+            .select(*rows.rows.columns, is_outsider.alias("is_outsider"), "outsider_share")
         )
 
 
 def _pivots(rows: DataFrame, count: int) -> DataFrame:
+    """An outsider meets all texts and an insider only outsiders, so fewer outsiders are taken."""
     most_central = [F.desc(F.col("reach") / F.col("total")), "node"]
-    return top_per_group(rows, ["shingle", "is_outsider"], most_central, count)
+    ranked = top_per_group(rows, ["shingle", "is_outsider"], most_central, count)
+    return ranked.where(f"NOT is_outsider OR rank_no <= ceil({count} * outsider_share)")
 
 
 def _pairs_with_pivots(rows: DataFrame, pivots: Staged) -> DataFrame:
@@ -148,8 +150,11 @@ def _pairs_with_pivots(rows: DataFrame, pivots: Staged) -> DataFrame:
 
 
 def _keep_similar(pairs: pa.RecordBatch, shingle_words: int, threshold: float) -> Columns:
-    left, right = (shingles_of(pairs[f"{end}_text"], shingle_words) for end in ("left", "right"))
-    is_linked = similarities(left, right) >= threshold
+    def sets_at(end: str) -> WeightedSets:
+        _, firsts, copies = np.unique(pairs[end], return_index=True, return_inverse=True)
+        return shingles_of(pairs[f"{end}_text"].take(firsts), shingle_words).take(copies)
+
+    is_linked = similarities(sets_at("left"), sets_at("right")) >= threshold
     return {end: pairs[end].filter(is_linked) for end in ("left", "right")}
 
 
