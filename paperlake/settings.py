@@ -1,9 +1,16 @@
 """The library's own Spark settings. They change how work is divided, never what is returned."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -17,6 +24,29 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
+@contextmanager
+def temporarily(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's settings a value for a while, unless the user has chosen one.
+
+    Of threads that share the session, the last to leave takes it back.
+    """
+    key = spark, name
+    with _holders_lock:
+        is_ours = _holders[key] > 0 or spark.conf.get(name, None) is None
+        if is_ours:
+            _holders[key] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            _holders[key] -= is_ours
+            if not _holders[key]:
+                del _holders[key]
+                if is_ours:
+                    spark.conf.unset(name)
+
+
 # A key with this many rows is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.paperlake.hotKeyRows", 50_000)
 

@@ -65,7 +65,10 @@ class BatchFolder:
         return self.spark.read.schema(self._named_schema).format(self.file_format).load(folders)
 
     def stream(self) -> DataFrame:
-        """The rows as batches land. The files of a replaced batch are new, so it is read again."""
+        """The rows as batches land. The files of a replaced batch are new, so it is read again.
+
+        Its old files may vanish after the stream has listed them, and are then rightly skipped.
+        """
         files.make_folder(self.spark, self.location)
         reader = self.spark.readStream.schema(self.schema).format(self.file_format)
         reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paperlake.settings import temporarily
 from paperlake.sinks.journal import Journal, now_text
 from paperlake.workspace import measured
 
@@ -35,7 +36,9 @@ class NamedTable:
         commit_no = previous["commit_no"] + 1 if previous else 0
         observed, observation = measured(rows)
         writer = observed.withColumn(_PARTITION, F.lit(_CURRENT)).write.partitionBy(_PARTITION)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._data, mode="overwrite")
+        # With room for a second file, Spark doesn't first sort the rows by their one partition.
+        with temporarily(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._data, "overwrite")
         if not observation.get["row_count"]:
             rows.limit(0).write.parquet(self._current, mode="overwrite")
         commit = {

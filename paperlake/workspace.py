@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.files import OwnFolder
+from paperlake.settings import temporarily
 
+# Has Spark free the shuffle files of an action when it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
@@ -97,21 +99,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
-
-
 def condensed(spark: SparkSession, work: Callable[[], DataFrame], **metrics: Column) -> Staged:
     """Stage the rows that `work` returns, and free all that was staged or shuffled on the way."""
     outer_scope = _open_scope.get()
-    with short_lived_shuffles(spark), stage_scope():
+    with temporarily(spark, _SHUFFLE_CLEANUP, "true"), stage_scope():
         rows = work()
         _open_scope.set(outer_scope)
         return Staged(rows, **metrics)

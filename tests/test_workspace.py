@@ -1,5 +1,6 @@
 """Where intermediate results go, and when they are removed."""
 
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from paperlake.ingest.run import DEFAULT_PHRASE, RunRequest, ingest
+from paperlake.settings import temporarily
 from paperlake.sources.capture import Capture
 from paperlake.streaming.validation import validate_pages
 from paperlake.workspace import Staged, condensed, materialize, shared_folder, stage_scope
@@ -52,3 +54,14 @@ def test_a_condensed_result_outlives_what_was_staged_on_the_way(spark, tmp_path)
             assert result.rows.count() == 3
             assert len(list(tmp_path.iterdir())) == 1
         assert not list(tmp_path.iterdir())
+
+
+def test_a_temporary_setting_ends_with_its_last_holder_and_yields_to_the_user(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as longer:
+        with temporarily(spark, name, "2"):
+            longer.enter_context(temporarily(spark, name, "2"))
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None
+    with settings(spark, {name: "7"}), temporarily(spark, name, "2"):
+        assert spark.conf.get(name) == "7"
