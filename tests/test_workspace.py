@@ -48,14 +48,11 @@ def test_recurring_jobs_leave_nothing_in_the_shared_folder(spark, lake, sample):
 
 
 def test_a_condensed_result_outlives_what_was_staged_on_the_way(spark):
-    def stage_count():
-        return len(list(Path(shared_folder(spark)).glob("staged-*")))
-
-    before = stage_count()
+    before = staged_folders(spark)
     with stage_scope():
         result = condensed(spark, lambda: materialize(spark.range(10)).where("id < 3"))
-        assert (result.rows.count(), stage_count()) == (3, before + 1)
-    assert stage_count() == before
+        assert (result.rows.count(), len(staged_folders(spark) - before)) == (3, 1)
+    assert staged_folders(spark) == before
 
 
 def test_a_temporary_setting_ends_with_its_last_holder_and_yields_to_the_user(spark):
