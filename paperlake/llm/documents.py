@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.functions.evaluation import computed_once
 from paperlake.operators.skew import broadcast_if_small
 from paperlake.workspace import Staged
 
@@ -59,10 +60,11 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of `document` and the results, which replace those of the same name."""
     document = F.col("document")
     for name, column in results.items():
-        document = document.withField(name, column)
+        document = document.withField(f"`{name}`", column)
     return rows.select(document.alias("document")).select("document.*")
 
 
 def with_fields(documents: DataFrame, struct: Column, *names: str) -> DataFrame:
-    """Add fields of a struct as columns."""
-    return documents.withColumns({name: struct[name] for name in names})
+    """Add fields of a costly struct as columns. A filter on them doesn't compute it again."""
+    rows = wrapped(documents, {"found": computed_once(struct)})
+    return unwrapped(rows, **{name: F.col("found")[name] for name in names})

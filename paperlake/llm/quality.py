@@ -62,8 +62,8 @@ def score_quality(documents: DataFrame, network: attention.Network) -> DataFrame
     The whole text is cut into equal passages of at most `PASSAGE_CHARACTERS`. A null or empty text
     is scored as one empty passage. A network that saw no example scores one half.
     """
-    verdict = computed("score double, attention array<double>", _score, ["text"], network)
-    return with_fields(documents, verdict, "score", "attention")
+    outcome = computed("score double, attention array<double>", _score, ["text"], network)
+    return with_fields(documents, outcome, "score", "attention")
 
 
 def _score(texts: pa.Array, network: attention.Network) -> Columns:

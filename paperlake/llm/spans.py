@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlake.functions.evaluation import computed_once
 from paperlake.llm.documents import KEY, key_columns, unwrapped, wrapped
 from paperlake.llm.tasks import Columns, computed
 
@@ -43,7 +44,7 @@ def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     rest = computed("bytes binary, text string", _remainders, [F.when(is_cut, old_bytes), "spans"])
     removed = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
     return unwrapped(
-        rows.withColumn("rest", rest),
+        rows.withColumn("rest", computed_once(rest)),
         text=F.when(is_cut, F.col("rest.text")).otherwise(text),
         kept_bytes=F.when(is_cut, F.col("rest.bytes")).otherwise(old_bytes),
         removed_spans=removed,

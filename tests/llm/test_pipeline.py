@@ -1,12 +1,15 @@
 """The whole pipeline on a made-up corpus in which every stage has something to do."""
 
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from paperlake.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
 from paperlake.workspace import materialize
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import add_file, frame_of, rows_of
+from tests.support import add_file, frame_of, plan_of, rows_of
 
 ITEM, PASSAGE = prose("item", 20), prose("passage", 60)
 
@@ -61,3 +64,9 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert mixed.columns == [*DOCUMENT_COLUMNS, "epoch", "position"]
     assert mixed.count() == 0
+
+
+@pytest.mark.parametrize("stage", ["keep_clear_languages", "cut_repeated_passages"])
+def test_filtering_on_a_result_does_not_compute_it_twice(spark, stage):
+    kept = getattr(corpus_pipeline, stage)(spark, frame_of(spark, CLEAN, SCHEMAS["documents"]), "")
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(kept))) == 1
