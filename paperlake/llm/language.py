@@ -5,7 +5,9 @@ compressed with each of them, and belongs to the language whose dictionary makes
 compressed in blocks, since a long text would otherwise soon become its own best dictionary.
 """
 
+import json
 from collections.abc import Mapping
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,6 @@ from paperlake.llm.documents import with_fields
 from paperlake.llm.samples import lot
 from paperlake.llm.tasks import Columns, computed, map_pieces
 from paperlake.llm.words import code_points, folded
-from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import lookup
 from paperlake.workspace import Staged
 
 UNDETERMINED = "und"
@@ -49,20 +49,19 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each `lang`, of random excerpts from anywhere in a sample of its documents.
 
-    Rows with a null `lang` or without a letter teach nothing, and copies count once. More than
-    `max_languages` languages are an error, as all dictionaries go to every task.
+    About `documents_per_language` are read. Rows with a null `lang` or without a letter teach
+    nothing, and copies count once. More than `max_languages` languages are an error, as all
+    dictionaries go to every task.
     """
     examples = documents.where(F.col("lang").isNotNull()).select("lang", lot().alias("lot"), "text")
-    lots = top_per_group(examples.drop("text"), ["lang"], ["lot"], documents_per_language)
-    with Staged(lots, languages=F.count_if(F.col("rank_no") == 1)) as drawn:
-        if drawn.metrics["languages"] > max_languages:
-            raise ValueError(f"the documents have more than {max_languages} languages")
-        sample = lookup(examples, drawn.rows, ["lang", "lot"], ["text"], "semi", drawn.row_count)
-        excerpts = map_pieces(sample, "lang string, excerpt binary", _list_excerpts).distinct()
-        order = [F.xxhash64("excerpt"), "excerpt"]
-        chosen = top_per_group(excerpts, ["lang"], order, excerpts_per_language)
-        listed = chosen.groupBy("lang").agg(F.collect_list("excerpt")).collect()
-    return {language: b"".join(sorted(parts)) for language, parts in sorted(listed)}
+    sample = _thinned(examples, documents_per_language, max_languages)
+    excerpts = map_pieces(sample, "lang string, excerpt binary", _list_excerpts).distinct()
+    with Staged(excerpts.select("lang", F.xxhash64("excerpt").alias("lot"), "excerpt")) as staged:
+        drawn = sorted(_thinned(staged.rows, 2 * excerpts_per_language, max_languages).collect())
+    return {
+        language: b"".join(row.excerpt for row in islice(rows, excerpts_per_language))
+        for language, rows in groupby(drawn, key=lambda row: row.lang)
+    }
 
 
 def identify_language(
@@ -77,8 +76,18 @@ def identify_language(
     dictionaries, is `und` and rejected, with score and margin 0.
     """
     fields = "lang_pred string, score double, margin double, rejected boolean"
-    verdict = computed(fields, _identify, ["text"], _Compressors(dictionaries), min_margin)
-    return with_fields(documents, verdict, "lang_pred", "score", "margin", "rejected")
+    outcome = computed(fields, _identify, ["text"], _Compressors(dictionaries), min_margin)
+    return with_fields(documents, outcome, "lang_pred", "score", "margin", "rejected")
+
+
+def _thinned(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """About `size` rows of each `lang` and at least one, by their `lot`. No row is shuffled."""
+    languages = rows.groupBy("lang").agg(F.count("*"), F.min("lot")).take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"the documents have more than {max_languages} languages")
+    limits = [(name, min(least + 2**64 * size // n, 2**63 - 1)) for name, n, least in languages]
+    last_lots = F.from_json(F.lit(json.dumps(dict(limits))), "map<string, bigint>")
+    return rows.where(F.col("lot") <= last_lots[F.col("lang")])
 
 
 class _Compressors:
