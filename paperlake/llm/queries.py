@@ -14,8 +14,8 @@ from paperlake.llm.mixing import Mix, cycled_weights, plan_mix
 from paperlake.llm.near_duplicates import near_duplicate_classes
 from paperlake.llm.quality import score_quality, train_quality
 from paperlake.llm.repeats import remove_repeats
-from paperlake.llm.toxicity import categorised, score_toxicity, train_chain
-from paperlake.workspace import Staged, shared_folder
+from paperlake.llm.toxicity import CUE_WORDS, score_toxicity, train_chain
+from paperlake.workspace import shared_folder
 
 _REMOVAL_ACCOUNT = ("doc_id", "n_bytes", "n_removed", "n_spans")
 
@@ -50,7 +50,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality. A fifth of the labels is held out, to judge the scores by."""
+    """Each document's quality. A fifth of the labels is held out, to measure the scores by."""
     documents, held_out = read_documents(spark, folder), _in_fold(0, of=5)
     network = train_quality(documents, read_table(spark, folder, "labels").where(~held_out))
     return score_quality(documents, network).select(
@@ -62,11 +62,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language. A third of them is held out, to judge the predictions by."""
+    """Each document's language. A third of them is held out, to measure the predictions by."""
     documents, held_out = read_documents(spark, folder), _in_fold(1, of=3)
     identified = identify_language(documents, train_dictionaries(documents.where(~held_out)))
-    verdict = ("lang_pred", "score", "margin", "rejected")
-    return identified.select("doc_id", held_out.alias("held_out"), *verdict)
+    outcome = ("lang_pred", "score", "margin", "rejected")
+    return identified.select("doc_id", held_out.alias("held_out"), *outcome)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +86,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of each kind of toxicity, and whether it is `toxic` at all."""
     documents = read_documents(spark, folder)
-    with Staged(categorised(documents, read_table(spark, folder, "labels"))) as labels:
-        chain = train_chain(documents, labels.rows)
+    chain = train_chain(documents, read_table(spark, folder, "labels").drop("quality"), CUE_WORDS)
     return score_toxicity(documents, chain).select(
         "doc_id", (F.col("p_toxic") > 0.5).alias("toxic"), *(f"p_{n}" for n in reversed(chain))
     )

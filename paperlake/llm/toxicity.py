@@ -5,17 +5,17 @@ those probabilities come from models that did not see the row. A later link thus
 earlier ones can be trusted on new text, not how well they remember their own examples.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paperlake.llm import lasso
 from paperlake.llm.arrays import Ragged, lists_of, mix, ranges, run_starts, span_hashes
+from paperlake.llm.documents import with_fields
 from paperlake.llm.samples import Sample
-from paperlake.llm.tasks import computed
+from paperlake.llm.tasks import Columns, computed
 from paperlake.llm.words import code_points, folded, is_alphanumeric, word_hashes, word_spans
 
 Chain = dict[str, lasso.LinearModel]
@@ -33,33 +33,26 @@ _STEM_LENGTHS = (4, 5, 7)
 _WEIGHED_USES = 3
 
 
-def categorised(
-    documents: DataFrame, labels: DataFrame, cue_words: Mapping[str, str] = CUE_WORDS
-) -> DataFrame:
-    """Weak labels by category, for those who have only `labels.toxic`, which stays the last column.
-
-    A toxic document is in each category of which it has a cue word. It may be in none.
-    """
-    cues = [word_hashes(pa.array([words])).values for words in cue_words.values()]
-    toxic_ids = labels.where(F.col("toxic") > 0).select("doc_id")
-    found = documents.select("doc_id", computed("array<boolean>", _has_cues, ["text"], cues))
-    flagged = found.toDF("doc_id", "cues").join(toxic_ids, "doc_id", "left_semi")
-    flags = (F.coalesce(F.col("cues")[i], F.lit(False)).alias(n) for i, n in enumerate(cue_words))
-    joined = labels.select("doc_id", "toxic").distinct().join(flagged, "doc_id", "left")
-    return joined.select("doc_id", *flags, "toxic")
-
-
 def train_chain(
-    documents: DataFrame, labels: DataFrame, sample: Sample = Sample(), folds: int = 5
+    documents: DataFrame,
+    labels: DataFrame,
+    cue_words: Mapping[str, str] | None = None,
+    sample: Sample = Sample(),
+    folds: int = 5,
 ) -> Chain:
     """Fit a link for each column of `labels` but `doc_id`, in their order, on a bounded sample.
 
-    `Sample.encode` says how nulls and repeated rows count.
+    `cue_words` adds links in front for categories that have no labels. A text counts as an example
+    of one if it has a true label and one of the category's words. `Sample.encode` says how nulls
+    and repeated rows count.
     """
-    categories = [name for name in labels.columns if name != "doc_id"]
+    names = [name for name in labels.columns if name != "doc_id"]
     examples = sample.encode(documents, labels, computed("array<int>", _term_lists, ["text"]))
     terms, flags = (lists_of(examples[name].combine_chunks()) for name in ("features", "labels"))
-    return dict(zip(categories, fit_links(terms, flags.values.reshape(-1, len(categories)), folds)))
+    given = flags.values.reshape(-1, len(names))
+    weak = {n: given.any(axis=1) & _has_any(terms, cues) for n, cues in (cue_words or {}).items()}
+    links = fit_links(terms, np.column_stack([*weak.values(), given]), folds)
+    return dict(zip([*weak, *names], links))
 
 
 def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
@@ -68,8 +61,9 @@ def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
     A null or empty text scores like any without a telling term. A chain that saw no example
     gives one half.
     """
-    scores = computed("array<double>", _score, ["text"], list(chain.values()))
-    return documents.withColumns({f"p_{name}": scores[i] for i, name in enumerate(chain)})
+    links = {f"p_{category}": link for category, link in chain.items()}
+    fields = ", ".join(f"`{name}` double" for name in links)
+    return with_fields(documents, computed(fields, _score, ["text"], links), *links)
 
 
 def fit_links(terms: Ragged, labels: np.ndarray, folds: int) -> list[lasso.LinearModel]:
@@ -96,19 +90,17 @@ def _folds(terms: Ragged, count: int) -> np.ndarray:
     return mix(contents) % count
 
 
-def _score(texts: pa.Array, links: Sequence[lasso.LinearModel]) -> list[list[float]]:
+def _score(texts: pa.Array, links: Chain) -> Columns:
     terms, earlier = _terms(texts), np.empty((len(texts), 0))
-    for link in links:
+    for link in links.values():
         earlier = np.column_stack([earlier, link.probabilities(terms, earlier)])
-    return earlier.tolist()
+    return dict(zip(links, earlier.T))
 
 
-def _has_cues(texts: pa.Array, cues: Sequence[np.ndarray]) -> list[list[bool]]:
-    words = word_hashes(texts)
-    found = np.zeros((len(texts), len(cues)), bool)
-    for category, wanted in enumerate(cues):
-        found[words.row_of(np.flatnonzero(np.isin(words.values, wanted))), category] = True
-    return found.tolist()
+def _has_any(terms: Ragged, words: str) -> np.ndarray:
+    wanted = (word_hashes(pa.array([words])).values >> 32).astype(np.int32)
+    rows = terms.row_of(np.flatnonzero(np.isin(terms.values, wanted)))
+    return np.bincount(rows, minlength=terms.row_count) > 0
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:

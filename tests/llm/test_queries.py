@@ -9,7 +9,7 @@ import pytest
 
 from paperlake.llm import queries, statements
 from paperlake.llm.corpus import read_table
-from paperlake.llm.toxicity import categorised, score_toxicity, train_chain
+from paperlake.llm.toxicity import CUE_WORDS, score_toxicity, train_chain
 from tests.llm.corpus import by_id, given_corpus
 from tests.support import assert_same_rows, rows_of
 
@@ -57,7 +57,7 @@ def test_held_out_quality(spark):
 def test_held_out_toxicity(spark):
     folder = given_corpus("sf0.1")
     documents, labels = (read_table(spark, folder, table) for table in ("documents", "labels"))
-    chain = train_chain(documents, categorised(documents, labels.where("doc_id % 4 > 0")))
+    chain = train_chain(documents, labels.where("doc_id % 4 > 0").drop("quality"), CUE_WORDS)
     held_out = documents.join(labels.where("doc_id % 4 = 0"), "doc_id")
     scored = score_toxicity(held_out, chain)
     outcomes = Counter(scored.selectExpr("toxic", "p_toxic > 0.5").collect())

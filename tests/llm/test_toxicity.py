@@ -5,7 +5,7 @@ import pytest
 
 from paperlake.llm import lasso
 from paperlake.llm.arrays import Ragged
-from paperlake.llm.toxicity import categorised, fit_links, score_toxicity, train_chain
+from paperlake.llm.toxicity import fit_links, score_toxicity, train_chain
 from tests.llm.corpus import (
     assert_extras_kept,
     by_id,
@@ -70,18 +70,15 @@ def test_later_links_are_fitted_to_predictions_that_never_saw_the_row(monkeypatc
     assert given_inputs[-1][:3].max() < 0.1
 
 
-def test_cue_words_sort_only_toxic_documents_into_categories(spark):
-    documents = documents_of(spark, ["You GRUMBL!", "grumbl", "other", None, "zapzap grumbl"])
-    rows = [{"doc_id": n, "toxic": toxic} for n, toxic in enumerate([1, 0, 1, None, 1])]
-    labels = frame_of(spark, rows, "doc_id bigint, toxic int")
-    found = categorised(documents, labels, {"insult": "grumbl blorp", "threat": "zapzap"})
-    assert sorted(map(tuple, found.collect())) == [
-        (0, True, False, 1),
-        (1, False, False, 0),
-        (2, False, False, 1),
-        (3, False, False, None),
-        (4, True, True, 1),
-    ]
+def test_cue_words_give_categories_to_those_who_have_one_label(spark):
+    documents = documents_of(spark, [made_up_document(n) for n in range(400)])
+    labels = frame_of(spark, [labels_for(n) for n in range(300)], LABELS).select("doc_id", "toxic")
+    chain = train_chain(documents, labels, {"threat": "blorp ZAPZAP", "unseen": "blorp"})
+    found = by_id(score_toxicity(documents, chain))
+    assert list(chain) == ["threat", "unseen", "toxic"]
+    for name in chain:
+        expected = [labels_for(n).get(name, 0) for n in range(400)]
+        assert [found[n][f"p_{name}"] > 0.5 for n in range(400)] == expected
 
 
 def test_odd_rows(spark, chain):
