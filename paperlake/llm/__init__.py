@@ -2,7 +2,8 @@
 
 A *document* is a row with a bigint `doc_id` and a string `text`. Unless its docstring says
 otherwise, an operator reads a null text as an empty one, returns one row for each row it is given,
-and keeps further columns. A column that has the name of one of its results is replaced.
+and keeps further columns. A column that has the name of one of its results is replaced. Texts are
+read whole however long they are, and a table without rows gives one without rows.
 """
 
 import sys

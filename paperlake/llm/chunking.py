@@ -48,8 +48,9 @@ def remove_repeated_chunks(
 
     A chunk's first occurrence always stays. So do repeated chunks in a run of fewer than
     `min_run_bytes`, which are mere turns of phrase. A null id comes last. Rows that share an id,
-    such as repeated rows, take nothing from each other. Null and empty texts stay as they are.
-    `without_spans` describes the result.
+    such as repeated rows, take nothing from each other. Null and empty texts stay as they are,
+    and long ones are chunked whole. Further columns are kept unless `without_spans`, which
+    describes the result, has one of their name. No rows give no rows.
     """
 
     def repeated_runs() -> DataFrame:

@@ -75,7 +75,9 @@ def flag_contaminated(
     """Add whether a document is `contaminated`, by `n_items`, and the best one's `similarity`.
 
     That item is `item_id`, of tied ones the greatest. A clean document has 0 items, similarity 0
-    and a null item. So has a null or empty text, and every text if the benchmark is empty.
+    and a null item. So has a null or empty text, and every text if the benchmark is empty. Long
+    texts are searched whole, ids may be null, and repeated rows are flagged alike. Further columns
+    are kept unless they have a result's name, and no rows give no rows.
     """
 
     def worst_leaks() -> DataFrame:

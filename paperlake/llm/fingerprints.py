@@ -36,7 +36,11 @@ MOST_DIFFERENCE = BUCKETS * 13 // 8
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text as 134 hex digits. A null or empty text gives zeros."""
+    """The fingerprint of a whole text as 134 hex digits. A null or empty text gives zeros.
+
+    Nothing but the text counts, however long it is, so equal texts have equal fingerprints whatever
+    other rows or columns there are. A count that ties with a quartile falls below it.
+    """
     return F.lower(F.hex(computed("binary", _digests, [text])))
 
 

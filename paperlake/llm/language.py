@@ -74,6 +74,9 @@ def identify_language(
     language, in several, or too short to tell. `lang_pred` is then the best guess, and of tied
     languages the first. A text that is null or has no letter, like any text if there are no
     dictionaries, is `und` and rejected, with score and margin 0.
+
+    Only the text counts, and all of it, so ids may be null and repeated rows come out alike.
+    Further columns are kept unless they have a result's name, and no rows give no rows.
     """
     fields = "lang_pred string, score double, margin double, rejected boolean"
     outcome = computed(fields, _identify, ["text"], _Compressors(dictionaries), min_margin)

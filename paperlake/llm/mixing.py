@@ -46,7 +46,10 @@ class Mix:
         )
 
     def stream(self) -> DataFrame:
-        """A row for each copy taken, with its `epoch` from 0 and its first word's `position`."""
+        """A row for each copy taken, with its `epoch` from 0 and its first word's `position`.
+
+        The documents keep all their other columns.
+        """
         keys = key_columns() | {"queue": _queue()}
         copies = self.plan.select(*keys, F.posexplode("positions").alias("epoch", "position"))
         rows = wrapped(self.documents, keys).dropDuplicates(list(keys)).join(copies, list(keys))
@@ -66,7 +69,9 @@ def plan_mix(
     The mix misses the budget by at most half a document, and no source falls short of its target
     by a whole one. A null source is a source. One without a positive weight gets nothing, and of
     several weights the greatest counts. Null and blank texts have size 0 and are never taken.
-    Repeated rows are separate documents. The same rows and seed give the same mix.
+    Long ones are taken whole or not at all. Ids may be null, and repeated rows are separate
+    documents. Equal finish times go by source, so the same rows and seed give the same mix.
+    Further columns play no part, and no documents give an empty mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs at least 1")
@@ -108,7 +113,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     the rest share what is left of the budget. The true words per weight are the most that any
     such assumption gives.
     """
-    positive = weights.where(F.col("weight") > 0).groupBy(_queue().alias("queue"))
+    positive = weights.where("weight > 0 AND NOT isnan(weight)").groupBy(_queue().alias("queue"))
     sources = Staged(
         sized.groupBy("queue")
         .agg(F.sum("size").alias("source_size"))

@@ -50,6 +50,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
     Null, empty and blank texts are copies of each other. Texts shorter than a shingle are linked
     only if they have the same words. A null id comes last, and repeated rows count as copies.
+    Long texts are compared whole, and a similarity that ties with the threshold is a link. Further
+    columns are kept unless they have a result's name, and no rows give no rows.
     """
     rows = with_findings(documents, _stage_members(documents, likeness))
     return unwrapped(

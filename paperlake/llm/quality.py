@@ -60,7 +60,9 @@ def score_quality(documents: DataFrame, network: attention.Network) -> DataFrame
     """Add the `score` from 0 to 1, and the `attention` that each passage got, which sums to 1.
 
     The whole text is cut into equal passages of at most `PASSAGE_CHARACTERS`. A null or empty text
-    is scored as one empty passage. A network that saw no example scores one half.
+    is scored as one empty passage. A network that saw no example scores one half. Only the text
+    counts, so ids may be null and repeated rows score alike. Further columns are kept unless they
+    have a result's name, and no rows give no rows.
     """
     outcome = computed("score double, attention array<double>", _score, ["text"], network)
     return with_fields(documents, outcome, "score", "attention")

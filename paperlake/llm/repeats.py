@@ -69,8 +69,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` which also starts anywhere else.
 
-    All occurrences go, so copies and repeated rows of that length become empty. Null and shorter
-    texts stay as they are, and ids may be null or shared. `without_spans` describes the result.
+    All occurrences go, so there is no tie to break, and copies and repeated rows of that length
+    become empty. Null, empty and shorter texts stay as they are, and long ones are searched whole.
+    Ids may be null or shared. Further columns are kept unless `without_spans`, which describes the
+    result, has one of their name. No rows give no rows.
 
     The work is linear in the corpus: a repeat is followed only until the next one takes over, and
     occurrences inside of others are left out. `bucket_size` doesn't change the result.

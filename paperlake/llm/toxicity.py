@@ -59,7 +59,8 @@ def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
     """Add `p_<category>`, a probability from the whole text, for each link of the chain.
 
     A null or empty text scores like any without a telling term. A chain that saw no example
-    gives one half.
+    gives one half. Only the text counts, so ids may be null and repeated rows score alike. Further
+    columns are kept unless they have a result's name, and no rows give no rows.
     """
     links = {f"p_{category}": link for category, link in chain.items()}
     fields = ", ".join(f"`{name}` double" for name in links)

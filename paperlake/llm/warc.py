@@ -39,7 +39,8 @@ def records_of(
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the greatest id is a
     response and the others revisit it, without a payload of their own. A null html is empty, a
     null url is `about:blank`, and a null id is the least. Line breaks in a url are escaped.
-    Repeated rows give equal records, and further columns are ignored.
+    Repeated rows give equal records, and a tie in the id goes to the greater record id. No html is
+    cut short, further columns are ignored, and no pages give no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.coalesce("url", F.lit("about:blank"))
