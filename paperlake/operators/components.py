@@ -20,12 +20,15 @@ from paperlake.settings import TASK_EDGES
 from paperlake.workspace import Staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
     """Give each `node` of the edges (`left`, `right`) its `component`, which is one of its nodes.
 
     The first pass takes the edges as they are partitioned, so it pays to bring related ones
-    together. A loop is enough to make a node appear.
+    together. A loop is enough to make a node appear. If the caller has counted the edges and
+    they fit in one chunk, that pass is the only one.
     """
+    if edge_count is not None and edge_count <= TASK_EDGES.of(edges.sparkSession):
+        return _local_roots(edges.coalesce(1), seed=0).withColumnRenamed("root", "component")
     passes = [Staged(_local_roots(edges, seed=0))]
     while passes[-1].row_count:
         links = _links_between_roots(passes[-1].rows, seed=len(passes) - 1)

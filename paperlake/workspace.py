@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.files import OwnFolder
-from paperlake.settings import temporarily
+from paperlake.settings import HOT_KEY_ROWS, temporarily
 
 # Has Spark free the shuffle files of an action when it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,6 +76,12 @@ class Staged:
         self.row_count: int = self.metrics["row_count"]
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
 
+    @property
+    def compact(self) -> DataFrame:
+        """Narrow rows in one partition if they are few, so that grouping them needs no shuffle."""
+        is_small = self.row_count < HOT_KEY_ROWS.of(self.rows.sparkSession)
+        return self.rows.coalesce(1) if is_small else self.rows
+
     @staticmethod
     def union(stages: Sequence["Staged"]) -> DataFrame:
         """The rows of stages with the same columns as one scan, however many there are."""
