@@ -14,15 +14,17 @@ from paperlake.llm.darts import WeightedSets, similarities
 from paperlake.llm.tasks import Columns, map_pieces
 from paperlake.llm.words import is_visible, ngram_hashes, word_hashes
 from paperlake.operators.components import connected_components
-from paperlake.operators.ranking import MOST_TOP_ROWS, top_per_group
-from paperlake.operators.skew import HotKeys, lookup, with_group_aggregates
+from paperlake.operators.ranking import greatest_per_key
+from paperlake.operators.skew import HotKeys, broadcast_if_small, lookup, with_group_aggregates
+from paperlake.settings import BROADCAST_ROWS
 from paperlake.workspace import Staged
 
 # Sums of weights are rounded, and a similarity of exactly the threshold must still count.
 _ROUNDING = 1e-9
 
-_FIRST_PIVOTS = 4
-_PIVOT_GROWTH = 8
+# Pivots per shingle in the first turn, their growth, and the most that one turn takes on.
+_FIRST_PIVOTS, _PIVOT_GROWTH, _MOST_PIVOTS = 4, 8, 2_048
+_LEAST_PAIRS_PER_TASK = 500
 
 
 def shingles_of(texts: pa.Array, shingle_words: int) -> WeightedSets:
@@ -60,11 +62,12 @@ class LinkGraph:
         """
         waiting, pivot_count = self._still_open(self._rare_shingles(nodes)), _FIRST_PIVOTS
         while waiting.row_count:
-            pivots = Staged(_pivots(waiting.rows, pivot_count))
-            self._add(_pairs_with_pivots(waiting.rows, pivots))
-            rest = waiting.rows.join(pivots.rows, ["shingle", "node"], "left_anti")
+            pivots = Staged(_pivots(waiting.compact, pivot_count))
+            self._add(_pairs_with_pivots(waiting.compact, pivots))
+            used = broadcast_if_small(pivots.rows, pivots.row_count)
+            rest = waiting.compact.join(used, ["shingle", "node"], "left_anti")
             waiting = self._still_open(rest.select("shingle", "node", "total", "reach"))
-            pivot_count = min(pivot_count * _PIVOT_GROWTH, MOST_TOP_ROWS)
+            pivot_count = min(pivot_count * _PIVOT_GROWTH, _MOST_PIVOTS)
 
     def _add(self, pairs: DataFrame) -> None:
         self._links.append(self._linked(pairs))
@@ -72,14 +75,20 @@ class LinkGraph:
             self.components = self._connect()
 
     def _connect(self) -> Staged:
-        return Staged(connected_components(Staged.union(self._links).hint("rebalance", "left")))
+        by_pivot = Staged.union(self._links).hint("rebalance", "left")
+        return Staged(connected_components(by_pivot, sum(part.row_count for part in self._links)))
 
     def _linked(self, candidates: DataFrame) -> Staged:
+        """Few pairs fetch just their own texts, and then need few tasks."""
         pairs = Staged(candidates.distinct())
-        both = pairs.rows
+        both, are_few = pairs.rows, pairs.row_count <= BROADCAST_ROWS.of(candidates.sparkSession)
         for end, other in (("right", "left"), ("left", "right")):
             texts = self._texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
+            if are_few:
+                texts = texts.join(F.broadcast(pairs.rows), end, "left_semi")
             both = HotKeys.find(pairs.rows, [end], pairs.row_count).join(both, texts, [other])
+        if are_few:
+            both = both.coalesce(pairs.row_count // _LEAST_PAIRS_PER_TASK + 1)
         schema = "left bigint, right bigint"
         return Staged(map_pieces(both, schema, _keep_similar, self._shingle_words, self._threshold))
 
@@ -111,7 +120,7 @@ class LinkGraph:
         rows = Staged(self.with_component(rare_shingles))
         if not rows.row_count:
             return rows
-        parties = rows.rows.groupBy("shingle", "component").agg(
+        parties = rows.compact.groupBy("shingle", "component").agg(
             F.count("*").alias("size"), F.min("total").alias("total"), F.max("reach").alias("reach")
         )
         shingles = parties.groupBy("shingle").agg(
@@ -132,10 +141,14 @@ class LinkGraph:
 
 
 def _pivots(rows: DataFrame, count: int) -> DataFrame:
-    """An outsider meets all texts and an insider only outsiders, so fewer outsiders are taken."""
-    most_central = [F.desc(F.col("reach") / F.col("total")), "node"]
-    ranked = top_per_group(rows, ["shingle", "is_outsider"], most_central, count)
-    return ranked.where(f"NOT is_outsider OR rank_no <= ceil({count} * outsider_share)")
+    """The most central text in each of `count` shares of a shingle's insiders, and some outsiders.
+
+    An outsider meets all texts and an insider only outsiders, so outsiders get fewer shares.
+    """
+    shares = F.when(F.col("is_outsider"), F.ceil(count * F.col("outsider_share"))).otherwise(count)
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("node", F.lit(count)), shares))
+    centrality = [F.col("reach") / F.col("total"), "node"]
+    return greatest_per_key(dealt, ["shingle", "is_outsider", "share"], centrality)
 
 
 def _pairs_with_pivots(rows: DataFrame, pivots: Staged) -> DataFrame:
