@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships
 from paperlake.operators.skew import HotKeys, with_group_aggregates
-from paperlake.settings import BROADCAST_ROWS
 from paperlake.workspace import Staged, materialize
 
 
@@ -31,13 +30,6 @@ class Network:
         """The authorships of the given authors, each with its author's columns."""
         return self.busy_authors.join(self.rows, per_author, ["paper_no"])
 
-    def with_papers(self, per_paper: DataFrame) -> DataFrame:
-        """The authorships of the given papers, each with its paper's columns."""
-        if self._staged.row_count > BROADCAST_ROWS.of(self.rows.sparkSession):
-            # Only if the planner sees that the papers are few does it leave the network in place.
-            per_paper = materialize(per_paper)
-        return self.rows.join(per_paper, "paper_no")
-
     def authors(self) -> DataFrame:
         """Every `author` with their `paper_count`."""
         return self.rows.groupBy("author").agg(F.count("*").alias("paper_count"))

@@ -92,8 +92,9 @@ class BatchFolder:
         observed, observation = measured(rows, written=F.collect_set("batch"))
         writer = self._writer(observed if earlier else rows).partitionBy("batch")
         writer.save(self.location, mode="overwrite", partitionOverwriteMode="dynamic")
-        for name in earlier and earlier.keys() - observation.get["written"]:
-            self._overwrite_empty(earlier[name])
+        if earlier:
+            for name in earlier.keys() - observation.get["written"]:
+                self._overwrite_empty(earlier[name])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.as_arrays:
