@@ -9,7 +9,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from paperlake.llm.arrays import Ragged, divided, owners, ranges, run_starts, sliding, window_hashes
+from paperlake.llm.arrays import (
+    Ragged,
+    divided,
+    end_to_end,
+    owners,
+    part_spans,
+    ranges,
+    run_starts,
+    sliding,
+    window_hashes,
+)
 
 # The context of a segment in which a repeat may begin, whatever the anchor's other contexts are.
 OPEN_CONTEXT = 0
@@ -34,8 +44,20 @@ class Segments(NamedTuple):
 def segments_of(texts: Ragged, window: int, choices: int) -> Segments:
     """Cut texts into segments. A window picks its anchor among `choices` strings.
 
-    No segment has more than `choices` windows, which may be at most half of `window`.
+    No segment has more than `choices` windows, which may be at most half of `window`. The windows
+    of a long text are taken part by part, and a segment ends where its part does.
     """
+
+    def of_windows(first: int, stop: int) -> Segments:
+        found = _segments(texts.between(first, stop + window - 1), window, choices)
+        skipped = np.maximum(first - texts.bounds[found.row], 0)
+        return found._replace(start=found.start + skipped, end=found.end + skipped)
+
+    parts = part_spans(len(texts.values) - window + 1)
+    return Segments(*end_to_end(of_windows(*part) for part in parts))
+
+
+def _segments(texts: Ragged, window: int, choices: int) -> Segments:
     hashes = window_hashes(texts.values, window - choices + 1)
     least = sliding(np.minimum, hashes, choices)
     text_starts, text_ends = texts.bounds[:-1], texts.bounds[1:] - window + 1

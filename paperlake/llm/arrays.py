@@ -1,5 +1,7 @@
 """NumPy building blocks for working on many texts at once inside a task."""
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +11,9 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
+# Work that needs tens of bytes for each value of a long text takes so many values at a time.
+_PART_SIZE = 2**18
+
 
 class Ragged(NamedTuple):
     """Rows of different lengths, end to end. Row `i` is `values[bounds[i]:bounds[i + 1]]`."""
@@ -42,6 +47,10 @@ class Ragged(NamedTuple):
         """The given rows."""
         return self.parts(rows, 0, self.sizes[rows])
 
+    def between(self, start: int, end: int) -> "Ragged":
+        """All rows, each with just what it has of `values[start:end]`."""
+        return Ragged(self.values[start:end], np.clip(self.bounds, start, end) - start)
+
     def to_arrow(self) -> pa.ListArray:
         """The rows as lists."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), signed(self.values))
@@ -102,6 +111,16 @@ def divided(starts: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray
     return part_starts, np.minimum(part_starts + most, np.repeat(ends, parts))
 
 
+def part_spans(size: int) -> Iterator[tuple[int, int]]:
+    """The start and the end of each bounded part of `size` values. There is at least one."""
+    return pairwise([0, *range(_PART_SIZE, size, _PART_SIZE), size])
+
+
+def end_to_end(parts: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The columns that were found part by part, each in one piece."""
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def histograms(rows: np.ndarray, bins: np.ndarray, row_count: int, bin_count: int) -> np.ndarray:
     """How often each bin occurs in each row."""
     counts = np.bincount(rows * bin_count + bins, minlength=row_count * bin_count)

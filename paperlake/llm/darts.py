@@ -11,11 +11,12 @@ elements plus `size * log(size)`, where plain MinHash takes their product.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from paperlake.llm.arrays import Ragged, mix, owners, ranges
+from paperlake.llm.arrays import Ragged, end_to_end, mix, owners, part_spans, ranges
 
 # A cell's hash is below the n-th of these with the Poisson chance of at most n darts.
 _POISSON_BOUNDS = np.cumsum([2**64 / math.e / math.factorial(n) for n in range(14)]).astype("u8")
@@ -36,13 +37,19 @@ class WeightedSets(NamedTuple):
         weights = Ragged(self.weights, self.elements.bounds).take(rows).values
         return WeightedSets(self.elements.take(rows), weights)
 
+    def parts(self) -> Iterator["WeightedSets"]:
+        """All sets, with a bounded part of their elements at a time."""
+        for start, end in part_spans(len(self.weights)):
+            yield WeightedSets(self.elements.between(start, end), self.weights[start:end])
+
 
 def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     """`size` coordinates for each set. Sets with an empty one are done again with more darts."""
     found = np.zeros((sets.elements.row_count, size), np.uint64)
     pending, hits_wanted = np.arange(len(found)), size * (math.log(size) + 2)
     while len(pending):
-        rows, ranks, darts = _hits(sets, hits_wanted / sets.totals())
+        rank_limits = hits_wanted / sets.totals()
+        rows, ranks, darts = end_to_end([_hits(part, rank_limits) for part in sets.parts()])
         slots = rows * size + (darts % size).astype(np.int64)
         earliest = np.full(len(pending) * size, np.inf)
         np.minimum.at(earliest, slots, ranks)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperlake.llm.arrays import Ragged, bytes_of, mix, ranges
+from paperlake.llm.arrays import Ragged, bounds_of, bytes_of, mix, part_spans
 from paperlake.llm.tasks import computed
 
 BUCKETS = 256
@@ -67,19 +67,21 @@ def _digests(texts: pa.Array) -> list[bytes]:
 
 def _bucket_counts(texts: Ragged) -> np.ndarray:
     """Zeros go before each text, so that even its first byte ends six triplets."""
-    text_starts, padding = texts.bounds[:-1], np.full(texts.row_count, _LOOK_BACK)
-    padded = np.insert(texts.values, np.repeat(text_starts, padding), 0).astype(np.uint32)
-    first_buckets = np.repeat(np.arange(texts.row_count) * BUCKETS, texts.sizes + padding)
-    # The triplets that end in the padding are counted in a spare row.
-    spare = texts.row_count * BUCKETS
-    first_buckets[ranges(text_starts + np.cumsum(padding) - padding, padding)] = spare
-
-    back = [padded[_LOOK_BACK - step : len(padded) - step] for step in range(_LOOK_BACK + 1)]
-    counts = np.zeros(spare + BUCKETS, np.int64)
-    for (near, far), multiplier in zip(TRIPLETS, MULTIPLIERS):
-        buckets = (back[0] | back[near] << 8 | back[far] << 16) * multiplier >> 24
-        counts += np.bincount(first_buckets[_LOOK_BACK:] + buckets, minlength=len(counts))
-    return counts[:spare].reshape(-1, BUCKETS)
+    # The zeros have rows of their own, which count the triplets that end in them.
+    padded = Ragged(
+        np.insert(texts.values, texts.bounds[:-1].repeat(_LOOK_BACK), 0),
+        bounds_of(np.insert(texts.sizes, np.arange(texts.row_count), _LOOK_BACK)),
+    )
+    counts = np.zeros(padded.row_count * BUCKETS, np.int64)
+    for start, end in part_spans(len(padded.values) - _LOOK_BACK):
+        part = padded.between(start, end + _LOOK_BACK)
+        first_buckets = np.repeat(np.arange(0, len(counts), BUCKETS), part.sizes)[_LOOK_BACK:]
+        data = part.values.astype(np.uint32)
+        back = [data[_LOOK_BACK - step : len(data) - step] for step in range(_LOOK_BACK + 1)]
+        for (near, far), multiplier in zip(TRIPLETS, MULTIPLIERS):
+            buckets = (back[0] | back[near] << 8 | back[far] << 16) * multiplier >> 24
+            counts += np.bincount(first_buckets + buckets, minlength=len(counts))
+    return counts.reshape(-1, BUCKETS)[1::2]
 
 
 def _differences(left: pa.Array, right: pa.Array) -> pa.Array:

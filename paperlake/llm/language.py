@@ -19,7 +19,7 @@ from paperlake.llm.arrays import Ragged, divided
 from paperlake.llm.documents import with_fields
 from paperlake.llm.samples import lot
 from paperlake.llm.tasks import Columns, computed, map_pieces
-from paperlake.llm.words import code_points, folded
+from paperlake.llm.words import folded, in_parts
 from paperlake.workspace import Staged
 
 UNDETERMINED = "und"
@@ -141,11 +141,15 @@ def _list_excerpts(examples: pa.RecordBatch) -> Columns:
 
 def _letter_blocks(texts: pa.Array, size: int) -> tuple[np.ndarray, list[bytes]]:
     """Each text's lower-case words, with a space after each, in blocks. Also each block's row."""
-    letters = folded(code_points(texts), str.isalpha)
-    is_letter = letters.values != 0
-    kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
-    words = Ragged(np.maximum(letters.values[kept], ord(" ")), kept.searchsorted(letters.bounds))
+    words = in_parts(texts, _spaced_words)
     starts, ends = divided(words.bounds[:-1], words.bounds[1:], size)
-    joined = words.values.tobytes().decode("utf-32-le")
+    joined = str(words.values, "utf-32-le")
     blocks = [joined[start:end].encode() for start, end in zip(starts.tolist(), ends.tolist())]
     return words.row_of(starts), blocks
+
+
+def _spaced_words(characters: Ragged) -> Ragged:
+    letters = folded(characters, str.isalpha)
+    is_letter = letters.values != 0
+    kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
+    return Ragged(np.maximum(letters.values[kept], ord(" ")), kept.searchsorted(letters.bounds))

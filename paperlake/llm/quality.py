@@ -15,6 +15,7 @@ from paperlake.llm import attention
 from paperlake.llm.arrays import (
     Ragged,
     bounds_of,
+    end_to_end,
     histograms,
     lists_of,
     mix,
@@ -31,6 +32,7 @@ from paperlake.llm.words import (
     folded,
     is_alphanumeric,
     ngram_hashes,
+    parts_of,
     translated,
     word_spans,
 )
@@ -82,33 +84,47 @@ def _flat_features(texts: pa.Array) -> pa.Array:
 
 def _passage_features(texts: pa.Array) -> Ragged:
     """For each text, a row of features from 0 to 1 for each of its passages."""
-    characters = code_points(texts)
-    counts = -(-characters.sizes // PASSAGE_CHARACTERS)
-    text = owners(counts)
-    firsts = characters.bounds[text] + ranges(0, counts) * characters.sizes[text] // counts[text]
-    kinds = Ragged(translated(characters, _kind).values, np.append(firsts, characters.bounds[-1]))
-
-    letters = folded(characters, is_alphanumeric)
-    starts, ends = word_spans(letters)
-    hashes = mix(span_hashes(letters.values, starts, ends))
-    words, word_passages = Ragged(hashes, starts.searchsorted(letters.bounds)), kinds.row_of(starts)
+    passages, by_text = _passages(code_points(texts))
+    kinds = sum(map(_count_kinds, parts_of(passages)))
+    hashes, lengths, word_passages = end_to_end(map(_list_words, parts_of(passages)))
+    words = Ragged(hashes, word_passages.searchsorted(by_text))
 
-    def shares(passages: np.ndarray, bins: np.ndarray, bin_count: int) -> np.ndarray:
-        found = histograms(passages, bins.astype(np.int64), len(text), bin_count)
+    def shares(rows: np.ndarray, bins: np.ndarray, bin_count: int) -> np.ndarray:
+        found = histograms(rows, bins.astype(np.int64), passages.row_count, bin_count)
         return found / np.maximum(found.sum(axis=1, keepdims=True), 1)
 
     features = [
-        np.sqrt(shares(kinds.rows(), kinds.values, len(_KINDS))),
-        shares(word_passages, np.minimum(ends - starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
+        np.sqrt(kinds / passages.sizes[:, None]),
+        shares(word_passages, np.minimum(lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
         shares(word_passages, hashes % _WORD_BUCKETS, _WORD_BUCKETS),
-        np.log(kinds.sizes) / np.log(PASSAGE_CHARACTERS),
+        np.log(passages.sizes) / np.log(PASSAGE_CHARACTERS),
     ]
     for size in _REPEATED_NGRAMS:
         ngrams = ngram_hashes(words, size)
-        passages = word_passages[ranges(words.bounds[:-1], ngrams.sizes)]
-        for scope in (passages, ngrams.rows()):
-            features.append(shares(passages, tallies(ngrams.values, scope) == 0, 2)[:, 1])
-    return Ragged(np.column_stack(features).astype(np.float32), bounds_of(counts))
+        rows = word_passages[ranges(words.bounds[:-1], ngrams.sizes)]
+        for scope in (rows, ngrams.rows()):
+            features.append(shares(rows, tallies(ngrams.values, scope) == 0, 2)[:, 1])
+    return Ragged(np.column_stack(features).astype(np.float32), by_text)
+
+
+def _passages(characters: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The characters with a row for each passage, and the bounds of each text's passages."""
+    counts = -(-characters.sizes // PASSAGE_CHARACTERS)
+    text = owners(counts)
+    firsts = characters.bounds[text] + ranges(0, counts) * characters.sizes[text] // counts[text]
+    return Ragged(characters.values, np.append(firsts, characters.bounds[-1])), bounds_of(counts)
+
+
+def _count_kinds(passages: Ragged) -> np.ndarray:
+    kinds = translated(passages, _kind)
+    return histograms(kinds.rows(), kinds.values, kinds.row_count, len(_KINDS))
+
+
+def _list_words(passages: Ragged) -> tuple[np.ndarray, ...]:
+    """The hash and the length of each word, and the passage in which it starts."""
+    letters = folded(passages, is_alphanumeric)
+    starts, ends = word_spans(letters)
+    return mix(span_hashes(letters.values, starts, ends)), ends - starts, letters.row_of(starts)
 
 
 def _kind(character: str) -> int:

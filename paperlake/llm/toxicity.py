@@ -16,7 +16,14 @@ from paperlake.llm.arrays import Ragged, lists_of, mix, ranges, run_starts, span
 from paperlake.llm.documents import with_fields
 from paperlake.llm.samples import Sample
 from paperlake.llm.tasks import Columns, computed
-from paperlake.llm.words import code_points, folded, is_alphanumeric, word_hashes, word_spans
+from paperlake.llm.words import (
+    code_points,
+    folded,
+    is_alphanumeric,
+    parts_of,
+    word_hashes,
+    word_spans,
+)
 
 Chain = dict[str, lasso.LinearModel]
 
@@ -110,14 +117,19 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 def _terms(texts: pa.Array) -> Ragged:
     """The first uses of the words and stems of each text, as distinct 32-bit hashes."""
-    letters = folded(code_points(texts), is_alphanumeric)
+    keys = np.sort(np.concatenate([_term_keys(part) for part in parts_of(code_points(texts))]))
+    firsts = run_starts(keys)
+    uses = np.minimum(np.diff(firsts, append=len(keys)), _WEIGHED_USES)
+    keys = keys[firsts].repeat(uses) ^ ranges(0, uses)
+    return Ragged(keys.astype(np.int32), (keys >> 32).searchsorted(np.arange(len(texts) + 1)))
+
+
+def _term_keys(characters: Ragged) -> np.ndarray:
+    """For each use of a word or stem, the row in the high 32 bits and a hash in the low ones."""
+    letters = folded(characters, is_alphanumeric)
     starts, ends = word_spans(letters)
     longer = [np.flatnonzero(ends - starts > length) for length in _STEM_LENGTHS]
     word = np.concatenate([np.arange(len(starts)), *longer])
     term_ends = np.concatenate([ends, *(starts[w] + n for w, n in zip(longer, _STEM_LENGTHS))])
     hashes = mix(span_hashes(letters.values, starts[word], term_ends))
-    keys = np.sort(letters.row_of(starts)[word] << 32 | (hashes >> 32).astype(np.int64))
-    firsts = run_starts(keys)
-    uses = np.minimum(np.diff(firsts, append=len(keys)), _WEIGHED_USES)
-    keys = keys[firsts].repeat(uses) ^ ranges(0, uses)
-    return Ragged(keys.astype(np.int32), (keys >> 32).searchsorted(np.arange(len(texts) + 1)))
+    return letters.row_of(starts)[word] << 32 | (hashes >> 32).astype(np.int64)

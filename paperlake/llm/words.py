@@ -1,12 +1,12 @@
 """Texts as arrays of characters, words and word n-grams. Case never matters."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from paperlake.llm.arrays import Ragged, bounds_of, mix, ranges, span_hashes
+from paperlake.llm.arrays import Ragged, bounds_of, mix, part_spans, ranges, span_hashes
 
 CharacterTest = Callable[[str], bool]
 
@@ -29,6 +29,24 @@ def code_points(texts: pa.Array) -> Ragged:
     return Ragged(values, bounds_of([len(text) for text in decoded]))
 
 
+def parts_of(characters: Ragged) -> Iterator[Ragged]:
+    """Cut long texts after spaces or line breaks. Every part has all the rows, though empty."""
+    start = 0
+    for first, stop in list(part_spans(len(characters.values)))[:-1]:
+        breaks = np.flatnonzero(np.isin(characters.values[first:stop], (ord(" "), ord("\n"))))
+        if len(breaks):
+            end = first + breaks[-1] + 1
+            yield characters.between(start, end)
+            start = end
+    yield characters.between(start, len(characters.values))
+
+
+def in_parts(texts: pa.Array, work: Callable[[Ragged], Ragged]) -> Ragged:
+    """The values that `work` finds in each text, when it gets the characters part by part."""
+    values, bounds = zip(*map(work, parts_of(code_points(texts))))
+    return Ragged(np.concatenate(values), sum(bounds))
+
+
 def translated(characters: Ragged, number_of: Callable[[str], int]) -> Ragged:
     """A number for each character. The function is called once for each one that occurs."""
     codes = characters.values
@@ -51,10 +69,14 @@ def word_spans(letters: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array, in_word: CharacterTest = is_alphanumeric) -> Ragged:
     """A 64-bit hash for each word of each text. A word is a run of `in_word` characters."""
-    letters = folded(code_points(texts), in_word)
-    starts, ends = word_spans(letters)
-    hashes = mix(span_hashes(letters.values, starts, ends))
-    return Ragged(hashes, np.searchsorted(starts, letters.bounds))
+
+    def hashed(characters: Ragged) -> Ragged:
+        letters = folded(characters, in_word)
+        starts, ends = word_spans(letters)
+        hashes = mix(span_hashes(letters.values, starts, ends))
+        return Ragged(hashes, np.searchsorted(starts, letters.bounds))
+
+    return in_parts(texts, hashed)
 
 
 def ngram_hashes(words: Ragged, size: int, at_least_one: bool = False) -> Ragged:

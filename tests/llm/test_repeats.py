@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from paperlake.llm import repeats
+from paperlake.llm import arrays, repeats
 from paperlake.llm.repeats import maximal_repeats, remove_repeats
 from paperlake.llm.suffix_array import DIVERSE, maximal_repeats_among
 from tests.llm.corpus import (
@@ -89,7 +89,9 @@ def test_the_stack_scan_finds_all_occurrences_of_all_maximal_repeats(texts, leas
     assert sorted(found) == sorted(plain_maximal_repeats(texts, least).items())
 
 
-def test_buckets_together_give_exactly_the_maximal_repeats_of_the_corpus(spark):
+@pytest.mark.parametrize("part_size", [17, 10**6])
+def test_buckets_together_give_exactly_the_maximal_repeats(spark, monkeypatch, part_size):
+    monkeypatch.setattr(arrays, "_PART_SIZE", part_size)
     texts = tangled_texts(0, 30, 60)
     texts.append(texts[-1])
     found = rows_of(maximal_repeats(documents_of(spark, texts), 12, bucket_size=10**6))
@@ -107,6 +109,11 @@ def test_removal_matches_brute_force(spark, size, bucket_size):
     assert_removes_like_brute_force(spark, texts, size, bucket_size=bucket_size)
 
 
+def test_repeats_reach_across_the_parts_of_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "_PART_SIZE", 23)
+    assert_removes_like_brute_force(spark, tangled_texts(5, 60, 120), 40, bucket_size=6)
+
+
 def test_a_passage_in_most_documents_is_split_over_small_buckets(spark, strained, monkeypatch):
     passage = prose("hot", 60)
     texts = [f"{prose(n // 2, 30)} {passage} {prose(-n - 1, 30)}" for n in range(150)]
