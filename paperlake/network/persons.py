@@ -96,17 +96,17 @@ def _clues(papers: DataFrame, signatures: DataFrame, paper_count: int) -> DataFr
     return found.select("signature", "lot", "first_name", "doubt", clue, "weight")
 
 
-def _weighed(clues: DataFrame, paper_count: int) -> DataFrame:
+def _weighed(clues: DataFrame, paper_count: int, **traits: Column) -> DataFrame:
     """Weigh each `value` by how unlikely another paper has any of so many `peers` by chance.
 
-    A value on one paper alone joins nothing and is left out.
+    A value on one paper alone joins nothing. Its weight and its aggregated `traits` are null.
     """
     counted = with_group_aggregates(
-        clues, ["value"], ["paper_id"], least_size=2, papers=F.count("*")
+        clues, ["value"], ["paper_id"], least_size=2, papers=F.count("*"), **traits
     )
     odds = (paper_count - F.col("papers")) / (F.col("papers") * F.col("peers"))
     weight = (F.col("trust") * F.log1p(odds)).cast("decimal(9, 6)").alias("weight")
-    return counted.where("papers IS NOT NULL").select(*clues.drop("peers", "trust").columns, weight)
+    return counted.select(*clues.drop("peers", "trust").columns, weight, *traits)
 
 
 def _topic_clues(papers: DataFrame, paper_count: int) -> DataFrame:
@@ -119,31 +119,46 @@ def _topic_clues(papers: DataFrame, paper_count: int) -> DataFrame:
 
     subjects = F.transform(listed_categories(), lambda category: F.lower(subject_of(category)))
     topics = of_kind(subjects, _SUBJECT_TRUST).union(of_kind(words("title"), _WORD_TRUST))
-    return _weighed(topics.drop("col"), paper_count)
+    return _weighed(topics.drop("col"), paper_count).where("weight IS NOT NULL")
 
 
 def _coauthor_clues(signatures: DataFrame, paper_count: int) -> DataFrame:
     """The weighed co-authors of each `family` on each paper, as far as another paper may have them.
 
     A family's largest paper is set aside, and is only asked for the co-authors from its other
-    papers. That loses no shared one, and a huge one-off team makes no pairs.
+    papers. That loses no shared one, and a huge one-off team makes no pairs. Nor does one that
+    recurs: co-authors who are on exactly the same papers form a `circle`, which is a single clue
+    with the weight of them all.
     """
     in_teams = signatures.where("team_size > 1")
     listed = in_teams.select(
         "paper_id",
-        F.col("family").alias("own_family"),
+        "family",
+        "largest_paper",
         F.col("known_as").alias("value"),
         (F.col("team_size") - 1).alias("peers"),
         F.lit(_COAUTHOR_TRUST).alias("trust"),
     )
-    members = materialize(_weighed(listed.distinct(), paper_count))
-
-    places = in_teams.select("paper_id", "family", "largest_paper").distinct()
-    smaller = places.where("paper_id != largest_paper")
-    met = materialize(smaller.join(members, "paper_id").where("family != own_family"))
-    asked = met.select(F.col("largest_paper").alias("paper_id"), "family", "value").distinct()
-    met_again = lookup(asked, members, ["paper_id", "value"], ["family"])
-    return met.drop("largest_paper").unionByName(met_again).drop("own_family")
+    circle = F.bit_xor(F.xxhash64("paper_id", "peers"))
+    members = materialize(_weighed(listed.distinct(), paper_count, circle=circle))
+    circles = members.dropna(subset="circle").groupBy("paper_id", "circle", "weight").count()
+
+    in_own_family = F.size(F.filter("own", lambda member: member.circle == F.col("circle")))
+    met = materialize(
+        members.where("paper_id != largest_paper")
+        .repartition("paper_id")
+        .groupBy("paper_id", "family", "largest_paper")
+        .agg(F.collect_set(F.struct("circle", "value")).alias("own"))
+        .join(circles, "paper_id")
+        .withColumn("others", F.col("count") - in_own_family)
+        .where("others > 0")
+        .drop("own")
+    )
+    asked = met.selectExpr("largest_paper AS paper_id", "family", "circle", "others").distinct()
+    met_again = lookup(asked, circles, ["paper_id", "circle"], ["family"])
+    weight = (F.col("weight") * F.col("others")).cast("decimal(18, 6)").alias("weight")
+    found = met.drop("largest_paper").unionByName(met_again)
+    return found.select("paper_id", "family", F.col("circle").alias("value"), weight)
 
 
 def _guess_first_names(clues: Staged) -> DataFrame:

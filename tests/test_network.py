@@ -169,6 +169,14 @@ def test_a_huge_team_is_not_expanded_for_communities_or_persons(spark):
     assert resolve_persons(papers).select("person_id").distinct().count() == len(crowd)
 
 
+def test_a_huge_team_that_recurs_is_not_expanded_for_persons(spark):
+    crowd = [f"Ana Member{number}" for number in range(20_000)]
+    teams = [crowd[at : at + 17_000] for at in range(0, 4_000, 1_000)]
+    papers = papers_by(spark, teams + [[f"Bo Loner{number}"] for number in range(10)])
+    persons = resolve_persons(papers).where("author LIKE 'Ana %'").select("person_id")
+    assert persons.distinct().count() == len(crowd)
+
+
 def test_any_coauthor_of_a_large_team_can_join_two_signatures(spark):
     teams = [
         [f"Ana {name}{person}" for name in ("Person", "Friend", "Colleague")]
