@@ -27,7 +27,10 @@ def exact_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records in a scratch folder, and list what reads back."""
+    """Archive all pages as WARC records in a scratch folder, and list what reads back.
+
+    Rows that are equal in id, url and html are one capture, and are listed once.
+    """
     archive = Archive(spark, OwnFolder(spark, shared_folder(spark), "archive").location)
     archive.add(warc.records_of(read_table(spark, folder, "pages"), min_revisit_bytes=0))
     return warc.index_of(archive.records())
