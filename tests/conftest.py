@@ -4,6 +4,7 @@ import pytest
 
 from paperlake import Lake
 from paperlake.catalog import all_queries
+from paperlake.workspace import Staged
 from tests.samples import awkward_tables
 from tests.support import (
     STRAINED,
@@ -66,3 +67,16 @@ def capture(request, spark, tmp_path_factory):
     if selected >= len(all_queries()):
         capture.run_all()
     return capture
+
+
+@pytest.fixture
+def stages(monkeypatch):
+    """Everything that is staged during the test."""
+    found, stage = [], Staged.__init__
+
+    def recording(self, *arguments, **metrics):
+        stage(self, *arguments, **metrics)
+        found.append(self)
+
+    monkeypatch.setattr(Staged, "__init__", recording)
+    return found

@@ -136,6 +136,16 @@ def test_communities_see_past_a_shared_author_and_ignore_partitioning(spark):
     assert_same_rows(rows_of(communities(papers.repartition(7))), found)
 
 
+def test_communities_keep_each_link_once_and_without_names(spark, stages):
+    teams = [["d", "b", "c"], ["é", "a", "Z"]]
+    found = rows_of(communities(papers_by(spark, teams)))
+    expected = {author: min(team) for team in teams for author in team}
+    assert {row["author"]: row["community"] for row in found} == expected
+    graphs = [stage for stage in stages if "weight" in stage.rows.columns]
+    assert graphs[0].row_count == 6 + 6
+    assert {kind for graph in graphs for _, kind in graph.rows.dtypes} == {"bigint"}
+
+
 def test_no_two_communities_would_be_much_better_as_one(spark, sample):
     teams = [team + ["hub"] * (number % 3 == 0) for number, team in enumerate(teams_of(sample))]
     found = communities(papers_by(spark, teams))
