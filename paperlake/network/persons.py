@@ -11,14 +11,20 @@ more the fewer papers have it, and less the more of its kind the paper has, as i
    in the family. So namesakes with little in common stay apart, and no initial bridges two names.
 
 Persons are the components of these joins, so a common name makes no pairs.
+
+A signature is shuffled once, with its clues as a list, to the task that takes both steps for its
+family. Only the families that are too large for one task are shuffled clue by clue.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.records import authorships, listed_categories, subject_of
 from paperlake.functions.text import plain_name, words
 from paperlake.operators.components import connected_components
+from paperlake.operators.sizing import repartition_for
 from paperlake.operators.skew import HotKeys, lookup, with_group_aggregates
 from paperlake.workspace import Staged, condensed, materialize
 
@@ -34,10 +40,8 @@ def resolve_persons(papers: DataFrame) -> DataFrame:
 
     def members() -> DataFrame:
         paper_count, signatures = papers.count(), _signatures(papers)
-        clues = Staged(_clues(papers, signatures, paper_count))
-        guessed = clues.rows.join(_guess_first_names(clues), "signature", "left")
-        named = materialize(guessed.withColumn("first_name", F.coalesce("first_name", "guess")))
-        persons = connected_components(_joins(named)).toDF("signature", "person")
+        joins = _all_joins(papers, signatures.where("recurs"), paper_count)
+        persons = connected_components(joins).toDF("signature", "person")
         names = signatures.select("signature", "paper_id", "author", "first_name")
         found = names.join(persons, "signature", "left")
         return found.withColumn("person", F.coalesce("person", "signature"))
@@ -86,14 +90,29 @@ def _with_name_parts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _clues(papers: DataFrame, signatures: DataFrame, paper_count: int) -> DataFrame:
-    """One row per signature and `clue`, a hash that only signatures of one family can share."""
-    recurring = signatures.where("recurs")
-    found = recurring.join(_topic_clues(papers, paper_count), "paper_id").unionByName(
-        recurring.join(_coauthor_clues(recurring, paper_count), ["paper_id", "family"])
+def _all_joins(papers: DataFrame, signatures: DataFrame, paper_count: int) -> DataFrame:
+    """The joins within all families, the small and the large."""
+    topics = _listed(_topic_clues(papers, paper_count), "topics", "paper_id")
+    coauthors = _listed(_coauthor_clues(signatures, paper_count), "coauthors", "paper_id", "family")
+    clues = F.flatten(F.array_compact(F.array("topics", "coauthors"))).alias("clues")
+    listed = Staged(
+        signatures.join(coauthors, ["paper_id", "family"], "left")
+        .join(topics, "paper_id", "left")
+        .select("family", "signature", "lot", "first_name", "doubt", clues),
+        clues=F.coalesce(F.sum(F.size("clues")), F.lit(0)),
     )
-    clue = F.xxhash64("family", "value").alias("clue")
-    return found.select("signature", "lot", "first_name", "doubt", clue, "weight")
+    large = HotKeys.find(listed.rows, ["family"], listed.row_count)
+    small = listed.rows.where(~large.is_hot()) if large else listed.rows
+    joins = _joins(repartition_for(small, listed.metrics["clues"], "family"), _shared_in_task)
+    if not large:
+        return joins
+    spread = _joins(listed.rows.where(large.is_hot()), _shared_across_tasks)
+    return joins.union(spread.hint("rebalance", "left"))
+
+
+def _listed(clues: DataFrame, name: str, *keys: str) -> DataFrame:
+    clue = F.struct("value", F.col("weight").cast("decimal(18, 6)").alias("weight"))
+    return clues.repartition(*keys).groupBy(*keys).agg(F.collect_list(clue).alias(name))
 
 
 def _weighed(clues: DataFrame, paper_count: int, **traits: Column) -> DataFrame:
@@ -161,44 +180,52 @@ def _coauthor_clues(signatures: DataFrame, paper_count: int) -> DataFrame:
     return found.select("paper_id", "family", F.col("circle").alias("value"), weight)
 
 
-def _guess_first_names(clues: Staged) -> DataFrame:
-    """For signatures with an initial, the best supported first name, if one stands out.
+def _shared_in_task(clues: DataFrame, **aggregates: Column) -> DataFrame:
+    """The rows whose `clue` recurs, with its aggregates. Each family is in one task already."""
+    alike = Window.partitionBy("family", "clue")
+    columns = {name: c.over(alike) for name, c in {"uses": F.count("*"), **aggregates}.items()}
+    return clues.withColumns(columns).where("uses > 1").drop("uses")
 
-    Only a clue that points to a single first name counts.
-    """
-    initials = clues.rows.where("first_name IS NULL")
-    telling = (
-        clues.rows.where("first_name IS NOT NULL")
-        .groupBy("clue")
-        .agg(F.min("first_name").alias("guess"), F.max("first_name").alias("other"))
-        .where("guess = other")
-    )
-    return (
-        HotKeys.find(initials, ["clue"], clues.row_count)
-        .join(initials, telling, ["signature"])
-        .groupBy("signature", "guess")
-        .agg(F.sum("weight").alias("support"))
-        .groupBy("signature")
-        .agg(
-            F.max(F.struct("support", "guess"))["guess"].alias("guess"),
-            F.min(F.struct(-F.col("support"), "guess"))["guess"].alias("rival"),
-        )
-        .where("guess = rival")
-        .drop("rival")
+
+def _shared_across_tasks(clues: DataFrame, **aggregates: Column) -> DataFrame:
+    """The same where a family, and even a single clue, may be too much for one task."""
+    counted = with_group_aggregates(
+        materialize(clues), ["clue"], ["signature"], least_size=2, uses=F.count("*"), **aggregates
     )
+    return counted.where("uses > 1").drop("uses")
 
 
-def _joins(clues: DataFrame) -> DataFrame:
+def _joins(signatures: DataFrame, shared: Callable[..., DataFrame]) -> DataFrame:
     """The signatures `left` and `right` whose shared clues outweigh the doubt."""
-    by_name = clues.withColumn("clue", F.xxhash64("clue", "first_name"))
-    first = F.min_by("signature", "lot")
+    listed = signatures.select("*", F.inline("clues"))
+    clues = listed.withColumn("clue", F.xxhash64("family", "value")).drop("clues", "value")
+    named = _guess_first_names(shared(clues, guess=F.min("first_name"), other=F.max("first_name")))
+    by_name = named.withColumn("clue", F.xxhash64("clue", "first_name")).drop("first_name")
     return (
-        with_group_aggregates(by_name, ["clue"], ["signature"], least_size=2, left=first)
+        shared(by_name, left=F.min_by("signature", "lot"))
         .where("left != signature")
-        .groupBy("left", F.col("signature").alias("right"), "doubt")
+        .groupBy("family", "left", F.col("signature").alias("right"), "doubt")
         .agg(F.sum("weight").alias("evidence"))
         .where("evidence >= doubt")
-        .hint("rebalance", "left")
+        .select("left", "right")
+    )
+
+
+def _guess_first_names(clues: DataFrame) -> DataFrame:
+    """Give signatures with an initial the best supported first name, if one stands out.
+
+    Only a clue that points to a single first name counts: its least, `guess`, and no `other`.
+    """
+    telling = F.expr("if(first_name IS NULL AND guess = other, guess, NULL)")
+    support = F.sum("weight").over(Window.partitionBy("family", "signature", "guess"))
+    signature, tells = Window.partitionBy("family", "signature"), F.isnotnull("guess")
+    best = F.max(F.when(tells, F.struct("support", "guess"))).over(signature)["guess"]
+    rival = F.min(F.when(tells, F.struct(-F.col("support"), "guess"))).over(signature)["guess"]
+    return (
+        clues.withColumn("guess", telling)
+        .withColumn("support", support)
+        .withColumn("first_name", F.coalesce("first_name", F.when(best == rival, best)))
+        .drop("guess", "other", "support")
     )
 
 

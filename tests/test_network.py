@@ -11,7 +11,7 @@ from paperlake.network.authorships import Network
 from paperlake.network.communities import GroupGraph, communities
 from paperlake.network.persons import resolve_persons
 from tests import plain
-from tests.support import assert_same_rows, papers_of, rows_of
+from tests.support import assert_same_rows, papers_of, rows_of, settings
 
 
 def teams_of(capture):
@@ -206,6 +206,32 @@ def test_a_rare_subject_joins_even_the_bearers_of_a_common_name(spark):
     assert sorted(row["paper_id"] for row in rows_of(found)) == ["p50", "p51"]
 
 
+def test_persons_stage_no_row_per_signature_and_clue(spark, stages):
+    papers = [
+        {
+            "authors": [f"Ana Lab{lab}x{member}" for member in range(3)],
+            "title": " ".join(f"w{lab}x{word}" for word in range(20)),
+        }
+        for lab in range(4)
+    ]
+    found = rows_of(resolve_persons(papers_of(spark, papers * 10)))
+    assert [row["person_signatures"] for row in found] == [10] * 120
+    assert max(stage.row_count for stage in stages) <= len(found)
+
+
+def test_a_family_too_large_for_one_task_gives_the_same_persons(spark):
+    teams = [
+        [f"{first} Roth", f"Bo Friend{lab}"]
+        for lab, name in enumerate(("Ada", "Alf", "Ada", "Axel"))
+        for first in (name, name, name, "A.")
+    ]
+    papers = papers_by(spark, teams)
+    found = rows_of(resolve_persons(papers))
+    assert {row["person_signatures"] for row in found if "Roth" in row["author"]} == {4}
+    with settings(spark, {"spark.paperlake.hotKeyRows": "10"}):
+        assert_same_rows(rows_of(resolve_persons(papers)), found)
+
+
 def test_name_variants(capture):
     papers = Counter(author for team in teams_of(capture) for author in team)
     spellings = defaultdict(list)
