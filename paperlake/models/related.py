@@ -9,6 +9,10 @@ similarity that it finds is exact.
 The number of passes is measured, not fixed. The true neighbours of some audit papers are found by
 one scan. Passes with more draws are added until a lower confidence bound says that the asked share
 of the best similarities is found. Any two papers with a common word meet in the end.
+
+A pass shuffles a paper once per draw. Unless papers are few they therefore travel packed, as the
+numbers of their words in a few bytes each, and tasks work out the weights again. Matches that fall
+short of those a paper has already are not sent back.
 """
 
 import json
@@ -25,8 +29,11 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
 from paperlake.operators.chunks import map_chunks
+from paperlake.operators.ordered import numbered
 from paperlake.operators.ranking import top_per_group
-from paperlake.operators.skew import HotKeys, with_group_aggregates
+from paperlake.operators.sizing import repartition_for
+from paperlake.operators.skew import HotKeys, broadcast_if_small
+from paperlake.settings import HOT_KEY_ROWS
 from paperlake.workspace import Staged
 
 _FIRST_DRAWS = 4
@@ -55,13 +62,22 @@ def related(
     """
     if not 0 <= quality < 1:
         raise ValueError("the quality of an approximate search must lie in [0, 1)")
-    with Staged(_word_vectors(papers)) as vectors:
+    vectors, packing = _word_vectors(papers)
+    pass_nos = count()
+
+    def next_pass(floors: DataFrame | None = None) -> DataFrame:
+        if packing:
+            return _compare_packed(vectors, next(pass_nos), size, stretch, packing, floors)
+        return _compare_neighbours(vectors, next(pass_nos), size, stretch)
+
+    with vectors:
         audit = _Audit.of(vectors, size, audit_size)
-        passes = (_compare_neighbours(vectors, pass_no, size, stretch) for pass_no in count())
-        best = Staged(_best_matches(next(passes), size), found=audit.found())
+        best = Staged(_best_matches(next_pass(), size), found=audit.found())
         while not audit.confirms(best.metrics["found"], quality):
             with best as earlier:
-                matches = earlier.rows.drop("rank_no").unionByName(next(passes))
+                last = earlier.rows.where(F.col("rank_no") == size)
+                further = next_pass(last.selectExpr("paper_id", "similarity AS floor"))
+                matches = earlier.rows.drop("rank_no").unionByName(further)
                 best = Staged(_best_matches(matches, size), found=audit.found())
     return best.rows.select("paper_id", "rank_no", "related_id", "similarity")
 
@@ -96,10 +112,41 @@ class _Audit:
         return fmean(surplus.values()) - _STANDARD_ERRORS * error >= -_ROUNDING
 
 
-def _word_vectors(papers: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Packing:
+    """How to read vectors that hold a word's number, in `width` bytes, once for each use of it.
+
+    Words are numbered by rarity: those from `starts[i]` on weigh `rarities[i]` per use. There are
+    fewer such steps than the square root of twice the words in all papers.
+    """
+
+    width: int
+    starts: np.ndarray
+    rarities: np.ndarray
+
+    def pack(self, word_no: Column, uses: Column) -> Column:
+        """The aggregate that packs a paper's words, leaving out those without a number."""
+        digits = F.repeat(F.lpad(F.hex(word_no), 2 * self.width, "0"), uses.cast("int"))
+        return F.unhex(F.concat_ws("", F.collect_list(digits)))
+
+    def unpack(self, papers: pa.Table) -> pa.Table:
+        """Add `words` and `weights` to papers that have them `packed`."""
+        data = np.frombuffer(b"".join(papers["packed"].to_pylist()), np.uint8)
+        numbers = data.reshape(-1, self.width) @ 256 ** np.arange(self.width)[::-1]
+        lengths, span = pc.binary_length(papers["packed"]).to_numpy() // self.width, 256**self.width
+        firsts = np.arange(len(papers) + 1) * span
+        entries, uses = np.unique(np.repeat(firsts[:-1], lengths) + numbers, return_counts=True)
+        offsets, word_nos = np.searchsorted(entries, firsts).astype(np.int32), entries % span
+        weights = uses * self.rarities[np.searchsorted(self.starts, word_nos, "right") - 1]
+        papers = papers.append_column("words", pa.ListArray.from_arrays(offsets, word_nos))
+        return papers.append_column("weights", pa.ListArray.from_arrays(offsets, weights))
+
+
+def _word_vectors(papers: DataFrame) -> tuple[Staged, _Packing | None]:
     """Per paper, its `words` as hashes and their `weights`, the strongest first.
 
-    A word that no other paper has counts for the vector's `length` and is then left out.
+    A word that no other paper has counts for the vector's `length` and is then left out. Unless
+    the papers are too few to pay for numbering their words, each vector also comes `packed`.
     """
     counts = (
         papers.select("paper_id", "title", "summary")
@@ -108,24 +155,79 @@ def _word_vectors(papers: DataFrame) -> DataFrame:
         .groupBy("paper_id", F.xxhash64("text").alias("word"))
         .agg(F.count("*").alias("uses"))
     )
-    weight = F.col("weight")
-    shared_entry = F.when(F.col("users") > 1, F.struct(weight, "word"))
-    return (
-        with_group_aggregates(counts, ["word"], ["paper_id"], users=F.count("*"))
-        .withColumn("weight", F.col("uses") * F.log(papers.count() / F.col("users")))
+    paper_count, weight, is_shared = papers.count(), F.col("weight"), F.col("_size") > 1
+    users = counts.groupBy("word").agg(F.count("*").alias("_size"))
+    vocabulary = Staged(users.withColumn("rarity", F.log(paper_count / F.col("_size"))))
+    columns = {
+        "entries": F.sort_array(F.collect_list(F.when(is_shared, F.struct(weight, "word"))), False),
+        "length": F.sqrt(F.sum(weight * weight)),
+    }
+    packing = None
+    if paper_count >= HOT_KEY_ROWS.of(papers.sparkSession):
+        vocabulary = _numbered_by_rarity(vocabulary)
+        packing = _packing_of(vocabulary)
+        columns["packed"] = packing.pack(F.when(is_shared, F.col("word_no")), F.col("uses"))
+    vectors = (
+        HotKeys.among(vocabulary.rows, ["word"], paper_count)
+        .join(counts, broadcast_if_small(vocabulary.rows, vocabulary.row_count), ["paper_id"])
+        .withColumn("weight", F.col("uses") * F.col("rarity"))
         .where(weight > 0)
         .groupBy("paper_id")
-        .agg(
-            F.sort_array(F.collect_list(shared_entry), asc=False).alias("entries"),
-            F.sqrt(F.sum(weight * weight)).alias("length"),
-        )
+        .agg(*(column.alias(name) for name, column in columns.items()))
         .where(F.array_size("entries") > 0)
-        .selectExpr("paper_id", "entries.word AS words", "entries.weight AS weights", "length")
+        .selectExpr("* EXCEPT (entries)", "entries.word AS words", "entries.weight AS weights")
     )
+    return Staged(vectors, entries=F.coalesce(F.sum(F.size("words")), F.lit(0))), packing
+
+
+def _numbered_by_rarity(vocabulary: Staged) -> Staged:
+    with vocabulary:
+        as_one = vocabulary.rows.withColumn("all", F.lit(0))
+        order = ["rarity", "word"]
+        return Staged(numbered(as_one, ["all"], order, "word_no", vocabulary.row_count))
+
+
+def _packing_of(vocabulary: Staged) -> _Packing:
+    steps = vocabulary.rows.groupBy("rarity").agg(F.min("word_no").alias("start"))
+    table = steps.toArrow().sort_by("start")
+    width = max(1, math.ceil(vocabulary.row_count.bit_length() / 8))
+    return _Packing(width, table["start"].to_numpy(), table["rarity"].to_numpy())
 
 
 def _compare_neighbours(vectors: Staged, pass_no: int, size: int, stretch: int) -> DataFrame:
-    """Match within stretches. Each pass draws twice as many words, and files in a new order.
+    """Match within stretches. Each pass draws twice as many words, and files in a new order."""
+    key = F.explode(_drawn_words(pass_no)).alias("key")
+    filed = vectors.rows.select("paper_id", "words", "weights", "length", key)
+    by_word = filed.withColumn("place", _place(pass_no)).repartition("key")
+    in_order = by_word.sortWithinPartitions("key", "place")
+    return map_chunks(in_order, stretch, _MATCH_SCHEMA, _matches_within, size)
+
+
+def _compare_packed(
+    vectors: Staged,
+    pass_no: int,
+    size: int,
+    stretch: int,
+    packing: _Packing,
+    floors: DataFrame | None,
+) -> DataFrame:
+    """The same for packed vectors, less the matches that are below their paper's `floor`."""
+    drawn = vectors.rows.select("paper_id", "packed", "length", _drawn_words(pass_no).alias("keys"))
+    # No list is empty, but a plain explode would make the optimizer draw again in a filter.
+    key = F.explode_outer("keys").alias("key")
+    hot = HotKeys.find(drawn.select(key), ["key"], vectors.row_count)
+    if floors is not None:
+        drawn = drawn.join(floors, "paper_id", "left").fillna({"floor": 0.0})
+    filed = drawn.select("*", key).withColumn("place", _place(pass_no))
+    filed = hot.salted(filed, ["place"]) if hot else filed.withColumn("_salt", F.lit(0))
+    most_rows = min(vectors.row_count * _FIRST_DRAWS * 2**pass_no, vectors.metrics["entries"])
+    by_word = repartition_for(filed.drop("keys", "place"), most_rows, "key", "_salt").drop("_salt")
+    in_order = by_word.sortWithinPartitions("key", _place(pass_no))
+    return map_chunks(in_order, stretch, _MATCH_SCHEMA, _matches_within_packed, size, packing)
+
+
+def _drawn_words(pass_no: int) -> Column:
+    """The words under which a pass files a paper.
 
     Every word has a random waiting time that is the same in all papers, and that a paper shortens
     by the word's share in its vector. The first to arrive are drawn.
@@ -137,12 +239,11 @@ def _compare_neighbours(vectors: Staged, pass_no: int, size: int, stretch: int)
 
     arrivals = F.sort_array(F.zip_with("words", "weights", arrival))["word"]
     draws = F.least(F.lit(_FIRST_DRAWS * 2.0**pass_no), F.size("words"))
-    keys = F.slice(arrivals, 1, draws.cast("int"))
-    place = F.xxhash64(F.lit(pass_no), "key", "paper_id")
-    filed = vectors.rows.withColumn("key", F.explode(keys)).withColumn("place", place)
-    by_word = HotKeys.find(filed, ["key"], vectors.row_count).repartition(filed, ["place"])
-    in_order = by_word.sortWithinPartitions("key", "place")
-    return map_chunks(in_order, stretch, _MATCH_SCHEMA, _matches_within, size)
+    return F.slice(arrivals, 1, draws.cast("int"))
+
+
+def _place(pass_no: int) -> Column:
+    return F.xxhash64(F.lit(pass_no), "key", "paper_id")
 
 
 def _best_matches(matches: DataFrame, size: int) -> DataFrame:
@@ -163,6 +264,14 @@ def _matches_within(stretch: pa.Table, size: int) -> pa.Table:
     return _top_cosines(papers, papers, matrix @ matrix.T, size)
 
 
+def _matches_within_packed(stretch: pa.Table, size: int, packing: _Packing) -> pa.Table:
+    matches = _matches_within(packing.unpack(stretch), size)
+    if "floor" not in stretch.column_names:
+        return matches
+    floors = stretch["floor"].take(pc.index_in(matches["paper_id"], stretch["paper_id"]))
+    return matches.filter(pc.greater_equal(matches["similarity"], floors))
+
+
 def _matches_of(others: pa.Table, papers: pa.Table, size: int) -> pa.Table:
     """The best matches that the papers have among the others."""
     vocabulary = np.intersect1d(pc.list_flatten(papers["words"]), pc.list_flatten(others["words"]))
