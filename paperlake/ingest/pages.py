@@ -14,6 +14,7 @@ from paperlake.sources.feed_xml import (
     PAGE_SCHEMA,
     page_records,
     parse_pages,
+    stage_pages,
     unreadable_pages,
     with_entries,
 )
@@ -80,7 +81,7 @@ def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
 
 
 def _stage_parsed(pages: DataFrame) -> Staged:
-    parsed = Staged(parse_pages(pages), unreadable=F.count_if(F.isnull("entries")))
+    parsed = stage_pages(parse_pages(pages), unreadable=F.count_if(F.isnull("entries")))
     if parsed.metrics["unreadable"]:
         log.warning("setting %d unreadable pages aside", parsed.metrics["unreadable"])
     return parsed

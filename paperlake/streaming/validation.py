@@ -15,7 +15,7 @@ from paperlake.lake import Lake
 from paperlake.operators.merge import UPDATED, WhenMatched, added
 from paperlake.sinks.commits import Increment
 from paperlake.sinks.keyed_table import KeyedTable
-from paperlake.sources.feed_xml import page_records, parse_pages, unreadable_pages
+from paperlake.sources.feed_xml import page_records, parse_pages, stage_pages, unreadable_pages
 from paperlake.streaming.runner import drain
 from paperlake.workspace import materialize
 
@@ -28,7 +28,7 @@ def validate_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     counts = lake.keyed_table("feed_validation", ["run_no"])
 
     def validate(arrived: DataFrame, increment: Increment) -> None:
-        parsed = materialize(parse_pages(arrived))
+        parsed = stage_pages(parse_pages(arrived)).rows
         checked_alone = materialize(quality.check_records(page_records(parsed)))
         checked = _reject_seen(checked_alone, seen_ids, increment)
 
