@@ -18,7 +18,7 @@ from paperlake.sources.feed_xml import (
     unreadable_pages,
     with_entries,
 )
-from paperlake.workspace import Staged, materialize, stage_scope
+from paperlake.workspace import Staged, stage_scope
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
 
     Unreadable pages go to quarantine. Bodies are parsed once and compared by digest.
     """
-    summaries = materialize(
+    summaries = stage_pages(
         with_entries(pages).select(
             "page_no",
             "run_no",
@@ -63,7 +63,7 @@ def audit_pages(lake: Lake, pages: DataFrame) -> DataFrame:
             digest("body").alias("digest"),
             F.when(F.isnull("entries"), F.col("body")).alias("body"),
         )
-    )
+    ).rows
     quarantine_pages(lake, summaries.where("entry_count IS NULL"), summaries)
 
     compared = with_group_aggregates(

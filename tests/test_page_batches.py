@@ -38,3 +38,7 @@ def test_pages_are_taken_in_in_small_batches(spark, lake, bulky):
     records = pages.take_in_pages(lake, Capture(spark, bulky.folder).read("feed_pages"))
     assert records.count() == PAGE_COUNT
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_pages_are_audited_in_small_batches(bulky):
+    assert [row["status"] for row in bulky.result("feed_page_audit")] == ["ok"] * PAGE_COUNT
