@@ -104,7 +104,8 @@ class SilverTable:
         with Staged(winners, partition_by="batch_id") as staged:
             for batch in sorted(batches.collect()):
                 rows = staged.rows.where(F.col("batch_id") == batch.batch_id)
-                self._upsert(rows, Increment("batch", batch.batch_id), batch.asDict())
+                increment = Increment("batch", batch.batch_id)
+                self._upsert(rows, increment, batch.asDict(), in_series=True)
         self.table.register()
 
     def restore(self, commit_no: int) -> Commit:
@@ -152,7 +153,11 @@ class SilverTable:
             self.keyless.write_empty(name)
 
     def _upsert(
-        self, winners: DataFrame, increment: Increment | None, metrics: dict[str, int]
+        self,
+        winners: DataFrame,
+        increment: Increment | None,
+        metrics: dict[str, int],
+        in_series: bool = False,
     ) -> None:
         head = self.table.head()
         added = (
@@ -166,6 +171,7 @@ class SilverTable:
             expected_rows=metrics["rows_in"],
             increment=increment,
             metrics=metrics,
+            in_series=in_series,
         )
 
     def _announce(self) -> Commit:
