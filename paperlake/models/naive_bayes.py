@@ -2,7 +2,8 @@
 
 A category's score for a paper is its log prior, plus for each known word of the paper the log
 chance of a word that the category has never seen, plus a bonus for each word that it has seen.
-Only those bonuses are stored, and scoring is a join on the words.
+Only those bonuses are stored, and scoring is a join on the words. The commonest words have most of
+the uses and the longest lists of bonuses, so they are broadcast. Only the others are shuffled.
 """
 
 from dataclasses import dataclass
@@ -10,18 +11,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlake.operators.sizing import repartition_for
 from paperlake.operators.skew import lookup
 from paperlake.settings import BROADCAST_ROWS
-from paperlake.workspace import Staged
+from paperlake.workspace import Staged, materialize
 
 _SMOOTHING = 0.1
 # Every paper gets this word once. Its counts are the priors, and it leads to every category.
 _EVERY_PAPER = ""
+# So many bonuses in a list take about the room of one row of a broadcast table.
+_BONUSES_PER_ROW = 2
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Each `word` with its `bonuses` by label, and each `label` with its category's terms."""
+    """Each `word` with its `uses` and its `bonuses` by label, and each `label` with its terms."""
 
     words: Staged
     labels: Staged
@@ -33,9 +37,9 @@ class NaiveBayes:
         with Staged(_words_of(examples, "category").groupBy("word", "category").count()) as counts:
             is_word, label = F.col("word") != _EVERY_PAPER, F.xxhash64("category").alias("label")
             bonus = F.when(is_word, F.log1p(uses / _SMOOTHING)).otherwise(0.0).alias("bonus")
-            by_word = counts.rows.groupBy("word")
+            bonuses = F.collect_list(F.struct(label, bonus)).alias("bonuses")
             words = Staged(
-                by_word.agg(F.collect_list(F.struct(label, bonus)).alias("bonuses")),
+                counts.rows.groupBy("word").agg(bonuses, F.sum(uses).alias("uses")),
                 entries=F.coalesce(F.sum(F.size("bonuses")), F.lit(0)),
             )
             length = F.sum(F.when(is_word, uses).otherwise(0)) + _SMOOTHING * words.row_count
@@ -47,12 +51,7 @@ class NaiveBayes:
 
     def chances(self, papers: DataFrame) -> DataFrame:
         """The `chance` of each `category` for each `paper_id`, and the `score` that it is from."""
-        used = _words_of(papers, "paper_id")
-        entries = self.words.metrics["entries"]
-        known = lookup(used, self.words.rows, ["word"], ["paper_id"], table_rows=entries)
-        if entries > BROADCAST_ROWS.of(papers.sparkSession):
-            # Then a paper's bonuses are added up before they are shuffled one by one.
-            known = known.repartition("paper_id")
+        known = self._bonuses_of(papers)
         # Under a null label the known words are counted along.
         counter = F.struct(F.lit(None).cast("bigint").alias("label"), F.lit(1.0).alias("bonus"))
         paper = Window.partitionBy("paper_id")
@@ -71,6 +70,27 @@ class NaiveBayes:
             .select("paper_id", "category", "score", "chance")
         )
 
+    def _bonuses_of(self, papers: DataFrame) -> DataFrame:
+        """The `bonuses` of each use of a known word. All those of a `paper_id` are in one task."""
+        common = self.words.rows
+        tokens = F.array_append("tokens", _EVERY_PAPER).alias("tokens")
+        no_bonuses = F.lit(None).cast(common.schema["bonuses"].dataType)
+        parts = papers.select("paper_id", tokens, no_bonuses.alias("rare"))
+        room = _BONUSES_PER_ROW * BROADCAST_ROWS.of(papers.sparkSession)
+        if self.words.metrics["entries"] > room:
+            by_use = common.orderBy(F.desc("uses"), "word")
+            common = materialize(by_use.limit(room // self.labels.row_count))
+            uses = _words_of(papers, "paper_id")
+            rest = uses.join(F.broadcast(common.select("word")), "word", "left_anti")
+            rare = lookup(rest, self.words.rows, ["word"], ["paper_id"])
+            parts = parts.union(rare.select("paper_id", F.lit(None), "bonuses"))
+        return (
+            repartition_for(parts, papers.count() * self.labels.row_count, "paper_id")
+            .select("paper_id", "rare", F.explode_outer("tokens").alias("word"))
+            .join(F.broadcast(common), "word", "left")
+            .select("paper_id", F.coalesce("bonuses", "rare").alias("bonuses"))
+        )
+
 
 def _words_of(papers: DataFrame, column: str) -> DataFrame:
     return papers.select(column, F.explode(F.array_append("tokens", _EVERY_PAPER)).alias("word"))

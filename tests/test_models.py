@@ -3,17 +3,19 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from paperlake.models import naive_bayes
 from paperlake.models.categories import predict_main_category
 from paperlake.models.forecast import forecast_volumes
 from paperlake.models.related import related
 from paperlake.models.topics import find_topics
 from paperlake.sources.capture import stored_papers
 from tests import plain
-from tests.support import given_capture, papers_of, rows_of, settings
+from tests.support import assert_same_rows, column_of, given_capture, papers_of, rows_of, settings
 
 SPLIT = datetime(2023, 7, 1)
 
@@ -70,6 +72,23 @@ def test_a_confidence_worked_by_hand(spark, strained):
     assert row["confidence"] == pytest.approx(for_b / (for_a + for_b))
 
 
+def test_a_model_too_large_to_broadcast_shuffles_only_its_rare_words(spark):
+    def paper(number, year):
+        title, published = "the " * 20 + f"w{number}", f"{year}-01-01T00:00:00Z"
+        category = f"c{number % 2}"
+        return dict(primary_category=category, title=title, summary=None, published=published)
+
+    papers = papers_of(spark, [paper(n, year) for n in range(30) for year in (2022, 2024)])
+    expected = rows_of(predict_main_category(papers))
+    with (
+        settings(spark, {"spark.paperlake.broadcastRows": "2"}),
+        patch.object(naive_bayes, "lookup", wraps=naive_bayes.lookup) as lookup,
+    ):
+        assert_same_rows(rows_of(predict_main_category(papers)), expected)
+    shuffled = lookup.call_args_list[0].args[0]
+    assert column_of(shuffled, "word") == sorted(f"w{number}" for number in range(30))
+
+
 def test_cross_list_suggestion(capture):
     def cross_lists(paper):
         return set(plain.distinct_texts(paper["categories"])) - {paper["primary_category"]}
