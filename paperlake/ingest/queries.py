@@ -14,7 +14,7 @@ from paperlake.ingest.run import DEFAULT_PHRASE, QualityGateError, RunOutcome, R
 from paperlake.lake import Lake
 from paperlake.schema import RECORD_FIELDS, REQUIRED_FIELDS
 from paperlake.sources.capture import Capture
-from paperlake.sources.feed_xml import page_records, parse_pages
+from paperlake.sources.feed_xml import page_records, parse_pages, stage_pages
 
 # Where the windows of consecutive runs end, unless the caller says otherwise.
 RUN_ENDS = (datetime(2024, 1, 21), datetime(2024, 2, 10), datetime(2024, 3, 1))
@@ -306,7 +306,7 @@ def _run_in_turn(capture: Capture, requests: list[RunRequest]) -> DataFrame:
 
 
 def _page_records(capture: Capture) -> DataFrame:
-    return page_records(parse_pages(capture.read("feed_pages", spread=True)))
+    return page_records(stage_pages(parse_pages(capture.read("feed_pages", spread=True))).rows)
 
 
 def _run_reports(capture: Capture) -> DataFrame:

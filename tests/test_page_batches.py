@@ -42,3 +42,7 @@ def test_pages_are_taken_in_in_small_batches(spark, lake, bulky):
 
 def test_pages_are_audited_in_small_batches(bulky):
     assert [row["status"] for row in bulky.result("feed_page_audit")] == ["ok"] * PAGE_COUNT
+
+
+def test_pages_are_parsed_in_small_batches(bulky):
+    assert bulky.frame("feed_page_parse").count() == PAGE_COUNT
