@@ -41,9 +41,8 @@ def papers_enriched(silver: DataFrame) -> DataFrame:
 def refresh_gold(lake: Lake, silver_name: str = SILVER) -> dict[str, int]:
     """Replace both gold tables from one state of silver. Returns the rows written to each."""
     silver = lake.spark.table(lake.qualified(silver_name))
-    written = {}
-    for name, build in ((CATEGORY_TRENDS, category_trends), (PAPERS_ENRICHED, papers_enriched)):
-        table = lake.table(name)
-        table.overwrite(build(silver))
-        written[name] = table.rows_written()
-    return written
+    trends, enriched = lake.table(CATEGORY_TRENDS), lake.table(PAPERS_ENRICHED)
+    # The flat table has every paper, so silver's changes are laid over its snapshot only once.
+    papers = enriched.overwrite(papers_enriched(silver))
+    trends.overwrite(category_trends(papers))
+    return {CATEGORY_TRENDS: trends.rows_written(), PAPERS_ENRICHED: enriched.rows_written()}

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paperlake.functions.records import has_key, keyed, paper_id, version_no
+from paperlake.functions.records import has_key, keyed
 from paperlake.lake import Lake
 from paperlake.operators.merge import WhenMatched
 from paperlake.operators.ranking import greatest_per_key
@@ -22,7 +22,7 @@ from paperlake.silver.columns import (
 from paperlake.sinks.batch_folder import BatchFolder
 from paperlake.sinks.commits import Commit, Increment
 from paperlake.sinks.keyed_table import KeyedTable
-from paperlake.workspace import Staged, measure
+from paperlake.workspace import Staged, measure, stage_scope
 
 SILVER = "papers_silver"
 _KEYLESS_SCHEMA = f"{RECORD_SCHEMA}, batch_id bigint, arrival {ARRIVAL_TYPE}"
@@ -89,23 +89,33 @@ class SilverTable:
             self._upsert(winners.rows.where("paper_id != ''"), increment, metrics)
         return self._announce()
 
+    @stage_scope()
     def merge_batches(self, arrivals: DataFrame) -> None:
         """Commit each `batch_id` on its own, in order. Batches committed before are skipped.
 
-        The winners of all batches are found in one pass and staged by batch, so the input is not
-        scanned again for each commit. One row of counts per commit comes to the application.
+        The winners of all batches are found in one pass and staged by batch, so the input is read
+        once. So is the table, unless the arrivals come from several sources. One row of counts per
+        commit comes to the application.
         """
-        batches = arrivals.groupBy("batch_id").agg(
-            F.count("*").alias("rows_in"), F.count_if(~has_key()).alias("rows_keyless")
+        marked = arrivals.withColumn("is_keyless", ~has_key())
+        staged = self._stage_winners(marked, "batch_id", "is_keyless")
+        batches = staged.rows.groupBy("batch_id").agg(
+            F.sum("copies").alias("rows_in"),
+            F.expr("sum(if(is_keyless, copies, 0))").alias("rows_keyless"),
         )
         name = F.concat(F.lit("batch-"), "batch_id")
-        self.keyless.write_each(arrivals.where(~has_key()), name, arrivals.select(name))
-        winners = greatest_per_key(keyed(arrivals), ["batch_id", "paper_id"], self.precedence.order)
-        with Staged(winners, partition_by="batch_id") as staged:
-            for batch in sorted(batches.collect()):
-                rows = staged.rows.where(F.col("batch_id") == batch.batch_id)
-                increment = Increment("batch", batch.batch_id)
-                self._upsert(rows, increment, batch.asDict(), in_series=True)
+        keyless = _each_copy(staged.rows.where("is_keyless"))
+        self.keyless.write_each(keyless, name, staged.rows.select(name))
+
+        counts = {Increment("batch", row.batch_id): row for row in sorted(batches.collect())}
+        pending = [increment for increment in counts if not self.table.has_taken(increment)]
+        winners, met = staged.rows.where("NOT is_keyless"), None
+        if len(pending) > 1 and staged.metrics["has_one_source"]:
+            met = self._stage_rows_met(winners.where(F.col("batch_id") >= pending[0].number))
+        for increment in pending:
+            rows = winners.where(F.col("batch_id") == increment.number)
+            known = met.partition("batch_id", increment.number) if met else None
+            self._upsert(rows, increment, counts[increment].asDict(), in_series=True, known=known)
         self.table.register()
 
     def restore(self, commit_no: int) -> Commit:
@@ -133,22 +143,54 @@ class SilverTable:
             "committed_at",
         )
 
-    def _stage_winners(self, arrivals: DataFrame) -> Staged:
-        """The winning row of each paper and every keyless row, with the `copies` it stands for."""
+    def _stage_winners(self, arrivals: DataFrame, *parts: str) -> Staged:
+        """The winning row of each paper and every keyless row, with the `copies` it stands for.
+
+        Rows that differ in the columns `parts` don't compete, and are staged apart.
+        """
         # Keyless rows are grouped by their whole content, so they make no hot key.
         content = F.when(~has_key(), F.md5(F.to_json(F.struct("*"))))
-        keys = {"content": content, "paper_id": paper_id()}
-        rows = arrivals.withColumns(keys | {"version_no": version_no()})
+        rows = keyed(arrivals.withColumn("content", content), keep_keyless=True)
+        keys, source = [*parts, "content", "paper_id"], F.col("arrival.source")
         return Staged(
-            greatest_per_key(rows, list(keys), self.precedence.order, copies=F.count("*")),
+            greatest_per_key(rows, keys, self.precedence.order, copies=F.count("*")),
+            partition_by=parts or None,
             rows_in=F.sum("copies"),
             rows_keyless=F.sum(F.when(F.isnotnull("content"), F.col("copies"))),
+            has_one_source=F.every(source.isNotNull()) & (F.min(source) == F.max(source)),
+        )
+
+    def _stage_rows_met(self, winners: DataFrame) -> Staged:
+        """By `batch_id`, the version and arrival that each winner will find in the table, if any.
+
+        Within one source all places compare. A paper's row before a batch is then the greatest of
+        its earlier winners that beat the stored row, or else the stored row itself.
+        """
+        head, stored = self.table.head(), self.read()
+        if head and head.buckets:
+            # A semi-join reaches the buckets, so only the rows that it finds are shuffled.
+            stored = stored.join(winners, "paper_id", "left_semi")
+        place = F.struct("version_no", "arrival")
+        timeline = winners.select("paper_id", "batch_id", place.alias("source")).unionByName(
+            stored.select("paper_id", place.alias("target")), allowMissingColumns=True
+        )
+        # The stored row has no batch here, so it comes first. A paper has one winner per batch.
+        by_batch = Window.partitionBy("paper_id").orderBy("batch_id")
+        earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
+        beats_stored = F.isnotnull("source") & (F.isnull("target") | self.precedence.source_wins())
+        order = F.struct(*(f"source.{name}" for name in self.precedence.order))
+        best = F.max_by("source", F.when(beats_stored, order)).over(earlier)
+        return Staged(
+            timeline.withColumn("target", F.first("target").over(earlier))
+            .withColumn("met", F.coalesce(best, "target"))
+            .where("met IS NOT NULL")
+            .select("batch_id", "paper_id", "met.*"),
+            partition_by="batch_id",
         )
 
     def _set_keyless_aside(self, winners: Staged, name: str) -> None:
         if winners.metrics["rows_keyless"]:
-            each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-            self.keyless.write(winners.rows.dropna(subset="content").select("*", each_copy), name)
+            self.keyless.write(_each_copy(winners.rows.dropna(subset="content")), name)
         else:
             self.keyless.write_empty(name)
 
@@ -158,6 +200,7 @@ class SilverTable:
         increment: Increment | None,
         metrics: dict[str, int],
         in_series: bool = False,
+        known: DataFrame | None = None,
     ) -> None:
         head = self.table.head()
         added = (
@@ -172,8 +215,13 @@ class SilverTable:
             increment=increment,
             metrics=metrics,
             in_series=in_series,
+            known=known,
         )
 
     def _announce(self) -> Commit:
         self.table.register()
         return self.table.head()
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.explode(F.sequence(F.lit(1), "copies")))

@@ -1,10 +1,15 @@
 """What a series of merges costs, and what it leaves to be read."""
 
-from paperlake.silver.columns import from_bronze_rows
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from paperlake.silver.columns import Precedence, from_bronze_rows
 from paperlake.silver.table import SilverTable
 from paperlake.sources.capture import SCHEMAS
 from tests.samples import record
-from tests.support import frame_of, papers_of, plan_of
+from tests.support import assert_same_rows, frame_of, papers_of, plan_of, rows_of
 
 
 def test_batches_neither_rewrite_nor_sort_a_larger_table(spark, lake, strained):
@@ -24,3 +29,45 @@ def test_batches_neither_rewrite_nor_sort_a_larger_table(spark, lake, strained):
         assert dict(silver.as_of(batch).select("paper_id", "batch_id").collect()) == expected
         assert silver.as_of(batch).count() == len(expected)
         assert "SortMergeJoin" not in plan_of(silver.as_of(batch))
+
+
+def odd_arrivals(spark, source):
+    """Batches 0 to 4 with places out of order, repeated rows, and only keyless rows in batch 2."""
+    draw = random.Random(3)
+    # The records are made up for the test.
+    rows = [
+        record(f"p{draw.randrange(90, 130)}v{draw.randrange(3)}", batch_id=batch)
+        for batch in (0, 1, 3, 4)
+        for _ in range(40)
+    ]
+    rows += [record(id=text, batch_id=batch) for text in (None, "", "/abs/v1") for batch in (2, 3)]
+    rows = [row | {"row_no": number} for number, row in enumerate(rows)]
+    arrivals = from_bronze_rows(frame_of(spark, rows + rows[::2], SCHEMAS["bronze_records"]))
+    arrival = F.col("arrival").withField("delivery_no", F.expr("pmod(xxhash64(arrival), 3)"))
+    return arrivals.withColumn("arrival", arrival.withField("source", F.expr(source)))
+
+
+@pytest.mark.parametrize(
+    ("precedence", "source"),
+    [
+        (Precedence.LAST_ARRIVAL, "'bronze'"),
+        (Precedence.NEWEST_VERSION, "'bronze'"),
+        (Precedence.LAST_ARRIVAL, "if(batch_id = 3, 'files', 'bronze')"),
+    ],
+)
+def test_a_series_commits_what_separate_merges_would(spark, lake, strained, precedence, source):
+    arrivals = odd_arrivals(spark, source)
+    series, separate = (SilverTable.at(spark, lake.path(name), precedence) for name in "ab")
+    for silver in (series, separate):
+        silver.adopt(papers_of(spark, [{"batch_id": -1}] * 110))
+    for batches in ("false", "batch_id = 0", "true"):
+        series.merge_batches(arrivals.where(batches))
+    for batch in range(5):
+        separate.merge(arrivals.where(F.col("batch_id") == batch), f"batch-{batch}")
+
+    for outcome in (
+        lambda silver: silver.table.changes(1).drop("ingested_at"),
+        lambda silver: silver.history().drop("batch_id", "committed_at"),
+        lambda silver: silver.keyless.read(),
+    ):
+        assert_same_rows(rows_of(outcome(series)), rows_of(outcome(separate)))

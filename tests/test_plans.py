@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from paperlake.catalog import all_queries
+from paperlake.gold.tables import refresh_gold
 from paperlake.ingest.window import scan_window
 from paperlake.silver.columns import from_bronze_rows
 from paperlake.silver.table import SilverTable
@@ -59,6 +60,23 @@ def test_a_merge_reads_its_arrivals_once(spark, lake, sample, written_plans):
     assert "".join(written_plans).count("bronze_records.parquet") == 1
 
 
+def test_a_series_of_merges_reads_its_arrivals_and_the_table_once(
+    spark, lake, sample, written_plans
+):
+    read, silver = Capture(spark, sample.folder).read, SilverTable.of(lake)
+    created = silver.adopt(read("stored_papers"))
+    silver.merge_batches(from_bronze_rows(read("bronze_records")))
+    assert silver.table.head().commit_no > 2
+    assert "".join(written_plans).count("bronze_records.parquet") == 1
+    assert "".join(written_plans).count(created.snapshot) == 1
+
+
+def test_a_refresh_of_gold_reads_silver_once(spark, lake, sample, written_plans):
+    created = SilverTable.of(lake).adopt(Capture(spark, sample.folder).read("stored_papers"))
+    assert refresh_gold(lake)["papers_enriched"] == created.table_rows
+    assert "".join(written_plans).count(created.snapshot) == 1
+
+
 def test_only_the_landings_of_the_ids_to_match_are_sorted(sample, written_plans):
     sample.frame("stream_landing_delay")
     (matching,) = [plan for plan in written_plans if "Window" in plan]
