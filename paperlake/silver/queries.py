silver_as_of_commit: read a range of commits together

Symptom: Every past state scanned and shuffled all earlier change sets again, so reading the states cost the square of the number of commits.
Evidence: With 180,000 stored papers, reading seven states took 14 stages, 1,409,008 rows and 276 MB of shuffle, although the table stores 335,038 rows.
Fix: as_of and read also take a range. Each stored row gets the commits during which it was in force and is repeated for them after the last shuffle. Commits that share a snapshot share its scan, and a bucketed snapshot stays in its buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 635 s, shuffle 4.64 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 2.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3223 -> 2162 s, shuffle 27.77 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 39.19 -> 12.63 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 928 -> 749 s, shuffle 4.64 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 2.11 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -1,7 +1,5 @@
 """The silver jobs, run on a capture. Those that write do so in a scratch lake."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +76,7 @@ def silver_as_of_commit(spark: SparkSession, folder: str) -> DataFrame:
     """
     silver, waiting = _stored_and_waiting(spark, folder)
     silver.merge_batches(waiting)
-    states = (
-        silver.as_of(number).withColumn("commit_no", F.lit(number).cast("bigint"))
-        for number in range(silver.table.head().commit_no + 1)
-    )
-    all_states = reduce(DataFrame.unionByName, states)
+    all_states = silver.as_of(range(silver.table.head().commit_no + 1))
     return all_states.select("commit_no", "paper_id", *RECORD_FIELDS, "batch_id")
 
 

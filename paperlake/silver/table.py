@@ -57,8 +57,8 @@ class SilverTable:
         """The papers as of the latest commit; none before the first."""
         return self.table.read_or_empty(SILVER_SCHEMA)
 
-    def as_of(self, commit_no: int) -> DataFrame:
-        """The papers as the given commit left them."""
+    def as_of(self, commit_no: int | range) -> DataFrame:
+        """The papers as the given commit left them, or as each of a range did, by `commit_no`."""
         return self.table.read(commit_no)
 
     def add_columns(self, columns: Mapping[str, str]) -> Commit:

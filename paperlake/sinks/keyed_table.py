@@ -8,6 +8,7 @@ that stops half-way leaves the table as it was. One job writes to a table at a t
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,18 @@ class KeyedTable:
         head = self.head()
         return head is not None and head.includes(increment)
 
-    def read(self, commit_no: int | None = None) -> DataFrame:
-        """The table now, or as a given commit left it. Later commits don't affect the result."""
-        return self._data.rows(self._commit(commit_no))
+    def read(self, commit_no: int | range | None = None) -> DataFrame:
+        """The table now, or as a given commit left it. Later commits don't affect the result.
+
+        A range gives the table as each of its commits left it, with the column `commit_no`.
+        Commits that share a snapshot are read together, however many they are.
+        """
+        if not isinstance(commit_no, range):
+            return self._data.rows(self._commit(commit_no))
+        if not commit_no:
+            raise ValueError("the range of commits to read is empty")
+        parts = (self._data.rows(run[-1], run[0].commit_no) for run in self._runs(commit_no))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows if nothing has created it yet."""
@@ -229,6 +239,16 @@ class KeyedTable:
             raise LookupError(f"the table at {self.location} has no commit {number}")
         return Commit(**self._journal.entry(number))
 
+    def _runs(self, commit_nos: range) -> list[list[Commit]]:
+        """The commits in runs, within which each only adds a change set to the one before."""
+        runs, previous = [], None
+        for commit in map(self._commit, commit_nos):
+            if commit.operation != MERGE or previous != (commit.commit_no - 1, commit.snapshot):
+                runs.append([])
+            runs[-1].append(commit)
+            previous = commit.commit_no, commit.snapshot
+        return runs
+
     @property
     def _data(self) -> TableData:
         return TableData(self.spark, f"{self.location}/data", f"{self.name}_" if self.name else "")

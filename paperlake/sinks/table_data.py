@@ -38,6 +38,30 @@ _LATEST_CHANGES = """
         FROM changes
     ) WHERE _age = 1
 """
+# A row is in force from the commit that wrote it until the next change of its key. The snapshot
+# streams past a hash of those of its own keys that changed, which a bucket's size bounds.
+_ROWS_BY_COMMIT = """
+    WITH changes AS (SELECT * FROM {changes}),
+    replaced AS (
+        SELECT {keys}, min(commit_no) AS _until FROM changes
+        GROUP BY {keys} HAVING NOT min_by(merge_action = 'inserted', commit_no)
+    ),
+    written AS (
+        SELECT *, lead(commit_no) OVER (
+            PARTITION BY {keys}, xxhash64({keys}) ORDER BY commit_no
+        ) AS _until
+        FROM changes
+    ),
+    periods AS (
+        SELECT /*+ SHUFFLE_HASH(source) */ target.*, {first} AS _since, source._until
+        FROM {snapshot} AS target LEFT JOIN replaced AS source ON {same_key}
+        UNION ALL
+        SELECT {columns}, greatest(commit_no, {first}), _until
+        FROM written WHERE merge_action <> 'deleted'
+    )
+    SELECT {columns}, explode(sequence(_since, coalesce(_until - 1, {last}))) AS commit_no
+    FROM periods WHERE _until IS NULL OR _until > _since
+"""
 
 
 @dataclass(frozen=True)
@@ -48,15 +72,19 @@ class TableData:
     folder: str
     catalog_prefix: str
 
-    def rows(self, state: Commit) -> DataFrame:
-        """The table's rows in the given state."""
+    def rows(self, state: Commit, since: int | None = None) -> DataFrame:
+        """The table's rows in the given state.
+
+        With `since`, the rows of every commit from that one to the state's, by `commit_no`. The
+        commits after it must have done nothing but add change sets.
+        """
         if state.buckets:
             snapshot = self.spark.table(self._bucketed_snapshot(state))
         else:
             snapshot = self.spark.read.schema(state.schema).parquet(self._path(state.snapshot))
-        if not state.change_sets:
+        if not state.change_sets and since is None:
             return snapshot
-        query = _current_rows(state, "{snapshot}", "{changes}")
+        query = _current_rows(state, "{snapshot}", "{changes}", since)
         changes = self.changes(state.schema, state.change_sets)
         return self.spark.sql(query, snapshot=snapshot, changes=changes)
 
@@ -153,9 +181,22 @@ def _changes_folder(state: Commit) -> str:
     return f"{state.snapshot}_changes"
 
 
-def _current_rows(state: Commit, snapshot: str, changes: str) -> str:
-    """The snapshot's rows that no change replaced, and the latest change of every other key."""
+def _current_rows(state: Commit, snapshot: str, changes: str, since: int | None = None) -> str:
+    """The snapshot's rows that no change replaced, and the latest change of every other key.
+
+    With `since`, the same at each commit from that one on.
+    """
     columns = ", ".join(f"`{name}`" for name in state.columns)
+    if since is not None:
+        return _ROWS_BY_COMMIT.format(
+            columns=columns,
+            keys=", ".join(state.keys),
+            snapshot=snapshot,
+            changes=changes,
+            same_key=state.same_key,
+            first=since,
+            last=state.commit_no,
+        )
     if not state.change_sets:
         return f"SELECT {columns} FROM {snapshot}"
     latest_changes = "SELECT * FROM changes"

@@ -11,7 +11,7 @@ from paperlake.operators.merge import WhenMatched, added
 from paperlake.sinks.commits import Increment
 from paperlake.sinks.journal import ConcurrentWriteError, Journal
 from paperlake.sinks.keyed_table import KeyedTable
-from tests.support import crash_in, frame_of, plan_of, settings
+from tests.support import assert_same_rows, crash_in, frame_of, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -69,6 +69,38 @@ def test_random_merges_agree_with_a_dictionary_at_every_commit(lake, table, stra
     assert table.head().buckets and 1 < len(table.head().change_sets) < 9
 
 
+def test_a_range_of_commits_reads_like_each_on_its_own(table, strained):
+    table.create(rows(table, {None: 1, "": None, "a": 1, "b": 1}))
+    # The null key and "a" are deleted and come back, and the third merge has the fourth compact.
+    many = dict.fromkeys(map(str, range(30)), 1)
+    for steps in ({None: -1, "a": -1, "c": 1}, {None: 5, "c": 1}, many | {"a": 2}, {"b": 1}, {}):
+        table.merge(rows(table, steps), summed())
+    assert len(table.head().change_sets) == 2
+    table.restore(2)
+    table.merge(rows(table, {"c": 3, None: -5}), summed())
+    table.add_columns({"note": "string"})
+    states = [rows_of(table.read(number)) for number in range(9)]
+    for numbers in (range(9), range(2, 4), range(0, 4, 2)):
+        widened = {"note": None} if 8 in numbers else {}
+        expected = [row | widened | {"commit_no": n} for n in numbers for row in states[n]]
+        assert_same_rows(rows_of(table.read(numbers)), expected)
+    with pytest.raises(LookupError, match="no commit 9"):
+        table.read(range(10))
+
+
+def test_a_range_of_commits_scans_the_snapshot_once_and_leaves_it_in_its_buckets(lake, strained):
+    table = lake.keyed_table("large", ["key"])
+    table.create(rows(table, dict.fromkeys(map(str, range(400)), 1)), expected_rows=400)
+    for number in range(3):
+        table.merge(rows(table, {"1": number, f"new{number}": 1}))
+    states = table.read(range(4))
+    plan = plan_of(states)
+    assert plan.count(") Scan parquet") == 3 and plan.count("Bucketed: true") == 1
+    found = sorted(states.select("commit_no", "key", "n").collect())
+    assert len(found) == 400 + 401 + 402 + 403
+    assert [n for _, key, n in found if key == "1"] == [1, 0, 1, 2]
+
+
 def test_many_tiny_merges_leave_few_change_sets(table):
     for number in range(20):
         commit = table.merge(rows(table, {"key": number}))
