@@ -109,13 +109,14 @@ def _classes(signed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
 def _link(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> LinkGraph:
     """A bucket is led by the node of the least id, as the earliest is the likeliest original."""
-    filed = nodes.select("node", *KEY, F.explode("bands").alias("bucket"))
-    leader = F.min_by("node", "id")
-    led = with_group_aggregates(filed, ["bucket"], ["node"], least_size=2, leader=leader)
-    members = materialize(led.where("leader IS NOT NULL"))
+    filed = nodes.select("node", "id", F.explode("bands").alias("bucket"))
+    led = with_group_aggregates(
+        filed, ["bucket"], ["node"], least_size=2, mostly_unique=True, leader=F.min_by("node", "id")
+    )
+    members = materialize(led.where("leader IS NOT NULL").drop("id"))
     followers = members.where("node != leader")
     graph = LinkGraph(
-        _texts_of(members, texts),
+        _texts_of(nodes.join(members.select("node").distinct(), "node", "left_semi"), texts),
         followers.selectExpr("leader AS left", "node AS right"),
         likeness.shingle_words,
         likeness.threshold,
@@ -128,7 +129,7 @@ def _link(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> LinkGraph:
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The `text` of each `node`, fetched from the corpus once for all comparisons."""
-    wanted = Staged(nodes.select(*KEY, "node").distinct())
+    wanted = Staged(nodes.select(*KEY, "node"))
     found = texts.join(broadcast_if_small(wanted.rows, wanted.row_count), list(KEY))
     return materialize(found.select("node", "text").dropDuplicates(["node"]))
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from paperlake.llm import near_duplicates
 from paperlake.llm.arrays import Ragged, bounds_of, mix
 from paperlake.llm.darts import WeightedSets, signatures, similarities
 from paperlake.llm.links import LinkGraph
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, plan_of, rows_of, settings
 
 
 def sets_of(*weights):
@@ -116,6 +117,24 @@ def test_large_groups_and_shared_boilerplate_take_few_comparisons(spark, monkeyp
     assert sum(compared) < 5 * len(texts)
 
 
+def test_bands_find_their_leaders_in_one_shuffle_without_a_broadcast(spark, monkeypatch):
+    plans, with_group_aggregates = [], near_duplicates.with_group_aggregates
+
+    def recording(*arguments, **options):
+        led = with_group_aggregates(*arguments, **options)
+        plans.append(plan_of(led))
+        return led
+
+    monkeypatch.setattr(near_duplicates, "with_group_aggregates", recording)
+    text = prose("original", 100)
+    rows = [(1, text), (1, text), (1, f"{text} more"), (None, f"{text} too"), (2, None), (3, "")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(near_duplicate_classes(documents_of(spark, rows)))
+    assert Counter((row["class_id"], row["class_size"]) for row in found) == {(1, 4): 4, (2, 2): 2}
+    (plan,) = plans
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+
+
 def test_odd_rows(spark):
     parts, long = [f"w{n}" for n in range(14)], prose("long", 60_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (None, "two\tWORDS"), (5, "two")]

@@ -74,6 +74,19 @@ def test_group_aggregates_equal_a_window_and_spread_also_the_null_key(skewed):
     assert largest_task(found) < ROW_COUNT / 4
 
 
+@pytest.mark.parametrize("null_key", [0, 3])
+def test_mostly_unique_keys_get_the_same_aggregates_and_hot_ones_stay_spread(skewed, null_key):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(null_key)))
+    rows = rows.union(rows.where("id < 100"))
+    usual, found = (
+        with_group_aggregates(rows, ["key"], ["id"], 2, mostly_unique, total=F.sum("value"))
+        for mostly_unique in (False, True)
+    )
+    assert found.columns == usual.columns
+    assert Counter(found.collect()) == Counter(usual.collect())
+    assert largest_task(found) < ROW_COUNT / 4
+
+
 def test_running_aggregates_equal_a_window_and_are_even(skewed):
     value = F.col("value")
     found = with_running(
